@@ -1,0 +1,92 @@
+"""Read one large CSV file with many tasks, although its fields may hold line breaks.
+
+A task that starts in the middle of a file cannot tell whether it stands inside a quoted field. So the lines
+are packed into chunks, and each chunk reports how it would end in either case. Chaining those answers along
+the file, which takes one small row per chunk, settles where every chunk's first whole record starts. The
+text before that point is handed to the chunk in which its record began.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from marketsquare.functions import csv
+from marketsquare.functions.arrays import collect_in_order
+from marketsquare.operators.joins import broadcast_if_small
+from marketsquare.operators.projection import with_parsed
+from marketsquare.storage.scratch import materialize
+
+LINES_PER_CHUNK = 20_000
+_CHUNK_KEY = ["file_path", "chunk"]
+
+
+def blocks_of_lines(lines: DataFrame) -> DataFrame:
+    """The blocks of files given as ``file_path``, ``split`` offset and ``line``, in the order read."""
+    chunks = materialize(_pack_lines(lines))
+    cut = chunks.join(broadcast_if_small(_plan_cuts(chunks)), _CHUNK_KEY)
+
+    handed_back = (
+        cut.where("head_length > 0")
+        .groupBy("file_path", "head_owner")
+        .agg(F.array_join(collect_in_order(F.col("chunk"), F.left("text", "head_length")), "").alias("tail"))
+        .withColumnRenamed("head_owner", "chunk")
+    )
+    whole_text = F.concat_ws("", F.substr("text", F.col("head_length") + 1), "tail")
+    pieces = with_parsed(
+        cut.where("n_records > 0").join(broadcast_if_small(handed_back), _CHUNK_KEY, "left"),
+        records=csv.split_records(whole_text),
+    )
+
+    is_first = F.col("earlier_records") == 0
+    headers = pieces.where(is_first).select("file_path", F.get("records", 0).alias("header"))
+    headers = broadcast_if_small(chunks.select("file_path").distinct().join(headers, "file_path", "left"))
+    blocks = pieces.join(headers, "file_path").select(
+        "file_path",
+        "header",
+        F.greatest(F.col("earlier_records") - 1, F.lit(0)).alias("records_before"),
+        F.slice("records", F.when(is_first, 2).otherwise(1), F.size("records")).alias("records"),
+    )
+    return blocks.unionByName(headers.where("header IS NULL"), allowMissingColumns=True)
+
+
+def _pack_lines(lines: DataFrame) -> DataFrame:
+    """Join runs of neighbouring lines into texts. ``chunk`` sorts in file order."""
+    chunk = F.struct("split", F.expr(f"line_id DIV {LINES_PER_CHUNK}").alias("run"))
+    ordered_lines = collect_in_order(F.col("line_id"), F.col("line"))
+    return (
+        lines.withColumn("line_id", F.monotonically_increasing_id())
+        .groupBy("file_path", chunk.alias("chunk"))
+        .agg(F.concat(F.array_join(ordered_lines, "\n"), F.lit("\n")).alias("text"))
+    )
+
+
+def _plan_cuts(chunks: DataFrame) -> DataFrame:
+    """For each chunk: its leading text that belongs to an earlier chunk, and the records that start in it."""
+    text = F.col("text")
+    cases = with_parsed(chunks, head_if_inside=F.length(csv.rest_of_record(text))).select(
+        *_CHUNK_KEY,
+        "head_if_inside",
+        csv.ends_in_quotes(text, starts_in_quotes=False).cast("int").alias("end_if_outside"),
+        csv.ends_in_quotes(text, starts_in_quotes=True).cast("int").alias("end_if_inside"),
+        F.size(csv.split_records(text)).alias("records_if_outside"),
+        F.size(csv.split_records(F.substr(text, F.col("head_if_inside") + 1))).alias("records_if_inside"),
+    )
+
+    # A chunk keeps the state, flips it, or ends the same way whatever it started in. The state at any point
+    # is that of the last such settling chunk, changed once for every flip since.
+    in_file = Window.partitionBy("file_path").orderBy("chunk")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.count_if(F.expr("end_if_outside > end_if_inside")).over(earlier)
+    settled = F.last(F.expr("IF(end_if_outside = end_if_inside, end_if_outside + flips, NULL)"), True)
+    inside = (F.coalesce(settled.over(earlier), F.lit(0)) + F.col("flips")) % 2 == 1
+    return (
+        cases.withColumn("flips", flips)
+        .withColumn("inside", inside)
+        .withColumn("n_records", F.expr("IF(inside, records_if_inside, records_if_outside)"))
+        .select(
+            *_CHUNK_KEY,
+            "n_records",
+            F.expr("IF(inside, head_if_inside, 0)").alias("head_length"),
+            F.last(F.expr("IF(n_records > 0, chunk, NULL)"), True).over(earlier).alias("head_owner"),
+            F.coalesce(F.sum("n_records").over(earlier), F.lit(0)).alias("earlier_records"),
+        )
+    )
