@@ -11,7 +11,8 @@ from marketsquare.functions.calendar import month_label
 from marketsquare.functions.numeric import simple_return
 from marketsquare.operators.frequency import most_frequent, rank_with_share, top_per_group, total_by
 from marketsquare.operators.joins import salted_join
-from marketsquare.operators.ordering import number_rows
+from marketsquare.operators.ordering import number_within
+from marketsquare.storage.scratch import materialize
 
 TOP_CATEGORIES = 5
 TOP_CATEGORIES_PER_BOROUGH = 3
@@ -65,13 +66,12 @@ def drill_down_cube(counts: DataFrame) -> DataFrame:
 
 def concentration(counts: DataFrame) -> DataFrame:
     """Each borough's share of a complaint type, and its lift over the borough's share of all requests."""
-    pairs = number_rows(
-        total_by(counts, "complaint_type", "borough"), [F.desc("n"), "borough"], "place", ["complaint_type"]
-    )
+    pairs = materialize(total_by(counts, "complaint_type", "borough"))
     of_type = total_by(pairs, "complaint_type").withColumnRenamed("n", "type_n")
     of_borough = total_by(pairs, "borough").withColumnRenamed("n", "borough_n")
     with_type = salted_join(pairs, of_type, ["complaint_type"], "borough", "left")
     with_both = salted_join(with_type, of_borough, ["borough"], "complaint_type", "left")
     share = F.col("n") / F.col("type_n")
     lift = share / (F.col("borough_n") / pairs.agg(F.sum("n")).scalar())
-    return with_both.select("complaint_type", "borough", "n", share.alias("share"), lift.alias("lift"), "place")
+    compared = with_both.select("complaint_type", "borough", "n", share.alias("share"), lift.alias("lift"))
+    return number_within(compared, ["complaint_type"], [F.desc("n"), "borough"], "place")

@@ -9,7 +9,7 @@ from marketsquare.operators.components import connected_components
 from marketsquare.operators.frequency import count_by
 from marketsquare.operators.joins import salted_join
 from marketsquare.operators.sketches import frequent_items
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint
 
 # 2**14 HyperLogLog registers give a standard error of 0.8% in 8 KB.
 ADDRESS_SKETCH_BITS = 14
@@ -21,7 +21,7 @@ def hotspots(requests: DataFrame, cell_metres: int = 500, density: int = 2) -> D
     Cells touch exactly if they share a corner, so linking each cell to its corners needs no join.
     """
     cell = [F.floor(F.col(f"{axis}_coord") / cell_metres).alias(f"cell_{axis}") for axis in "xy"]
-    cells = materialize(count_by(requests.dropna(subset=["x_coord", "y_coord"]), "complaint_type", *cell))
+    cells = checkpoint(count_by(requests.dropna(subset=["x_coord", "y_coord"]), "complaint_type", *cell))
     thresholds = cells.groupBy("complaint_type").agg(
         F.expr(f"({density} * sum(n) + count(*) - 1) DIV count(*)").alias("threshold")
     )
@@ -29,7 +29,7 @@ def hotspots(requests: DataFrame, cell_metres: int = 500, density: int = 2) -> D
     def node(kind: str, right: int = 0, up: int = 0) -> Column:
         return F.concat_ws("|", "complaint_type", F.col("cell_x") + right, F.col("cell_y") + up, F.lit(kind))
 
-    dense = materialize(salted_join(cells, thresholds, ["complaint_type"], "cell_x").where("n >= threshold"))
+    dense = checkpoint(salted_join(cells, thresholds, ["complaint_type"], "cell_x").where("n >= threshold"))
     corners = F.array(*(node("corner", right, up) for right in (0, 1) for up in (0, 1)))
     areas = connected_components(dense.select(node("cell").alias("source"), F.explode(corners).alias("target")))
     return (

@@ -12,7 +12,7 @@ from marketsquare.functions.calendar import day_of, month_start
 from marketsquare.operators.frequency import count_by
 from marketsquare.operators.ordering import exact_quantiles
 from marketsquare.operators.sketches import approximate_quantiles
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint
 
 SUMMER_MONTHS = (6, 7, 8)
 
@@ -29,7 +29,7 @@ def seasonality(requests: DataFrame) -> DataFrame:
 
     by_month = F.when(F.col("unit") == "month", F.col("n")).otherwise(0)
     in_summer = F.when(F.col("slot").isin(*SUMMER_MONTHS), by_month).otherwise(0)
-    types = materialize(
+    types = checkpoint(
         count_by(slots, "complaint_type", "unit", "slot")
         .groupBy("complaint_type")
         .agg(F.sum(by_month).alias("n"), F.sum(in_summer).alias("n_summer"), *map(peak, units))
@@ -46,7 +46,7 @@ def surges(requests: DataFrame, days: int = 30, deviations: float = 3.0, min_cou
     Quiet days have no rows; their zeros enter the mean and variance by formula.
     """
     calendar_date = day_of(F.col("created_at")).alias("calendar_date")
-    daily = materialize(count_by(requests, "borough", "complaint_type", calendar_date))
+    daily = checkpoint(count_by(requests, "borough", "complaint_type", calendar_date))
     before = (
         Window.partitionBy("borough", "complaint_type").orderBy(F.unix_date("calendar_date")).rangeBetween(-days, -1)
     )
@@ -88,7 +88,7 @@ def backlog(requests: DataFrame) -> DataFrame:
     def event(time: str, opened: int) -> Column:
         return F.struct(day_of(F.col(time)).alias("calendar_date"), F.lit(opened).alias("opened"))
 
-    daily = materialize(
+    daily = checkpoint(
         with_closing(requests)
         .where(F.isnotnull("closed_at") | ~is_closed())
         .select("borough", F.inline(F.array(event("created_at", 1), event("closed_at", 0))))

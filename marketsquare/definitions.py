@@ -2,7 +2,7 @@
 
 They state a result without regard for scale, and the tests compare each query with its definition. Each lies
 in the ``sql`` folder beside the query's code, under the query's name. A first line such as
-``-- uses: daily_closes`` names other definitions that it builds on.
+``-- uses: valid_prices as prices, series_summary`` lists the tables and definitions that it builds on.
 """
 
 import re
@@ -13,7 +13,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_sql(query: Callable) -> bool:
-    """Whether SQL can state the query's result; it cannot for estimates and learnt models."""
+    """Whether SQL states the query's result; it cannot for estimates and learnt models."""
     return query.__name__ in _FILES
 
 
@@ -22,13 +22,18 @@ def sql_for(query: Callable | str) -> str:
     steps: dict[str, str] = {}
 
     def add(name: str) -> None:
-        if name not in steps:
-            text = _FILES[name].read_text(encoding="utf-8")
-            uses = re.match(r"-- uses: (.+)\n", text)
-            for used in uses[1].split(", ") if uses else ():
-                add(used)
-            steps[name] = text[uses.end() :] if uses else text
+        if name in steps:
+            return
+        text = _FILES[name].read_text(encoding="utf-8")
+        if uses := re.match(r"-- uses: (.+)\n", text):
+            for used, alias in re.findall(r"(\w+)(?: as (\w+))?", uses[1]):
+                if used in _FILES:
+                    add(used)
+                if alias:
+                    steps[alias] = f"SELECT * FROM {used}\n"
+        steps[name] = text[uses.end() :] if uses else text
 
     wanted = query if isinstance(query, str) else query.__name__
     add(wanted)
-    return "WITH " + ",\n".join(f"{name} AS (\n{text})" for name, text in steps.items()) + f"\nSELECT * FROM {wanted}"
+    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM {wanted}"

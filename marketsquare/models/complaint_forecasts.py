@@ -14,7 +14,7 @@ from marketsquare.functions.text import is_missing
 from marketsquare.models.linear import HELD_OUT_MONTHS
 from marketsquare.operators.frequency import count_by, total_by
 from marketsquare.operators.joins import salted_join
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint, materialize
 
 SLOW_AFTER_DAYS = 7
 LEVEL_HALF_LIFE_MONTHS = 24
@@ -32,7 +32,7 @@ def forecast_volumes(counts: DataFrame) -> DataFrame:
     growth. Seasons are pooled over boroughs, and a month with little evidence leans on its neighbours.
     """
     pair = ["borough", "complaint_type"]
-    months = materialize(counts.withColumn("month_no", F.year("month_start") * 12 + F.month("month_start") - 1))
+    months = checkpoint(counts.withColumn("month_no", F.year("month_start") * 12 + F.month("month_start") - 1))
     city = dict(total_by(months, "month_no").collect())
     last = max(city, default=12 * 2000) - HELD_OUT_MONTHS
     training = range(min(city, default=last), last + 1)
@@ -117,7 +117,7 @@ def score_slow_requests(requests: DataFrame) -> DataFrame:
     latest, cutoff = _latest_day_and_cutoff(rows)
     held_out = rows.where((F.col("created_on") > cutoff) & (F.col("created_on") < latest - SLOW_AFTER_DAYS))
     label = F.col("is_slow").cast("double").alias("label")
-    training = materialize(count_by(rows.where(F.col("created_on") <= cutoff), *intake, label))
+    training = checkpoint(count_by(rows.where(F.col("created_on") <= cutoff), *intake, label))
 
     outcomes = dict(total_by(training, "label").collect())
     if len(outcomes) < 2:
@@ -151,10 +151,10 @@ def recover_complaint_types(log: DataFrame, smoothing: float = 0.05) -> DataFram
 
     training = requests.where(is_training).withColumnRenamed("actual_type", "type")
     priors = count_by(training, "type").withColumnRenamed("n", "n_requests")
-    words = materialize(count_by(training.select("type", word), "type", "word"))
+    words = checkpoint(count_by(training.select("type", word), "type", "word"))
     types = total_by(words, "type").withColumnRenamed("n", "n_words").join(priors, "type")
     vocabulary = words.agg(F.count_distinct("word")).scalar()
-    model = materialize(
+    model = checkpoint(
         salted_join(words, types, ["type"], "word").select(
             "word",
             "type",

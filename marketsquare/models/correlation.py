@@ -16,7 +16,7 @@ from marketsquare.operators.joins import salted_join
 from marketsquare.prices.cleaning import daily_returns
 from marketsquare.quotes.vendor import requested_tickers
 from marketsquare.quotes.watchlists import sorted_symbols
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint
 
 SYMBOLS_PER_BLOCK = 128
 
@@ -90,7 +90,7 @@ def moving_together(runs: DataFrame, closes: DataFrame, min_correlation: float =
     links = pair_correlations(runs, closes).where(F.col("correlation") >= min_correlation)
     alone = requested_tickers(runs).select("ticker", "ticker")
     edges = links.select("ticker_a", "ticker_b").union(alone).toDF("source", "target")
-    members = materialize(connected_components(edges))
+    members = checkpoint(connected_components(edges))
     groups = members.groupBy("component").agg(F.min("node").alias("group_ticker"), F.count("*").alias("group_size"))
     named = salted_join(members, groups, ["component"], "node")
     return named.select(F.col("node").alias("ticker"), "group_ticker", "group_size")

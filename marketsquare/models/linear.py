@@ -1,10 +1,9 @@
-"""Between plain columns and MLlib's linear models. Scoring stays a column expression in the JVM."""
+"""Linear models over plain columns. Scoring is a column expression, so it stays in the JVM."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.ml.classification import LogisticRegressionModel
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +11,46 @@ from pyspark.sql import functions as F
 HELD_OUT_MONTHS = 3
 
 
-def examples(rows: DataFrame, features: Iterable[str], label: Column | None = None) -> DataFrame:
-    """The named columns as MLlib's ``features`` vector, with a ``label`` if one is given."""
-    vector = array_to_vector(F.array(*features)).alias("features")
-    return rows.select(vector) if label is None else rows.select(vector, label.cast("double").alias("label"))
+def feature_vector(features: Iterable[str]) -> Column:
+    """The named columns as the ``features`` vector that MLlib expects."""
+    return array_to_vector(F.array(*features)).alias("features")
 
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Iterable[str]) -> Column:
-    """The model's weighted sum of the named columns."""
-    weights = model.coefficients.toArray().tolist()
-    return sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(model.intercept))
+def linear_score(features: Iterable[str], weights: Iterable[float], intercept: float = 0.0) -> Column:
+    """The weighted sum of the named columns."""
+    return sum((F.col(name) * float(weight) for name, weight in zip(features, weights)), F.lit(intercept))
 
 
 def logistic(score: Column) -> Column:
     """The probability that a log-odds score stands for."""
     return 1 / (1 + F.exp(-score))
+
+
+def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> np.ndarray:
+    """The weights of a few features that minimise the summed log loss plus half their own sum of squares.
+
+    Newton's method takes one aggregate over the rows per step and is exact after about five, where MLlib's
+    L-BFGS needs dozens of passes for the same precision. A step that raises the loss is halved.
+    """
+    size = len(features)
+    upper = np.triu_indices(size)
+    sums = [
+        f"sum(greatest(score, 0) + log1p(exp(-abs(score))) - score * int({label}))",
+        *(f"sum((chance - int({label})) * {name})" for name in features),
+        *(f"sum(chance * (1 - chance) * {features[i]} * {features[j]})" for i, j in zip(*upper)),
+    ]
+    weights, step, lowest = np.zeros(size), np.zeros(size), np.inf
+    while True:
+        trial = weights - step
+        scored = rows.withColumn("score", linear_score(features, trial)).withColumn("chance", logistic(F.col("score")))
+        totals = np.array([total or 0.0 for total in scored.selectExpr(*sums).first()])
+        loss = totals[0] + trial @ trial / 2
+        if loss > lowest * (1 + 1e-12):
+            step = step / 2
+        else:
+            curvature = np.zeros((size, size))
+            curvature[upper] = curvature.T[upper] = totals[1 + size :]
+            weights, lowest = trial, loss
+            step = np.linalg.solve(curvature + np.eye(size), totals[1 : 1 + size] + weights)
+        if np.abs(step).max() < 1e-6:
+            return weights - step

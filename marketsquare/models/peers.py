@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketsquare.models.packed import Rows, map_slices, on_calendar
 from marketsquare.models.profiles import MAX_MATRIX_CELLS, Profiles
 from marketsquare.operators.frequency import top_per_group
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint
 
 TRIAL_TICKERS = 256
 PROFILES_PER_SHARD = 2_048
@@ -59,7 +59,7 @@ class _PeerSearch:
 
     def candidates(self, shortfall: float, shard_size: int) -> DataFrame:
         """Each ticker's best leaders, which ensure that it has ``k`` peers, and its best in each probed cell."""
-        routed = materialize(self._route(self._probes_needed(shortfall)))
+        routed = checkpoint(self._route(self._probes_needed(shortfall)))
         with_leaders = routed.select("ticker", F.inline(F.arrays_zip("peer", "similarity")))
         return self._search(routed, shard_size).unionByName(with_leaders).where("ticker != peer")
 

@@ -1,4 +1,4 @@
-"""Models learnt across all tickers' ``daily_closes`` with Spark's MLlib.
+"""Models learnt across all tickers' ``daily_closes``.
 
 The forecasts hold out the last three months: they learn only from closes up to that cutoff, and score the
 rows after it.
@@ -6,26 +6,25 @@ rows after it.
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsquare.functions.numeric import annualize, moving_average, moving_deviation, simple_return
-from marketsquare.models.linear import HELD_OUT_MONTHS, examples, linear_score, logistic
+from marketsquare.models.linear import HELD_OUT_MONTHS, feature_vector, fit_logistic, linear_score, logistic
 from marketsquare.operators.ordering import fraction_below
 from marketsquare.prices.cleaning import by_ticker, with_returns
 from marketsquare.prices.metrics import LONG_AVERAGE_ROWS, VOLATILITY_ROWS, add_metrics
 from marketsquare.session import run_together
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint, materialize
 
 # Added to a volatility before taking its logarithm, so that a flat series stays finite.
 VOLATILITY_FLOOR = 0.01
 
 
-def _cutoff(closes: DataFrame) -> date | None:
-    return closes.agg(F.add_months(F.max("trade_date"), -HELD_OUT_MONTHS)).first()[0]
+def _cutoff(rows: DataFrame) -> date | None:
+    return rows.agg(F.add_months(F.max("trade_date"), -HELD_OUT_MONTHS)).first()[0]
 
 
 def forecast_volatility(closes: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def forecast_volatility(closes: DataFrame) -> DataFrame:
     The model is a regression on logarithms of the volatility over short, medium and long horizons (after
     Corsi, 2009). Without any training row, the forecast is the current ``vol_10``.
     """
-    series, change, cutoff = by_ticker(), F.col("pct_change"), _cutoff(closes)
+    series, change = by_ticker(), F.col("pct_change")
 
     def level(volatility: Column) -> Column:
         return F.log(volatility + VOLATILITY_FLOOR)
@@ -47,8 +46,7 @@ def forecast_volatility(closes: DataFrame) -> DataFrame:
         "long_run": F.avg(daily_level).over(series.rowsBetween(Window.unboundedPreceding, 0)),
     }
     rows = materialize(
-        add_metrics(closes, series)
-        .select(
+        add_metrics(closes, series).select(
             "ticker",
             "trade_date",
             "vol_10",
@@ -56,14 +54,15 @@ def forecast_volatility(closes: DataFrame) -> DataFrame:
             F.lead("trade_date", VOLATILITY_ROWS).over(series).alias("known_on"),
             *(column.alias(name) for name, column in features.items()),
         )
-        .where(F.isnotnull("medium_run"))
     )
+    cutoff, rows = _cutoff(rows), rows.where(F.isnotnull("medium_run"))
 
     training, forecast = rows.where(F.col("known_on") <= cutoff), F.col("vol_10")
     if not training.isEmpty():
         learner = LinearRegression(solver="normal", regParam=1e-3)
-        model = learner.fit(examples(training, features, level(F.col("actual"))))
-        forecast = F.greatest(F.exp(linear_score(model, features)) - VOLATILITY_FLOOR, F.lit(0.0))
+        model = learner.fit(training.select(feature_vector(features), level(F.col("actual")).alias("label")))
+        expected_level = linear_score(features, model.coefficients.toArray(), model.intercept)
+        forecast = F.greatest(F.exp(expected_level) - VOLATILITY_FLOOR, F.lit(0.0))
     held_out = rows.where(F.col("trade_date") > cutoff)
     return held_out.select("ticker", "trade_date", "vol_10", "actual", forecast.alias("forecast"))
 
@@ -71,10 +70,9 @@ def forecast_volatility(closes: DataFrame) -> DataFrame:
 def score_next_moves(closes: DataFrame) -> DataFrame:
     """The chance ``p_up`` that each held-out row's next close is higher, from the report's own metrics.
 
-    One logistic model minimises the summed log loss plus half the squared coefficients. MLlib averages the
-    loss and spares the intercept, so the penalty is divided by the row count and the intercept is a feature.
+    One penalised logistic model serves all tickers. Its features are bounded, so bad prints cannot sway it.
     """
-    series, close, cutoff = by_ticker(), F.col("close_price"), _cutoff(closes)
+    series, close = by_ticker(), F.col("close_price")
 
     def bounded(change: Column) -> Column:
         return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), change * 10))
@@ -88,16 +86,13 @@ def score_next_moves(closes: DataFrame) -> DataFrame:
     outcome = {"went_up": F.lead(close).over(series) > close, "known_on": F.lead("trade_date").over(series)}
     rows = materialize(
         add_metrics(closes.withColumns(outcome), series)
-        .where(F.isnotnull("ma_30"))
-        .select("ticker", "trade_date", *outcome, *(column.alias(name) for name, column in features.items()))
+        .withColumns({**features, "has_features": F.isnotnull("ma_30")})
+        .select("ticker", "trade_date", *outcome, *features, "has_features")
     )
+    cutoff, rows = _cutoff(rows), rows.where("has_features")
 
-    training, p_up = rows.where(F.col("known_on") <= cutoff), F.lit(0.5)
-    if count := training.count():
-        learner = LogisticRegression(
-            family="binomial", regParam=1 / count, fitIntercept=False, standardization=False, tol=1e-14
-        )
-        p_up = logistic(linear_score(learner.fit(examples(training, features, F.col("went_up"))), features))
+    weights = fit_logistic(rows.where(F.col("known_on") <= cutoff), list(features), "went_up")
+    p_up = logistic(linear_score(features, weights))
     return rows.where(F.col("trade_date") > cutoff).select("ticker", "trade_date", "went_up", p_up.alias("p_up"))
 
 
@@ -107,7 +102,7 @@ def cluster_tickers(closes: DataFrame, clusters: int = 5, min_returns: int = 30)
     Ranks keep a few tenfold prints from claiming whole clusters for themselves.
     """
     growth = F.max_by("close_price", "trade_date") / F.min_by("close_price", "trade_date")
-    tickers = materialize(
+    tickers = checkpoint(
         with_returns(closes)
         .groupBy("ticker")
         .agg(growth.alias("return"), F.stddev_samp("pct_change").alias("risk"), F.count("pct_change").alias("n"))
@@ -119,14 +114,26 @@ def cluster_tickers(closes: DataFrame, clusters: int = 5, min_returns: int = 30)
         lambda: fraction_below(tickers.select("ticker", "risk"), "risk", "risk_rank"),
     )
     ranks = ["return_rank", "risk_rank"]
-    points = materialize(by_return.join(by_risk, "ticker").select("ticker", *ranks))
+    points = checkpoint(by_return.join(by_risk, "ticker").select("ticker", *ranks))
     if points.isEmpty():
         return points.withColumn("cluster_no", F.lit(0))
 
-    model = KMeans(k=clusters, seed=1, tol=1e-3).fit(examples(points, ranks))
-    distances = [
-        F.hypot(F.col("return_rank") - x, F.col("risk_rank") - y)
-        for x, y in sorted(center.tolist() for center in model.clusterCenters())
-    ]
-    nearest = F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1
-    return points.withColumn("cluster_no", nearest.cast("int"))
+    model = KMeans(k=clusters, seed=1, tol=0.01).fit(points.select(feature_vector(ranks)))
+    centres = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+
+    # With few distinct points MLlib may leave clusters empty; the farthest point then founds a new one.
+    while True:
+        nearest = _nearest_centre(centres)
+        outermost = F.max(F.struct(nearest["distance"].alias("distance"), *ranks))
+        members = dict(points.groupBy(nearest["cluster_no"]).agg(outermost).collect())
+        distance, *farthest = max(members.values())
+        if len(members) == clusters or distance < 1e-12:
+            return points.withColumn("cluster_no", nearest["cluster_no"])
+        centres = [*(centres[number] for number in sorted(members)), tuple(farthest)]
+
+
+def _nearest_centre(centres: list[tuple[float, float]]) -> Column:
+    """The ``distance`` to a ticker's nearest centre, and that centre's ``cluster_no``."""
+    distances = (F.hypot(F.col("return_rank") - x, F.col("risk_rank") - y) for x, y in centres)
+    options = (F.struct(far.alias("distance"), F.lit(i).alias("cluster_no")) for i, far in enumerate(distances))
+    return F.array_min(F.array(*options))

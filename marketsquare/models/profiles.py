@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketsquare.models.packed import map_slices, on_calendar, pack_series, slices
 from marketsquare.prices.cleaning import daily_returns
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint
 
 # The most numbers that a collected or broadcast matrix may hold: 64 MB.
 MAX_MATRIX_CELLS = 2**23
@@ -39,7 +39,7 @@ class Profiles:
         totals = F.avg(change).alias("mean"), length.alias("length"), qualifies.alias("qualifies")
         scaled = F.transform("values", lambda value: (value - F.col("mean")) / F.col("length"))
         packed = pack_series(daily_returns(closes), "pct_change", *totals)
-        rows = materialize(packed.where("qualifies").select("ticker", "dates", scaled.alias("values")))
+        rows = checkpoint(packed.where("qualifies").select("ticker", "dates", scaled.alias("values")))
 
         days = rows.select(F.posexplode("dates")).groupBy("col").agg(F.count_if(F.col("pos") == 0)).toArrow()
         return cls(rows, int(np.asarray(days[1]).sum()), np.sort(np.asarray(days[0])))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketsquare.complaints.queries import read_counts, read_current_requests
+from marketsquare.complaints.inputs import read_counts, read_current_requests
 from marketsquare.models import complaint_forecasts, correlation, peers, price_forecasts, profiles, trends, volatility
-from marketsquare.prices.queries import read_closes
+from marketsquare.prices.inputs import read_closes
 from marketsquare.sources.tables import read_table
 
 

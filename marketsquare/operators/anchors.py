@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsquare.operators.ordering import Order, number_rows
+from marketsquare.operators.ordering import Order, number_large_groups
 from marketsquare.operators.skew import split_hot
 from marketsquare.session import rows_per_task
 
@@ -33,7 +33,7 @@ def anchor_jumps(
     jumps = _follow(whole, ["symbol"], threshold)
     if hot is not None:
         piece = F.expr(f"_position DIV {rows_per_task(quotes.sparkSession)}")
-        pieces = number_rows(hot, order, "_position", within=["symbol"]).withColumn("_piece", piece)
+        pieces = number_large_groups(hot, ["symbol"], order, "_position").withColumn("_piece", piece)
         started = pieces.join(_starting_anchors(pieces, threshold), ["symbol", "_piece"])
         jumps = jumps.unionByName(_follow(started, ["symbol", "_piece"], threshold).drop("_piece"))
     return jumps.select(*quotes.columns, "anchor_price")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketsquare.operators.joins import salted_join
 from marketsquare.session import rows_per_task
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes. A lone node can be included as an edge to itself.
     """
-    local = materialize(
+    local = checkpoint(
         _solve_partitions(edges.repartitionByRange("source", "target"))
         .groupBy("node")
         .agg(F.collect_set("component").alias("labels"))
@@ -35,14 +35,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _resolve(leaders: DataFrame, edges: DataFrame, seed: int) -> DataFrame:
     """Components of nodes that have been merged into ``leaders``, given the edges between leaders."""
     ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    edges = materialize(edges.where("source != target").select(*ends).distinct())
+    edges = checkpoint(edges.where("source != target").select(*ends).distinct())
     remaining = edges.count()
     if remaining == 0:
         return leaders.withColumnRenamed("leader", "component")
     if remaining <= rows_per_task(edges.sparkSession):
         labels = _solve_partitions(edges.coalesce(1))
     else:
-        labels = materialize(_resolve(*_contract(edges, seed), seed + 1))
+        labels = checkpoint(_resolve(*_contract(edges, seed), seed + 1))
     found = salted_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "node", "left")
     return found.select("node", F.coalesce("component", "leader").alias("component"))
 
@@ -53,12 +53,12 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
         for end in ("source", "target")
     )
-    leaders = materialize(
+    leaders = checkpoint(
         edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(source, target).alias("best"))
         .groupBy("node")
         .agg(F.min("best")["node"].alias("leader"))
     )
-    half = materialize(salted_join(edges, leaders.toDF("source", "new_source"), ["source"], "target"))
+    half = checkpoint(salted_join(edges, leaders.toDF("source", "new_source"), ["source"], "target"))
     whole = salted_join(half, leaders.toDF("target", "new_target"), ["target"], "source")
     return leaders, whole.select(F.col("new_source").alias("source"), F.col("new_target").alias("target"))
 

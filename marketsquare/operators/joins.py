@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsquare.operators.skew import hot_keys
 from marketsquare.session import rows_per_task
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_SALTS = 10_000
@@ -27,10 +28,13 @@ def salted_join(
 
     The rows of a hot key are dealt out by their ``spread_by`` column, and each share meets its own copy of
     the key's rows in ``few``. Other keys are not copied. ``fan_out`` is the number of matches to expect for
-    a row, so that shares are sized by the work they cause.
+    a row, so that shares are sized by the work they cause. The keys of ``many`` are counted in a job of their own.
     """
-    limit = max(1, rows_per_task(many.sparkSession) // fan_out)
-    hot = F.broadcast(hot_keys(many, keys, limit))
+    spark = many.sparkSession
+    shares = hot_keys(many.select(*keys), max(1, rows_per_task(spark) // fan_out))
+    if not shares:
+        return many.join(few, list(keys), how)
+    hot = F.broadcast(spark.createDataFrame(pa.table({"_key_hash": list(shares), "_shares": list(shares.values())})))
     salts = F.least(F.coalesce("_shares", F.lit(1)), F.lit(MAX_SALTS))
 
     def with_shares(side: DataFrame) -> DataFrame:
@@ -43,6 +47,6 @@ def salted_join(
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a join side, measure it, and mark it for broadcast only if it fits."""
-    rows = materialize(rows)
+    rows = checkpoint(rows)
     (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows

@@ -1,13 +1,14 @@
 """Row numbers and exact quantiles without bringing a table or a group to one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsquare.operators.joins import null_safe_join, salted_join
-from marketsquare.storage.scratch import materialize
+from marketsquare.operators.skew import split_hot
+from marketsquare.storage.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -15,63 +16,67 @@ Order = Sequence[Column | str]
 _INDEX_BITS = 33
 
 
-def sorted_parts(rows: DataFrame, order: Order) -> DataFrame:
+def sorted_parts(rows: DataFrame, order: Order, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Sort rows into range partitions, adding each row's ``_part`` and its ``_index`` within that part.
 
     Rows that tie are told apart by the partition they came from, so even a mass of exact copies is split.
-    Unlike a random salt, that gives the same split when a task is retried. The result is materialised,
-    because Spark samples new range bounds whenever it runs a sort.
+    Unlike a random salt, that gives the same split when a task is retried. The result is stored with
+    ``keep``, because Spark samples new range bounds whenever it runs a sort.
     """
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     ordered = ranged.drop("_origin").sortWithinPartitions(*order)
-    stored = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
-    return stored.withColumns(
-        {
-            "_part": F.shiftright("_id", _INDEX_BITS).cast("int"),
-            "_index": F.col("_id").bitwiseAND(2**_INDEX_BITS - 1),
-        }
-    ).drop("_id")
+    stored = keep(ordered.withColumn("_id", F.monotonically_increasing_id()))
+    place = f"int(shiftright(_id, {_INDEX_BITS})) AS _part", f"_id & {2**_INDEX_BITS - 1} AS _index"
+    return stored.selectExpr("* EXCEPT (_id)", *place)
 
 
-def number_rows(
-    rows: DataFrame, order: Order, name: str, within: Sequence[str] = (), size: str | None = None
-) -> DataFrame:
-    """Number rows from 1 in ``order``, overall or within groups of any size.
+def number_rows(rows: DataFrame, order: Order, name: str, size: str | None = None) -> DataFrame:
+    """Number all rows from 1 in ``order``. The result's partitions hold them in that order.
 
-    This is ``row_number`` for groups that may not fit one task. ``size`` names an optional column for the
-    number of rows in the group. Without ``within``, the result's partitions hold the rows in order.
+    ``size`` names an optional column for the number of rows. Only one count per partition is collected.
     """
-    parts = sorted_parts(rows, [*within, *order])
-    placed = _with_group_offsets(parts, within) if within else _with_overall_offsets(parts)
-    added = [(F.col("_index") + F.col("_offset") + 1).alias(name)]
-    if size:
-        added.append(F.col("_group_size").alias(size))
-    return placed.select(*rows.columns, *added)
-
-
-def _with_overall_offsets(parts: DataFrame) -> DataFrame:
-    """Collects one count per partition."""
+    parts = sorted_parts(rows, order, keep=checkpoint)
     sizes = dict(parts.groupBy("_part").count().collect())
     offsets = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0))
-    lookup = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_part]")
-    return parts.withColumns({"_offset": lookup, "_group_size": F.lit(offsets[-1]).cast("long")})
+    number = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_part] + _index + 1")
+    return _with_numbers(parts, name, number, size, F.lit(offsets[-1])).drop("_part", "_index")
+
+
+def number_within(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, size: str | None = None
+) -> DataFrame:
+    """Number rows from 1 in ``order`` within groups of any size; ``size`` names a column for the group's rows."""
+    ordinary, hot = split_hot(materialize(rows), keys)
+    group = Window.partitionBy(*keys).orderBy(*order)
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = _with_numbers(ordinary, name, F.row_number().over(group), size, F.count("*").over(whole_group))
+    return numbered if hot is None else numbered.unionByName(number_large_groups(hot, keys, order, name, size))
 
 
-def _with_group_offsets(parts: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The window sees one row per partition that a group reaches into."""
-    group = Window.partitionBy(*within).orderBy("_part")
+def number_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, size: str | None = None
+) -> DataFrame:
+    """``number_within`` by a range sort. The window sees one row per partition that a group reaches into."""
+    parts = sorted_parts(rows, [*keys, *order])
+    group = Window.partitionBy(*keys).orderBy("_part")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
-        parts.groupBy(*within, "_part")
-        .agg(F.count("*").alias("_rows"), F.min("_index").alias("_first"))
+        parts.groupBy(*keys, "_part")
+        .agg(F.count("*").alias("_rows"), F.max("_index").alias("_last"))
         .select(
-            *within,
+            *keys,
             "_part",
-            (F.sum("_rows").over(group) - F.col("_rows") - F.col("_first")).alias("_offset"),
+            (F.sum("_rows").over(group) - F.col("_last")).alias("_offset"),
             F.sum("_rows").over(whole_group).alias("_group_size"),
         )
     )
-    return null_safe_join(parts, offsets, [*within, "_part"])
+    placed = null_safe_join(parts, offsets, [*keys, "_part"])
+    numbered = _with_numbers(placed, name, F.col("_index") + F.col("_offset"), size, F.col("_group_size"))
+    return numbered.drop("_part", "_index", "_offset", "_group_size")
+
+
+def _with_numbers(rows: DataFrame, name: str, number: Column, size: str | None, count: Column) -> DataFrame:
+    return rows.withColumns({name: number.cast("long")} | ({size: count.cast("long")} if size else {}))
 
 
 def exact_quantiles(
@@ -87,7 +92,7 @@ def exact_quantiles(
     ``percentile`` gives the same numbers but holds every value of a group in one task's memory.
     """
     flagged = rows.withColumn("_absent", F.col(value).isNull())
-    numbered = number_rows(flagged, [value], "_number", within=[*keys, "_absent"], size="_count")
+    numbered = number_within(flagged, [*keys, "_absent"], [value], "_number", size="_count")
 
     def quantile(q: float) -> Column:
         position = F.when(~F.col("_absent"), (F.col("_count") - 1) * q)

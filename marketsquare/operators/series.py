@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketsquare.operators.joins import null_safe_join
-from marketsquare.operators.ordering import Order, number_rows, sorted_parts
+from marketsquare.operators.ordering import Order, number_large_groups, sorted_parts
 from marketsquare.operators.skew import split_hot
 from marketsquare.session import rows_per_task
 
@@ -39,7 +39,7 @@ def along_series(
     own_chunk = F.expr(f"series_pos DIV {length}")
     last_chunk = F.expr(f"(series_pos + {reach}) DIV {length}")
     chunks = (
-        number_rows(hot, order, "series_pos", within=keys)
+        number_large_groups(hot, keys, order, "series_pos")
         .withColumn("series_pos", F.col("series_pos") - 1)
         .withColumn("_chunk", F.explode(F.sequence(own_chunk, last_chunk)))
     )

@@ -16,15 +16,16 @@ from marketsquare.session import rows_per_task
 MAX_HOT_KEYS = 50_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """``_key_hash`` of the keys with more than ``limit`` rows, and into how many ``_shares`` to cut each."""
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / limit).alias("_shares"))
-        .where("_shares > 1")
-        .orderBy(F.desc("_shares"), "_key_hash")
+def hot_keys(key_rows: DataFrame, limit: int) -> dict[int, int]:
+    """Count a table of key columns; give the hashes of keys above ``limit`` rows and how often they exceed it."""
+    largest = (
+        key_rows.groupBy(F.xxhash64(*key_rows.columns).alias("key_hash"))
+        .agg(F.expr(f"ceil(count(*) / {limit}) AS shares"))
+        .where("shares > 1")
+        .orderBy(F.desc("shares"), "key_hash")
         .limit(MAX_HOT_KEYS)
     )
+    return dict(largest.collect())
 
 
 def split_hot(
@@ -36,11 +37,11 @@ def split_hot(
     ``key_rows``: it has only key columns, and at least as many rows for each key.
     """
     counted = rows.select(*keys) if key_rows is None else key_rows
-    found = hot_keys(counted, counted.columns, rows_per_task(rows.sparkSession)).collect()
+    found = hot_keys(counted, rows_per_task(rows.sparkSession))
     if not found:
         return rows, None
     hashed = rows.withColumn("_key_hash", F.xxhash64(*counted.columns))
-    is_hot = F.expr(f"_key_hash IN ({', '.join(f'{key_hash}L' for key_hash, _ in found)})")
+    is_hot = F.expr(f"_key_hash IN ({', '.join(f'{key_hash}L' for key_hash in found)})")
     return hashed.where(~is_hot).drop("_key_hash"), hashed.where(is_hot).drop("_key_hash")
 
 

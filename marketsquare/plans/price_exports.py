@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsquare.operators.ordering import Order, number_rows
-from marketsquare.prices.cleaning import PRICE_COLUMNS
+from marketsquare.prices.cleaning import PRICE_COLUMNS, price_cells
 from marketsquare.prices.headings import with_headings
 from marketsquare.prices.metrics import SERIES_ORDER
 from marketsquare.prices.pivot import TICKERS_PER_SHEET, WidePrices, require_unique_keys
 from marketsquare.storage.publication import Draft, Publication
+from marketsquare.storage.scratch import checkpoint
 
 PREVIEW_ROWS = 5
 
@@ -30,11 +31,9 @@ def export_sorted(prices: DataFrame, output: str) -> DataFrame:
     return numbered.select("row_no", *PRICE_COLUMNS, (F.col("row_no") <= PREVIEW_ROWS).alias("in_preview"))
 
 
-def write_price_trend(draft: Draft, prices: DataFrame, tickers_per_sheet: int = TICKERS_PER_SHEET) -> WidePrices:
+def write_price_trend(draft: Draft, wide: WidePrices) -> None:
     """Add ``PriceTrend`` to a draft: a CSV file per sheet, with a row per date and a column per ticker."""
-    wide = WidePrices.of(prices, tickers_per_sheet)
     draft.write("PriceTrend", wide.csv_lines(), "text", partition_by=["sheet_no"])
-    return wide
 
 
 def export_wide(
@@ -43,5 +42,8 @@ def export_wide(
     """Publish the closes of all tickers side by side. With ``strict``, a repeated key stops the export."""
     if strict:
         require_unique_keys(prices)
+    planned = WidePrices.of(price_cells(prices), tickers_per_sheet)
+    wide = WidePrices(planned.headers, checkpoint(planned.rows))
     with Publication(prices.sparkSession, output).new_version("Wide prices") as draft:
-        return write_price_trend(draft, prices, tickers_per_sheet)
+        write_price_trend(draft, wide)
+    return wide

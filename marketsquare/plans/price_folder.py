@@ -1,13 +1,13 @@
 """Jobs on a folder of hand-supplied price files."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsquare.errors import InputError
 from marketsquare.plans.price_exports import preview, write_price_trend
 from marketsquare.prices import files
+from marketsquare.prices.cleaning import price_cells
+from marketsquare.prices.pivot import WidePrices
 from marketsquare.prices.summary import rank_returns, total_returns
 from marketsquare.session import run_together
 from marketsquare.sources.csv_folder import read_folder
@@ -56,8 +56,8 @@ def explore_price_folder(spark: SparkSession, folder: str, output: str, strict:
     with findings.new_version("Price exploration") as draft:
         run_together(
             spark,
-            partial(draft.write_all, {"RefusedFiles": refused, "Preview": preview(prices)}),
-            partial(write_price_trend, draft, prices),
+            lambda: draft.write_all({"RefusedFiles": refused, "Preview": preview(prices)}),
+            lambda: write_price_trend(draft, WidePrices.of(price_cells(prices))),
             lambda: draft.write("ReturnRanking", rank_returns(total_returns(prices, min_rows=2))),
         )
     return findings

@@ -1,7 +1,7 @@
 """The price report: raw data, metrics, summary and the data behind its two charts."""
 
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from marketsquare.errors import InputError
 from marketsquare.plans.price_exports import write_price_trend
 from marketsquare.plans.price_folder import require_price_files
-from marketsquare.prices.cleaning import PRICE_COLUMNS, price_cells, by_ticker
+from marketsquare.prices.cleaning import PRICE_COLUMNS, by_ticker, price_cells
 from marketsquare.prices.files import price_records, readable_prices
 from marketsquare.prices.headings import with_headings
 from marketsquare.prices.metrics import METRIC_COLUMNS
+from marketsquare.prices.pivot import WidePrices
 from marketsquare.prices.summary import SUMMARY_COLUMNS, add_summary_inputs, rank_returns, summarize
 from marketsquare.session import run_together
 from marketsquare.sources.csv_folder import read_folder
@@ -88,7 +89,7 @@ def _write_report(draft: Draft, rows: DataFrame, strict: bool, charts: bool, fil
         ranking = rank_returns(summary.select("ticker", "total_return"))
         draft.write("ReturnRanking", with_headings(ranking), file_format)
 
-    chart_data = [write_ranking, partial(write_price_trend, draft, shown)] if charts else []
+    chart_data = [write_ranking, lambda: write_price_trend(draft, WidePrices.of(shown))] if charts else []
     run_together(rows.sparkSession, write_tables, *chart_data)
 
 

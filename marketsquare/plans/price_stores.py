@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketsquare.prices.headings import with_headings, without_headings
 from marketsquare.quotes.downloads import newest_snapshots, snapshot_prices
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint, materialize
 from marketsquare.storage.table import PartitionedTable, by_days, by_hash
 
 
@@ -34,7 +34,7 @@ class TickerStore:
 
     def apply_downloads(self, downloads: DataFrame) -> None:
         """Let each ticker's newest usable download replace its history, even if that is longer."""
-        snapshots = materialize(newest_snapshots(downloads))
+        snapshots = checkpoint(newest_snapshots(downloads))
         self.replace_histories(snapshots, snapshot_prices(snapshots))
 
 

@@ -7,7 +7,7 @@ from marketsquare.functions.calendar import clock_micros
 from marketsquare.plans import ingest, price_exports, price_folder, price_report, request_log
 from marketsquare.plans.price_stores import CloseStore, TickerStore
 from marketsquare.prices.headings import without_headings
-from marketsquare.prices.queries import read_closes, read_prices
+from marketsquare.prices.inputs import read_closes, read_prices
 from marketsquare.prices.summary import SUMMARY_COLUMNS
 from marketsquare.quotes.ticks import closing_quotes, positive_quotes
 from marketsquare.quotes.vendor import requested_tickers

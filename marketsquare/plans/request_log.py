@@ -13,7 +13,7 @@ from marketsquare.operators.frequency import count_by, total_by
 from marketsquare.session import run_together
 from marketsquare.sources.csv_folder import read_folder
 from marketsquare.storage.publication import Publication
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint, materialize
 from marketsquare.storage.table import PartitionedTable, by_hash
 
 
@@ -48,7 +48,7 @@ def build_request_report(spark: SparkSession, folder: str, output: str, strict:
     those counts.
     """
     requests, set_aside = _read_log(spark, folder, strict)
-    finest = materialize(count_by(requests, "month_start", "borough", "complaint_type"))
+    finest = checkpoint(count_by(requests, "month_start", "borough", "complaint_type"))
     tables = {
         "TopCategories": counts.leading_categories(finest),
         "MonthlyTrend": total_by(finest, month_label(F.col("month_start")).alias("month_label")),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketsquare.functions.numeric import is_finite, is_positive, pct_change
+from marketsquare.operators.skew import split_hot
 
 PRICE_COLUMNS = ("trade_date", "ticker", "close_price")
 
@@ -23,10 +24,15 @@ def valid_prices(stored: DataFrame) -> DataFrame:
     return stored.where(F.isnotnull("trade_date") & is_finite(F.col("close_price"))).select(*PRICE_COLUMNS)
 
 
+def positive_loads(stored: DataFrame) -> DataFrame:
+    """The stored rows that have a ticker, a date and a finite close above zero."""
+    return stored.where(F.isnotnull("ticker") & F.isnotnull("trade_date") & is_positive(F.col("close_price")))
+
+
 def latest_loads(stored: DataFrame) -> DataFrame:
     """Per ticker and day the positive close loaded last, the highest among ties, with its ``loaded_at``."""
     return (
-        stored.where(F.isnotnull("ticker") & F.isnotnull("trade_date") & is_positive(F.col("close_price")))
+        positive_loads(stored)
         .groupBy("ticker", "trade_date")
         .agg(F.max(F.struct("loaded_at", "close_price")).alias("latest"))
         .select("ticker", "trade_date", "latest.close_price", "latest.loaded_at")
@@ -34,8 +40,20 @@ def latest_loads(stored: DataFrame) -> DataFrame:
 
 
 def daily_closes(stored: DataFrame) -> DataFrame:
-    """One positive close per ticker and day, with corrections applied."""
-    return latest_loads(stored).drop("loaded_at")
+    """The closes of ``latest_loads``, partitioned by ticker and sorted by date in a single shuffle.
+
+    Windows and aggregates by ticker need no further shuffle or sort. Only a ticker with too many rows for one
+    task is reduced beforehand.
+    """
+    loads, hot = split_hot(positive_loads(stored), ["ticker"], stored.select("ticker"))
+    if hot is not None:
+        loads = loads.unionByName(latest_loads(hot), allowMissingColumns=True)
+    latest_last = Window.partitionBy("ticker").orderBy("trade_date", "loaded_at", "close_price")
+    return (
+        loads.withColumn("next_date", F.lead("trade_date").over(latest_last))
+        .where("trade_date IS DISTINCT FROM next_date")
+        .select("ticker", "trade_date", "close_price")
+    )
 
 
 def with_returns(closes: DataFrame) -> DataFrame:

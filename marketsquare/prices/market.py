@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketsquare.functions.calendar import month_start
 from marketsquare.functions.numeric import annualize, simple_return
 from marketsquare.operators.frequency import top_per_group
-from marketsquare.operators.ordering import exact_quantiles, number_rows
+from marketsquare.operators.ordering import exact_quantiles, number_within
 from marketsquare.operators.sketches import approximate_quantiles
 from marketsquare.prices.cleaning import by_ticker, daily_returns, with_returns
 from marketsquare.prices.metrics import add_metrics
@@ -32,7 +32,7 @@ def returns_by_month(closes: DataFrame) -> DataFrame:
         )
         .select("ticker", "month_start", month_return.alias("month_return"), "volatility")
     )
-    ranked = number_rows(monthly, [F.desc_nulls_last("month_return"), "ticker"], "place", within=["month_start"])
+    ranked = number_within(monthly, ["month_start"], [F.desc_nulls_last("month_return"), "ticker"], "place")
     return ranked.withColumn("place", F.when(F.isnotnull("month_return"), F.col("place")))
 
 

@@ -59,8 +59,7 @@ def measure_intervals(
     The report annualises with 252 periods at any interval; pass 52 or 12 for a true yearly figure.
     """
     bars = (
-        closes.repartition("ticker")
-        .withColumn("bar_interval", F.explode(F.lit(list(intervals))))
+        closes.withColumn("bar_interval", F.explode(F.lit(list(intervals))))
         .groupBy("ticker", "bar_interval", bar_start(F.col("trade_date"), F.col("bar_interval")).alias("bar_date"))
         .agg(F.max_by("close_price", "trade_date").alias("close_price"))
     )

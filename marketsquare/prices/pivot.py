@@ -15,7 +15,6 @@ from marketsquare.functions.arrays import collect_cells, collect_in_order, sprea
 from marketsquare.operators.joins import null_safe_join
 from marketsquare.operators.ordering import number_rows
 from marketsquare.prices.cleaning import price_cells
-from marketsquare.storage.scratch import materialize
 
 TICKERS_PER_SHEET = 2_000
 NO_TICKER = "(no ticker)"
@@ -69,9 +68,9 @@ class WidePrices:
     rows: DataFrame
 
     @classmethod
-    def of(cls, prices: DataFrame, tickers_per_sheet: int = TICKERS_PER_SHEET) -> "WidePrices":
-        """Lay out a price table."""
-        tickers = prices.select("ticker").distinct()
+    def of(cls, cells: DataFrame, tickers_per_sheet: int = TICKERS_PER_SHEET) -> "WidePrices":
+        """Lay out the ``price_cells`` of a price table."""
+        tickers = cells.select("ticker").distinct()
         columns = (
             number_rows(tickers, [F.asc_nulls_last("ticker")], "number", size="n_tickers")
             .withColumn("sheet_no", F.expr(f"(number - 1) DIV {tickers_per_sheet}"))
@@ -86,7 +85,7 @@ class WidePrices:
             collect_in_order(F.col("position"), F.col("ticker")).alias("tickers")
         )
         rows = (
-            null_safe_join(price_cells(prices), columns, ["ticker"])
+            null_safe_join(cells, columns, ["ticker"])
             .groupBy("sheet_no", "width", "trade_date")
             .agg(
                 collect_cells(F.col("position"), F.col("close_price")).alias("cells"),
@@ -94,7 +93,7 @@ class WidePrices:
             )
             .withColumn("closes", spread_cells(F.col("cells"), F.col("width")))
         )
-        return cls(headers, materialize(rows.select("sheet_no", "trade_date", "closes", "n_refused")))
+        return cls(headers, rows.select("sheet_no", "trade_date", "closes", "n_refused"))
 
     def csv_lines(self) -> DataFrame:
         """Each sheet's CSV lines as ``value``, in one partition: the header, then the dates in order."""

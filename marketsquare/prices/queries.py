@@ -3,21 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketsquare.prices import cleaning, files, market, metrics, pivot, signals, summary
+from marketsquare.prices.inputs import BENCHMARK, DEFAULT_WATCHLIST, read_closes, read_prices
 from marketsquare.sources.csv_folder import read_folder
-from marketsquare.sources.tables import read_table, table_path
-
-BENCHMARK = "ZQIDX"
-DEFAULT_WATCHLIST = (BENCHMARK, "ZQTEC", "ZQBNK")
-
-
-def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored rows that have a date and a finite close."""
-    return cleaning.valid_prices(read_table(spark, data_dir, "daily_prices"))
-
-
-def read_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One positive close per stored ticker and day."""
-    return cleaning.daily_closes(read_table(spark, data_dir, "daily_prices"))
+from marketsquare.sources.tables import table_path
 
 
 def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

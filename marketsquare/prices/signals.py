@@ -1,4 +1,4 @@
-"""Events within a ticker's history. Every function takes ``daily_closes`` and shuffles them once."""
+"""Events within a ticker's history. Every function takes ``daily_closes`` and reuses their shuffle."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,8 +108,7 @@ def yearly_range(closes: DataFrame, days: int = 364) -> DataFrame:
     )
     lent_close = F.when(F.col("lent") == 1, close)
     others = (
-        closes.repartition("ticker")
-        .withColumns({"block": F.floor(day / days), "offset": F.pmod(day, F.lit(days))})
+        closes.withColumns({"block": F.floor(day / days), "offset": F.pmod(day, F.lit(days))})
         .withColumns({"high": F.max(close).over(block_start), "low": F.min(close).over(block_start)})
         .withColumn("lent", F.explode(F.lit([0, 1])))
         .withColumns(

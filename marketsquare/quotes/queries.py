@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketsquare.prices.queries import read_closes
+from marketsquare.prices.cleaning import latest_loads
+from marketsquare.prices.inputs import read_closes
 from marketsquare.quotes import downloads, ticks, watchlists
 from marketsquare.sources.tables import read_table
 
@@ -37,7 +38,7 @@ def trend_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored daily closes match the vendor's quotes, ticker by ticker."""
-    return ticks.reconcile(read_closes(spark, data_dir), _read_ticks(spark, data_dir))
+    return ticks.reconcile(latest_loads(read_table(spark, data_dir, "daily_prices")), _read_ticks(spark, data_dir))
 
 
 def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,12 @@ def quotes_of_bars(bars: DataFrame, symbol: str | None = None) -> DataFrame:
     )
 
 
+def read_quotes(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Read what the vendor delivered: a table of intraday quotes, or files of bars with equal columns."""
+    delivered = spark.read.load(path, file_format, header=True, escape='"', enforceSchema=False)
+    return delivered if "quote_time" in delivered.columns else quotes_of_bars(delivered)
+
+
 def requested_tickers(lists: DataFrame) -> DataFrame:
     """The distinct symbols, as ``ticker``, of the comma-separated lists in the column ``tickers``."""
     return lists.select(F.explode(split_symbols(F.col("tickers"))).alias("ticker")).distinct()

@@ -21,7 +21,7 @@ from marketsquare.functions.text import split_symbols
 from marketsquare.operators.as_of import as_of_join
 from marketsquare.operators.joins import salted_join
 from marketsquare.quotes.ticks import closing_bars, finite_quotes, quote_point
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint
 
 
 def sorted_symbols() -> Column:
@@ -81,7 +81,7 @@ def bars_for_runs(runs: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def symbols_without_data(runs: DataFrame, ticks: DataFrame) -> DataFrame:
     """The symbols for which a run gets nothing, with the reason. Each day's first quote is enough to tell."""
-    openings = materialize(
+    openings = checkpoint(
         finite_quotes(ticks)
         .groupBy("symbol", day_of(F.col("quote_time")).alias("day"))
         .agg(F.min("quote_time").alias("opened_at"))
@@ -95,7 +95,7 @@ def symbols_without_data(runs: DataFrame, ticks: DataFrame) -> DataFrame:
         .when(F.isnull("is_known"), "unknown_symbol")
         .otherwise("no_data_in_period")
     )
-    judged = salted_join(materialize(unserved), known, ["symbol"], "run_id", "left")
+    judged = salted_join(checkpoint(unserved), known, ["symbol"], "run_id", "left")
     return judged.select("run_id", "symbol", reason.alias("reason"))
 
 

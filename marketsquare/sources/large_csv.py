@@ -13,7 +13,7 @@ from marketsquare.functions import csv
 from marketsquare.functions.arrays import collect_in_order
 from marketsquare.operators.joins import broadcast_if_small
 from marketsquare.operators.projection import with_parsed
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint
 
 LINES_PER_CHUNK = 20_000
 _CHUNK_KEY = ["file_path", "chunk"]
@@ -21,7 +21,7 @@ _CHUNK_KEY = ["file_path", "chunk"]
 
 def blocks_of_lines(lines: DataFrame) -> DataFrame:
     """The blocks of files given as ``file_path``, ``split`` offset and ``line``, in the order read."""
-    chunks = materialize(_pack_lines(lines))
+    chunks = checkpoint(_pack_lines(lines))
     cut = chunks.join(broadcast_if_small(_plan_cuts(chunks)), _CHUNK_KEY)
 
     handed_back = (

@@ -61,6 +61,14 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Delete the folder. Only for scratch folders that this run made."""
+        self._system.delete(self._new_path(self.root), True)
+
+    def remove_on_exit(self) -> None:
+        """Like ``remove``, when the application ends."""
+        self._system.deleteOnExit(self._new_path(self.root))
+
     def move(self, name: str, new_name: str) -> bool:
         """Rename an entry unless the new name is taken; tell whether it worked."""
         target = self._entry(new_name)

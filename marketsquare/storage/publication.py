@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from marketsquare.errors import InputError
 from marketsquare.session import run_together
 from marketsquare.storage.formats import read_files, write_files
 from marketsquare.storage.versions import VersionedFolder
@@ -67,7 +68,7 @@ class Publication(VersionedFolder):
     def _entry_of(self, name: str) -> dict[str, Any]:
         tables = self.current().details.get("tables", {})
         if name not in tables:
-            raise KeyError(f"{self.root} has no published table {name!r}")
+            raise InputError(f"{self.root} has no table {name!r}; it has: {', '.join(sorted(tables)) or 'none'}")
         return tables[name]
 
     def location(self, name: str) -> str:

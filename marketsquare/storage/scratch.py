@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketsquare.storage.files import Folder
+from marketsquare.storage.formats import read_files, write_files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that every executor can reach.
@@ -27,7 +35,36 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them, with their partitions and order, in the shared folder."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them with their partitions and order. This suits aggregates and packed rows."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a Parquet table, which is removed when the application or ``scratch_scope`` ends.
+
+    This suits long tables that several steps read: unlike a checkpoint, it is read by column and its size is
+    known to the optimiser.
+    """
+    spark = rows.sparkSession
+    table = Folder(spark, scratch_folder(spark, "table"))
+    write_files(rows, table.root, "parquet")
+    if (made := _made_in_scope.get()) is None:
+        table.remove_on_exit()
+    else:
+        made.append(table)
+    return read_files(spark, [table.root], "parquet", rows.schema)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes inside the block when it ends, as a long-lived job must."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for table in made:
+            table.remove()

@@ -11,7 +11,7 @@ from marketsquare.functions.calendar import day_of
 from marketsquare.operators.frequency import count_by, total_by
 from marketsquare.session import run_together
 from marketsquare.sources.tables import SCHEMAS
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint, materialize
 from marketsquare.storage.table import ONE_PARTITION, by_days, by_hash
 from marketsquare.streaming.job import CsvStreamJob, StreamJob
 
@@ -104,7 +104,7 @@ class TrendingCategories(StreamJob):
         day = day_of(F.col("created_at")).alias("day")
         keys = ("last_day", "borough", "complaint_type")
         added = (
-            materialize(count_by(cleaning.clean_requests(batch), day, "borough", "complaint_type"))
+            checkpoint(count_by(cleaning.clean_requests(batch), day, "borough", "complaint_type"))
             .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(self.window_days - 1))))
             .withColumn("last_day", F.date_add("day", "days_later"))
             .select(*keys, "n")

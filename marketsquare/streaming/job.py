@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from marketsquare.sources.csv_folder import blocks_of_texts, is_packed, read_paths
 from marketsquare.sources.tables import PACKED_FOLDER_SCHEMA
+from marketsquare.storage.scratch import scratch_scope
 from marketsquare.storage.table import PartitionedTable
 
 MAX_FILES_PER_BATCH = 10_000
@@ -44,7 +45,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream(self.spark.readStream.option("maxFilesPerTrigger", max_files), str(inbox))
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -54,6 +55,10 @@ class StreamJob(ABC):
         """Handle what has arrived since the last run, then stop. This is what a scheduler should call."""
         self.start(inbox, max_files=max_files).awaitTermination()
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.apply(batch, batch_id)
+
     def table(self, name: str, schema: str, layout: str) -> PartitionedTable:
         """One of the job's tables."""
         return PartitionedTable(self.spark, f"{self.output}/{name}", schema, layout)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketsquare.operators.frequency import top_per_group
 from marketsquare.prices import files
-from marketsquare.prices.cleaning import PRICE_COLUMNS, by_ticker, latest_loads
+from marketsquare.prices.cleaning import PRICE_COLUMNS, by_ticker, latest_loads, positive_loads
 from marketsquare.prices.metrics import METRIC_COLUMNS, METRICS_REACH, add_metrics
 from marketsquare.prices.summary import (
     SUMMARY_COLUMNS,
@@ -26,8 +26,8 @@ from marketsquare.quotes.downloads import (
 )
 from marketsquare.session import run_together
 from marketsquare.sources.tables import SCHEMAS
-from marketsquare.storage.scratch import materialize
-from marketsquare.storage.table import by_days, by_hash
+from marketsquare.storage.scratch import checkpoint, materialize
+from marketsquare.storage.table import ONE_PARTITION, by_days, by_hash
 from marketsquare.streaming.job import CsvStreamJob, StreamJob
 
 _POINT = "struct<trade_date: date, close_price: double>"
@@ -52,12 +52,12 @@ class SnapshotRefresh(StreamJob):
         self.store = self.table("store", snapshot, layout)
         self.metrics = self.table("metrics", f"{_PRICE}, {_METRICS}", layout)
         self.summary = self.table("summary", f"{origin}, {_SUMMARY}", layout)
-        self.unusable = self.table("unusable", f"{origin}, problem string", layout)
+        self.unusable = self.table("unusable", f"{origin}, problem string", ONE_PARTITION)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         held = self.store.read().select("ticker", F.struct(*SNAPSHOT_ORDER).alias("held"))
         # A snapshot also wins against itself, so that a repeated batch completes the other tables.
-        winners = materialize(
+        winners = checkpoint(
             newest_snapshots(batch)
             .join(held, "ticker", "left")
             .where(F.isnull("held") | (F.struct(*SNAPSHOT_ORDER) >= F.col("held")))
@@ -89,10 +89,9 @@ class PriceFileLoader(CsvStreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        layout = by_hash(spark, "ticker")
         coverage = f"ticker string, n_files bigint, n_rows bigint, first {_POINT}, last {_POINT}"
-        self.prices = self.table("prices", _PRICE, layout)
-        self.coverage = self.table("coverage", coverage, layout)
+        self.prices = self.table("prices", _PRICE, ONE_PARTITION)
+        self.coverage = self.table("coverage", coverage, by_hash(spark, "ticker"))
 
     def apply_blocks(self, blocks: DataFrame, batch_id: int) -> None:
         loaded = materialize(files.price_records(blocks).where(files.is_readable()).select("file_path", *PRICE_COLUMNS))
@@ -135,7 +134,7 @@ class MetricsRefresh(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         partition = F.expr(self.metrics.layout)
-        (earliest,) = latest_loads(batch).agg(F.min(partition)).first()
+        (earliest,) = positive_loads(batch).agg(F.min(partition)).first()
         if earliest is None:
             return
         stored = self.metrics.partitions()

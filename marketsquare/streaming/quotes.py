@@ -12,7 +12,7 @@ from marketsquare.quotes.ticks import LATE_AFTER_MINUTES, is_late, positive_quot
 from marketsquare.session import run_together
 from marketsquare.sources.tables import SCHEMAS
 from marketsquare.storage.scratch import materialize
-from marketsquare.storage.table import by_days, by_hash
+from marketsquare.storage.table import ONE_PARTITION, by_days
 from marketsquare.streaming.job import StreamJob
 
 _QUOTE = "struct<quote_time: timestamp_ntz, tick_id: bigint, price: double>"
@@ -102,11 +102,10 @@ class QuoteArchive(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, partition_days: int = 30):
         super().__init__(spark, output)
-        layout = by_days("quote_time", partition_days)
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self.archive = self.table("archive", self.input_schema, layout)
-        self.quarantine = self.table("quarantine", self.input_schema, layout)
-        self.board = self.table("board", f"symbol string, {counts}, last {_QUOTE}", by_hash(spark, "symbol"))
+        self.archive = self.table("archive", self.input_schema, by_days("quote_time", partition_days))
+        self.quarantine = self.table("quarantine", self.input_schema, "year(quote_time)")
+        self.board = self.table("board", f"symbol string, {counts}, last {_QUOTE}", ONE_PARTITION)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         archived, quarantined = (table.read(table.touched_by(batch)) for table in (self.archive, self.quarantine))
