@@ -18,6 +18,7 @@ from marketsquare.functions.calendar import (
 from marketsquare.functions.parsing import read_number
 from marketsquare.functions.text import normalize_label, split_symbols
 from marketsquare.quotes.ticks import closing_bars, finite_quotes
+from marketsquare.storage.files import escape_glob
 
 # The vendor's names for a bar's time and its close, in order of preference.
 TIME_COLUMNS = ("Date", "Datetime")
@@ -55,7 +56,7 @@ def quotes_of_bars(bars: DataFrame, symbol: str | None = None) -> DataFrame:
 
 def read_quotes(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read what the vendor delivered: a table of intraday quotes, or files of bars with equal columns."""
-    delivered = spark.read.load(path, file_format, header=True, escape='"', enforceSchema=False)
+    delivered = spark.read.load(escape_glob(path), file_format, header=True, escape='"', enforceSchema=False)
     return delivered if "quote_time" in delivered.columns else quotes_of_bars(delivered)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from marketsquare.sources.csv_folder import blocks_of_texts, is_packed, read_paths
 from marketsquare.sources.tables import PACKED_FOLDER_SCHEMA
+from marketsquare.storage.files import escape_glob
 from marketsquare.storage.scratch import scratch_scope
 from marketsquare.storage.table import PartitionedTable
 
@@ -38,7 +39,7 @@ class StreamJob(ABC):
 
     def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         """The stream whose micro-batches go to ``apply``."""
-        return reader.schema(self.input_schema).parquet(inbox)
+        return reader.schema(self.input_schema).parquet(escape_glob(inbox))
 
     def start(self, inbox: str, every: str | None = None, max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
         """Start the job. It polls at intervals such as ``"1 minute"``, or else stops once it has caught up."""
@@ -78,7 +79,7 @@ class CsvStreamJob(StreamJob):
             return super().stream(reader, inbox)
         # Only the names are streamed, which leaves the folder reader free to split large files.
         schema = "path string, modificationTime timestamp, length long, content binary"
-        listing = reader.load(inbox, "binaryFile", schema, recursiveFileLookup=True)
+        listing = reader.load(escape_glob(inbox), "binaryFile", schema, recursiveFileLookup=True)
         return listing.selectExpr("_metadata.file_path AS uri").withColumn("inbox", F.lit(inbox))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

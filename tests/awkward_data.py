@@ -153,7 +153,7 @@ def _price_files() -> list[tuple]:
     header = "Date,Ticker,Close\n"
     many = "".join(f"{day},LONG,{100 + index % 17}\n" for index, day in enumerate(weekdays(4100, date(2005, 1, 3))))
     texts = {
-        "_lead.csv": f"﻿\r\n\n{header}\n3/1/2024,LEAD, 1e3 \r\n\r\n2024-03-04T23:30:00-05:00,LEAD,.5,surplus",
+        "_lead.csv": f"\ufeff\r\n\n{header}\n3/1/2024,LEAD, 1e3 \r\n\r\n2024-03-04T23:30:00-05:00,LEAD,.5,surplus",
         "twice.csv": "Close,Date,Ticker,Close,date\n1,2024-03-01,TWICE,2,x\n3,2024-03-04,TWICE\n4\n \n",
         "quoted.csv": '"No\nte",Date,"Ticker",Close\n"a\n\n""b"",c",2024-03-01,"Q""T,\r\n1","2"\n,2024-03-04,"",3\n',
         "values.csv": header + "".join(f"2024-04-01,VALUES,{text}\n" for text in ("1e999", "+5.", "0x10", " NA", "-0")),

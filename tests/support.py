@@ -25,7 +25,8 @@ def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of the rows. ``schema`` is a schema or the name of an input table."""
-    return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def deliver(inbox: Path, table: str, rows: Iterable[tuple]) -> None:
@@ -59,6 +60,25 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def download(number: int, symbol: str, closes: Iterable[float], columns: Iterable[str] = ("Date", "Close")) -> tuple:
+    """A row of ``downloads``; a higher number was fetched later."""
+    bars = [{"bar_date": day, "close_price": close} for _, day, close in series(symbol, closes)]
+    return number, 1, symbol, at("2024-06-01") + timedelta(number), list(columns), bars
+
+
+def export(request_id: int, night: int, **changes: str | None) -> tuple:
+    """A row of ``service_requests``: an open request, as exported on the given night of February."""
+    fields = {column.split()[0]: None for column in SCHEMAS["service_requests"].split(",")} | {
+        "request_id": request_id,
+        "created_date": "2024-01-01 10:00:00",
+        "complaint_type": "Noise",
+        "borough": "EAST",
+        "status": "Open",
+        "exported_at": datetime(2024, 2, night, 2),
+    }
+    return tuple((fields | changes).values())
+
+
 def connect_duckdb(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of every input table of a data folder."""
     database = duckdb.connect(config={"temp_directory": ""})
