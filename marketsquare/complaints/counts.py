@@ -7,12 +7,14 @@ can serve them all.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketsquare.complaints.cleaning import LABELS
 from marketsquare.functions.calendar import month_label
 from marketsquare.functions.numeric import simple_return
+from marketsquare.functions.text import normalize_label
 from marketsquare.operators.frequency import most_frequent, rank_with_share, top_per_group, total_by
 from marketsquare.operators.joins import salted_join
 from marketsquare.operators.ordering import number_within
-from marketsquare.storage.scratch import materialize
+from marketsquare.storage.scratch import checkpoint, materialize
 
 TOP_CATEGORIES = 5
 TOP_CATEGORIES_PER_BOROUGH = 3
@@ -35,6 +37,17 @@ def borough_shares(counts: DataFrame) -> DataFrame:
     return rank_with_share(total_by(counts, "borough"), "borough")
 
 
+def spelling_variants(counts: DataFrame) -> DataFrame:
+    """Labels that differ from a more frequent one only in case or outer white space, and so split its count."""
+    labels = counts.unpivot("n", list(LABELS), "column_name", "label")
+    spellings = checkpoint(total_by(labels, "column_name", "label").withColumn("key", normalize_label(F.col("label"))))
+    usual = spellings.groupBy("column_name", "key").agg(
+        F.min_by("label", F.struct(-F.col("n"), "label")).alias("usual_label"), F.sum("n").alias("n_all_spellings")
+    )
+    compared = salted_join(spellings, usual, ["column_name", "key"], "label")
+    return compared.where("label != usual_label").drop("key")
+
+
 def monthly_trend(counts: DataFrame) -> DataFrame:
     """Each month's count, with the change from the month before and from a year before.
 

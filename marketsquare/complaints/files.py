@@ -1,6 +1,6 @@
 """From CSV downloads of the log to typed requests, with an account of what was set aside."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsquare.complaints.cleaning import LABELS, has_labels, with_created_at
@@ -17,14 +17,17 @@ REQUEST_FILE_COLUMNS = {
 }
 
 
+def _is_complete() -> Column:
+    return has_labels() & ~is_missing(F.col("created_date"))
+
+
 def request_records(blocks: DataFrame) -> DataFrame:
     """The complete records of a folder with their ``created_at``, and rows for files that lack a column.
 
     The three functions below divide these rows among them, so the text is parsed once.
     """
     records = read_columns(blocks, REQUEST_FILE_COLUMNS, exact_names=True)
-    is_complete = has_labels() & ~is_missing(F.col("created_date"))
-    return with_created_at(records.where(F.isnotnull("absent_columns") | is_complete))
+    return with_created_at(records.where(F.isnotnull("absent_columns") | _is_complete()))
 
 
 def typed_requests(records: DataFrame) -> DataFrame:
@@ -42,3 +45,13 @@ def unreadable_times(records: DataFrame) -> DataFrame:
 def skipped_files(records: DataFrame) -> DataFrame:
     """The files that lack a required column, and which."""
     return records.where(F.isnotnull("absent_columns")).select("file_path", "absent_columns").distinct()
+
+
+def audit_files(blocks: DataFrame) -> DataFrame:
+    """Per file: the columns it lacks, and how its records divide into incomplete, unreadable and kept."""
+    records = with_created_at(read_columns(blocks, REQUEST_FILE_COLUMNS, exact_names=True))
+    return records.groupBy("file_path", "absent_columns").agg(
+        F.count_if(F.isnotnull("record_no") & ~_is_complete()).alias("n_incomplete"),
+        F.count_if(_is_complete() & F.isnull("created_at")).alias("n_unreadable"),
+        F.count_if(_is_complete() & F.isnotnull("created_at")).alias("n_kept"),
+    )

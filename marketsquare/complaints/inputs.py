@@ -24,6 +24,6 @@ def read_current_requests(spark: SparkSession, data_dir: str, *extra_columns: st
 
 
 def read_counts(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
-    """The clean rows counted by any of ``borough``, ``complaint_type`` and ``month_start``."""
+    """The clean rows counted by any of the log's columns and ``month_start``."""
     rows = read_clean_rows(spark, data_dir).withColumn("month_start", month_start(F.col("created_at")))
     return count_by(rows, *keys)

@@ -1,9 +1,33 @@
-"""Analyses of the ``service_requests`` table of a data folder."""
+"""Analyses of the ``service_requests`` table and the ``request_files`` folder of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketsquare.complaints import counts, places, timing
+from marketsquare.complaints import counts, files, places, timing
+from marketsquare.complaints.cleaning import LABELS
 from marketsquare.complaints.inputs import read_clean_rows, read_counts, read_current_requests
+from marketsquare.sources.csv_folder import read_folder
+from marketsquare.sources.tables import table_path
+
+
+def request_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of the records of each CSV download of the log."""
+    return files.audit_files(read_folder(spark, table_path(data_dir, "request_files")))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of complaint types, boroughs and statuses, each beside the usual one."""
+    return counts.spelling_variants(read_counts(spark, data_dir, *LABELS))
+
+
+def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count of every complaint type, largest first."""
+    return read_counts(spark, data_dir, "complaint_type").orderBy(F.desc("n"), "complaint_type")
+
+
+def borough_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count of every complaint type in every borough, by borough and then largest first."""
+    return read_counts(spark, data_dir, "borough", "complaint_type").orderBy("borough", F.desc("n"), "complaint_type")
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 -- uses: csv_records
-SELECT record.fields[list_position(header.fields, 'Created Date')] AS created_date,
+SELECT file_path,
+       record.fields[list_position(header.fields, 'Created Date')] AS created_date,
        NULL::VARCHAR AS closed_date,
        record.fields[list_position(header.fields, 'Complaint Type')] AS complaint_type,
        record.fields[list_position(header.fields, 'Borough')] AS borough,

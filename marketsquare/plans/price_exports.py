@@ -3,29 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketsquare.operators.ordering import Order, number_rows
-from marketsquare.prices.cleaning import PRICE_COLUMNS, price_cells
+from marketsquare.operators.ordering import number_rows
+from marketsquare.prices.cleaning import PREVIEW_ROWS, PRICE_COLUMNS, price_cells, table_order
 from marketsquare.prices.headings import with_headings
-from marketsquare.prices.metrics import SERIES_ORDER
 from marketsquare.prices.pivot import TICKERS_PER_SHEET, WidePrices, require_unique_keys
 from marketsquare.storage.publication import Draft, Publication
 from marketsquare.storage.scratch import checkpoint
 
-PREVIEW_ROWS = 5
-
-
-def _export_order() -> Order:
-    return [F.asc_nulls_last("ticker"), *SERIES_ORDER]
-
-
-def preview(prices: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first prices by ticker and date, found without sorting the table."""
-    return prices.orderBy(*_export_order()).limit(rows)
-
 
 def export_sorted(prices: DataFrame, output: str) -> DataFrame:
     """Publish ``Prices`` as CSV files that, in name order, run by ticker and date; return the numbered rows."""
-    numbered = number_rows(prices, _export_order(), "row_no")
+    numbered = number_rows(prices, table_order(), "row_no")
     with Publication(prices.sparkSession, output).new_version("Sorted prices") as draft:
         draft.write("Prices", with_headings(numbered.select(*PRICE_COLUMNS)), "csv")
     return numbered.select("row_no", *PRICE_COLUMNS, (F.col("row_no") <= PREVIEW_ROWS).alias("in_preview"))

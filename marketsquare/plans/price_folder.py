@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsquare.errors import InputError
-from marketsquare.plans.price_exports import preview, write_price_trend
+from marketsquare.plans.price_exports import write_price_trend
 from marketsquare.prices import files
-from marketsquare.prices.cleaning import price_cells
+from marketsquare.prices.cleaning import preview, price_cells
 from marketsquare.prices.pivot import WidePrices
 from marketsquare.prices.summary import rank_returns, total_returns
 from marketsquare.session import run_together
 from marketsquare.sources.csv_folder import read_folder
 from marketsquare.storage.publication import Publication
-from marketsquare.storage.scratch import materialize
 
 
 def require_price_files(records: DataFrame, loaded: DataFrame, folder: str) -> None:
@@ -46,11 +45,9 @@ def explore_price_folder(spark: SparkSession, folder: str, output: str, strict:
     job. Publishes ``RefusedFiles``, a five-row ``Preview``, ``PriceTrend`` and the ``ReturnRanking`` of the
     tickers that have at least two rows.
     """
-    records = materialize(files.price_records(read_folder(spark, folder), exact_names=True).drop("close_text"))
-    refused = files.refused_files(records)
+    prices, refused = files.load_strictly(read_folder(spark, folder))
     if strict and (example := refused.first()):
         raise InputError(f"{example.file_path} is refused: {example.reason}")
-    prices = materialize(files.strict_prices(records, refused))
 
     findings = Publication(spark, output)
     with findings.new_version("Price exploration") as draft:

@@ -1,11 +1,4 @@
--- uses: valid_prices, finite_quotes, watchlist_symbols
-WITH fetched AS (
-    SELECT quote_time::DATE AS trade_date, symbol AS ticker, last(price ORDER BY quote_time, tick_id) AS close_price
-    FROM finite_quotes
-    WHERE symbol IN (SELECT symbol FROM watchlist_symbols)
-      AND quote_time::DATE > (SELECT max(quote_time)::DATE - INTERVAL 3 MONTHS FROM quote_ticks)
-    GROUP BY ALL
-)
-SELECT *, true AS refreshed FROM fetched
+-- uses: valid_prices, scan_quotes
+SELECT *, true AS refreshed FROM scan_quotes
 UNION ALL
-SELECT *, false FROM valid_prices ANTI JOIN fetched USING (ticker)
+SELECT *, false FROM valid_prices ANTI JOIN scan_quotes USING (ticker)

@@ -1,12 +1,6 @@
--- uses: price_file_records, missing_markers
-WITH refused AS (
-    SELECT file_path FROM price_file_records
-    WHERE exact AND trade_date IS NULL AND date_text NOT IN (FROM missing_markers)
-), series AS (
-    SELECT ticker, list(close_price ORDER BY trade_date, close_price) AS closes
-    FROM price_file_records ANTI JOIN refused USING (file_path)
-    WHERE exact AND trade_date IS NOT NULL AND close_price IS NOT NULL AND ticker IS NOT NULL
-    GROUP BY ticker
+-- uses: scan_prices_strict
+WITH series AS (
+    SELECT ticker, list(close_price ORDER BY trade_date, close_price) AS closes FROM scan_prices_strict GROUP BY ticker
 )
 SELECT ticker, len(closes) AS n_rows, closes[-1] / nullif(closes[1], 0) - 1 AS total_return,
        row_number() OVER (ORDER BY total_return DESC NULLS LAST, ticker) AS place

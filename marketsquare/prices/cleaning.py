@@ -5,13 +5,22 @@ number of rows. ``daily_closes`` settles on one close per ticker and day. After
 series, which is why its users can give a whole ticker to a plain window.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketsquare.functions.numeric import is_finite, is_positive, pct_change
 from marketsquare.operators.skew import split_hot
 
 PRICE_COLUMNS = ("trade_date", "ticker", "close_price")
+PREVIEW_ROWS = 5
+
+# Where a date repeats, the close decides the order, so that results do not depend on the order of the input.
+SERIES_ORDER = ("trade_date", "close_price")
+
+
+def table_order() -> list[Column | str]:
+    """The order of a whole price table: by ticker, with the null ticker last, then along each series."""
+    return [F.asc_nulls_last("ticker"), *SERIES_ORDER]
 
 
 def by_ticker() -> WindowSpec:
@@ -85,3 +94,8 @@ def duplicate_keys(prices: DataFrame) -> DataFrame:
         )
         .where("n_rows > 1")
     )
+
+
+def preview(prices: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first prices by ticker and date, found without sorting the table."""
+    return prices.orderBy(*table_order()).limit(rows)

@@ -1,5 +1,7 @@
 """From hand-supplied price files to typed prices, with an account of everything left out."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from marketsquare.operators.joins import salted_join
 from marketsquare.operators.projection import with_parsed
 from marketsquare.prices.cleaning import PRICE_COLUMNS
 from marketsquare.sources.csv_folder import read_columns
+from marketsquare.storage.scratch import materialize
 
 # The header names that a price file must have, and the columns that their text goes to.
 PRICE_FILE_COLUMNS = {"Date": "date_text", "Ticker": "ticker", "Close": "close_text"}
@@ -79,23 +82,28 @@ def audit_files(blocks: DataFrame) -> DataFrame:
     return examined.unionByName(ignored.withColumn("verdict", F.lit("ignored")), allowMissingColumns=True)
 
 
-def refused_files(records: DataFrame) -> DataFrame:
-    """The files that a strict load refuses whole: those that lack a column or hold an unreadable date."""
+class StrictLoad(NamedTuple):
+    """The price table of the well-formed files, and the other files with the reason for refusing them."""
+
+    prices: DataFrame
+    refused: DataFrame
+
+
+def load_strictly(blocks: DataFrame) -> StrictLoad:
+    """Refuse a file whole if it lacks an exactly named column or holds an unreadable date.
+
+    Of the other files, the readable records that name a ticker are kept.
+    """
     reason = F.when(F.isnotnull("absent_columns"), "missing_columns").when(
         F.isnull("trade_date") & ~is_missing(F.col("date_text")), "bad_date"
     )
-    return (
-        records.withColumn("reason", reason)
-        .where(F.isnotnull("reason"))
+    parsed = price_records(blocks, exact_names=True)
+    records = materialize(parsed.withColumn("reason", reason).drop("date_text", "close_text"))
+    refused = (
+        records.where(F.isnotnull("reason"))
         .groupBy("file_path", "reason", "absent_columns")
         .agg(F.min("record_no").alias("first_bad_record"))
     )
-
-
-def strict_prices(records: DataFrame, refused: DataFrame) -> DataFrame:
-    """The price table of the readable records that name a ticker and whose file is not refused."""
-    candidates = records.where(is_readable() & F.isnotnull("ticker")).select(
-        "file_path", "record_no", *PRICE_COLUMNS
-    )
-    judged = salted_join(candidates, refused.select("file_path", "reason"), ["file_path"], "record_no", "left")
-    return judged.where(F.isnull("reason")).select(*PRICE_COLUMNS)
+    candidates = records.where(is_readable() & F.isnotnull("ticker")).select("file_path", "record_no", *PRICE_COLUMNS)
+    judged = salted_join(candidates, refused, ["file_path"], "record_no", "left")
+    return StrictLoad(judged.where(F.isnull("reason")).select(*PRICE_COLUMNS), refused)

@@ -12,6 +12,7 @@ from marketsquare.functions.numeric import (
     pct_change,
 )
 from marketsquare.operators.series import along_series
+from marketsquare.prices.cleaning import SERIES_ORDER
 
 # Window lengths. They count rows, so calendar gaps do not shorten them.
 SHORT_AVERAGE_ROWS = 10
@@ -21,9 +22,6 @@ VOLATILITY_ROWS = 10
 METRIC_COLUMNS = ("pct_change", "ma_10", "ma_30", "vol_10")
 METRICS_REACH = max(LONG_AVERAGE_ROWS - 1, VOLATILITY_ROWS)
 
-# Where a date repeats, the close decides the order, so that results do not depend on the order of the input.
-SERIES_ORDER = ("trade_date", "close_price")
-
 
 def add_metrics(
     rows: DataFrame,

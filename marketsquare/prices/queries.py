@@ -13,6 +13,16 @@ def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.audit_files(read_folder(spark, table_path(data_dir, "price_files")))
 
 
+def scan_prices_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices of only those files that have exact header names and no unreadable date."""
+    return files.load_strictly(read_folder(spark, table_path(data_dir, "price_files"))).prices
+
+
+def preview_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five stored prices by ticker and date."""
+    return cleaning.preview(read_prices(spark, data_dir))
+
+
 def duplicate_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated ticker and date pairs that keep tickers out of the report."""
     return cleaning.duplicate_keys(read_prices(spark, data_dir))
@@ -79,6 +89,11 @@ def return_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.spikes(read_closes(spark, data_dir))
 
 
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every close restated for the share splits that followed it."""
+    return signals.adjust_for_splits(read_closes(spark, data_dir))
+
+
 def price_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All series on the common calendar, with the last close carried over each gap."""
     return signals.fill_gaps(read_closes(spark, data_dir))

@@ -80,6 +80,30 @@ def spikes(closes: DataFrame, deviations: float = 4.0) -> DataFrame:
     )
 
 
+def adjust_for_splits(closes: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Detect splits and restate earlier closes in today's shares, so that returns do not count them as losses.
+
+    A split is a close that falls to 1/k of the one before, or in a reverse split rises k-fold, for a whole k
+    of at least 2 and within ``tolerance``. The closes one row further out on both sides must show the same
+    step within twice that, which tells a split from a bad print. ``split_ratio`` is null on other rows.
+    """
+    series, close = by_ticker(), F.col("close_price")
+    step, wider_step = F.col("step"), F.col("wider_step")
+    whole = F.when(step >= 1, F.rint(step)).otherwise(1 / F.rint(1 / step))
+    is_split = (whole != 1) & (F.abs(step / whole - 1) <= tolerance) & (F.abs(wider_step / whole - 1) <= 2 * tolerance)
+    later = Window.partitionBy("ticker").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    steps = {
+        "step": F.lag(close).over(series) / close,
+        "wider_step": F.lag(close, 2).over(series) / F.lead(close).over(series),
+    }
+    return (
+        closes.withColumns(steps)
+        .withColumn("split_ratio", F.when(is_split, whole))
+        .withColumn("adjusted_close", close / F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
+        .drop(*steps)
+    )
+
+
 def fill_gaps(closes: DataFrame) -> DataFrame:
     """Carry each close forward over the dates on which only other tickers traded, up to its series' end."""
     calendar = F.broadcast(closes.select("trade_date").distinct())

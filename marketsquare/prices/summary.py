@@ -8,7 +8,8 @@ from marketsquare.functions.display import format_percent, format_price, scale_c
 from marketsquare.functions.numeric import pct_change, simple_return
 from marketsquare.operators.ordering import number_rows
 from marketsquare.operators.series import along_series
-from marketsquare.prices.metrics import METRICS_REACH, SERIES_ORDER, add_metrics
+from marketsquare.prices.cleaning import SERIES_ORDER
+from marketsquare.prices.metrics import METRICS_REACH, add_metrics
 
 RECENT_RETURN_ROWS = 5
 SUMMARY_COLUMNS = ("total_return", "return_5d", "vol_10", "last_close")

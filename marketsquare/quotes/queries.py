@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketsquare.prices.cleaning import latest_loads
 from marketsquare.prices.inputs import read_closes
-from marketsquare.quotes import downloads, ticks, watchlists
+from marketsquare.quotes import downloads, ticks, vendor, watchlists
 from marketsquare.sources.tables import read_table
 
 
@@ -36,6 +36,16 @@ def trend_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.chart_points(_read_ticks(spark, data_dir))
 
 
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how repetitive the quote feed was on each day."""
+    return ticks.publication_delays(_read_ticks(spark, data_dir))
+
+
+def scan_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price histories that a fetch with default options gets for the symbols of all runs."""
+    return vendor.fetch_prices(_read_ticks(spark, data_dir), vendor.requested_tickers(_read_runs(spark, data_dir)))
+
+
 def store_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored daily closes match the vendor's quotes, ticker by ticker."""
     return ticks.reconcile(latest_loads(read_table(spark, data_dir, "daily_prices")), _read_ticks(spark, data_dir))

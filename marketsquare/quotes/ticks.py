@@ -10,8 +10,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketsquare.functions.calendar import INTERVALS, bar_start, clock_micros, day_of
+from marketsquare.functions.calendar import INTERVALS, bar_start, clock_micros, day_of, seconds_between
 from marketsquare.functions.numeric import is_finite, is_positive
+from marketsquare.operators.frequency import count_by
 from marketsquare.operators.series import along_series
 from marketsquare.prices.metrics import METRICS_REACH, add_metrics
 
@@ -123,6 +124,22 @@ def chart_points(ticks: DataFrame, width: int = 1_600) -> DataFrame:
     )
 
 
+def publication_delays(ticks: DataFrame) -> DataFrame:
+    """Per trading day: how many quotes came late or more than once, and the mean and longest delay."""
+    delay = seconds_between(F.col("quote_time"), F.col("published_at")).cast("double")
+    return (
+        count_by(ticks, "tick_id", "quote_time", "published_at")
+        .groupBy(day_of(F.col("quote_time")).alias("trade_date"))
+        .agg(
+            F.count("*").alias("n_quotes"),
+            F.count_if(F.col("n") > 1).alias("n_redelivered"),
+            F.count_if(is_late()).alias("n_late"),
+            F.avg(delay).alias("mean_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
 def reconcile(closes: DataFrame, ticks: DataFrame, tolerance: float = 0.0001) -> DataFrame:
     """Per ticker, on how many days the stored close and the feed's agree, differ or stand alone."""
     feed = closing_quotes(positive_quotes(ticks)).withColumnRenamed("close_price", "feed_close")

@@ -44,3 +44,8 @@ def test_empty_tables_give_no_rows(spark, empty_data, name):
         assert [row.n_rows for row in QUERIES[name](spark, empty_data).collect()] == [0, 0, 0]
     else:
         assert QUERIES[name](spark, empty_data).collect() == []
+
+
+@pytest.mark.parametrize("name", ["preview_prices", "category_counts", "borough_category_counts"])
+def test_sorted_results_keep_their_order(spark, awkward_data, name):
+    assert QUERIES[name](spark, awkward_data).collect() == connect_duckdb(awkward_data).sql(sql_for(name)).fetchall()
