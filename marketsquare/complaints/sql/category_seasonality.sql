@@ -4,7 +4,8 @@ WITH parts AS (
            (m IN (6, 7, 8))::INT AS summer
     FROM clean_rows
 ), counted AS (
-    SELECT *, count(*) OVER (PARTITION BY complaint_type, m) AS n_m, count(*) OVER (PARTITION BY complaint_type, d) AS n_d,
+    SELECT *, count(*) OVER (PARTITION BY complaint_type, m) AS n_m,
+           count(*) OVER (PARTITION BY complaint_type, d) AS n_d,
            count(*) OVER (PARTITION BY complaint_type, h) AS n_h
     FROM parts
 )

@@ -5,7 +5,8 @@ WITH placed AS (
 ), calendar AS (
     SELECT generate_series(min(opened_on), max(opened_on), INTERVAL 1 DAY) AS dates FROM placed
 ), grid AS (
-    SELECT borough, unnest((SELECT dates FROM calendar))::DATE AS calendar_date FROM (SELECT DISTINCT borough FROM placed)
+    SELECT borough, unnest((SELECT dates FROM calendar))::DATE AS calendar_date
+    FROM (SELECT DISTINCT borough FROM placed)
 ), opened AS (
     SELECT borough, opened_on AS calendar_date, count(*) AS n FROM placed GROUP BY ALL
 ), closed AS (

@@ -128,7 +128,12 @@ def episodes(requests: DataFrame) -> DataFrame:
         .withColumn("after_pause", pause > F.expr("INTERVAL 24 HOURS"))
         .withColumn("episode", F.count_if("after_pause").over(days))
         .groupBy(*keys, "episode")
-        .agg(F.min("first").alias("first"), F.max("last_at").alias("last_at"), F.sum("n").alias("n_requests"))
+        .agg(
+            F.min_by("first.request_id", "day").alias("first_request_id"),
+            F.min("first.created_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("n").alias("n_requests"),
+        )
         .where("n_requests >= 2")
-        .selectExpr("first.request_id AS first_request_id", *keys, "first.created_at AS first_at", "last_at", "n_requests")
+        .select("first_request_id", *keys, "first_at", "last_at", "n_requests")
     )

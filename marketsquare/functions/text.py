@@ -1,4 +1,4 @@
-"""White space, missing markers and ticker symbols."""
+"""White space, missing markers, ticker symbols and file paths."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,3 +35,8 @@ def normalize_label(text: Column) -> Column:
 def split_symbols(text: Column) -> Column:
     """The normalised, non-blank entries of a comma-separated list, in order and with repeats."""
     return F.array_remove(F.transform(F.split(text, ","), normalize_label), "")
+
+
+def decode_path(text: Column) -> Column:
+    """Undo the percent-encoding in which Spark reports file paths. A plus there is not a blank."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

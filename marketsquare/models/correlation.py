@@ -28,7 +28,7 @@ def pair_correlations(
     members = (
         runs.groupBy(sorted_symbols().alias("symbols"))
         .agg(F.min("run_id").alias("list_id"), F.count("*").alias("n_runs"))
-        .select("list_id", "n_runs", F.size("symbols").alias("length"), F.posexplode("symbols").alias("index", "ticker"))
+        .selectExpr("list_id", "n_runs", "size(symbols) AS length", "posexplode(symbols) AS (index, ticker)")
         .where("length >= 2")
     )
     series = pack_series(daily_returns(closes), "pct_change").where(F.size("values") >= min_days)
@@ -61,7 +61,7 @@ def pair_correlations(
         tiles.groupBy("list_id", "block_a", "block_b")
         .applyInArrow(correlate, schema)
         .groupBy("ticker_a", "ticker_b")
-        .agg(F.sum("n_runs").alias("n_runs"), F.max("n_days").alias("n_days"), F.max("correlation").alias("correlation"))
+        .agg(F.sum("n_runs").alias("n_runs"), *(F.max(name).alias(name) for name in ("n_days", "correlation")))
     )
 
 

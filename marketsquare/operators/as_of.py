@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsquare.functions.calendar import day_of
+from marketsquare.operators.joins import salted_join
 from marketsquare.operators.series import running_max
 
 
@@ -17,9 +18,9 @@ def as_of_join(
     the running maximum. The facts of a day on which nobody asks shrink to a single row first.
     """
     asked_days = probes.select(key, day_of(F.col(asked_at)).alias("_day"), F.lit(True).alias("_asked"))
+    dated = facts.select(key, known_at.alias("_time"), day_of(known_at).alias("_day"), value.alias("_value"))
     known = (
-        facts.select(key, known_at.alias("_time"), day_of(known_at).alias("_day"), value.alias("_value"))
-        .join(asked_days.distinct(), [key, "_day"], "left")
+        salted_join(dated, asked_days.distinct(), [key, "_day"], "_time", "left")
         .groupBy(key, "_day", F.when(F.col("_asked"), F.col("_time")))
         .agg(F.max("_time").alias("_time"), F.max("_value").alias("_value"))
         .select(key, "_time", "_value", F.lit(False).alias("_is_probe"))

@@ -26,9 +26,9 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join of ``many``, in which one key may dominate, to ``few``, in which none does.
 
-    The rows of a hot key are dealt out by their ``spread_by`` column, and each share meets its own copy of
-    the key's rows in ``few``. Other keys are not copied. ``fan_out`` is the number of matches to expect for
-    a row, so that shares are sized by the work they cause. The keys of ``many`` are counted in a job of their own.
+    A job counts the keys of ``many`` first. The rows of a hot key are dealt out by their ``spread_by`` column and
+    their partition, and each share meets its own copy of the key's rows in ``few``. Other keys are not copied.
+    ``fan_out`` is the number of matches to expect for a row, so that shares are sized by the work they cause.
     """
     spark = many.sparkSession
     shares = hot_keys(many.select(*keys), max(1, rows_per_task(spark) // fan_out))
@@ -36,12 +36,17 @@ def salted_join(
         return many.join(few, list(keys), how)
     hot = F.broadcast(spark.createDataFrame(pa.table({"_key_hash": list(shares), "_shares": list(shares.values())})))
     salts = F.least(F.coalesce("_shares", F.lit(1)), F.lit(MAX_SALTS))
+    scatter = F.xxhash64(spread_by, F.spark_partition_id())
 
     def with_shares(side: DataFrame) -> DataFrame:
         return side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
 
-    dealt = with_shares(many).select(*many.columns, F.pmod(F.xxhash64(spread_by), salts).alias("_salt"))
+    dealt = with_shares(many).select(*many.columns, F.pmod(scatter, salts).alias("_salt"))
     copied = with_shares(few).select(*few.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    if fan_out > 1:
+        # Spark sizes tasks by their input. Left to itself, it would put the small shares back into one task.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt, copied = (side.repartition(tasks, *keys, "_salt") for side in (dealt, copied))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

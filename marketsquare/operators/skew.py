@@ -48,4 +48,5 @@ def split_hot(
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal rows out over all cores if they come from too few files to keep the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *columns)
+    sources = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    return rows if sources >= cores else rows.repartition(cores, *columns)

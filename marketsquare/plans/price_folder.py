@@ -22,7 +22,7 @@ def require_price_files(records: DataFrame, loaded: DataFrame, folder: str) -> N
 
 def load_price_folder(spark: SparkSession, folder: str, output: str) -> Publication:
     """Publish the folder's readable records as the typed table ``Prices``; fail if no file qualifies."""
-    records = files.price_records(read_folder(spark, folder))
+    records = files.price_records(read_folder(spark, folder, files.PRICE_FILE_PATTERN))
     loaded = Publication(spark, output)
     with loaded.new_version("Loaded prices") as draft:
         draft.write("Prices", files.readable_prices(records))
@@ -32,9 +32,10 @@ def load_price_folder(spark: SparkSession, folder: str, output: str) -> Publicat
 
 def quarantine_price_records(spark: SparkSession, folder: str, output: str) -> Publication:
     """Publish the records that loading drops as ``Rejects``, so that their files can be mended."""
+    records = files.price_records(read_folder(spark, folder, files.PRICE_FILE_PATTERN))
     quarantine = Publication(spark, output)
     with quarantine.new_version("Rejected price records") as draft:
-        draft.write("Rejects", files.rejected_records(files.price_records(read_folder(spark, folder))))
+        draft.write("Rejects", files.rejected_records(records))
     return quarantine
 
 
@@ -45,7 +46,7 @@ def explore_price_folder(spark: SparkSession, folder: str, output: str, strict:
     job. Publishes ``RefusedFiles``, a five-row ``Preview``, ``PriceTrend`` and the ``ReturnRanking`` of the
     tickers that have at least two rows.
     """
-    prices, refused = files.load_strictly(read_folder(spark, folder))
+    prices, refused = files.load_strictly(read_folder(spark, folder, files.PRICE_FILE_PATTERN))
     if strict and (example := refused.first()):
         raise InputError(f"{example.file_path} is refused: {example.reason}")
 

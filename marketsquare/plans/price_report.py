@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketsquare.errors import InputError
+from marketsquare.operators.frequency import count_by
 from marketsquare.plans.price_exports import write_price_trend
 from marketsquare.plans.price_folder import require_price_files
 from marketsquare.prices.cleaning import PRICE_COLUMNS, by_ticker, price_cells
-from marketsquare.prices.files import price_records, readable_prices
+from marketsquare.prices.files import PRICE_FILE_PATTERN, price_records, readable_prices
 from marketsquare.prices.headings import with_headings
 from marketsquare.prices.metrics import METRIC_COLUMNS
 from marketsquare.prices.pivot import WidePrices
@@ -58,7 +59,7 @@ def build_price_report(
     spark: SparkSession, folder: str, output: str, strict: bool = False, file_format: str = "parquet"
 ) -> Publication:
     """Publish the report on a folder of price files; fail if none of them has the required columns."""
-    records = price_records(read_folder(spark, folder))
+    records = price_records(read_folder(spark, folder, PRICE_FILE_PATTERN))
     rows = materialize(report_rows(readable_prices(records)))
     require_price_files(records, rows, folder)
     report = Publication(spark, output)
@@ -95,20 +96,16 @@ def _write_report(draft: Draft, rows: DataFrame, strict: bool, charts: bool, fil
 
 def _manifest(draft: Draft) -> DataFrame:
     """Describe the main tables as they were written, not as they were meant to be."""
-    written = {name: draft.read(name) for name in MAIN_TABLES}
-    tagged = (
-        table.select(F.lit(name).alias("table_name"), "Ticker", F.lit(1).alias("n")) for name, table in written.items()
-    )
-    # One row of no weight per table keeps an empty table in the manifest.
-    names = written["Summary"].sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(MAIN_TABLES))), F.lit(None), F.lit(0)
-    )
-    columns = F.create_map(*(F.lit(text) for name in MAIN_TABLES for text in (name, ",".join(written[name].columns))))
-    return (
-        reduce(DataFrame.union, [*tagged, names])
-        .groupBy("table_name", "Ticker")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("table_name", columns[F.col("table_name")].alias("column_list"))
-        .agg(F.sum("n").alias("n_rows"), F.count_if(F.col("n") > 0).alias("n_tickers"))
-        .withColumns({"generated_at": F.lit(draft.generated_at), "title": F.lit(draft.title)})
-    )
+
+    def describe(name: str) -> DataFrame:
+        table = draft.read(name)
+        return count_by(table, "Ticker").agg(
+            F.lit(name).alias("table_name"),
+            F.lit(",".join(table.columns)).alias("column_list"),
+            F.zeroifnull(F.sum("n")).alias("n_rows"),
+            F.count("*").alias("n_tickers"),
+            F.lit(draft.generated_at).alias("generated_at"),
+            F.lit(draft.title).alias("title"),
+        )
+
+    return reduce(DataFrame.unionByName, map(describe, MAIN_TABLES))

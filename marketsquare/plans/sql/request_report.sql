@@ -1,6 +1,7 @@
 -- uses: request_log_load
 WITH counts AS (
-    SELECT 'category' AS section, 'all' AS scope, complaint_type AS label, count(*) AS n FROM request_log_load GROUP BY 3
+    SELECT 'category' AS section, 'all' AS scope, complaint_type AS label, count(*) AS n
+    FROM request_log_load GROUP BY 3
     UNION ALL
     SELECT 'month', 'all', strftime(created_at, '%Y-%m'), count(*) FROM request_log_load GROUP BY 3
     UNION ALL

@@ -16,10 +16,8 @@ from marketsquare.storage.scratch import materialize
 # The header names that a price file must have, and the columns that their text goes to.
 PRICE_FILE_COLUMNS = {"Date": "date_text", "Ticker": "ticker", "Close": "close_text"}
 
-
-def is_price_file(path: Column, exact_names: bool = False) -> Column:
-    """Whether a path is a CSV file at the top of the folder."""
-    return path.rlike(r"\A[^/]*\.csv\z" if exact_names else r"\A[^/]*\.(?i)csv\z")
+# Price files are the CSV files at the top of the folder.
+PRICE_FILE_PATTERN = r"\A[^/]*\.(?i)csv\z"
 
 
 def price_records(blocks: DataFrame, exact_names: bool = False) -> DataFrame:
@@ -27,7 +25,9 @@ def price_records(blocks: DataFrame, exact_names: bool = False) -> DataFrame:
 
     With ``exact_names``, the file extension and the header names must match in case and spacing.
     """
-    files = blocks.where(is_price_file(F.col("file_path"), exact_names))
+    files = blocks.where(F.col("file_path").rlike(PRICE_FILE_PATTERN))
+    if exact_names:
+        files = files.where(F.col("file_path").endswith(".csv"))
     return with_parsed(
         read_columns(files, PRICE_FILE_COLUMNS, exact_names),
         trade_date=read_date(F.col("date_text")),
@@ -78,7 +78,7 @@ def audit_files(blocks: DataFrame) -> DataFrame:
             F.when(is_loaded, F.col("n_kept")).alias("n_kept"),
         )
     )
-    ignored = blocks.where(~is_price_file(F.col("file_path"))).select("file_path").distinct()
+    ignored = blocks.where(~F.col("file_path").rlike(PRICE_FILE_PATTERN)).select("file_path").distinct()
     return examined.unionByName(ignored.withColumn("verdict", F.lit("ignored")), allowMissingColumns=True)
 
 
@@ -99,7 +99,7 @@ def load_strictly(blocks: DataFrame) -> StrictLoad:
     )
     parsed = price_records(blocks, exact_names=True)
     records = materialize(parsed.withColumn("reason", reason).drop("date_text", "close_text"))
-    refused = (
+    refused = materialize(
         records.where(F.isnotnull("reason"))
         .groupBy("file_path", "reason", "absent_columns")
         .agg(F.min("record_no").alias("first_bad_record"))

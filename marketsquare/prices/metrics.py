@@ -31,14 +31,13 @@ def add_metrics(
 ) -> DataFrame:
     """Add the four metrics of ``value`` along ``series``. Each is null until its window is full."""
     close = F.col(value)
+    first_pass = {"pct_change": pct_change(close, series), "ma_10": moving_average(close, series, SHORT_AVERAGE_ROWS)}
+
+    # Spark adds up a sliding frame anew for every row, so the long average is built from three short ones.
+    offsets = range(SHORT_AVERAGE_ROWS, LONG_AVERAGE_ROWS, SHORT_AVERAGE_ROWS)
+    long_average = sum((F.lag("ma_10", offset).over(series) for offset in offsets), F.col("ma_10")) / (len(offsets) + 1)
     volatility = annualize(moving_deviation(F.col("pct_change"), series, VOLATILITY_ROWS), periods_per_year)
-    return rows.withColumns(
-        {
-            "pct_change": pct_change(close, series),
-            "ma_10": moving_average(close, series, SHORT_AVERAGE_ROWS),
-            "ma_30": moving_average(close, series, LONG_AVERAGE_ROWS),
-        }
-    ).withColumn("vol_10", volatility)
+    return rows.withColumns(first_pass).withColumns({"ma_30": long_average, "vol_10": volatility})
 
 
 def measure_prices(prices: DataFrame) -> DataFrame:

@@ -17,11 +17,13 @@ WITH headers AS (
     WHERE folder = 'prices' AND record_no > 0 AND list_has_all(names, wanted)
 )
 SELECT * EXCLUDE (bare_date, bare_close),
-       CASE WHEN regexp_full_match(bare_date, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d(:?\d\d)?)?)?')
+       CASE WHEN regexp_full_match(bare_date,
+                '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d(:?\d\d)?)?)?')
             THEN try_strptime(bare_date[:10], '%Y-%m-%d')
             WHEN regexp_full_match(bare_date, '\d\d?/\d\d?/\d{4}') THEN try_strptime(bare_date, '%m/%d/%Y')
        END::DATE AS trade_date,
-       CASE WHEN regexp_full_match(bare_close, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(bare_close AS DOUBLE))
+       CASE WHEN regexp_full_match(bare_close, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                AND isfinite(try_cast(bare_close AS DOUBLE))
             THEN try_cast(bare_close AS DOUBLE)
        END AS close_price
 FROM texts

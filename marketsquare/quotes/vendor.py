@@ -16,7 +16,7 @@ from marketsquare.functions.calendar import (
     period_start,
 )
 from marketsquare.functions.parsing import read_number
-from marketsquare.functions.text import normalize_label, split_symbols
+from marketsquare.functions.text import decode_path, normalize_label, split_symbols
 from marketsquare.quotes.ticks import closing_bars, finite_quotes
 from marketsquare.storage.files import escape_glob
 
@@ -42,8 +42,7 @@ def quotes_of_bars(bars: DataFrame, symbol: str | None = None) -> DataFrame:
     time = _first_present(bars, TIME_COLUMNS).cast("timestamp_ntz")
     price = read_number(_first_present(bars, CLOSE_COLUMNS).cast("string"))
     if symbol is None:
-        file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        typed = F.regexp_replace(file_name, r"\.[^.]*\z", "")
+        typed = F.regexp_replace(decode_path(F.col("_metadata.file_name")), r"\.[^.]*\z", "")
     else:
         typed = F.lit(symbol)
     return bars.select(

@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsquare.functions import csv
-from marketsquare.functions.text import null_if_empty, strip
+from marketsquare.functions.text import decode_path, null_if_empty, strip
 from marketsquare.operators.projection import with_parsed
 from marketsquare.operators.skew import spread
 from marketsquare.sources.large_csv import blocks_of_lines
 from marketsquare.sources.tables import PACKED_FOLDER_SCHEMA
 from marketsquare.storage.files import Folder, escape_glob
 
+ALL_FILES = ""
 RECORDS_PER_BLOCK = 2_000
 WHOLE_FILE_BYTES_SETTING = "spark.marketsquare.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 64 * 2**20
@@ -35,53 +36,54 @@ def is_packed(folder: str) -> bool:
     return str(folder).rstrip("/").endswith(".parquet")
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The blocks of all files in a folder and its subfolders.
+def read_folder(spark: SparkSession, folder: str, pattern: str = ALL_FILES) -> DataFrame:
+    """The blocks of the files, in subfolders too, whose relative path matches the regular expression ``pattern``.
 
     Spark does not list real files whose names start with ``_`` or ``.``.
     """
     if is_packed(folder):
-        return blocks_of_texts(spark.read.schema(PACKED_FOLDER_SCHEMA).parquet(escape_glob(str(folder))))
-    return read_paths(spark, folder, [str(folder)])
+        return blocks_of_texts(spark.read.schema(PACKED_FOLDER_SCHEMA).parquet(escape_glob(str(folder))), pattern)
+    return read_paths(spark, folder, [str(folder)], pattern)
 
 
-def read_paths(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+def read_paths(spark: SparkSession, folder: str, paths: Sequence[str], pattern: str = ALL_FILES) -> DataFrame:
     """The blocks of the given real files or subfolders of a folder.
 
     A small file is read by one task without a shuffle; a large one is read in splits.
     """
     limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    patterns = [escape_glob(path) for path in paths]
+    literal_paths = [escape_glob(path) for path in paths]
     prefix_length = len(Folder(spark, folder).absolute_path()) + 1
 
     def relative_path(uri: Column) -> Column:
         path = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(prefix_length + 1)).alias("file_path")
+        return F.substr(decode_path(path), F.lit(prefix_length + 1)).alias("file_path")
 
     file_path = relative_path(F.col("_metadata.file_path"))
-    files = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
+    files = spark.read.load(literal_paths, "binaryFile", recursiveFileLookup=True)
     small = files.where(F.col("length") <= limit).select(
         file_path, F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
     )
     # Spark lists files of no bytes, but a scan gives no row for them.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     empty = listed.select(relative_path(F.col("uri"))).join(files.select(file_path), "file_path", "left_anti")
-    blocks = blocks_of_texts(small.unionByName(empty.withColumn("file_text", F.lit(""))))
+    blocks = blocks_of_texts(small.unionByName(empty.withColumn("file_text", F.lit(""))), pattern)
 
     if files.where(F.col("length") > limit).isEmpty():
         return blocks
     lines = (
-        spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
+        spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
         .where(F.col("_metadata.file_size") > limit)
         .select(file_path, F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
+        .where(F.col("file_path").rlike(pattern))
     )
     return blocks.unionByName(blocks_of_lines(lines))
 
 
-def blocks_of_texts(files: DataFrame) -> DataFrame:
+def blocks_of_texts(files: DataFrame, pattern: str = ALL_FILES) -> DataFrame:
     """The blocks of files given as ``file_path`` and ``file_text``."""
-    split = with_parsed(files, all_records=csv.split_records(csv.drop_byte_order_mark(F.col("file_text"))))
+    wanted = files.where(F.col("file_path").rlike(pattern))
+    split = with_parsed(wanted, all_records=csv.split_records(csv.drop_byte_order_mark(F.col("file_text"))))
     last_record = F.greatest(F.size("all_records") - 2, F.lit(0))
 
     def block(before: Column) -> Column:

@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 from marketsquare.storage.files import escape_glob
 
 _CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
-_WRITE_OPTIONS = {"csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}}
+_KEEP_PADDING = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# One task reads a whole CSV file that may hold line breaks, so such files are kept short.
+_WRITE_OPTIONS = {"csv": {**_CSV, **_KEEP_PADDING, "maxRecordsPerFile": "500000"}}
 # With a null marker that no text uses, an empty field is null and a quoted empty field stays "".
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "nullValue": "\uffff"}}
 

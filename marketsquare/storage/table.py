@@ -15,7 +15,7 @@ from marketsquare.storage.versions import Version, VersionedFolder
 # An append folds a partition's earlier folders into the new one once there are this many.
 MAX_FOLDERS_PER_PARTITION = 32
 
-# The layout of a table that is only appended to or replaced whole. Many tasks still write it.
+# The layout of a table that is only appended to or replaced whole. Each task writes its rows without a shuffle.
 ONE_PARTITION = "0"
 
 
@@ -116,8 +116,10 @@ class PartitionedTable(VersionedFolder):
         self, base: Version, rows: DataFrame, replaced: Collection[str], batch_id: int | None = None
     ) -> None:
         target = self.new_data_folder()
-        # Rebalancing gives few files per partition, yet splits a large partition over many tasks.
-        placed = rows.select(*self.schema.names, F.expr(self.layout).alias("part")).hint("rebalance", "part")
+        placed = rows.select(*self.schema.names, F.expr(self.layout).alias("part"))
+        if self.layout != ONE_PARTITION:
+            # Rebalancing gives few files per partition, yet splits a large partition over many tasks.
+            placed = placed.hint("rebalance", "part")
         write_files(placed, self.path(target), self.file_format, ["part"])
 
         replaced = set(replaced)

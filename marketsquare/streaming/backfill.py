@@ -30,7 +30,7 @@ def backfill(
     work = Folder(spark, scratch_folder(spark, "backfill"))
     job = new_job(spark, output or work.path("output"))
 
-    file_count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), deliveries)
+    file_count = max(history.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism, deliveries)
     history.repartitionByRange(file_count, arrival).write.parquet(work.path("sorted"))
     files = sorted(work.names("sorted/part-*"), key=lambda name: int(name.split("-")[1]))
     per_delivery = math.ceil(len(files) / deliveries)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from marketsquare.sources.csv_folder import blocks_of_texts, is_packed, read_paths
+from marketsquare.sources.csv_folder import ALL_FILES, blocks_of_texts, is_packed, read_paths
 from marketsquare.sources.tables import PACKED_FOLDER_SCHEMA
 from marketsquare.storage.files import escape_glob
 from marketsquare.storage.scratch import scratch_scope
@@ -69,6 +69,7 @@ class CsvStreamJob(StreamJob):
     """A job whose inbox is a folder of CSV files, real or packed. Each file is read once, when it appears."""
 
     input_schema = PACKED_FOLDER_SCHEMA
+    file_pattern = ALL_FILES
 
     @abstractmethod
     def apply_blocks(self, blocks: DataFrame, batch_id: int) -> None:
@@ -84,7 +85,8 @@ class CsvStreamJob(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if "file_text" in batch.columns:
-            self.apply_blocks(blocks_of_texts(batch), batch_id)
+            self.apply_blocks(blocks_of_texts(batch, self.file_pattern), batch_id)
         elif arrivals := batch.collect():
+            # The batch is a list of at most ``max_files`` names.
             paths = [unquote(file.uri) for file in arrivals]
-            self.apply_blocks(read_paths(self.spark, arrivals[0].inbox, paths), batch_id)
+            self.apply_blocks(read_paths(self.spark, arrivals[0].inbox, paths, self.file_pattern), batch_id)

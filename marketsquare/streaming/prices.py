@@ -87,6 +87,8 @@ class PriceFileLoader(CsvStreamJob):
     Coverage holds only counts and the two ends of a series, so a batch never reads earlier prices.
     """
 
+    file_pattern = files.PRICE_FILE_PATTERN
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         coverage = f"ticker string, n_files bigint, n_rows bigint, first {_POINT}, last {_POINT}"

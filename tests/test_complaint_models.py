@@ -61,8 +61,8 @@ def test_slow_requests_get_a_score_without_both_outcomes_to_learn_from(spark, hi
 def test_most_held_out_types_are_recovered(spark, sample_data):
     log = connect_duckdb(sample_data).sql(f"WITH log AS (FROM service_requests) FROM ({sql_for('timed_log')})").df()
     kept = log.sort_values("exported_at").drop_duplicates("request_id", keep="last").set_index("request_id")
-    kept = kept.mask(kept[["details", "complaint_type"]].isin(MISSING_MARKERS).reindex(columns=kept.columns, fill_value=False))
-    kept = kept.dropna(subset=["created_at", "details"])
+    texts = kept[["details", "complaint_type"]]
+    kept = texts.mask(texts.isin(MISSING_MARKERS)).join(kept.created_at).dropna(subset=["created_at", "details"])
     day = kept.created_at.dt.normalize()
     is_training = kept.complaint_type.notna() & (day <= day.max() - pd.DateOffset(months=3))
 

@@ -1,9 +1,12 @@
 """Every query that has a SQL definition returns exactly what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketsquare.catalog import QUERIES
 from marketsquare.definitions import has_sql, sql_for
+from marketsquare.errors import InputError
 from tests.support import assert_same_rows, connect_duckdb
 
 DEFINED = [name for name, query in QUERIES.items() if has_sql(query)]
@@ -12,38 +15,65 @@ DEFINED = [name for name, query in QUERIES.items() if has_sql(query)]
 SPLITTING = ("price_metrics", "market_breadth", "watchlist_bars", "download_revisions", "stream_move_alerts")
 
 
-def check(spark, data_dir: str, name: str) -> None:
+def matches_definition(spark, data_dir: str, name: str) -> None:
     with connect_duckdb(data_dir) as database:
         assert_same_rows(QUERIES[name](spark, data_dir), database.sql(sql_for(name)).to_arrow_table())
 
 
+def copes_without_rows(spark, data_dir: str, name: str) -> None:
+    if name in ("price_folder_load", "price_report_build"):
+        with pytest.raises(InputError, match="No CSV file"):
+            QUERIES[name](spark, data_dir)
+    elif name in DEFINED:
+        matches_definition(spark, data_dir, name)
+    elif name == "report_publish":
+        assert [row.n_rows for row in QUERIES[name](spark, data_dir).collect()] == [0, 0, 0]
+    else:
+        assert QUERIES[name](spark, data_dir).collect() == []
+
+
+@pytest.fixture(scope="module")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def verify(request, spark, outcomes):
+    """Runs a check. A small query leaves most cores idle, so a test's first case runs all its cases side by side."""
+
+    def run(check, data_dir: str, name: str) -> None:
+        test = request.function
+        if test not in outcomes:
+            names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes[test] = {case: pool.submit(check, spark, data_dir, case) for case in names}
+        outcomes[test][name].result()
+
+    return run
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_data, name):
-    check(spark, awkward_data, name)
+def test_on_awkward_rows(verify, awkward_data, name):
+    verify(matches_definition, awkward_data, name)
 
 
 @pytest.mark.parametrize(
     "name", [name if name in SPLITTING else pytest.param(name, marks=pytest.mark.thorough) for name in DEFINED]
 )
-def test_with_hot_keys_split(spark, awkward_data, tiny_tasks, name):
-    check(spark, awkward_data, name)
+def test_with_hot_keys_split(verify, awkward_data, tiny_tasks, name):
+    verify(matches_definition, awkward_data, name)
 
 
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, sample_data, name):
-    check(spark, sample_data, name)
+def test_on_the_sample_tables(verify, sample_data, name):
+    verify(matches_definition, sample_data, name)
 
 
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_data, name):
-    if name in DEFINED:
-        check(spark, empty_data, name)
-    elif name == "report_publish":
-        assert [row.n_rows for row in QUERIES[name](spark, empty_data).collect()] == [0, 0, 0]
-    else:
-        assert QUERIES[name](spark, empty_data).collect() == []
+def test_on_empty_tables(verify, empty_data, name):
+    verify(copes_without_rows, empty_data, name)
 
 
 @pytest.mark.parametrize("name", ["preview_prices", "category_counts", "borough_category_counts"])

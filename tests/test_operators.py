@@ -63,7 +63,7 @@ def test_exact_copies_are_spread_over_parts(spark):
 
 
 def test_quantiles_are_exact_and_skip_nulls(skewed):
-    holed = skewed.withColumn("value", F.when((F.col("step") % 5 > 0) & ~F.col("key").eqNullSafe("small"), F.col("value")))
+    holed = skewed.withColumn("value", F.expr("IF(step % 5 = 0 OR key = 'small', NULL, value)"))
     levels = {"low": 0.0, "middle": 0.5, "high": 0.9}
     plain = holed.groupBy("key").agg(*(F.percentile("value", q).alias(name) for name, q in levels.items()))
     assert_same_rows(exact_quantiles(holed, ["key"], "value", levels), plain)

@@ -96,7 +96,8 @@ def test_exploration_refuses_whole_files(spark, mixed_folder, tmp_path):
 
 
 def test_an_empty_report_has_all_tables_and_columns(spark, tmp_path):
-    report = publish_price_report(frame(spark, PRICES, []), tmp_path, file_format="csv", generated_at=at("2024-05-06 07:08"))
+    nothing = frame(spark, PRICES, [])
+    report = publish_price_report(nothing, tmp_path, file_format="csv", generated_at=at("2024-05-06 07:08"))
     columns = {
         "RawData": "Date,Ticker,Close",
         "Metrics": "Date,Ticker,Close,Pct_Change,MA_10,MA_30,Vol_10",
@@ -146,10 +147,10 @@ def test_the_wide_table_holds_every_unrepeated_close(spark, awkward_data):
     for day, ticker, close in connect_duckdb(awkward_data).sql(sql_for("valid_prices")).fetchall():
         cells.setdefault(day, {}).setdefault(ticker, []).append(close)
     tickers = sorted({ticker for row in cells.values() for ticker in row}, key=lambda name: (name is None, name))
-    expected = [
-        (day, *(row[t][0] if len(row.get(t, ())) == 1 else None for t in tickers), sum(len(c) > 1 for c in row.values()))
-        for day, row in cells.items()
-    ]
+    expected = []
+    for day, row in cells.items():
+        single = {ticker: closes[0] for ticker, closes in row.items() if len(closes) == 1}
+        expected.append((day, *map(single.get, tickers), len(row) - len(single)))
     assert_same_rows(queries.price_pivot_all_tickers(spark, awkward_data), expected)
 
 

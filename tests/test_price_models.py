@@ -109,10 +109,11 @@ def test_the_volatility_forecast_beats_the_current_volatility(spark, sample_data
 
 @pytest.mark.parametrize("closes", [random_walk(1, np.full(200, 0.02)), np.full(200, 5.0), np.arange(1.0, 60)])
 def test_a_forecast_uses_no_later_close(spark, closes):
-    before, after = (
-        forecast_volatility(frame(spark, PRICES, series("A", [*closes, last]))).orderBy("trade_date").toPandas().forecast
-        for last in (closes[-1], closes[-1] * 3)
-    )
+    def forecasts(last_close: float) -> pd.Series:
+        history = frame(spark, PRICES, series("A", [*closes, last_close]))
+        return forecast_volatility(history).orderBy("trade_date").toPandas().forecast
+
+    before, after = forecasts(closes[-1]), forecasts(closes[-1] * 3)
     assert len(before) > 20 and np.isfinite(after).all()
     np.testing.assert_allclose(before[:-1], after[:-1], atol=1e-9)
 
@@ -120,7 +121,8 @@ def test_a_forecast_uses_no_later_close(spark, closes):
 def test_next_move_chances_come_from_the_penalised_optimum(spark, data_dir):
     days = daily_metrics(data_dir)
     cutoff, following = cutoff_of(days), days.groupby("ticker")[["trade_date", "close_price"]].shift(-1)
-    days = days.assign(known_on=following.trade_date, went_up=following.close_price > days.close_price)[days.row_no >= 30]
+    days = days.assign(known_on=following.trade_date, went_up=following.close_price > days.close_price)
+    days = days[days.row_no >= 30]
     ratios = [days["pct_change"], days.close_price / days.ma_10 - 1, days.ma_10 / days.ma_30 - 1]
     features = np.column_stack([np.ones(len(days)), *(np.clip(ratio * 10, -1, 1) for ratio in ratios)])
 
@@ -145,8 +147,8 @@ def test_a_logistic_fit_survives_separable_rows_and_no_rows(spark):
 
 def test_clusters_are_five_and_tight(spark, data_dir):
     by_ticker = daily_metrics(data_dir).groupby("ticker")
-    figures = pd.concat([by_ticker.close_price.last() / by_ticker.close_price.first(), by_ticker["pct_change"].std()], axis=1)
-    figures = figures[by_ticker.size() > 30]
+    growth = by_ticker.close_price.last() / by_ticker.close_price.first()
+    figures = pd.concat([growth, by_ticker["pct_change"].std()], axis=1)[by_ticker.size() > 30]
     found = queries.ticker_clusters(spark, data_dir).toPandas().set_index("ticker").sort_index()
     points = found[["return_rank", "risk_rank"]]
     np.testing.assert_allclose(points, (figures.rank(method="min") - 1) / len(figures))

@@ -38,7 +38,9 @@ def test_one_shuffle_and_no_python(plan_of, name):
     assert "Python" not in plan and "Arrow" not in plan
 
 
-@pytest.mark.parametrize("name", ["watchlist_bars", "watchlist_price_trend", "watchlist_correlations", "price_gap_fill"])
+@pytest.mark.parametrize(
+    "name", ["watchlist_bars", "watchlist_price_trend", "watchlist_correlations", "price_gap_fill"]
+)
 def test_range_conditions_ride_on_equi_joins(plan_of, name):
     plan = plan_of(name)
     assert "Join" in plan and "NestedLoop" not in plan and "Cartesian" not in plan

@@ -39,11 +39,12 @@ def tick(number: int, time: str, price: float | None, delay_minutes: int = 0) ->
 
 def test_only_a_newer_snapshot_replaces_a_history(spark, inbox, tmp_path):
     job = SnapshotRefresh(spark, tmp_path / "out")
-    hourly = download(7, "ccc", [1])
+    *envelope, bars = download(7, "ccc", [1])
+    doubled_bar = (*envelope, bars * 2)
     first = [download(2, "aaa", [1, 2, 3]), download(3, "bbb", [4, 5]), download(4, "ccc", [6]), download(5, "x", [])]
     deliver(inbox, "downloads", first)
     job.run(inbox)
-    deliver(inbox, "downloads", [download(6, "AAA", [8, 4]), download(1, "bbb", [9]), (*hourly[:5], hourly[5] * 2), first[3]])
+    deliver(inbox, "downloads", [download(6, "AAA", [8, 4]), download(1, "bbb", [9]), doubled_bar, first[3]])
     with crash_before_commit(job.summary):
         job.run(inbox)
     SnapshotRefresh(spark, tmp_path / "out").run(inbox)
@@ -58,7 +59,8 @@ def test_only_a_newer_snapshot_replaces_a_history(spark, inbox, tmp_path):
 def test_real_price_files_are_loaded_once_under_their_own_headers(spark, inbox, tmp_path):
     job = PriceFileLoader(spark, tmp_path / "out")
     job.run(write_folder(inbox, {"a (1).csv": "Date,Ticker,Close\n2024-03-04,AAA,12\n", "empty.csv": ""}))
-    write_folder(inbox, {"b%20[2].CSV": "close,date,ticker\n10,3/1/2024,AAA\n", "old/c.csv": "Date,Ticker,Close\n3/9/2024,AAA,1"})
+    write_folder(inbox, {"b%20[2].CSV": "close,date,ticker\n10,3/1/2024,AAA\n"})
+    write_folder(inbox, {"old/c.csv": "Date,Ticker,Close\n3/9/2024,AAA,1"})
     with crash_before_commit(job.coverage):
         job.run(inbox)
     job.run(inbox)
