@@ -14,7 +14,7 @@ from marketsquare.session import run_together
 from marketsquare.sources.csv_folder import read_folder
 from marketsquare.storage.publication import Publication
 from marketsquare.storage.scratch import checkpoint, materialize
-from marketsquare.storage.table import PartitionedTable, by_hash
+from marketsquare.storage.table import PartitionedTable, by_id_range
 
 
 def _read_log(spark: SparkSession, folder: str, strict: bool) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -93,34 +93,38 @@ def quarantine_requests(log: DataFrame, output: str) -> Publication:
 class RequestStore:
     """The last exported state of every request. Exports may be merged in any order and more than once.
 
-    Unclean states are stored too, so that an older clean one cannot come back. A ledger of the exports seen
-    per request keeps ``n_exports`` right when an export is merged again. It is written first, so a merge
-    that stops halfway is completed by running it again.
+    An unclean state is stored too, with a null ``created_at``, so that an older clean one cannot come back. A
+    ledger of the exports seen per request keeps ``n_exports`` right when an export is merged again. It is
+    written first, so a merge that stops halfway is completed by running it again.
     """
 
-    _STATE = (*cleaning.REQUIRED, "closed_date")
+    _STATE = ("created_at", "closed_at", *cleaning.LABELS)
 
     def __init__(self, spark: SparkSession, root: str):
         key = "request_id bigint, exported_at timestamp_ntz"
-        state = ", ".join(f"{name} string" for name in self._STATE)
-        self.ledger = PartitionedTable(spark, f"{root}/ledger", key, by_hash(spark, "request_id"))
-        self.states = PartitionedTable(spark, f"{root}/states", f"{key}, {state}, n_exports bigint", self.ledger.layout)
+        state = (
+            "request_id bigint, created_at timestamp_ntz, closed_at timestamp_ntz, complaint_type string,"
+            " borough string, status string, exported_at timestamp_ntz, n_exports bigint"
+        )
+        self.ledger = PartitionedTable(spark, f"{root}/ledger", key, partial(by_id_range, column="request_id"))
+        self.states = PartitionedTable(spark, f"{root}/states", state, self.ledger.layout_for)
 
     def merge(self, exports: DataFrame) -> None:
         """Fold rows of the log into the store."""
         self.ledger.merge(exports.select("request_id", "exported_at"), DataFrame.distinct)
         seen = self.ledger.read(self.ledger.touched_by(exports))
         n_exports = seen.groupBy("request_id").agg(F.count("*").alias("n_exports"))
+        times = {
+            "created_at": F.when(cleaning.has_labels(), read_time(F.col("created_date"))),
+            "closed_at": read_time(F.col("closed_date")),
+        }
 
         def newest(stored: DataFrame) -> DataFrame:
-            candidates = stored.unionByName(exports, allowMissingColumns=True)
+            candidates = stored.unionByName(exports.withColumns(times), allowMissingColumns=True)
             return cleaning.last_exports(candidates, *self._STATE).join(n_exports, "request_id")
 
         self.states.update(exports, newest)
 
     def read(self) -> DataFrame:
-        """The requests whose last export is clean, with their times parsed."""
-        closed_at = read_time(F.col("closed_date")).alias("closed_at")
-        return cleaning.clean_requests(self.states.read()).select(
-            "request_id", "created_at", closed_at, *cleaning.LABELS, "exported_at", "n_exports"
-        )
+        """The requests whose last export is clean."""
+        return self.states.read().where(F.isnotnull("created_at"))

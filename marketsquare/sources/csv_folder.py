@@ -11,6 +11,8 @@ one row per file. Packing is how millions of small files are best kept. Both kin
 Every file has at least one block, and a large file has many, so that its records are parsed in parallel.
 """
 
+import logging
+import re
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -30,6 +32,10 @@ RECORDS_PER_BLOCK = 2_000
 WHOLE_FILE_BYTES_SETTING = "spark.marketsquare.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 64 * 2**20
 
+_SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
+
+logger = logging.getLogger(__name__)
+
 
 def is_packed(folder: str) -> bool:
     """Whether a path names a packed folder."""
@@ -37,12 +43,11 @@ def is_packed(folder: str) -> bool:
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = ALL_FILES) -> DataFrame:
-    """The blocks of the files, in subfolders too, whose relative path matches the regular expression ``pattern``.
-
-    Spark does not list real files whose names start with ``_`` or ``.``.
-    """
+    """The blocks of the files, in subfolders too, whose relative path matches the regular expression ``pattern``."""
     if is_packed(folder):
         return blocks_of_texts(spark.read.schema(PACKED_FOLDER_SCHEMA).parquet(escape_glob(str(folder))), pattern)
+    if hidden := Folder(spark, folder).names("[_.]*.[cC][sS][vV]"):
+        logger.warning("Spark cannot read files whose names start with _ or . such as %s in %s", hidden[0], folder)
     return read_paths(spark, folder, [str(folder)], pattern)
 
 
@@ -53,11 +58,11 @@ def read_paths(spark: SparkSession, folder: str, paths: Sequence[str], pattern:
     """
     limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
     literal_paths = [escape_glob(path) for path in paths]
-    prefix_length = len(Folder(spark, folder).absolute_path()) + 1
+    prefix_length = len(re.sub(_SCHEME_AND_HOST, "", Folder(spark, folder).qualified())) + 1
 
     def relative_path(uri: Column) -> Column:
-        path = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-        return F.substr(decode_path(path), F.lit(prefix_length + 1)).alias("file_path")
+        path = decode_path(F.regexp_replace(uri, _SCHEME_AND_HOST, ""))
+        return F.substr(path, F.lit(prefix_length + 1)).alias("file_path")
 
     file_path = relative_path(F.col("_metadata.file_path"))
     files = spark.read.load(literal_paths, "binaryFile", recursiveFileLookup=True)

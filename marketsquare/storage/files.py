@@ -15,16 +15,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._new_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.root}/{name}"
 
-    def absolute_path(self) -> str:
-        """The folder's path on its file system, without scheme or host."""
-        return self._system.makeQualified(self._new_path(self.root)).toUri().getPath().rstrip("/")
+    def qualified(self) -> str:
+        """The folder's absolute path with its file system's scheme and host."""
+        return self._system.makeQualified(self._new_path(self.root)).toString().rstrip("/")
 
     def _entry(self, name: str):
         return self._new_path(self.path(name))

@@ -1,6 +1,7 @@
 """A table that jobs update in place: only the partitions that a change touches are written again."""
 
 import posixpath
+from collections import defaultdict
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,14 @@ from marketsquare.operators.joins import null_safe_join
 from marketsquare.storage.formats import read_files, write_files
 from marketsquare.storage.versions import Version, VersionedFolder
 
-# An append folds a partition's earlier folders into the new one once there are this many.
-MAX_FOLDERS_PER_PARTITION = 32
+Layout = str | Callable[[DataFrame], str]
+
+# An append gathers a partition's earlier appends, known by this mark in their name, once there are this many.
+_APPENDED = "-appended"
+MAX_LOOSE_FOLDERS = 32
+
+MIN_IDS_PER_RANGE = 1_000
+MAX_RANGES_PER_CORE = 16
 
 # The layout of a table that is only appended to or replaced whole. Each task writes its rows without a shuffle.
 ONE_PARTITION = "0"
@@ -29,50 +36,69 @@ def by_days(column: str, days: int) -> str:
     return f"floor(unix_date(CAST({column} AS DATE)) / {days})"
 
 
+def by_id_range(rows: DataFrame, column: str) -> str:
+    """A layout for ids that rise over time, so that a change to recent ids leaves older partitions alone.
+
+    The ranges are sized to give the first ``rows`` one partition per core. Much later ids wrap around, which
+    bounds the number of partitions whatever the ids turn out to be.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    width = 1 if low is None else (high - low) // cores + 1
+    return f"pmod({column} DIV {max(width, MIN_IDS_PER_RANGE)}, {cores * MAX_RANGES_PER_CORE})"
+
+
 class PartitionedTable(VersionedFolder):
     """A table in Parquet or CSV whose every update is one atomic commit.
 
-    ``layout`` is a SQL expression that gives each row's partition number. The first commit records it and
-    the file format, so a cluster of another size can carry on with the table. An update that passes the
-    ``batch_id`` of a streaming micro-batch takes effect once, however often Spark repeats that batch.
+    ``layout`` is a SQL expression for a row's partition number, or a function that derives one from the first
+    rows. The table records it and the file format, so a cluster of another size can carry on with it. An update
+    that passes the ``batch_id`` of a streaming micro-batch takes effect once, however often Spark repeats it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, layout: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, schema: str, layout: Layout, file_format: str = "parquet"):
         super().__init__(spark, root)
-        recorded = self.current().details
         self.schema = StructType.fromDDL(schema)
-        self.layout = recorded.get("layout", layout)
-        self.file_format = recorded.get("format", file_format)
+        self._first_layout, self._first_format = layout, file_format
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of the given partitions or of all."""
-        return self._read(self.current(), partitions)
+        version = self.current()
+        return self._read(version, _folders(version, partitions))
 
     def partitions(self) -> set[str]:
         """The numbers, as text, of the partitions that hold rows."""
-        return set(_folders(self.current()))
+        return set(_partitions(self.current()))
+
+    def layout_for(self, rows: DataFrame) -> str:
+        """The expression that gives new rows their partition."""
+        version = self.current()
+        if _partitions(version):
+            return version.details["layout"]
+        return self._first_layout(rows) if callable(self._first_layout) else self._first_layout
 
     def touched_by(self, rows: DataFrame) -> list[str]:
         """The stored partitions into which the rows fall."""
         stored = self.partitions()
         if not stored:
             return []
-        numbers = rows.select(F.expr(self.layout).cast("string")).distinct().collect()
+        numbers = rows.select(F.expr(self.layout_for(rows)).cast("string")).distinct().collect()
         return [number for (number,) in numbers if number in stored]
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put the rows in place of the given partitions, or of the whole table."""
         base = self.current()
-        self._write(base, rows, _folders(base) if partitions is None else partitions)
+        self._write(base, rows, self.layout_for(rows), _folders(base, partitions))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows."""
+        """Add rows. Small appends are gathered into larger folders now and then, each row at most once."""
         base = self.current()
         if self._has_batch(base, batch_id):
             return
-        crowded = [part for part, paths in _folders(base).items() if len(paths) >= MAX_FOLDERS_PER_PARTITION]
-        rows = self._read(base, crowded).unionByName(rows.select(self.schema.names))
-        self._write(base, rows, crowded, batch_id)
+        loose = ([path for path in paths if _APPENDED in path] for paths in _partitions(base).values())
+        gathered = [path for paths in loose if len(paths) >= MAX_LOOSE_FOLDERS for path in paths]
+        both = self._read(base, gathered).unionByName(rows.select(self.schema.names))
+        self._write(base, both, self.layout_for(rows), gathered, batch_id, mark="" if gathered else _APPENDED)
 
     def update(
         self, changes: DataFrame, revise: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -80,8 +106,8 @@ class PartitionedTable(VersionedFolder):
         """Replace the partitions that ``changes`` fall into by ``revise`` of their stored rows."""
         base = self.current()
         if not self._has_batch(base, batch_id):
-            touched = self.touched_by(changes)
-            self._write(base, revise(self._read(base, touched)), touched, batch_id)
+            touched = _folders(base, self.touched_by(changes))
+            self._write(base, revise(self._read(base, touched)), self.layout_for(changes), touched, batch_id)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -106,35 +132,43 @@ class PartitionedTable(VersionedFolder):
             raise CommitConflict(f"{self.root} holds batch {latest}, but the stream is back at {batch_id}")
         return batch_id == latest
 
-    def _read(self, version: Version, partitions: Collection[str] | None) -> DataFrame:
-        folders = _folders(version)
-        chosen = folders if partitions is None else partitions
-        paths = [self.path(folder) for part in chosen for folder in folders.get(part, ())]
-        return read_files(self.spark, paths, self.file_format, self.schema)
+    def _read(self, version: Version, folders: list[str]) -> DataFrame:
+        file_format = version.details.get("format", self._first_format)
+        return read_files(self.spark, [self.path(folder) for folder in folders], file_format, self.schema)
 
     def _write(
-        self, base: Version, rows: DataFrame, replaced: Collection[str], batch_id: int | None = None
+        self,
+        base: Version,
+        rows: DataFrame,
+        layout: str,
+        replaced: list[str],
+        batch_id: int | None = None,
+        mark: str = "",
     ) -> None:
-        target = self.new_data_folder()
-        placed = rows.select(*self.schema.names, F.expr(self.layout).alias("part"))
-        if self.layout != ONE_PARTITION:
+        """Commit a version in which the rows take the place of the ``replaced`` folders."""
+        target, file_format = self.new_data_folder() + mark, base.details.get("format", self._first_format)
+        placed = rows.select(*self.schema.names, F.expr(layout).alias("part"))
+        if layout != ONE_PARTITION:
             # Rebalancing gives few files per partition, yet splits a large partition over many tasks.
             placed = placed.hint("rebalance", "part")
-        write_files(placed, self.path(target), self.file_format, ["part"])
-
-        replaced = set(replaced)
-        partitions = {part: list(paths) for part, paths in _folders(base).items() if part not in replaced}
-        for name in self.names(f"{target}/part=*"):
-            partitions.setdefault(name.removeprefix("part="), []).append(f"{target}/{name}")
-        details = {
-            "layout": self.layout,
-            "format": self.file_format,
-            "batch_id": base.details.get("batch_id") if batch_id is None else batch_id,
-            "partitions": partitions,
-        }
-        self.commit(base, details, (posixpath.dirname(p) for paths in partitions.values() for p in paths))
-
-
-def _folders(version: Version) -> dict[str, list[str]]:
-    """The folders of each partition of a version."""
-    return version.details.get("partitions", {})
+        write_files(placed, self.path(target), file_format, ["part"])
+
+        written = (f"{target}/{name}" for name in self.names(f"{target}/part=*"))
+        folders = sorted(set(_folders(base)).difference(replaced).union(written))
+        details = {"layout": layout, "format": file_format, "parts": folders}
+        details["batch_id"] = base.details.get("batch_id") if batch_id is None else batch_id
+        self.commit(base, details, map(posixpath.dirname, folders))
+
+
+def _partitions(version: Version) -> dict[str, list[str]]:
+    """The folders of a version by partition number."""
+    partitions = defaultdict(list)
+    for folder in version.details.get("parts", ()):
+        partitions[folder.rpartition("part=")[2]].append(folder)
+    return partitions
+
+
+def _folders(version: Version, partitions: Collection[str] | None = None) -> list[str]:
+    """The folders of the given partitions of a version, or of all."""
+    stored = _partitions(version)
+    return [folder for number in (stored if partitions is None else partitions) for folder in stored.get(number, ())]

@@ -12,7 +12,7 @@ from marketsquare.operators.frequency import count_by, total_by
 from marketsquare.session import run_together
 from marketsquare.sources.tables import SCHEMAS
 from marketsquare.storage.scratch import checkpoint, materialize
-from marketsquare.storage.table import ONE_PARTITION, by_days, by_hash
+from marketsquare.storage.table import ONE_PARTITION, by_days, by_id_range
 from marketsquare.streaming.job import CsvStreamJob, StreamJob
 
 _GROUP = "borough string, complaint_type string"
@@ -51,8 +51,9 @@ class RequestCounts(CsvStreamJob):
 class OpenRequests(StreamJob):
     """Keeps ``open_counts`` by borough and complaint type as later exports close or relabel requests.
 
-    ``states`` has each request's last export; ``open_since`` is null unless that is clean and open. The
-    oldest request of a group cannot be subtracted away, so the counts are taken afresh from the open states.
+    ``states`` has each request's last export; ``open_since`` is null unless that is clean and open. A batch
+    rewrites only the id ranges that it touches. The oldest request of a group cannot be subtracted away, so the
+    counts are taken afresh from the open states.
     """
 
     input_schema = SCHEMAS["service_requests"]
@@ -62,7 +63,7 @@ class OpenRequests(StreamJob):
         super().__init__(spark, output)
         state = f"request_id bigint, exported_at timestamp_ntz, {_GROUP}, open_since timestamp_ntz"
         counts = f"{_GROUP}, n_open bigint, oldest_created_at timestamp_ntz"
-        self.states = self.table("states", state, by_hash(spark, "request_id"))
+        self.states = self.table("states", state, partial(by_id_range, column="request_id"))
         self.open_counts = self.table("open_counts", counts, ONE_PARTITION)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -98,7 +99,7 @@ class TrendingCategories(StreamJob):
         layout = by_days("last_day", partition_days)
         leaders = "last_day date, borough string, place bigint, complaint_type string, n bigint"
         self.window_counts = self.table("window_counts", f"last_day date, {_GROUP}, n bigint", layout)
-        self.leaders = self.table("leaders", leaders, self.window_counts.layout)
+        self.leaders = self.table("leaders", leaders, self.window_counts.layout_for)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         day = day_of(F.col("created_at")).alias("day")

@@ -11,7 +11,7 @@ from marketsquare.sources.csv_folder import ALL_FILES, blocks_of_texts, is_packe
 from marketsquare.sources.tables import PACKED_FOLDER_SCHEMA
 from marketsquare.storage.files import escape_glob
 from marketsquare.storage.scratch import scratch_scope
-from marketsquare.storage.table import PartitionedTable
+from marketsquare.storage.table import Layout, PartitionedTable
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -60,7 +60,7 @@ class StreamJob(ABC):
         with scratch_scope():
             self.apply(batch, batch_id)
 
-    def table(self, name: str, schema: str, layout: str) -> PartitionedTable:
+    def table(self, name: str, schema: str, layout: Layout) -> PartitionedTable:
         """One of the job's tables."""
         return PartitionedTable(self.spark, f"{self.output}/{name}", schema, layout)
 

@@ -135,7 +135,7 @@ class MetricsRefresh(StreamJob):
         self.metrics = self.table("metrics", schema, by_days("trade_date", partition_days))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        partition = F.expr(self.metrics.layout)
+        partition = F.expr(self.metrics.layout_for(batch))
         (earliest,) = positive_loads(batch).agg(F.min(partition)).first()
         if earliest is None:
             return

@@ -57,11 +57,12 @@ def test_a_huge_field_does_not_overflow_the_stack(spark):
     assert (record.a, record.b) == ('say "x",\n' * 100_000, "end")
 
 
-def test_real_files_keep_their_names_and_their_own_headers(spark, tmp_path):
+def test_real_files_keep_their_names_and_their_own_headers(spark, tmp_path, caplog):
     files = {"x (1)+%20.csv": "a,b\n1,2\n", "^Y=X[1].csv": "b,c,a\r\n3,4,5", "deep/er/z.csv": tangled_text(1, 30)}
-    blocks = read_folder(spark, write_folder(tmp_path / "in [box]", files | {"empty.csv": ""}))
+    blocks = read_folder(spark, write_folder(tmp_path / "in [box]", files | {"empty.csv": "", "_hidden.csv": "a,b"}))
     assert_same_rows(parsed_by_spark(blocks), parsed_by_python(files))
     assert_same_rows(blocks.where("header IS NULL").select("file_path"), [("empty.csv",)])
+    assert "_hidden.csv" in caplog.text
 
 
 @pytest.mark.parametrize("lines_per_chunk", [1, 7])

@@ -1,12 +1,14 @@
 """Atomic publication, partitioned tables and scratch space."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsquare.errors import CommitConflict, InputError
@@ -15,7 +17,7 @@ from marketsquare.session import run_together
 from marketsquare.storage import table as table_module
 from marketsquare.storage.publication import Publication
 from marketsquare.storage.scratch import materialize, scratch_scope, shared_folder
-from marketsquare.storage.table import PartitionedTable
+from marketsquare.storage.table import PartitionedTable, by_id_range
 from tests.awkward_data import ODD_TICKERS
 from tests.support import assert_same_rows, frame
 
@@ -92,17 +94,40 @@ def test_a_failed_merge_leaves_the_table_readable(spark, counts):
     assert counts.read().count() == 4
 
 
-def test_appends_fold_crowded_partitions(spark, counts, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PARTITION", 2)
-    for n in (2, 3):
+def test_small_appends_are_gathered_once(spark, counts, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LOOSE_FOLDERS", 2)
+    original = set(counts.read(["2"]).inputFiles())
+    for n in (2, 3, 4):
         counts.append(frame(spark, COUNTS, [(2, n)]))
-    assert_same_rows(counts.read(["2"]), [(2, 1), (2, 2), (2, 3)])
-    assert len(counts.current().details["partitions"]["2"]) == 1
+    assert_same_rows(counts.read(["2"]), [(2, 1), (2, 2), (2, 3), (2, 4)])
+    files = set(counts.read(["2"]).inputFiles())
+    assert original < files and len(files) == 2
 
 
-def test_a_table_keeps_its_first_layout(spark, counts):
+def test_a_table_keeps_its_first_layout_and_format(spark, counts):
     reopened = PartitionedTable(spark, counts.root, COUNTS, "pmod(key, 100)", "csv")
-    assert (reopened.layout, reopened.file_format) == (counts.layout, "parquet")
+    reopened.merge(frame(spark, COUNTS, [(4, 10)]), lambda rows: total_by(rows, "key"))
+    assert_same_rows(counts.read(["1"]), [(1, 1), (4, 11)])
+
+
+def test_new_ids_leave_older_ranges_alone(spark, tmp_path):
+    table = PartitionedTable(spark, tmp_path, "id bigint", partial(by_id_range, column="id"))
+    table.merge(spark.range(0, 100_000, 100), DataFrame.distinct)
+    oldest = table.read(["0"]).inputFiles()
+    table.merge(spark.range(99_000, 120_000, 100), DataFrame.distinct)
+    assert table.read().count() == 1_200 and table.read(["0"]).inputFiles() == oldest
+
+
+def test_scratch_space_follows_the_sessions_setting(spark, tmp_path):
+    before = shared_folder(spark)
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    try:
+        assert shared_folder(session).startswith(f"file:{tmp_path}/")
+        assert shared_folder(session) == shared_folder(session)
+    finally:
+        spark.sparkContext.setCheckpointDir(before.rpartition("/")[0])
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
