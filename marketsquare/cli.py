@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, (job, purpose, stops_on) in FOLDER_JOBS.items():
         folder_job = command(name, job, purpose)
-        folder_job.add_argument("folder", help="folder of CSV files, or a packed folder ending in .parquet")
+        folder_job.add_argument("folder", help="CSV file, folder of them, or packed folder ending in .parquet")
         folder_job.add_argument("output", help="folder to publish to")
         if stops_on:
             folder_job.add_argument("--strict", action="store_true", help=f"stop on {stops_on}")

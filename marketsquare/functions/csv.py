@@ -2,18 +2,22 @@
 
 Spark's CSV reader applies one header to all files of a read and cannot split a file whose fields hold line
 breaks, so the folder readers cut the text with these expressions instead. A quote is special only at the
-start of a field. All repetitions are possessive, which keeps matching linear and off the JVM's stack.
+start of a field. Repeated groups are possessive, which keeps matching linear and off the JVM's stack; the
+runs of characters inside them are greedy, which Java matches several times faster.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:"{_IN_QUOTES}"?+)?+{_PLAIN}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_REST_OF_RECORD = rf'\A{_IN_QUOTES}"?+{_PLAIN}(?:,{_FIELD})*+(?:\r?\n)?'
-_ENDS_IN_QUOTES = rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,\n]*+[,\n])*+"{_IN_QUOTES}\z'
+_IN_QUOTES = r'(?:[^"]+|"")*+'
+_OPENING_QUOTE = r'(?<![^,\n])"'
+_STRAY_QUOTE = r'(?<=[^,\n])"'
+_RECORD_PIECE = rf'(?:[^"\r\n]+|{_OPENING_QUOTE}{_IN_QUOTES}"?|"|\r(?!\n))'
+
+_RECORD = rf"{_RECORD_PIECE}++"
+_FIELD = rf'(?:"{_IN_QUOTES}"?)?+[^,]*'
+_REST_OF_RECORD = rf'\A{_IN_QUOTES}"?{_RECORD_PIECE}*+(?:\r?\n)?'
+_ENDS_IN_QUOTES = rf'\A(?:[^"]+|{_OPENING_QUOTE}{_IN_QUOTES}"|{_STRAY_QUOTE})*+"'
 
 
 def drop_byte_order_mark(text: Column) -> Column:
@@ -33,9 +37,9 @@ def split_fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
-    inner = F.regexp_replace(field, rf'\A"({_IN_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The text that a field stands for. Anything after its closing quote is kept as it is."""
+    inside, after = (F.regexp_extract(field, rf'(?s)"({_IN_QUOTES})"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def quote(text: Column) -> Column:

@@ -9,41 +9,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketsquare.functions.numeric import finite_or_null
-from marketsquare.functions.text import strip
+from marketsquare.functions.text import WHITE_SPACE
 
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
-ISO_DATE = rf"\A{_YEAR}-\d\d-\d\d(?:{_CLOCK}{_OFFSET}?)?\z"
-US_DATE = rf"\A(\d\d?)/(\d\d?)/({_YEAR})\z"
-ISO_TIME = rf"\A{_YEAR}-\d\d-\d\d{_CLOCK}\z"
-US_TIME = rf"\A\d\d/\d\d/{_YEAR} (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
-NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+
+def _whole_text(shape: str) -> str:
+    """The patterns allow for outer white space, as the casts do; stripping it would copy every text."""
+    return rf"\A[{WHITE_SPACE}]*{shape}[{WHITE_SPACE}]*\z"
+
+
+ISO_DATE = _whole_text(rf"{_YEAR}-\d\d-\d\d(?:{_CLOCK}{_OFFSET}?)?")
+US_DATE = _whole_text(rf"(\d\d?)/(\d\d?)/({_YEAR})")
+ISO_TIME = _whole_text(rf"{_YEAR}-\d\d-\d\d{_CLOCK}")
+US_TIME = _whole_text(rf"\d\d/\d\d/{_YEAR} (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M")
+NUMBER = _whole_text(r"[+-]?(?>\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?")
 
 
 def read_date(text: Column) -> Column:
     """The day written as ``yyyy-MM-dd`` or ``M/d/yyyy``. A time or offset after the former is ignored."""
-    text = strip(text)
-    iso = F.when(text.rlike(ISO_DATE), text.substr(1, 10)).when(
-        text.rlike(US_DATE), F.regexp_replace(text, US_DATE, "$3-$1-$2")
-    )
+    iso = F.when(text.rlike(ISO_DATE), text).when(text.rlike(US_DATE), F.regexp_replace(text, US_DATE, "$3-$1-$2"))
     return iso.try_cast("date")
 
 
 def read_time(text: Column) -> Column:
     """The wall-clock time written as ``MM/dd/yyyy hh:mm:ss AM`` or in ISO form, as ``timestamp_ntz``."""
-    text = strip(text)
-
-    def digits(start: int, length: int = 2) -> Column:
-        return text.substr(start, length).try_cast("int")
-
-    hour = digits(12) % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
-    twelve_hour = F.try_make_timestamp_ntz(digits(7, 4), digits(1), digits(4), hour, digits(15), digits(18))
+    first_slash, layout = F.instr(text, "/"), "MM/dd/yyyy hh:mm:ss"
+    year, month, day, hour, minute, second = (
+        F.substring(text, first_slash + (layout.index(field) - layout.index("/")), len(field)).try_cast("int")
+        for field in ("yyyy", "MM", "dd", "hh", "mm", "ss")
+    )
+    hour_of_day = hour % 12 + F.when(text.contains("PM"), 12).otherwise(0)
+    twelve_hour = F.try_make_timestamp_ntz(year, month, day, hour_of_day, minute, second)
     return F.when(text.rlike(US_TIME), twelve_hour).when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
 def read_number(text: Column) -> Column:
     """A finite decimal with optional sign and exponent. ``1,000``, ``$3``, ``NaN`` and ``inf`` give null."""
-    text = strip(text)
     return F.when(text.rlike(NUMBER), finite_or_null(text.try_cast("double")))

@@ -15,7 +15,14 @@ from marketsquare.prices.files import PRICE_FILE_PATTERN, price_records, readabl
 from marketsquare.prices.headings import with_headings
 from marketsquare.prices.metrics import METRIC_COLUMNS
 from marketsquare.prices.pivot import WidePrices
-from marketsquare.prices.summary import SUMMARY_COLUMNS, add_summary_inputs, rank_returns, summarize
+from marketsquare.prices.summary import (
+    SUMMARY_COLUMNS,
+    add_summary_inputs,
+    color_returns,
+    display_summary,
+    rank_returns,
+    summarize,
+)
 from marketsquare.session import run_together
 from marketsquare.sources.csv_folder import read_folder
 from marketsquare.storage.publication import Draft, Publication
@@ -46,8 +53,8 @@ def publish_price_report(
     """Replace the report in ``output`` by one on a table of valid prices.
 
     It holds ``RawData``, ``Metrics``, ``Summary``, their ``Manifest`` and the ``Withheld`` tickers; with
-    ``charts`` also ``PriceTrend`` and ``ReturnRanking``. With ``strict``, a ticker that would be withheld
-    stops the job, and the previous report stays.
+    ``charts`` also ``PriceTrend``, ``ReturnRanking`` and the formatted, coloured ``SummaryDisplay``. With
+    ``strict``, a ticker that would be withheld stops the job, and the previous report stays.
     """
     report = Publication(prices.sparkSession, output)
     with report.new_version(REPORT_TITLE, generated_at) as draft:
@@ -82,13 +89,17 @@ def _write_report(draft: Draft, rows: DataFrame, strict: bool, charts: bool, fil
         "Withheld": withheld,
     }
 
+    def write(named: dict[str, DataFrame]) -> None:
+        draft.write_all({name: with_headings(table) for name, table in named.items()}, file_format)
+
     def write_tables() -> None:
-        draft.write_all({name: with_headings(table) for name, table in tables.items()}, file_format)
+        write(tables)
         draft.write("Manifest", _manifest(draft), file_format)
 
     def write_ranking() -> None:
-        ranking = rank_returns(summary.select("ticker", "total_return"))
-        draft.write("ReturnRanking", with_headings(ranking), file_format)
+        ranked = rank_returns(summary)
+        display = display_summary(color_returns(ranked)).select("ticker", *SUMMARY_COLUMNS, "color")
+        write({"ReturnRanking": ranked.select("ticker", "total_return", "place"), "SummaryDisplay": display})
 
     chart_data = [write_ranking, lambda: write_price_trend(draft, WidePrices.of(shown))] if charts else []
     run_together(rows.sparkSession, write_tables, *chart_data)

@@ -15,6 +15,7 @@ HEADINGS = {
     "return_5d": "Return_5D",
     "last_close": "Last_Close",
     "place": "Place",
+    "color": "Color",
     "repeated_dates": "Repeated_Dates",
 }
 

@@ -55,7 +55,7 @@ def return_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_color_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's total return on the red, yellow and green scale."""
-    return summary.color_returns(summary.total_returns(read_prices(spark, data_dir)).drop("n_rows"))
+    return summary.color_returns(return_ranking(spark, data_dir)).drop("place")
 
 
 def lookback_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,17 +79,18 @@ def rank_returns(returns: DataFrame) -> DataFrame:
     return number_rows(returns, [F.desc_nulls_last("total_return"), F.asc_nulls_last("ticker")], "place")
 
 
-def color_returns(returns: DataFrame) -> DataFrame:
-    """Add each total return's ``scale_pos`` and ``color``, anchored at minimum, exact median and maximum."""
+def color_returns(ranked: DataFrame) -> DataFrame:
+    """Add to ``rank_returns`` each return's ``scale_pos`` and ``color``, anchored at minimum, median and maximum.
+
+    The exact median is read off the middle places, so the returns are not sorted again.
+    """
     value = F.col("total_return")
-    ranked = number_rows(returns, [value.asc_nulls_last()], "_number")
     count, low, high = ranked.agg(F.count(value), F.min(value), F.max(value)).first()
-    in_middle = F.col("_number").between((count + 1) // 2, (count + 2) // 2)
+    in_middle = F.col("place").between((count + 1) // 2, (count + 2) // 2)
     (median,) = ranked.where(in_middle).agg(F.avg(value)).first()
 
     position = scale_position(value, *(F.lit(anchor).cast("double") for anchor in (low, median, high)))
-    placed = ranked.drop("_number").withColumn("scale_pos", position)
-    return placed.withColumn("color", scale_color(F.col("scale_pos")))
+    return ranked.withColumn("scale_pos", position).withColumn("color", scale_color(F.col("scale_pos")))
 
 
 def returns_by_lookback(prices: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Read a folder of CSV files, each under its own header.
 
 A folder is either a real one or *packed*: a Parquet table, with a path that ends in ``.parquet``, that has
-one row per file. Packing is how millions of small files are best kept. Both kinds are read as *blocks*:
+one row per file. Packing is how millions of small files are best kept. A single file counts as a folder that
+holds only that file. All of these are read as *blocks*:
 
 * ``file_path``: the path relative to the folder,
 * ``header``: the file's first record, null if it has none,
@@ -62,7 +63,8 @@ def read_paths(spark: SparkSession, folder: str, paths: Sequence[str], pattern:
 
     def relative_path(uri: Column) -> Column:
         path = decode_path(F.regexp_replace(uri, _SCHEME_AND_HOST, ""))
-        return F.substr(path, F.lit(prefix_length + 1)).alias("file_path")
+        below_folder = null_if_empty(F.substr(path, F.lit(prefix_length + 1)))
+        return F.coalesce(below_folder, F.substring_index(path, "/", -1)).alias("file_path")
 
     file_path = relative_path(F.col("_metadata.file_path"))
     files = spark.read.load(literal_paths, "binaryFile", recursiveFileLookup=True)
@@ -74,15 +76,16 @@ def read_paths(spark: SparkSession, folder: str, paths: Sequence[str], pattern:
     empty = listed.select(relative_path(F.col("uri"))).join(files.select(file_path), "file_path", "left_anti")
     blocks = blocks_of_texts(small.unionByName(empty.withColumn("file_text", F.lit(""))), pattern)
 
-    if files.where(F.col("length") > limit).isEmpty():
+    is_wanted = file_path.rlike(pattern)
+    any_wanted, all_wanted = files.where(F.col("length") > limit).agg(F.some(is_wanted), F.every(is_wanted)).first()
+    if not any_wanted:
         return blocks
     lines = (
         spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
-        .where(F.col("_metadata.file_size") > limit)
-        .select(file_path, F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
-        .where(F.col("file_path").rlike(pattern))
+        .where((F.col("_metadata.file_size") > limit) & (F.lit(all_wanted) | is_wanted))
+        .selectExpr("_metadata.file_path", "_metadata.file_block_start AS split", "value AS line")
     )
-    return blocks.unionByName(blocks_of_lines(lines))
+    return blocks.unionByName(blocks_of_lines(lines).withColumn("file_path", relative_path(F.col("file_path"))))
 
 
 def blocks_of_texts(files: DataFrame, pattern: str = ALL_FILES) -> DataFrame:

@@ -18,8 +18,8 @@ GENERATED_AT_FORMAT = "%Y-%m-%d %H:%M"
 
 
 def _read_table(folder: VersionedFolder, entry: Mapping[str, Any]) -> DataFrame:
-    schema = StructType.fromJson(entry["schema"])
-    return read_files(folder.spark, [folder.path(entry["folder"])], entry["format"], schema)
+    paths = [folder.path(entry["folder"])] if entry["has_files"] else []
+    return read_files(folder.spark, paths, entry["format"], StructType.fromJson(entry["schema"]))
 
 
 class Draft:
@@ -37,7 +37,12 @@ class Draft:
         """Add a table."""
         target = self._folder.new_data_folder()
         write_files(rows, self._folder.path(target), file_format, partition_by)
-        self.entries[name] = {"folder": target, "format": file_format, "schema": rows.schema.jsonValue()}
+        self.entries[name] = {
+            "folder": target,
+            "format": file_format,
+            "schema": rows.schema.jsonValue(),
+            "has_files": self._folder.last_name(f"{target}/[!_.]*") is not None,
+        }
 
     def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Add several tables, written at the same time."""

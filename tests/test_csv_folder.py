@@ -51,6 +51,13 @@ def test_any_written_table_is_read_back(spark, tables, quoting):
     assert_same_rows(parsed_by_spark(blocks), parsed_by_python(files))
 
 
+def test_malformed_text_is_cut_as_python_cuts_it(spark):
+    chance, pieces = random.Random(0), ("x", " ", ",", ",", '"', '"', "\n", "\r\n")
+    files = {f"{number}.csv": "a,b\n" + "".join(chance.choices(pieces, k=40)) for number in range(1_000)}
+    blocks = blocks_of_texts(frame(spark, "file_path string, file_text string", files.items()))
+    assert_same_rows(parsed_by_spark(blocks), parsed_by_python(files))
+
+
 def test_a_huge_field_does_not_overflow_the_stack(spark):
     files = [("big.csv", 'a,b\n"' + 'say ""x"",\n' * 100_000 + '",end\n')]
     (record,) = parsed_by_spark(blocks_of_texts(frame(spark, "file_path string, file_text string", files))).collect()

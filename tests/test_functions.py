@@ -17,13 +17,13 @@ def assert_maps(spark, function, kind: str, cases: dict) -> None:
 
 
 def test_dates_count_as_written(spark):
-    readable = ("2024-03-01", "3/1/2024", "03/01/2024", " 2024-03-01\t", "2024-03-01 23:30:00-05:00")
+    readable = ("2024-03-01", "3/1/2024", "\r\n03/01/2024 ", "\n 2024-03-01\t", "2024-03-01 23:30:00-05:00\r")
     unreadable = ("2024-02-30", "2024-03-01 junk", "2024-3-1", "2024", "13/1/2024", "3/1/24", "0000-01-01", "", None)
     assert_maps(spark, read_date, "string", dict.fromkeys(readable, date(2024, 3, 1)) | dict.fromkeys(unreadable))
 
 
 def test_only_finite_decimals_are_numbers(spark):
-    readable = {"1.5": 1.5, " 2 ": 2.0, "1e3": 1000.0, "0": 0.0, "-4": -4.0, "+.5": 0.5}
+    readable = {"1.5": 1.5, "\t 2 \r\n": 2.0, "1e3": 1000.0, "0": 0.0, "-4": -4.0, "+.5": 0.5}
     unreadable = ("1,000", "$3", "1d", "2f", "NaN", "inf", "1e999", "0x10", ".", "", None)
     assert_maps(spark, read_number, "string", readable | dict.fromkeys(unreadable))
 
@@ -34,7 +34,7 @@ def test_times_keep_their_wall_clock(spark):
         "01/02/2024 12:30:00 PM": at("2024-01-02 12:30"),
         " 12/31/2024 11:59:59 PM\n": at("2024-12-31 23:59:59"),
         "03/10/2024 02:30:00 AM": at("2024-03-10 02:30"),
-        "2024-03-10T02:30:00": at("2024-03-10 02:30"),
+        "\t2024-03-10T02:30:00\r\n": at("2024-03-10 02:30"),
     }
     unreadable = ("02/30/2024 01:00:00 AM", "01/02/2024 13:00:00 PM", "2024-01-02", "2024-01-02 10:00:60", None)
     assert_maps(spark, read_time, "string", readable | dict.fromkeys(unreadable))

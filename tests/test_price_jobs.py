@@ -47,6 +47,11 @@ def test_the_report_on_a_mixed_folder(spark, mixed_folder, tmp_path):
     assert report.read("RawData").count() == 5
     assert_same_rows(report.read("Withheld"), [("TWICE", 1)])
     assert_same_rows(report.read("ReturnRanking"), [("AAA", 0.2, 1), ("007", -0.25, 2), ("ONE", None, 3)])
+    assert_same_rows(
+        report.read("SummaryDisplay").drop("Return_5D", "Vol_10"),
+        [("AAA", "20.00%", "12.00", "63BE7B"), ("007", "-25.00%", "3.00", "F8696B"), ("ONE", None, "5.00", None)],
+    )
+    assert report.read("PriceTrend").count() == 3
     assert csv_rows(report.location("PriceTrend"), "*/part-*") == [
         [["Date", "007", "AAA", "ONE"], ["2024-03-01", "4.0", "10.0", "5.0"], ["2024-03-04", "3.0", "12.0", ""]]
     ]
@@ -105,6 +110,7 @@ def test_an_empty_report_has_all_tables_and_columns(spark, tmp_path):
     }
     expected = [(name, listed, 0, 0, "2024-05-06 07:08", "Price report") for name, listed in columns.items()]
     assert_same_rows(report.read("Manifest"), expected)
+    assert all(report.read(name).collect() == [] for name in report.table_names() if name != "Manifest")
 
 
 def test_the_manifest_counts_what_was_published(spark, awkward_data):

@@ -42,6 +42,12 @@ def test_a_strict_load_stops_on_a_fault(spark, tmp_path, faulty, message):
         load_request_log(spark, write_folder(tmp_path / "in", GOOD | faulty), tmp_path / "out", strict=True)
 
 
+def test_the_log_may_be_a_single_file(spark, tmp_path):
+    folder = write_folder(tmp_path / "in", GOOD | BAD_TIME)
+    loaded = load_request_log(spark, f"{folder}/time.csv", tmp_path / "out")
+    assert loaded.read("Requests").count() == 0 and loaded.read("UnreadableTimes").first().file_path == "time.csv"
+
+
 def test_exports_may_be_merged_out_of_order_and_again(spark, tmp_path):
     earlier = frame(spark, "service_requests", [export(1, 1), export(2, 1), export(3, 1)])
     later = frame(spark, "service_requests", [export(1, 2, status="Closed"), export(2, 2, borough="N/A")])
