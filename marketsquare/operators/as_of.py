@@ -1,6 +1,10 @@
-"""The as-of join, which Spark lacks."""
+"""The as-of join, which Spark lacks.
 
-from pyspark.sql import Column, DataFrame
+*Facts* have a key, a time ``known_at`` and a ``value``. With a struct that starts with a time as the value, the
+highest value is the latest fact.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsquare.functions.calendar import day_of
@@ -8,25 +12,26 @@ from marketsquare.operators.joins import salted_join
 from marketsquare.operators.series import running_max
 
 
-def as_of_join(
-    probes: DataFrame, facts: DataFrame, key: str, asked_at: str, known_at: Column, value: Column, name: str
-) -> DataFrame:
-    """Add to each probe, as ``name``, the highest ``value`` among its key's facts known by ``asked_at``.
+def as_of_join(probes: DataFrame, facts: DataFrame, key: str, asked_at: str) -> DataFrame:
+    """Add to each probe the highest ``value`` among its key's facts known by ``asked_at``, or null.
 
-    With a struct that starts with a time as ``value``, that is the latest fact. Probes without such a fact
-    get null. Probes and facts are never paired: they are laid on one timeline per key, and each probe reads
-    the running maximum. The facts of a day on which nobody asks shrink to a single row first.
+    Probes and facts are never paired: they are laid on one timeline per key, and each probe reads the running
+    maximum. Both sides are read twice, so costly facts should be materialised.
     """
-    asked_days = probes.select(key, day_of(F.col(asked_at)).alias("_day"), F.lit(True).alias("_asked"))
-    dated = facts.select(key, known_at.alias("_time"), day_of(known_at).alias("_day"), value.alias("_value"))
-    known = (
-        salted_join(dated, asked_days.distinct(), [key, "_day"], "_time", "left")
-        .groupBy(key, "_day", F.when(F.col("_asked"), F.col("_time")))
-        .agg(F.max("_time").alias("_time"), F.max("_value").alias("_value"))
-        .select(key, "_time", "_value", F.lit(False).alias("_is_probe"))
+    asking = probes.withColumns({"known_at": F.col(asked_at), "_is_probe": F.lit(True)})
+    telling = facts.select(key, "known_at", "value", F.lit(False).alias("_is_probe"))
+    timeline = asking.unionByName(telling, allowMissingColumns=True)
+    answered = running_max(timeline, [key], ["known_at", "_is_probe"], "value", "_highest")
+    return answered.where("_is_probe").select(*probes.columns, F.col("_highest").alias("value"))
+
+
+def thin_facts(probes: DataFrame, facts: DataFrame, key: str, asked_at: str) -> DataFrame:
+    """Fewer facts that give ``as_of_join`` the same answers: a day on which nobody asks shrinks to one row."""
+    asked_days = probes.select(key, day_of(F.col(asked_at)).alias("_day"), F.lit(True).alias("_asked")).distinct()
+    dated = facts.withColumn("_day", day_of(F.col("known_at")))
+    return (
+        salted_join(dated, asked_days, [key, "_day"], "known_at", "left")
+        .groupBy(key, "_day", F.when(F.col("_asked"), F.col("known_at")))
+        .agg(F.max("known_at").alias("known_at"), F.max("value").alias("value"))
+        .select(key, "known_at", "value")
     )
-    asking = probes.withColumns({"_time": F.col(asked_at), "_is_probe": F.lit(True)})
-    timeline = asking.unionByName(known, allowMissingColumns=True)
-    key_rows = facts.select(key).union(probes.select(key))
-    answered = running_max(timeline, [key], ["_time", "_is_probe"], "_value", name, key_rows)
-    return answered.where("_is_probe").select(*probes.columns, name)

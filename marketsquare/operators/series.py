@@ -21,17 +21,19 @@ def along_series(
     order: Order,
     measure: Callable[[DataFrame, WindowSpec], DataFrame],
     reach: int,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     key_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``series_pos``, counted from 0, and the columns that ``measure`` computes over the given window.
 
     ``measure`` may look at most ``reach`` rows back. A long series is cut into chunks of equal length; each
-    chunk borrows the last ``reach`` rows of the one before and drops them afterwards. See ``split_hot`` for
-    ``key_rows``.
+    chunk borrows the last ``reach`` rows of the one before and drops them afterwards. ``prepare`` can first
+    remove repeats within each key, in the same shuffle. See ``split_hot`` for ``key_rows``.
     """
     ordinary, hot = split_hot(rows, keys, key_rows)
     series = Window.partitionBy(*keys).orderBy(*order)
-    result = measure(ordinary.withColumn("series_pos", F.row_number().over(series).cast("long") - 1), series)
+    position = F.row_number().over(series).cast("long") - 1
+    result = measure(prepare(ordinary.repartition(*keys)).withColumn("series_pos", position), series)
     if hot is None:
         return result
 
@@ -39,7 +41,7 @@ def along_series(
     own_chunk = F.expr(f"series_pos DIV {length}")
     last_chunk = F.expr(f"(series_pos + {reach}) DIV {length}")
     chunks = (
-        number_large_groups(hot, keys, order, "series_pos")
+        number_large_groups(prepare(hot), keys, order, "series_pos")
         .withColumn("series_pos", F.col("series_pos") - 1)
         .withColumn("_chunk", F.explode(F.sequence(own_chunk, last_chunk)))
     )

@@ -4,7 +4,7 @@ Keys are tracked by their 64-bit hash. That bounds the size of the list whatever
 null like any other key, and at worst splits a small key that need not have been split.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,17 @@ def split_hot(
     return hashed.where(~is_hot).drop("_key_hash"), hashed.where(is_hot).drop("_key_hash")
 
 
+def in_one_shuffle(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a chain of aggregates that all group by at least ``keys``.
+
+    Ordinary keys are brought together once and then need no further shuffle. Hot keys take a shuffle per
+    aggregate, each with partial aggregation, which keeps them spread over many tasks.
+    """
+    ordinary, hot = split_hot(rows, keys)
+    result = steps(ordinary.repartition(*keys))
+    return result if hot is None else result.unionByName(steps(hot))
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal rows out over all cores if they come from too few files to keep the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

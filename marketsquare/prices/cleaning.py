@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketsquare.functions.numeric import is_finite, is_positive, pct_change
-from marketsquare.operators.skew import split_hot
+from marketsquare.operators.skew import in_one_shuffle, split_hot
 
 PRICE_COLUMNS = ("trade_date", "ticker", "close_price")
 PREVIEW_ROWS = 5
@@ -84,16 +84,16 @@ def price_cells(prices: DataFrame) -> DataFrame:
 
 def duplicate_keys(prices: DataFrame) -> DataFrame:
     """The ticker and date pairs that occur more than once, with the range of their closes."""
-    return (
-        prices.groupBy("ticker", "trade_date")
-        .agg(
+
+    def count_closes(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("ticker", "trade_date").agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("close_price").alias("n_closes"),
             F.min("close_price").alias("low_close"),
             F.max("close_price").alias("high_close"),
         )
-        .where("n_rows > 1")
-    )
+
+    return in_one_shuffle(prices, ["ticker"], count_closes).where("n_rows > 1")
 
 
 def preview(prices: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

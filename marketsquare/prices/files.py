@@ -28,8 +28,12 @@ def price_records(blocks: DataFrame, exact_names: bool = False) -> DataFrame:
     files = blocks.where(F.col("file_path").rlike(PRICE_FILE_PATTERN))
     if exact_names:
         files = files.where(F.col("file_path").endswith(".csv"))
+    return _typed_records(files, exact_names)
+
+
+def _typed_records(blocks: DataFrame, exact_names: bool) -> DataFrame:
     return with_parsed(
-        read_columns(files, PRICE_FILE_COLUMNS, exact_names),
+        read_columns(blocks, PRICE_FILE_COLUMNS, exact_names),
         trade_date=read_date(F.col("date_text")),
         close_price=read_number(F.col("close_text")),
     )
@@ -60,26 +64,24 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def audit_files(blocks: DataFrame) -> DataFrame:
     """For every file of a folder: whether it is loaded, why not, and how many of its records are kept."""
+    is_price_file = F.col("file_path").rlike(PRICE_FILE_PATTERN)
     verdict = (
-        F.when(~F.col("has_header"), "empty")
+        F.when(~is_price_file, "ignored")
+        .when(~F.col("has_header"), "empty")
         .when(F.isnotnull("absent_columns"), "missing_columns")
         .otherwise("loaded")
     )
-    is_loaded = F.isnull("absent_columns")
-    examined = (
-        price_records(blocks)
+    return (
+        _typed_records(blocks.withColumn("records", F.when(is_price_file, F.col("records"))), exact_names=False)
         .groupBy("file_path", "has_header", "absent_columns")
         .agg(F.count("record_no").alias("n_records"), F.count_if(is_readable()).alias("n_kept"))
         .select(
             "file_path",
             verdict.alias("verdict"),
-            F.when(F.col("has_header"), F.col("absent_columns")).alias("absent_columns"),
-            F.when(is_loaded, F.col("n_records")).alias("n_records"),
-            F.when(is_loaded, F.col("n_kept")).alias("n_kept"),
+            F.when(verdict == "missing_columns", F.col("absent_columns")).alias("absent_columns"),
+            *(F.when(verdict == "loaded", F.col(name)).alias(name) for name in ("n_records", "n_kept")),
         )
     )
-    ignored = blocks.where(~F.col("file_path").rlike(PRICE_FILE_PATTERN)).select("file_path").distinct()
-    return examined.unionByName(ignored.withColumn("verdict", F.lit("ignored")), allowMissingColumns=True)
 
 
 class StrictLoad(NamedTuple):

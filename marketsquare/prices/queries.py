@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketsquare.prices import cleaning, files, market, metrics, pivot, signals, summary
 from marketsquare.prices.inputs import BENCHMARK, DEFAULT_WATCHLIST, read_closes, read_prices
 from marketsquare.sources.csv_folder import read_folder
-from marketsquare.sources.tables import table_path
+from marketsquare.sources.tables import read_table, table_path
 
 
 def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,8 @@ def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All series on the common calendar, with the last close carried over each gap."""
-    return signals.fill_gaps(read_closes(spark, data_dir))
+    stored = read_table(spark, data_dir, "daily_prices")
+    return signals.fill_gaps(cleaning.daily_closes(stored), trading_days=cleaning.positive_loads(stored))
 
 
 def trailing_year_range(spark: SparkSession, data_dir: str) -> DataFrame:

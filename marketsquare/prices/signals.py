@@ -104,9 +104,9 @@ def adjust_for_splits(closes: DataFrame, tolerance: float = 0.1) -> DataFrame:
     )
 
 
-def fill_gaps(closes: DataFrame) -> DataFrame:
-    """Carry each close forward over the dates on which only other tickers traded, up to its series' end."""
-    calendar = F.broadcast(closes.select("trade_date").distinct())
+def fill_gaps(closes: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """Carry each close forward over the ``trade_date`` values that its ticker skipped, up to its series' end."""
+    calendar = F.broadcast(trading_days.select("trade_date").distinct())
     last_day = F.coalesce(F.lead("trade_date").over(by_ticker()) - 1, "trade_date")
     return (
         closes.select("ticker", "close_price", F.col("trade_date").alias("source_date"), last_day.alias("until"))

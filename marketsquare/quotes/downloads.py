@@ -96,7 +96,7 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
 
     keys = ["ticker", "problem"]
     order = [F.desc(name) for name in SNAPSHOT_ORDER]
-    history = along_series(described.distinct(), keys, order, add_successor, 1, described.select("ticker"))
+    history = along_series(described, keys, order, add_successor, 1, DataFrame.distinct, described.select("ticker"))
     is_usable = F.isnull("problem")
     return history.select(
         "download_id",
@@ -111,21 +111,24 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
 def restated_closes(downloads: DataFrame, runs: DataFrame) -> DataFrame:
     """Daily closes that differ from the same day's close in the last earlier snapshot that had the day."""
     daily_runs = runs.where(F.coalesce("bar_interval", F.lit(DEFAULT_INTERVAL)) == "1d").select("run_id")
-    closes = (
+    bars = (
         usable_downloads(salted_join(downloads, daily_runs, ["run_id"], "download_id"))
         .select("ticker", *SNAPSHOT_ORDER, F.posexplode("bars").alias("index", "bar"))
         .where(_is_priced(F.col("bar")))
-        .groupBy("ticker", "bar.trade_date", *SNAPSHOT_ORDER)
-        .agg(F.max_by("bar.close_price", "index").alias("new_close"))
+        .select("ticker", *SNAPSHOT_ORDER, "index", "bar.*")
     )
 
+    def last_listed(rows: DataFrame) -> DataFrame:
+        in_download = rows.groupBy("ticker", "trade_date", *SNAPSHOT_ORDER)
+        return in_download.agg(F.max_by("close_price", "index").alias("new_close"))
+
     def add_predecessor(rows: DataFrame, snapshots: WindowSpec) -> DataFrame:
         earlier = {"previous_download_id": "download_id", "old_close": "new_close"}
         return rows.withColumns({name: F.lag(source).over(snapshots) for name, source in earlier.items()})
 
     tickers = describe_downloads(downloads).select("ticker")
     return (
-        along_series(closes, ["ticker", "trade_date"], SNAPSHOT_ORDER, add_predecessor, 1, tickers)
+        along_series(bars, ["ticker", "trade_date"], SNAPSHOT_ORDER, add_predecessor, 1, last_listed, tickers)
         .where("new_close != old_close")
         .select("ticker", "trade_date", "download_id", "previous_download_id", "old_close", "new_close")
     )

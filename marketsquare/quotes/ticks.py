@@ -14,6 +14,7 @@ from marketsquare.functions.calendar import INTERVALS, bar_start, clock_micros,
 from marketsquare.functions.numeric import is_finite, is_positive
 from marketsquare.operators.frequency import count_by
 from marketsquare.operators.series import along_series
+from marketsquare.operators.skew import in_one_shuffle
 from marketsquare.prices.metrics import METRICS_REACH, add_metrics
 
 QUOTE_COLUMNS = ("tick_id", "symbol", "quote_time", "price")
@@ -67,18 +68,17 @@ def closing_bars(quotes: DataFrame, intervals: Sequence[str] = INTERVALS) -> Dat
 
 def resample(ticks: DataFrame, intervals: Sequence[str] = INTERVALS) -> DataFrame:
     """One close per symbol and bar of each interval, with the number of distinct quotes behind it."""
-    return closing_bars(finite_quotes(ticks).select(*QUOTE_COLUMNS).distinct(), intervals).drop("close_date")
+    quotes = finite_quotes(ticks).select(*QUOTE_COLUMNS)
+    return in_one_shuffle(quotes, ["symbol"], lambda rows: closing_bars(rows.distinct(), intervals)).drop("close_date")
 
 
 def ohlc_bars(ticks: DataFrame) -> DataFrame:
     """Daily open, high, low and close with volume and volume-weighted average price."""
     traded = F.when(F.col("volume") > 0, F.col("volume"))
-    return (
-        positive_quotes(ticks)
-        .select(*QUOTE_COLUMNS, "volume")
-        .distinct()
-        .groupBy("symbol", day_of(F.col("quote_time")).alias("bar_date"))
-        .agg(
+
+    def bars(quotes: DataFrame) -> DataFrame:
+        days = quotes.distinct().groupBy("symbol", day_of(F.col("quote_time")).alias("bar_date"))
+        return days.agg(
             F.min(quote_point())["price"].alias("open_price"),
             F.max("price").alias("high_price"),
             F.min("price").alias("low_price"),
@@ -87,16 +87,15 @@ def ohlc_bars(ticks: DataFrame) -> DataFrame:
             F.coalesce(F.sum(traded), F.lit(0)).alias("volume"),
             (F.sum(traded * F.col("price")) / F.sum(traded)).alias("vwap"),
         )
-    )
+
+    return in_one_shuffle(positive_quotes(ticks).select(*QUOTE_COLUMNS, "volume"), ["symbol"], bars)
 
 
 def measure_ticks(ticks: DataFrame) -> DataFrame:
     """The report's metrics on every quote, with each symbol's quotes as one series across all days."""
     quotes = finite_quotes(ticks).select(*QUOTE_COLUMNS)
-    measure = partial(add_metrics, value="price")
-    return along_series(
-        quotes.distinct(), ["symbol"], ["quote_time", "tick_id"], measure, METRICS_REACH, quotes.select("symbol")
-    ).drop("series_pos")
+    order, measure = ["quote_time", "tick_id"], partial(add_metrics, value="price")
+    return along_series(quotes, ["symbol"], order, measure, METRICS_REACH, DataFrame.distinct).drop("series_pos")
 
 
 def chart_points(ticks: DataFrame, width: int = 1_600) -> DataFrame:

@@ -18,10 +18,10 @@ from marketsquare.functions.calendar import (
 )
 from marketsquare.functions.numeric import TRADING_DAYS_PER_YEAR, simple_return
 from marketsquare.functions.text import split_symbols
-from marketsquare.operators.as_of import as_of_join
+from marketsquare.operators.as_of import as_of_join, thin_facts
 from marketsquare.operators.joins import salted_join
 from marketsquare.quotes.ticks import closing_bars, finite_quotes, quote_point
-from marketsquare.storage.scratch import checkpoint
+from marketsquare.storage.scratch import materialize
 
 
 def sorted_symbols() -> Column:
@@ -54,59 +54,67 @@ def run_requests(runs: DataFrame) -> DataFrame:
     )
 
 
+def _quotes_that_matter(requests: DataFrame, ticks: DataFrame, known_at: Column) -> DataFrame:
+    """Each day's last quote and all quotes of the days on which a run asks for the symbol, as stored facts."""
+    facts = finite_quotes(ticks).select("symbol", known_at.alias("known_at"), quote_point().alias("value"))
+    return materialize(thin_facts(requests, facts, "symbol", "started_at"))
+
+
 def bars_for_runs(runs: DataFrame, ticks: DataFrame) -> DataFrame:
     """The bars that each run gets for its symbols, period and interval.
 
     Bars that ended before a run started are the same for every run. Only the bar still open at its start
     depends on the time of day, and closes with the last quote up to then.
     """
-    quotes = finite_quotes(ticks)
     requests = (
         run_requests(runs)
         .withColumn("open_bar", bar_start(F.col("last_day"), F.col("bar_interval")))
         .where("first_day IS NOT NULL AND open_bar IS NOT NULL")
     )
+    quotes = _quotes_that_matter(requests, ticks, F.col("quote_time"))
+    bars = closing_bars(quotes.select("symbol", "value.*"))
     finished = (
-        salted_join(requests, closing_bars(quotes), ["symbol", "bar_interval"], "run_id", fan_out=TRADING_DAYS_PER_YEAR)
+        salted_join(requests, bars, ["symbol", "bar_interval"], "run_id", fan_out=TRADING_DAYS_PER_YEAR)
         .where("bar_date < open_bar AND close_date >= first_day")
         .select("run_id", "symbol", "bar_date", "close_price")
     )
     still_open = (
-        as_of_join(requests, quotes, "symbol", "started_at", F.col("quote_time"), quote_point(), "quote")
-        .where(day_of(F.col("quote.quote_time")) >= F.greatest("open_bar", "first_day"))
-        .selectExpr("run_id", "symbol", "open_bar AS bar_date", "quote.price AS close_price")
+        as_of_join(requests, quotes, "symbol", "started_at")
+        .where(day_of(F.col("value.quote_time")) >= F.greatest("open_bar", "first_day"))
+        .selectExpr("run_id", "symbol", "open_bar AS bar_date", "value.price AS close_price")
     )
     return finished.unionByName(still_open)
 
 
 def symbols_without_data(runs: DataFrame, ticks: DataFrame) -> DataFrame:
-    """The symbols for which a run gets nothing, with the reason. Each day's first quote is enough to tell."""
-    openings = checkpoint(
+    """The symbols for which a run gets nothing, with the reason.
+
+    Each day's first quote is enough to tell. A fact without a day, known from the beginning of time, marks the
+    symbols that are quoted at all.
+    """
+    openings = materialize(
         finite_quotes(ticks)
         .groupBy("symbol", day_of(F.col("quote_time")).alias("day"))
-        .agg(F.min("quote_time").alias("opened_at"))
+        .agg(F.min("quote_time").alias("known_at"))
     )
-    unserved = as_of_join(
-        run_requests(runs), openings, "symbol", "started_at", F.col("opened_at"), F.col("day"), "latest_day"
-    ).where("first_day IS NULL OR latest_day IS NULL OR latest_day < first_day")
-    known = openings.select("symbol", F.lit(True).alias("is_known")).distinct()
+    markers = openings.selectExpr("symbol", "TIMESTAMP_NTZ '0001-01-01' AS known_at").distinct()
+    facts = openings.unionByName(markers, allowMissingColumns=True).withColumn("value", F.struct("day"))
     reason = (
         F.when(F.isnull("first_day"), "bad_lookback")
-        .when(F.isnull("is_known"), "unknown_symbol")
-        .otherwise("no_data_in_period")
+        .when(F.isnull("value"), "unknown_symbol")
+        .when(F.isnull("value.day") | (F.col("value.day") < F.col("first_day")), "no_data_in_period")
     )
-    judged = salted_join(checkpoint(unserved), known, ["symbol"], "run_id", "left")
-    return judged.select("run_id", "symbol", reason.alias("reason"))
+    answered = as_of_join(run_requests(runs), facts, "symbol", "started_at")
+    return answered.select("run_id", "symbol", reason.alias("reason")).where(F.isnotnull("reason"))
 
 
 def latest_known_quotes(runs: DataFrame, ticks: DataFrame) -> DataFrame:
     """For each run and symbol, the latest quote that had been published when the run started, and its age."""
-    known_at = F.greatest("quote_time", "published_at")
-    answered = as_of_join(
-        run_requests(runs), finite_quotes(ticks), "symbol", "started_at", known_at, quote_point(), "quote"
-    )
-    age = seconds_between(F.col("quote.quote_time"), F.col("started_at")).cast("double")
-    return answered.select("run_id", "symbol", "quote.tick_id", "quote.price", age.alias("age_seconds"))
+    requests = run_requests(runs).select("run_id", "symbol", "started_at")
+    quotes = _quotes_that_matter(requests, ticks, F.greatest("quote_time", "published_at"))
+    age = seconds_between(F.col("value.quote_time"), F.col("started_at")).cast("double")
+    answered = as_of_join(requests, quotes, "symbol", "started_at")
+    return answered.select("run_id", "symbol", "value.tick_id", "value.price", age.alias("age_seconds"))
 
 
 def _closes_in_period(runs: DataFrame, closes: DataFrame) -> DataFrame:
@@ -117,12 +125,21 @@ def _closes_in_period(runs: DataFrame, closes: DataFrame) -> DataFrame:
 
 
 def price_trends(runs: DataFrame, closes: DataFrame) -> DataFrame:
-    """Per run and date, the closes of all the run's symbols side by side, null where one has none."""
+    """Per run and date, the closes of all the run's symbols side by side, null where one has none.
+
+    Rows are shuffled once, by run and day of the month, which also spreads a very long list over many tasks.
+    """
+    keys = ["run_id", "day_of_month"]
+    # Spark's size estimate does not see that the lists are multiplied, so it must not choose to broadcast them.
+    lists = runs.select("run_id", sorted_symbols().alias("symbols"))
+    lists = lists.withColumn("day_of_month", F.expr("explode(sequence(1, 31))")).hint("merge")
     return (
         _closes_in_period(runs, closes)
-        .groupBy("run_id", "trade_date")
+        .withColumn("day_of_month", F.dayofmonth("trade_date"))
+        .repartition(*keys)
+        .groupBy(*keys, "trade_date")
         .agg(collect_cells(F.col("position"), F.col("close_price")).alias("cells"))
-        .join(runs.select("run_id", sorted_symbols().alias("symbols")), "run_id")
+        .join(lists, keys)
         .select("run_id", "trade_date", "symbols", spread_cells(F.col("cells"), F.size("symbols")).alias("closes"))
     )
 

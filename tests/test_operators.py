@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketsquare.operators import joins, skew
 from marketsquare.operators.anchors import anchor_jumps
-from marketsquare.operators.as_of import as_of_join
+from marketsquare.operators.as_of import as_of_join, thin_facts
 from marketsquare.operators.components import connected_components
 from marketsquare.operators.ordering import exact_quantiles, fraction_below, number_rows, number_within, sorted_parts
 from marketsquare.operators.series import along_series, running_max
@@ -117,20 +117,15 @@ def test_as_of_join_equals_a_search_of_all_facts(spark):
 
     facts = [(chance.choice("aaab"), moment(), chance.randrange(10**6)) for _ in range(400)]
     probes = [(chance.choice("aabc"), moment()) for _ in range(80)] + [facts[0][:2]] * 2
-    answered = as_of_join(
-        frame(spark, "key string, asked timestamp_ntz", probes),
-        frame(spark, "key string, known timestamp_ntz, value int", facts),
-        "key",
-        "asked",
-        F.col("known"),
-        F.col("value"),
-        "best",
-    )
+    asking = frame(spark, "key string, asked timestamp_ntz", probes)
+    thinned = thin_facts(asking, frame(spark, "key string, known_at timestamp_ntz, value int", facts), "key", "asked")
+    answered = as_of_join(asking, thinned, "key", "asked")
     expected = [
         (key, asked, max((value for k, known, value in facts if k == key and known <= asked), default=None))
         for key, asked in probes
     ]
     assert_same_rows(answered, expected)
+    assert thinned.count() < len(facts) * 0.7
 
 
 def test_components_follow_long_chains_and_hubs(spark):

@@ -15,7 +15,12 @@ ONE_SHUFFLE = (
     "trailing_year_range",
     "price_trend_fit",
     "price_pivot",
+    "duplicate_price_keys",
+    "resample_close",
+    "daily_ohlc_bars",
+    "tick_series_metrics",
     "trend_chart_points",
+    "download_audit",
     "watchlist_symbols",
     "top_categories",
     "approx_frequent_addresses",
