@@ -48,9 +48,13 @@ class _PeerSearch:
     def __init__(self, profiles: Profiles, k: int):
         self.k, self.calendar = k, profiles.calendar
         self.rows = profiles.rows.withColumn("draw", F.xxhash64("ticker"))
-        wanted = min(math.isqrt(profiles.count), MAX_MATRIX_CELLS // len(self.calendar))
-        self.cell_count = min(profiles.count, max(wanted, k + 1))
-        drawn = self.rows.orderBy("draw").limit(self.cell_count + TRIAL_TICKERS).toArrow().combine_chunks()
+        wanted = max(k + 1, min(math.isqrt(profiles.count), MAX_MATRIX_CELLS // len(self.calendar)))
+
+        # Without the filter, every partition would send its own lowest draws to the one task that picks among them.
+        share = 2 * (wanted + TRIAL_TICKERS) / profiles.count
+        likely = self.rows.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+        drawn = likely.orderBy("draw").limit(wanted + TRIAL_TICKERS).toArrow().combine_chunks()
+        self.cell_count = min(wanted, len(drawn))
         context = self.rows.sparkSession.sparkContext
         self.leaders, self.trials = (
             context.broadcast((_tickers(part), on_calendar(part, self.calendar)))

@@ -14,6 +14,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketsquare.functions.numeric import is_positive
 from marketsquare.models.packed import map_slices, on_calendar, pack_series, slices
 from marketsquare.prices.cleaning import daily_returns
 from marketsquare.storage.scratch import checkpoint
@@ -35,7 +36,7 @@ class Profiles:
         """The profiles of the tickers that have enough returns, not all equal."""
         change = F.col("pct_change")
         length = F.stddev_pop(change) * F.sqrt(F.count("*"))
-        qualifies = (F.count("*") >= min_returns) & (F.min(change) < F.max(change))
+        qualifies = (F.count("*") >= min_returns) & (F.min(change) < F.max(change)) & is_positive(length)
         totals = F.avg(change).alias("mean"), length.alias("length"), qualifies.alias("qualifies")
         scaled = F.transform("values", lambda value: (value - F.col("mean")) / F.col("length"))
         packed = pack_series(daily_returns(closes), "pct_change", *totals)

@@ -16,15 +16,23 @@ Order = Sequence[Column | str]
 _INDEX_BITS = 33
 
 
+def by_range(rows: DataFrame, order: Order, partitions: int | None = None) -> DataFrame:
+    """Repartition rows into ranges of ``order``.
+
+    Rows that tie are told apart by the partition they came from, so even a mass of exact copies is split.
+    Unlike a random salt, that gives the same split when a task is retried.
+    """
+    count = [partitions] if partitions else []
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(*count, *order, "_origin").drop("_origin")
+
+
 def sorted_parts(rows: DataFrame, order: Order, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Sort rows into range partitions, adding each row's ``_part`` and its ``_index`` within that part.
 
-    Rows that tie are told apart by the partition they came from, so even a mass of exact copies is split.
-    Unlike a random salt, that gives the same split when a task is retried. The result is stored with
-    ``keep``, because Spark samples new range bounds whenever it runs a sort.
+    The result is stored with ``keep``, because Spark samples new range bounds whenever it runs a sort.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    ordered = ranged.drop("_origin").sortWithinPartitions(*order)
+    ordered = by_range(rows, order).sortWithinPartitions(*order)
     stored = keep(ordered.withColumn("_id", F.monotonically_increasing_id()))
     place = f"int(shiftright(_id, {_INDEX_BITS})) AS _part", f"_id & {2**_INDEX_BITS - 1} AS _index"
     return stored.selectExpr("* EXCEPT (_id)", *place)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketsquare.prices.cleaning import latest_loads
-from marketsquare.prices.inputs import read_closes
+from marketsquare.prices.inputs import BENCHMARK, read_closes
 from marketsquare.quotes import downloads, ticks, vendor, watchlists
 from marketsquare.sources.tables import read_table
 
@@ -89,3 +89,8 @@ def watchlist_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_return_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's symbols ranked by total return over that run's period."""
     return watchlists.rank_within_runs(_read_runs(spark, data_dir), read_closes(spark, data_dir))
+
+
+def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each run's watchlist did as an equally weighted basket, against the benchmark."""
+    return watchlists.basket_performance(_read_runs(spark, data_dir), read_closes(spark, data_dir), BENCHMARK)

@@ -144,14 +144,42 @@ def price_trends(runs: DataFrame, closes: DataFrame) -> DataFrame:
     )
 
 
-def rank_within_runs(runs: DataFrame, closes: DataFrame) -> DataFrame:
-    """Each run's symbols by their total return over the run's period. A group is at most one typed list."""
+def _period_returns(runs: DataFrame, closes: DataFrame) -> DataFrame:
+    """The total return of each run's symbols that have at least two closes in its period."""
     total_return = simple_return(F.max_by("close_price", "trade_date"), F.min_by("close_price", "trade_date"))
-    in_run = Window.partitionBy("run_id").orderBy(F.desc("total_return"), "symbol")
     return (
         _closes_in_period(runs, closes)
         .groupBy("run_id", "symbol")
         .agg(F.count("*").alias("n_rows"), total_return.alias("total_return"))
         .where("n_rows >= 2")
-        .withColumn("place", F.row_number().over(in_run).cast("long"))
+    )
+
+
+def rank_within_runs(runs: DataFrame, closes: DataFrame) -> DataFrame:
+    """Each run's symbols by their total return over the run's period. A group is at most one typed list."""
+    in_run = Window.partitionBy("run_id").orderBy(F.desc("total_return"), "symbol")
+    return _period_returns(runs, closes).withColumn("place", F.row_number().over(in_run).cast("long"))
+
+
+def basket_performance(runs: DataFrame, closes: DataFrame, benchmark: str) -> DataFrame:
+    """How equal stakes in each run's symbols did over its period, and by how much they beat the benchmark.
+
+    The benchmark is measured for every run, but belongs to the basket only if the run lists it.
+    """
+    listing = runs.select("run_id", F.array_contains(sorted_symbols(), benchmark).alias("lists_benchmark"))
+    with_benchmark = runs.withColumn("tickers", F.concat_ws(",", "tickers", F.lit(benchmark)))
+    is_benchmark, total_return = F.col("symbol") == benchmark, F.col("total_return")
+    held = F.when(~is_benchmark | F.col("lists_benchmark"), total_return)
+    return (
+        _period_returns(with_benchmark, closes)
+        .join(listing, "run_id")
+        .groupBy("run_id")
+        .agg(
+            F.count(held).alias("n_symbols"),
+            F.count_if(held > 0).alias("n_gained"),
+            F.avg(held).alias("basket_return"),
+            F.max(F.when(is_benchmark, total_return)).alias("benchmark_return"),
+        )
+        .where("n_symbols > 0")
+        .withColumn("excess_return", F.col("basket_return") - F.col("benchmark_return"))
     )

@@ -1,10 +1,11 @@
 """Run a streaming job over stored history, for a new job or to rebuild its tables."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketsquare.operators.ordering import by_range
 from marketsquare.storage.files import Folder
 from marketsquare.storage.scratch import scratch_folder
 from marketsquare.streaming.job import StreamJob
@@ -13,25 +14,21 @@ from marketsquare.streaming.job import StreamJob
 def backfill(
     new_job: Callable[[SparkSession, str], StreamJob],
     history: DataFrame,
-    arrival: str,
+    arrival: Sequence[str],
     deliveries: int = 2,
-    rows_per_delivery: int | None = None,
     output: str | None = None,
 ) -> StreamJob:
-    """Feed ``history`` to a new job in the order of its ``arrival`` column, and return the job.
+    """Feed ``history`` to a new job in the order of its ``arrival`` columns, and return the job.
 
     The rows are not altered. They are sorted into files once and reach the job's inbox in several
-    deliveries; the job is stopped and restarted from its checkpoint between them. A job that keeps rows in
-    Spark's state store should be given ``rows_per_delivery``, which adds deliveries as the history grows.
+    deliveries; the job is stopped and restarted from its checkpoint between them. Each delivery is one micro-batch.
     """
     spark = history.sparkSession
-    if rows_per_delivery:
-        deliveries = max(deliveries, math.ceil(history.count() / rows_per_delivery))
     work = Folder(spark, scratch_folder(spark, "backfill"))
     job = new_job(spark, output or work.path("output"))
 
     file_count = max(history.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism, deliveries)
-    history.repartitionByRange(file_count, arrival).write.parquet(work.path("sorted"))
+    by_range(history, arrival, file_count).write.parquet(work.path("sorted"))
     files = sorted(work.names("sorted/part-*"), key=lambda name: int(name.split("-")[1]))
     per_delivery = math.ceil(len(files) / deliveries)
 

@@ -14,6 +14,8 @@ from marketsquare.storage.scratch import scratch_scope
 from marketsquare.storage.table import Layout, PartitionedTable
 
 MAX_FILES_PER_BATCH = 10_000
+# By default Spark ignores a file that lands with a modification time over a week older than the newest file's.
+MAX_FILE_AGE = "36500d"
 
 
 class StreamJob(ABC):
@@ -44,8 +46,9 @@ class StreamJob(ABC):
     def start(self, inbox: str, every: str | None = None, max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
         """Start the job. It polls at intervals such as ``"1 minute"``, or else stops once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        reader = self.spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=MAX_FILE_AGE)
         return (
-            self.stream(self.spark.readStream.option("maxFilesPerTrigger", max_files), str(inbox))
+            self.stream(reader, str(inbox))
             .writeStream.foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)

@@ -35,7 +35,7 @@ class IntradayBars(StreamJob):
         output: str,
         bar_minutes: int = 5,
         late_minutes: int = LATE_AFTER_MINUTES,
-        partition_days: int = 30,
+        partition_days: int = 1,
     ):
         super().__init__(spark, output)
         self.bar_minutes, self.late_minutes = bar_minutes, late_minutes
@@ -94,22 +94,23 @@ class QuoteArchive(StreamJob):
     """Keeps every quote exactly once, in ``archive`` or ``quarantine``, and a ``board`` of latest quotes.
 
     A copy may come at any time, so no watermark could bound a state store of ids. The tables themselves are
-    the memory instead: a copy has its original's quote time, so only the batch's own dates are looked up.
+    the memory instead. Only the batch's own dates are opened, and Parquet statistics skip ids outside its range.
     """
 
     input_schema = SCHEMAS["quote_ticks"]
     _COUNTS = ("n_archived", "n_quarantined", "n_late")
 
-    def __init__(self, spark: SparkSession, output: str, partition_days: int = 30):
+    def __init__(self, spark: SparkSession, output: str, partition_days: int = 1):
         super().__init__(spark, output)
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
         self.archive = self.table("archive", self.input_schema, by_days("quote_time", partition_days))
-        self.quarantine = self.table("quarantine", self.input_schema, "year(quote_time)")
+        self.quarantine = self.table("quarantine", self.input_schema, ONE_PARTITION)
         self.board = self.table("board", f"symbol string, {counts}, last {_QUOTE}", ONE_PARTITION)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        archived, quarantined = (table.read(table.touched_by(batch)) for table in (self.archive, self.quarantine))
-        seen = archived.union(quarantined).select("tick_id")
+        earliest, latest = batch.agg(F.min("tick_id"), F.max("tick_id")).first()
+        stored = self.archive.read(self.archive.touched_by(batch)).union(self.quarantine.read())
+        seen = stored.select("tick_id").where(F.col("tick_id").between(earliest, latest))
         fresh = materialize(batch.distinct().join(seen, "tick_id", "left_anti"))
 
         is_valid = is_finite(F.col("price"))

@@ -76,6 +76,14 @@ def test_crowded_cells_are_tiled_without_losing_peers(spark, sample_data):
     assert_good_peers(similar_tickers(read_closes(spark, sample_data), shard_size=4).toPandas(), sample_data)
 
 
+@pytest.mark.parametrize("seeds", [[0], [0, 1, 2], [0] * 60 + [1, 2]], ids=["alone", "three", "copies"])
+def test_every_ticker_gets_five_peers_or_all_others(spark, seeds):
+    rows = [row for n, seed in enumerate(seeds) for row in series(f"T{n}", random_walk(seed, np.full(35, 0.02)))]
+    found = similar_tickers(frame(spark, PRICES, rows)).toPandas()
+    assert len(found.query("ticker != peer").drop_duplicates(["ticker", "peer"])) == len(seeds) * min(5, len(seeds) - 1)
+    assert np.isclose(found.similarity, 1).sum() == (300 if len(seeds) > 60 else 0)
+
+
 def test_a_long_watchlist_is_correlated_in_blocks(spark, sample_data):
     runs, closes = read_table(spark, sample_data, "fetch_runs"), read_closes(spark, sample_data)
     expected = connect_duckdb(sample_data).sql(sql_for(queries.watchlist_correlations)).to_arrow_table()

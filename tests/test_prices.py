@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from marketsquare.errors import InputError
 from marketsquare.prices.metrics import measure_intervals, measure_prices
 from marketsquare.prices.pivot import column_names, pivot_closes
+from marketsquare.prices.signals import adjust_for_splits
 from marketsquare.prices.summary import rank_returns, summarize_prices, total_returns
 from tests.support import PRICES, assert_same_rows, frame, series
 
@@ -86,6 +87,14 @@ def test_weekly_volatility_can_be_annualised_by_weeks(spark):
     assert by_weeks == pytest.approx(by_days * math.sqrt(52 / 252))
 
 
+def test_splits_are_undone_but_bad_prints_and_crashes_are_not(spark):
+    closes = [100, 102, 52, 50, 500, 50, 51, 35, 36, 108, 110]
+    adjusted = adjust_for_splits(frame(spark, PRICES, series("A", closes))).orderBy("trade_date").collect()
+    assert {row.close_price: row.split_ratio for row in adjusted if row.split_ratio} == {52: 2, 108: 1 / 3}
+    expected = [150, 153, 156, 150, 1500, 150, 153, 105, 108, 108, 110]
+    assert [row.adjusted_close for row in adjusted] == pytest.approx(expected)
+
+
 def test_a_pivot_keeps_gaps_and_refuses_repeats(spark):
     prices = frame(spark, PRICES, series("BRK.B", [1, 2]) + series("A", [3]) * 2 + series("OTHER", [7, 8, 9]))
     wide = pivot_closes(prices, ["BRK.B", "A"])

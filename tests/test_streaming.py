@@ -1,5 +1,6 @@
 """Streaming jobs across late input, restarts and crashes. All input is made up for these tests."""
 
+import os
 from contextlib import contextmanager
 from datetime import date, timedelta
 
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from marketsquare.prices.cleaning import by_ticker, daily_closes
 from marketsquare.prices.metrics import add_metrics
 from marketsquare.streaming.alerts import MoveAlerts
+from marketsquare.streaming.backfill import backfill
 from marketsquare.streaming.complaints import OpenRequests, RequestCounts, TrendingCategories
 from marketsquare.streaming.prices import MetricsRefresh, PriceFileLoader, SnapshotRefresh
 from marketsquare.streaming.quotes import IntradayBars, QuoteArchive
@@ -61,6 +63,7 @@ def test_real_price_files_are_loaded_once_under_their_own_headers(spark, inbox,
     job.run(write_folder(inbox, {"a (1).csv": "Date,Ticker,Close\n2024-03-04,AAA,12\n", "empty.csv": ""}))
     write_folder(inbox, {"b%20[2].CSV": "close,date,ticker\n10,3/1/2024,AAA\n"})
     write_folder(inbox, {"old/c.csv": "Date,Ticker,Close\n3/9/2024,AAA,1"})
+    os.utime(inbox / "b%20[2].CSV", (0, at("2020-01-01").timestamp()))
     with crash_before_commit(job.coverage):
         job.run(inbox)
     job.run(inbox)
@@ -148,6 +151,16 @@ def test_later_exports_withdraw_open_requests(spark, inbox, tmp_path):
     assert_same_rows(job.result().select("borough", "n_open"), [("WEST", 1)])
 
 
+def test_a_backfilled_job_carries_on_from_a_live_inbox(spark, inbox, tmp_path):
+    history = frame(spark, "service_requests", [export(1, 1), export(2, 2), export(3, 3)])
+    job = backfill(OpenRequests, history, ["exported_at"], output=tmp_path / "out")
+    deliver(inbox, "service_requests", [export(1, 4, status="Closed")])
+    running = job.start(inbox, every="1 second")
+    running.processAllAvailable()
+    running.stop()
+    assert_same_rows(job.result().select("n_open"), [(2,)])
+
+
 def test_late_rows_revise_past_weeks(spark, inbox, tmp_path):
     job = TrendingCategories(spark, tmp_path / "out")
     deliver(inbox, "service_requests", [export(n, 1, complaint_type=kind) for n, kind in enumerate("ABC")])
