@@ -4,7 +4,7 @@ Every function takes counts ``n`` by at least the columns that it reports on, so
 can serve them all.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsquare.complaints.cleaning import LABELS
@@ -48,6 +48,13 @@ def spelling_variants(counts: DataFrame) -> DataFrame:
     return compared.where("label != usual_label").drop("key")
 
 
+def monthly_totals(counts: DataFrame) -> DataFrame:
+    """Each month's count and its ``place`` in time order. Months without rows are absent."""
+    # There is one row per month, so a single window over them is small.
+    place = F.row_number().over(Window.orderBy("month_label")).cast("long")
+    return total_by(counts, month_label(F.col("month_start")).alias("month_label")).withColumn("place", place)
+
+
 def monthly_trend(counts: DataFrame) -> DataFrame:
     """Each month's count, with the change from the month before and from a year before.
 

@@ -1,93 +1,21 @@
-"""Models of the complaint log. Each learns from all but the last three months and is scored on those."""
-
-from collections import defaultdict
+"""Predictions about single requests. Each learns from all but the last three months and is scored on those."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsquare.complaints.cleaning import last_exports, with_closing, with_created_at
 from marketsquare.functions.calendar import day_of
 from marketsquare.functions.text import is_missing
 from marketsquare.models.linear import HELD_OUT_MONTHS
+from marketsquare.models.naive_bayes import WordModel
 from marketsquare.operators.frequency import count_by, total_by
 from marketsquare.operators.joins import salted_join
 from marketsquare.storage.scratch import checkpoint, materialize
 
 SLOW_AFTER_DAYS = 7
-LEVEL_HALF_LIFE_MONTHS = 24
-
-# How many requests' worth of evidence it takes to move an estimate halfway from its prior.
-GROWTH_PRIOR = 500
-SEASON_PRIOR = 10
-MONTH_PRIOR = 100
-
-
-def forecast_volumes(counts: DataFrame) -> DataFrame:
-    """Forecast the held-out months of counts by ``borough``, ``complaint_type`` and ``month_start``.
-
-    A forecast is the pair's level, times its type's index for that month of the year, times the city's
-    growth. Seasons are pooled over boroughs, and a month with little evidence leans on its neighbours.
-    """
-    pair = ["borough", "complaint_type"]
-    months = checkpoint(counts.withColumn("month_no", F.year("month_start") * 12 + F.month("month_start") - 1))
-    city = dict(total_by(months, "month_no").collect())
-    last = max(city, default=12 * 2000) - HELD_OUT_MONTHS
-    training = range(min(city, default=last), last + 1)
-    growth = _monthly_growth([city.get(month, 0) for month in training])
-
-    # What a series of level 1 without seasons would total in each month of the year, plain and recency-weighted.
-    exposure, weighted_exposure = defaultdict(float), defaultdict(float)
-    for month in training:
-        exposure[month % 12] += growth ** (month - last)
-        weighted_exposure[month % 12] += growth ** (month - last) * 0.5 ** ((last - month) / LEVEL_HALF_LIFE_MONTHS)
-
-    learnt = F.when(F.col("month_no") <= last, F.col("n"))
-    recency = F.pow(0.5, (last - F.col("month_no")) / LEVEL_HALF_LIFE_MONTHS)
-    actuals = (F.sum(F.when(F.col("month_no") == last + 1 + ahead, F.col("n"))) for ahead in range(HELD_OUT_MONTHS))
-    pairs = months.groupBy(*pair).agg(F.sum(learnt * recency).alias("weighted"), F.array(*actuals).alias("actuals"))
-    seasons = _seasonal_indices(months.where(F.col("month_no") <= last), [exposure[m] for m in range(12)])
-
-    usual = F.expr(" + ".join(f"indices[{m}] * {weighted_exposure[m]!r}D" for m in range(12)))
-    month_no = F.col("ahead") + last + 1
-    index = F.col("indices")[month_no % 12]
-    return (
-        salted_join(pairs.where(F.isnotnull("weighted")), seasons, ["complaint_type"], "borough")
-        .select("*", F.posexplode("actuals").alias("ahead", "actual"))
-        .select(
-            *pair,
-            F.make_date(F.floor(month_no / 12), month_no % 12 + 1, F.lit(1)).alias("month_start"),
-            F.zeroifnull("actual").alias("actual"),
-            (F.col("weighted") / usual * index * F.pow(growth, F.col("ahead") + 1)).alias("forecast"),
-        )
-    )
-
-
-def _monthly_growth(totals: list[int]) -> float:
-    """The factor by which the city's requests grow per month, from the last two years; 1 without them."""
-    if len(totals) < 24:
-        return 1.0
-    return ((sum(totals[-12:]) + GROWTH_PRIOR) / (sum(totals[-24:-12]) + GROWTH_PRIOR)) ** (1 / 12)
-
-
-def _seasonal_indices(months: DataFrame, exposure: list[float]) -> DataFrame:
-    """Each complaint type's twelve ``indices``: its requests in a month of the year over those expected."""
-    shares = ", ".join(f"{part / (sum(exposure) or 1)!r}D" for part in exposure)
-    observed = ", ".join(f"sum(IF(month_no % 12 = {month}, n, 0))" for month in range(12))
-
-    def with_neighbours(name: str) -> str:
-        return f"{name}[m] + ({name}[(m + 11) % 12] + {name}[(m + 1) % 12]) / 2 + {SEASON_PRIOR}"
-
-    season = f"({with_neighbours('observed')}) / ({with_neighbours('expected')})"
-    index = f"(observed[m] + {MONTH_PRIOR} * {season}) / (expected[m] + {MONTH_PRIOR})"
-    return (
-        months.groupBy("complaint_type")
-        .agg(F.expr(f"array({observed})").alias("observed"), F.sum("n").alias("n"))
-        .withColumn("expected", F.expr(f"transform(array({shares}), share -> share * n)"))
-        .select("complaint_type", F.expr(f"transform(sequence(0, 11), m -> {index})").alias("indices"))
-    )
 
 
 def _latest_day_and_cutoff(requests: DataFrame) -> tuple[Column, Column]:
@@ -128,53 +56,21 @@ def score_slow_requests(requests: DataFrame) -> DataFrame:
     return scored.select("request_id", "is_slow", vector_to_array(F.col("probability"))[1].alias("p_slow"))
 
 
-def recover_complaint_types(log: DataFrame, smoothing: float = 0.05) -> DataFrame:
-    """Predict from the caller's words the type of every request that is held out or has none.
-
-    This is multinomial naive Bayes written as joins and sums, so neither the vocabulary nor the list of
-    types has to fit one machine. Each distinct wording is scored once, against the types that share a word
-    with it; a wording without a known word gets the most frequent type.
-    """
+def recover_complaint_types(log: DataFrame) -> DataFrame:
+    """Predict from the caller's words, in any case, the type of every request that is held out or has none."""
     requests = materialize(
         with_created_at(last_exports(log, "created_date", "complaint_type", "details"))
         .where(F.isnotnull("created_at") & ~is_missing(F.col("details")))
         .select(
             "request_id",
             day_of(F.col("created_at")).alias("created_on"),
-            F.when(~is_missing(F.col("complaint_type")), F.col("complaint_type")).alias("actual_type"),
-            F.upper("details").alias("wording"),
-        )
-    )
-    is_training = F.isnotnull("actual_type") & (F.col("created_on") <= _latest_day_and_cutoff(requests)[1])
-    asked = requests.where(~is_training)
-    word = F.explode(F.array_distinct(F.regexp_extract_all("wording", F.lit(r"[\p{L}\p{N}]+"), 0))).alias("word")
-
-    training = requests.where(is_training).withColumnRenamed("actual_type", "type")
-    priors = count_by(training, "type").withColumnRenamed("n", "n_requests")
-    words = checkpoint(count_by(training.select("type", word), "type", "word"))
-    types = total_by(words, "type").withColumnRenamed("n", "n_words").join(priors, "type")
-    vocabulary = words.agg(F.count_distinct("word")).scalar()
-    model = checkpoint(
-        salted_join(words, types, ["type"], "word").select(
-            "word",
-            "type",
-            F.log("n_requests").alias("prior"),
-            F.log(smoothing / (F.col("n_words") + smoothing * vocabulary)).alias("per_word"),
-            F.log1p(F.col("n") / smoothing).alias("evidence"),
+            F.when(~is_missing(F.col("complaint_type")), F.col("complaint_type")).alias("label"),
+            F.upper("details").alias("text"),
         )
     )
-
-    heard = asked.select("wording").distinct().select("wording", word)
-    matches = salted_join(heard, model, ["word"], "wording", fan_out=100)
-    known_words = F.size(F.collect_set("word").over(Window.partitionBy("wording")))
-    score = F.max("prior") + F.max(F.col("known_words") * F.col("per_word")) + F.sum("evidence")
-    guesses = (
-        matches.withColumn("known_words", known_words)
-        .groupBy("wording", "type")
-        .agg(score.alias("score"))
-        .groupBy("wording")
-        .agg(F.max(F.struct(F.round("score", 9), "type"))["type"].alias("guess"))
-    )
-    most_frequent = priors.agg(F.max(F.struct("n_requests", "type"))["type"]).scalar()
-    answered = salted_join(asked, guesses, ["wording"], "request_id", "left")
-    return answered.select("request_id", "actual_type", F.coalesce("guess", most_frequent).alias("predicted_type"))
+    _, cutoff = _latest_day_and_cutoff(requests)
+    is_training = F.isnotnull("label") & (F.col("created_on") <= cutoff)
+    model, asked = WordModel.fit(requests.where(is_training)), requests.where(~is_training)
+    answered = salted_join(asked, model.guess(asked), ["text"], "request_id", "left")
+    predicted = F.coalesce("guess", F.lit(model.usual_label))
+    return answered.select("request_id", F.col("label").alias("actual_type"), predicted.alias("predicted_type"))

@@ -26,7 +26,7 @@ _PAIR = "ticker string, peer string, similarity double"
 
 
 def similar_tickers(
-    closes: DataFrame, k: int = 5, shortfall: float = 0.012, shard_size: int = PROFILES_PER_SHARD
+    closes: DataFrame, k: int = 5, shortfall: float = 0.018, shard_size: int = PROFILES_PER_SHARD
 ) -> DataFrame:
     """The ``k`` peers of every ticker that has a profile, with the exact similarity of each.
 

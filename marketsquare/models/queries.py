@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketsquare.complaints.inputs import read_counts, read_current_requests
-from marketsquare.models import complaint_forecasts, correlation, peers, price_forecasts, profiles, trends, volatility
+from marketsquare.models import (
+    complaint_forecasts,
+    correlation,
+    peers,
+    price_forecasts,
+    profiles,
+    trends,
+    volatility,
+    volumes,
+)
 from marketsquare.prices.inputs import read_closes
 from marketsquare.sources.tables import read_table
 
@@ -66,7 +75,7 @@ def ticker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly complaints by borough and type, forecast three months ahead."""
     counts = read_counts(spark, data_dir, "borough", "complaint_type", "month_start")
-    return complaint_forecasts.forecast_volumes(counts)
+    return volumes.forecast_volumes(counts)
 
 
 def slow_request_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsquare.complaints import cleaning, counts, files
 from marketsquare.errors import InputError
-from marketsquare.functions.calendar import month_label
 from marketsquare.functions.parsing import read_time
-from marketsquare.operators.frequency import count_by, total_by
+from marketsquare.operators.frequency import count_by
 from marketsquare.session import run_together
 from marketsquare.sources.csv_folder import read_folder
 from marketsquare.storage.publication import Publication
@@ -51,7 +50,7 @@ def build_request_report(spark: SparkSession, folder: str, output: str, strict:
     finest = checkpoint(count_by(requests, "month_start", "borough", "complaint_type"))
     tables = {
         "TopCategories": counts.leading_categories(finest),
-        "MonthlyTrend": total_by(finest, month_label(F.col("month_start")).alias("month_label")),
+        "MonthlyTrend": counts.monthly_totals(finest),
         "BoroughCategories": counts.leading_categories_within(finest, "borough"),
     }
     report = Publication(spark, output)
@@ -70,12 +69,10 @@ def report_sections(report: Publication) -> DataFrame:
     def section(name: str, table: DataFrame, label: str, scope: Column) -> DataFrame:
         return table.select(F.lit(name), scope, label, "n", "place")
 
-    # There is one row per month, so a single window over them is small.
-    in_time_order = F.row_number().over(Window.orderBy("month_label")).cast("long")
     whole_city = F.lit("all")
     sections = [
         section("category", report.read("TopCategories"), "complaint_type", whole_city),
-        section("month", report.read("MonthlyTrend").withColumn("place", in_time_order), "month_label", whole_city),
+        section("month", report.read("MonthlyTrend"), "month_label", whole_city),
         section("borough", report.read("Boroughs"), "borough", whole_city),
         section("borough_category", report.read("BoroughCategories"), "complaint_type", F.col("borough")),
     ]

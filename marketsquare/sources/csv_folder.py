@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketsquare.errors import InputError
 from marketsquare.functions import csv
 from marketsquare.functions.text import decode_path, null_if_empty, strip
 from marketsquare.operators.projection import with_parsed
@@ -45,6 +46,8 @@ def is_packed(folder: str) -> bool:
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = ALL_FILES) -> DataFrame:
     """The blocks of the files, in subfolders too, whose relative path matches the regular expression ``pattern``."""
+    if not Folder(spark, folder).exists():
+        raise InputError(f"{folder} does not exist")
     if is_packed(folder):
         return blocks_of_texts(spark.read.schema(PACKED_FOLDER_SCHEMA).parquet(escape_glob(str(folder))), pattern)
     if hidden := Folder(spark, folder).names("[_.]*.[cC][sS][vV]"):

@@ -16,15 +16,20 @@ class Folder:
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._new_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._new_path(self.root)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.root}/{name}"
 
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        return self._system.exists(self._location)
+
     def qualified(self) -> str:
         """The folder's absolute path with its file system's scheme and host."""
-        return self._system.makeQualified(self._new_path(self.root)).toString().rstrip("/")
+        return self._system.makeQualified(self._location).toString().rstrip("/")
 
     def _entry(self, name: str):
         return self._new_path(self.path(name))
@@ -61,14 +66,6 @@ class Folder:
         finally:
             stream.close()
 
-    def remove(self) -> None:
-        """Delete the folder. Only for scratch folders that this run made."""
-        self._system.delete(self._new_path(self.root), True)
-
-    def remove_on_exit(self) -> None:
-        """Like ``remove``, when the application ends."""
-        self._system.deleteOnExit(self._new_path(self.root))
-
     def move(self, name: str, new_name: str) -> bool:
         """Rename an entry unless the new name is taken; tell whether it worked."""
         target = self._entry(new_name)

@@ -35,7 +35,7 @@ class Draft:
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> None:
         """Add a table."""
-        target = self._folder.new_data_folder()
+        target = self._folder.new_data_folder(name)
         write_files(rows, self._folder.path(target), file_format, partition_by)
         self.entries[name] = {
             "folder": target,

@@ -13,7 +13,21 @@ from marketsquare.storage.formats import read_files, write_files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
+class _ScratchTable(Folder):
+    """A folder under a name drawn in this run. It is the only kind that the library ever deletes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_folder(spark, "table"))
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        self._system.deleteOnExit(self._location)
+
+
+_made_in_scope: ContextVar[list[_ScratchTable] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     known to the optimiser.
     """
     spark = rows.sparkSession
-    table = Folder(spark, scratch_folder(spark, "table"))
+    table = _ScratchTable(spark)
     write_files(rows, table.root, "parquet")
     if (made := _made_in_scope.get()) is None:
         table.remove_on_exit()
@@ -63,7 +77,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables that ``materialize`` makes inside the block when it ends, as a long-lived job must."""
-    made: list[Folder] = []
+    made: list[_ScratchTable] = []
     token = _made_in_scope.set(made)
     try:
         yield

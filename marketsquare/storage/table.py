@@ -15,8 +15,8 @@ from marketsquare.storage.versions import Version, VersionedFolder
 
 Layout = str | Callable[[DataFrame], str]
 
-# An append gathers a partition's earlier appends, known by this mark in their name, once there are this many.
-_APPENDED = "-appended"
+# A plain append makes loose folders. Once a partition has this many, the next append gathers them.
+_LOOSE, _SETTLED = "loose", "settled"
 MAX_LOOSE_FOLDERS = 32
 
 MIN_IDS_PER_RANGE = 1_000
@@ -95,10 +95,10 @@ class PartitionedTable(VersionedFolder):
         base = self.current()
         if self._has_batch(base, batch_id):
             return
-        loose = ([path for path in paths if _APPENDED in path] for paths in _partitions(base).values())
+        loose = ([path for path in paths if _LOOSE in path] for paths in _partitions(base).values())
         gathered = [path for paths in loose if len(paths) >= MAX_LOOSE_FOLDERS for path in paths]
         both = self._read(base, gathered).unionByName(rows.select(self.schema.names))
-        self._write(base, both, self.layout_for(rows), gathered, batch_id, mark="" if gathered else _APPENDED)
+        self._write(base, both, self.layout_for(rows), gathered, batch_id, _SETTLED if gathered else _LOOSE)
 
     def update(
         self, changes: DataFrame, revise: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -143,10 +143,10 @@ class PartitionedTable(VersionedFolder):
         layout: str,
         replaced: list[str],
         batch_id: int | None = None,
-        mark: str = "",
+        label: str = _SETTLED,
     ) -> None:
         """Commit a version in which the rows take the place of the ``replaced`` folders."""
-        target, file_format = self.new_data_folder() + mark, base.details.get("format", self._first_format)
+        target, file_format = self.new_data_folder(label), base.details.get("format", self._first_format)
         placed = rows.select(*self.schema.names, F.expr(layout).alias("part"))
         if layout != ONE_PARTITION:
             # Rebalancing gives few files per partition, yet splits a large partition over many tasks.

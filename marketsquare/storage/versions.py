@@ -38,9 +38,9 @@ class VersionedFolder(Folder):
             return Version(0, {})
         return Version(int(name.removesuffix(".json")), json.loads(self.read_text(f"commits/{name}")))
 
-    def new_data_folder(self) -> str:
-        """A relative path to write to; it stays invisible until a commit names it."""
-        return f"data/{uuid.uuid4().hex}"
+    def new_data_folder(self, label: str) -> str:
+        """A relative path to write to, whose name starts with ``label``. It is invisible until a commit names it."""
+        return f"data/{label}-{uuid.uuid4().hex}"
 
     def commit(self, base: Version, details: dict[str, Any], folders: Iterable[str]) -> None:
         """Make the version after ``base`` visible. ``folders`` are the data folders that it reads."""

@@ -1,8 +1,6 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -10,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from marketsquare.session import ROWS_PER_TASK_SETTING, build_session
 from tests.awkward_data import write_awkward_tables, write_empty_tables
+from tests.support import changed_settings
 
 
 def pytest_addoption(parser):
@@ -32,17 +31,6 @@ def spark() -> SparkSession:
     return session
 
 
-@contextmanager
-def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def tiny_tasks(spark):
     """Makes a few dozen rows count as a hot key, and keeps small shuffles in several partitions."""

@@ -1,7 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -79,6 +80,18 @@ def export(request_id: int, night: int, **changes: str | None) -> tuple:
     return tuple((fields | changes).values())
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def connect_duckdb(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of every input table of a data folder."""
     database = duckdb.connect(config={"temp_directory": ""})

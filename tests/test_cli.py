@@ -29,6 +29,8 @@ def test_fetch_builds_a_store_and_a_report(spark, tmp_path, capsys):
 def test_bad_input_ends_with_a_message_and_a_failing_status(tmp_path, capsys):
     assert main(["load-prices", write_folder(tmp_path / "in", {"a.csv": "x\n"}), str(tmp_path / "out")]) == 1
     assert "No CSV file" in capsys.readouterr().err
+    assert main(["complaint-report", str(tmp_path / "nowhere"), str(tmp_path / "out")]) == 1
+    assert "does not exist" in capsys.readouterr().err
 
 
 def test_a_query_can_be_published(spark, sample_data, tmp_path):

@@ -1,5 +1,7 @@
 """Complaint models on held-out months, against simple baselines. Added requests are made up for the tests."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,7 +12,8 @@ from marketsquare.complaints.inputs import read_counts
 from marketsquare.definitions import sql_for
 from marketsquare.functions.text import MISSING_MARKERS
 from marketsquare.models import queries
-from marketsquare.models.complaint_forecasts import forecast_volumes, recover_complaint_types, score_slow_requests
+from marketsquare.models.complaint_forecasts import recover_complaint_types, score_slow_requests
+from marketsquare.models.volumes import forecast_volumes
 from tests.support import assert_same_rows, connect_duckdb, export, frame
 
 
@@ -39,6 +42,17 @@ def test_held_out_months_do_not_move_the_forecast(spark, awkward_data):
     assert_same_rows(forecast_volumes(inflated).drop("actual"), forecast_volumes(counts).drop("actual"))
 
 
+def test_large_counts_are_forecast_with_their_growth_and_sharp_seasons(spark):
+    def expected(month: int) -> float:
+        return 10**6 * 1.01**month * (3 if month % 12 == 10 else 1)
+
+    rows = [("EAST", "Leaves", date(2022 + m // 12, m % 12 + 1, 1), int(expected(m))) for m in range(36)]
+    counts = frame(spark, "borough string, complaint_type string, month_start date, n bigint", rows)
+    found = forecast_volumes(counts).orderBy("month_start").toPandas()
+    np.testing.assert_allclose(found.forecast, [expected(month) for month in (33, 34, 35)], rtol=1e-3)
+    assert forecast_volumes(counts.where("month_start >= '2024-11-01'")).collect() == []
+
+
 def test_slow_requests_are_ranked_as_well_as_by_their_type(spark, sample_data):
     requests = connect_duckdb(sample_data).sql(sql_for("current_requests")).df().set_index("request_id").sort_index()
     requests["is_slow"], day = ~(requests.duration <= 168), requests.created_at.dt.normalize()

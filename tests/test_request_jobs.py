@@ -20,7 +20,7 @@ def test_the_report_breaks_ties_by_name_and_skips_empty_months(spark, tmp_path):
     folder = write_folder(tmp_path / "in", {"east.csv": HEADER + east, "west.csv": HEADER + west})
     report = build_request_report(spark, folder, tmp_path / "out", strict=True)
     assert_same_rows(report.read("TopCategories"), [(1, "A", 5), (2, "B", 4), (3, "C", 3), (4, "D", 3), (5, "E", 2)])
-    assert_same_rows(report.read("MonthlyTrend"), [("2023-01", 1), ("2024-01", 19), ("2024-03", 1)])
+    assert_same_rows(report.read("MonthlyTrend"), [("2023-01", 1, 1), ("2024-01", 19, 2), ("2024-03", 1, 3)])
     assert_same_rows(report.read("Boroughs"), [("EAST", 19, 19 / 21, 1), ("WEST", 2, 2 / 21, 2)])
     assert_same_rows(
         report.read("BoroughCategories"),
