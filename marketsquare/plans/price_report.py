@@ -71,7 +71,7 @@ def build_price_report(
     require_price_files(records, rows, folder)
     report = Publication(spark, output)
     with report.new_version(REPORT_TITLE) as draft:
-        _write_report(draft, rows, strict, True, file_format)
+        _write_report(draft, rows, strict, charts=True, file_format=file_format)
     return report
 
 

@@ -109,18 +109,14 @@ class RequestStore:
     def merge(self, exports: DataFrame) -> None:
         """Fold rows of the log into the store."""
         self.ledger.merge(exports.select("request_id", "exported_at"), DataFrame.distinct)
-        seen = self.ledger.read(self.ledger.touched_by(exports))
-        n_exports = seen.groupBy("request_id").agg(F.count("*").alias("n_exports"))
+        touched = self.ledger.touched_by(exports)
+        n_exports = self.ledger.read(touched).groupBy("request_id").agg(F.count("*").alias("n_exports"))
         times = {
             "created_at": F.when(cleaning.has_labels(), read_time(F.col("created_date"))),
             "closed_at": read_time(F.col("closed_date")),
         }
-
-        def newest(stored: DataFrame) -> DataFrame:
-            candidates = stored.unionByName(exports.withColumns(times), allowMissingColumns=True)
-            return cleaning.last_exports(candidates, *self._STATE).join(n_exports, "request_id")
-
-        self.states.update(exports, newest)
+        candidates = self.states.read(touched).unionByName(exports.withColumns(times), allowMissingColumns=True)
+        self.states.overwrite(cleaning.last_exports(candidates, *self._STATE).join(n_exports, "request_id"), touched)
 
     def read(self) -> DataFrame:
         """The requests whose last export is clean."""

@@ -19,7 +19,7 @@ from marketsquare.storage.publication import Publication
 from marketsquare.storage.scratch import materialize, scratch_scope, shared_folder
 from marketsquare.storage.table import PartitionedTable, by_id_range
 from tests.awkward_data import ODD_TICKERS
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, changed_settings, frame
 
 COUNTS = "key int, n bigint"
 
@@ -79,6 +79,12 @@ def test_a_replacement_rewrites_only_touched_partitions(spark, counts):
     assert counts.partitions() == {"1", "2"}
 
 
+def test_a_partition_with_a_hot_key_is_written_by_several_tasks(spark, counts):
+    with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        counts.overwrite(spark.range(100_000, numPartitions=8).selectExpr("int(least(id, 2)) AS key", "id AS n"))
+    assert len(counts.read(["2"]).inputFiles()) >= 4 and len(counts.read(["1"]).inputFiles()) == 1
+
+
 def test_a_batch_takes_effect_once(spark, counts):
     added = frame(spark, COUNTS, [(1, 10)])
     for batch_id in (0, 0, 1, 1):
