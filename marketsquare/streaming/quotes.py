@@ -4,16 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from marketsquare.functions.calendar import clock_micros, window_start
 from marketsquare.functions.numeric import is_finite
 from marketsquare.quotes.ticks import LATE_AFTER_MINUTES, is_late, positive_quotes, quote_point
-from marketsquare.session import run_together
+from marketsquare.session import changed_settings, run_together
 from marketsquare.sources.tables import SCHEMAS
 from marketsquare.storage.scratch import materialize
 from marketsquare.storage.table import ONE_PARTITION, by_days
-from marketsquare.streaming.job import StreamJob
+from marketsquare.streaming.job import MAX_FILES_PER_BATCH, StreamJob
 
 _QUOTE = "struct<quote_time: timestamp_ntz, tick_id: bigint, price: double>"
 
@@ -54,6 +54,16 @@ class IntradayBars(StreamJob):
             .dropDuplicates(["tick_id", "published"])
         )
 
+    def start(self, inbox: str, every: str | None = None, max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
+        """Start with one state store per core.
+
+        Spark would open one per shuffle partition and never merge them, so a setting made for large batch jobs
+        would slow down every micro-batch. The stream takes its copy of the setting as it starts.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        with changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            return super().start(inbox, every, max_files)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         one_quote_bars = batch.select(
             "symbol",

@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from marketsquare.session import ROWS_PER_TASK_SETTING, build_session
+from marketsquare.session import ROWS_PER_TASK_SETTING, build_session, changed_settings
 from tests.awkward_data import write_awkward_tables, write_empty_tables
-from tests.support import changed_settings
 
 
 def pytest_addoption(parser):

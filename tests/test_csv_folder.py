@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from marketsquare.session import changed_settings
 from marketsquare.sources import large_csv
 from marketsquare.sources.csv_folder import WHOLE_FILE_BYTES_SETTING, blocks_of_texts, read_columns, read_folder
-from tests.support import assert_same_rows, changed_settings, frame, write_folder
+from tests.support import assert_same_rows, frame, write_folder
 
 COLUMNS = {"a": "a", "b": "b"}
 

@@ -14,7 +14,8 @@ from marketsquare.operators.as_of import as_of_join, thin_facts
 from marketsquare.operators.components import connected_components
 from marketsquare.operators.ordering import exact_quantiles, fraction_below, number_rows, number_within, sorted_parts
 from marketsquare.operators.series import along_series, running_max
-from tests.support import assert_same_rows, at, changed_settings, frame
+from marketsquare.session import changed_settings
+from tests.support import assert_same_rows, at, frame
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
 

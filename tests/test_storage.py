@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from marketsquare.errors import CommitConflict, InputError
 from marketsquare.operators.frequency import total_by
-from marketsquare.session import run_together
+from marketsquare.session import changed_settings, run_together
 from marketsquare.storage import table as table_module
 from marketsquare.storage.publication import Publication
 from marketsquare.storage.scratch import materialize, scratch_scope, shared_folder
 from marketsquare.storage.table import PartitionedTable, by_id_range
 from tests.awkward_data import ODD_TICKERS
-from tests.support import assert_same_rows, changed_settings, frame
+from tests.support import assert_same_rows, frame
 
 COUNTS = "key int, n bigint"
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from marketsquare.prices.cleaning import by_ticker, daily_closes
 from marketsquare.prices.metrics import add_metrics
+from marketsquare.session import changed_settings
 from marketsquare.streaming.alerts import MoveAlerts
 from marketsquare.streaming.backfill import backfill
 from marketsquare.streaming.complaints import OpenRequests, RequestCounts, TrendingCategories
@@ -91,7 +92,10 @@ def test_bars_span_batches_and_ignore_redeliveries(spark, inbox, tmp_path):
     job = IntradayBars(spark, tmp_path / "out")
     old, recent = tick(1, "09:30", 5.0), tick(2, "15:01", 10.0)
     deliver(inbox, "quote_ticks", [old, recent])
-    job.run(inbox)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        job.run(inbox)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
     deliver(inbox, "quote_ticks", [old, recent, tick(3, "15:00", 12.0, 10), tick(4, "15:02", 99.0, 11)])
     with crash_before_commit(job.bars):
         job.run(inbox)
