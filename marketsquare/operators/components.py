@@ -18,7 +18,7 @@ from marketsquare.storage.scratch import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` of the edges (``source``, ``target``; both text) with its ``component``.
+    """Label every ``node`` of the edges (``source``, ``target``; both text or both integers) with its ``component``.
 
     The label is one of the component's nodes. A lone node can be included as an edge to itself.
     """
@@ -64,20 +64,24 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _solve_partitions(edges: DataFrame) -> DataFrame:
-    return edges.select("source", "target").mapInPandas(_label_nodes, "node string, component string")
+    kind = edges.schema["source"].dataType.simpleString()
+    return edges.select("source", "target").mapInPandas(_label_nodes, f"node {kind}, component {kind}")
 
 
 def _label_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find over one partition: hook roots onto lower roots, then shorten all paths, until stable."""
     ends = [batch.to_numpy().ravel() for batch in batches]
-    if not ends:
-        return
-    codes, nodes = pd.factorize(np.concatenate(ends))
-    left, right = codes[0::2], codes[1::2]
-    root = np.arange(len(nodes))
+    if ends:
+        codes, nodes = pd.factorize(np.concatenate(ends))
+        yield pd.DataFrame({"node": nodes, "component": nodes[unite(np.arange(len(nodes)), codes[0::2], codes[1::2])]})
+
+
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find within a task: the lowest node of each node's set, after adding edges to the sets in ``root``."""
+    root = root.copy()
+    left, right = root[left], root[right]
     while (left != right).any():
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while (root[root] != root).any():
             root = root[root]
         left, right = root[left], root[right]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return root

@@ -14,6 +14,7 @@ from marketsquare.session import rows_per_task
 # Only the largest keys are split. Any other key holds less than one part in this many of all rows, and
 # takes the ordinary path with the same result.
 MAX_HOT_KEYS = 50_000
+SMALL_SPLIT_BYTES = 4 * 2**20
 
 
 def hot_keys(key_rows: DataFrame, limit: int) -> dict[int, int]:
@@ -57,7 +58,11 @@ def in_one_shuffle(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFr
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows out over all cores if they come from too few files to keep the cores busy."""
+    """Deal a table out over all cores if it is too small for Spark's own splits to keep them busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    sources = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
-    return rows if sources >= cores else rows.repartition(cores, *columns)
+    return rows.repartition(cores, *columns) if estimated_bytes(rows) < cores * SMALL_SPLIT_BYTES else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a table's size. It is the size on disk for a plain scan, and costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

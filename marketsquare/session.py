@@ -55,6 +55,15 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that other users of ``spark`` never see those."""
+    derived = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - derived.conf.getAll.items())
+    for name, value in (inherited | dict(settings)).items():
+        derived.conf.set(name, value)
+    return derived
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     in_job_group = inheritable_thread_target(spark)

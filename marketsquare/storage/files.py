@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def exact_pattern(path: str) -> str:
+    """A pattern that matches just this path. A stream accepts a single file only in such a form."""
+    return re.sub(r"[A-Za-z0-9](?=[^A-Za-z0-9]*$)", r"[\g<0>]", escape_glob(path))
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration. Names are relative to it."""
 
@@ -70,3 +76,19 @@ class Folder:
         """Rename an entry unless the new name is taken; tell whether it worked."""
         target = self._entry(new_name)
         return not self._system.exists(target) and self._system.rename(self._entry(name), target)
+
+
+class OwnFolder(Folder):
+    """A folder under a name drawn in this run. It is the only kind that the library ever deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        """Delete the folder, which must exist by now, when the application ends."""
+        self._system.deleteOnExit(self._location)

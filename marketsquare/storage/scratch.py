@@ -5,35 +5,23 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketsquare.storage.files import Folder
+from marketsquare.storage.files import Folder, OwnFolder
 from marketsquare.storage.formats import read_files, write_files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-
-class _ScratchTable(Folder):
-    """A folder under a name drawn in this run. It is the only kind that the library ever deletes."""
-
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, scratch_folder(spark, "table"))
-
-    def remove(self) -> None:
-        self._system.delete(self._location, True)
-
-    def remove_on_exit(self) -> None:
-        self._system.deleteOnExit(self._location)
-
-
-_made_in_scope: ContextVar[list[_ScratchTable] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that every executor can reach.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder that goes with it.
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
@@ -43,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif in_use is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="marketsquare-"))
+        temporary = OwnFolder(spark, f"file:{tempfile.gettempdir()}", "marketsquare")
+        context.setCheckpointDir(temporary.root)
+        temporary.remove_on_exit()
     return context.getCheckpointDir()
 
 
@@ -65,19 +55,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     known to the optimiser.
     """
     spark = rows.sparkSession
-    table = _ScratchTable(spark)
+    table = OwnFolder(spark, shared_folder(spark), "table")
     write_files(rows, table.root, "parquet")
     if (made := _made_in_scope.get()) is None:
         table.remove_on_exit()
     else:
         made.append(table)
-    return read_files(spark, [table.root], "parquet", rows.schema)
+    stored = read_files(spark, [table.root], "parquet", rows.schema)
+    _folder_of[stored] = table
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` early. Nothing that is still to run may read them."""
+    for table in tables:
+        _folder_of.pop(table).remove()
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables that ``materialize`` makes inside the block when it ends, as a long-lived job must."""
-    made: list[_ScratchTable] = []
+    made: list[OwnFolder] = []
     token = _made_in_scope.set(made)
     try:
         yield
