@@ -1,5 +1,6 @@
 """Which rows of the log can be used. Labels are never altered: another spelling is another label."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -25,9 +26,9 @@ def is_closed() -> Column:
     return F.col("status").rlike(r"\A(?i)closed\z")
 
 
-def with_created_at(log: DataFrame) -> DataFrame:
+def with_created_at(log: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Add ``created_at``, which is null where ``created_date`` cannot be read."""
-    return with_parsed(log, created_at=read_time(F.col("created_date")))
+    return with_parsed(log, created_at=read_time(F.col("created_date"), date_formats))
 
 
 def clean_requests(log: DataFrame) -> DataFrame:

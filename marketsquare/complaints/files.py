@@ -1,5 +1,7 @@
 """From CSV downloads of the log to typed requests, with an account of what was set aside."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,13 @@ def _is_complete() -> Column:
     return has_labels() & ~is_missing(F.col("created_date"))
 
 
-def request_records(blocks: DataFrame) -> DataFrame:
+def request_records(blocks: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The complete records of a folder with their ``created_at``, and rows for files that lack a column.
 
     The three functions below divide these rows among them, so the text is parsed once.
     """
     records = read_columns(blocks, REQUEST_FILE_COLUMNS, exact_names=True)
-    return with_created_at(records.where(F.isnotnull("absent_columns") | _is_complete()))
+    return with_created_at(records.where(F.isnotnull("absent_columns") | _is_complete()), date_formats)
 
 
 def typed_requests(records: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Records and fields of CSV text.
+"""Where the records of CSV text begin and end.
 
 Spark's CSV reader applies one header to all files of a read and cannot split a file whose fields hold line
-breaks, so the folder readers cut the text with these expressions instead. A quote is special only at the
-start of a field. Repeated groups are possessive, which keeps matching linear and off the JVM's stack; the
-runs of characters inside them are greedy, which Java matches several times faster.
+breaks, so the folder readers cut the text into records with these expressions and give Spark's parser one record
+at a time. A quote is special only at the start of a field. Repeated groups are possessive, which keeps matching
+linear and off the JVM's stack; the runs of characters inside them are greedy, which Java matches several times faster.
 """
 
 from pyspark.sql import Column
@@ -15,7 +15,6 @@ _STRAY_QUOTE = r'(?<=[^,\n])"'
 _RECORD_PIECE = rf'(?:[^"\r\n]+|{_OPENING_QUOTE}{_IN_QUOTES}"?|"|\r(?!\n))'
 
 _RECORD = rf"{_RECORD_PIECE}++"
-_FIELD = rf'(?:"{_IN_QUOTES}"?)?+[^,]*'
 _REST_OF_RECORD = rf'\A{_IN_QUOTES}"?{_RECORD_PIECE}*+(?:\r?\n)?'
 _ENDS_IN_QUOTES = rf'\A(?:[^"]+|{_OPENING_QUOTE}{_IN_QUOTES}"|{_STRAY_QUOTE})*+"'
 
@@ -30,16 +29,9 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still quoted."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The text that a field stands for. Anything after its closing quote is kept as it is."""
-    inside, after = (F.regexp_extract(field, rf'(?s)"({_IN_QUOTES})"?(.*)', group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+def first_record(text: Column) -> Column:
+    """The first of ``split_records``, or null, without a look at the rest of the text."""
+    return F.regexp_substr(text, F.lit(_RECORD))
 
 
 def quote(text: Column) -> Column:

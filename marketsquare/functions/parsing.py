@@ -2,14 +2,17 @@
 
 Spark's casts are too generous for hand-made files: they take ``2024-03-01 junk`` as a date and ``1d`` as a
 number. Each reader here checks the shape of the text first and gives null for anything else. White space
-around a value is allowed.
+around a value is allowed. Further ``formats`` are Spark datetime patterns, such as ``yyyy/MM/dd``; they are tried in
+turn before the standard forms, so that ``d/M/yyyy`` can settle what 1/3/2024 means.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketsquare.functions.numeric import finite_or_null
-from marketsquare.functions.text import WHITE_SPACE
+from marketsquare.functions.text import WHITE_SPACE, strip
 
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
@@ -28,13 +31,19 @@ US_TIME = _whole_text(rf"\d\d/\d\d/{_YEAR} (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP
 NUMBER = _whole_text(r"[+-]?(?>\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?")
 
 
-def read_date(text: Column) -> Column:
+def _in_format(text: Column, pattern: str) -> Column:
+    """Spark has no form of ``to_timestamp_ntz`` that gives null, so the zoned parser says whether it will work."""
+    arguments = strip(text), F.lit(pattern)
+    return F.when(F.try_to_timestamp(*arguments).isNotNull(), F.to_timestamp_ntz(*arguments))
+
+
+def read_date(text: Column, formats: Sequence[str] = ()) -> Column:
     """The day written as ``yyyy-MM-dd`` or ``M/d/yyyy``. A time or offset after the former is ignored."""
     iso = F.when(text.rlike(ISO_DATE), text).when(text.rlike(US_DATE), F.regexp_replace(text, US_DATE, "$3-$1-$2"))
-    return iso.try_cast("date")
+    return F.coalesce(*(_in_format(text, pattern).cast("date") for pattern in formats), iso.try_cast("date"))
 
 
-def read_time(text: Column) -> Column:
+def read_time(text: Column, formats: Sequence[str] = ()) -> Column:
     """The wall-clock time written as ``MM/dd/yyyy hh:mm:ss AM`` or in ISO form, as ``timestamp_ntz``."""
     first_slash, layout = F.instr(text, "/"), "MM/dd/yyyy hh:mm:ss"
     year, month, day, hour, minute, second = (
@@ -43,7 +52,8 @@ def read_time(text: Column) -> Column:
     )
     hour_of_day = hour % 12 + F.when(text.contains("PM"), 12).otherwise(0)
     twelve_hour = F.try_make_timestamp_ntz(year, month, day, hour_of_day, minute, second)
-    return F.when(text.rlike(US_TIME), twelve_hour).when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz"))
+    standard = F.when(text.rlike(US_TIME), twelve_hour).when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz"))
+    return F.coalesce(*(_in_format(text, pattern) for pattern in formats), standard)
 
 
 def read_number(text: Column) -> Column:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from marketsquare.prices.headings import with_headings, without_headings
 from marketsquare.quotes.downloads import newest_snapshots, snapshot_prices
-from marketsquare.storage.scratch import checkpoint, materialize
-from marketsquare.storage.table import PartitionedTable, by_days, by_hash
+from marketsquare.storage.layouts import by_days, by_hash
+from marketsquare.storage.scratch import materialize
+from marketsquare.storage.table import PartitionedTable
 
 
 class TickerStore:
@@ -18,7 +19,7 @@ class TickerStore:
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "csv"):
         schema = "Date date, Ticker string, Close double"
-        self.table = PartitionedTable(spark, root, schema, by_hash(spark, "Ticker"), file_format)
+        self.table = PartitionedTable(spark, root, schema, by_hash("Ticker"), file_format)
 
     def read(self) -> DataFrame:
         """The stored price table."""
@@ -34,7 +35,7 @@ class TickerStore:
 
     def apply_downloads(self, downloads: DataFrame) -> None:
         """Let each ticker's newest usable download replace its history, even if that is longer."""
-        snapshots = checkpoint(newest_snapshots(downloads))
+        snapshots = materialize(newest_snapshots(downloads))
         self.replace_histories(snapshots, snapshot_prices(snapshots))
 
 

@@ -1,5 +1,6 @@
 """Jobs on the complaint log: load it, report on it, quarantine its faults and keep its current state."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +12,17 @@ from marketsquare.functions.parsing import read_time
 from marketsquare.operators.frequency import count_by
 from marketsquare.session import run_together
 from marketsquare.sources.csv_folder import read_folder
+from marketsquare.storage.layouts import by_id_range
 from marketsquare.storage.publication import Publication
 from marketsquare.storage.scratch import checkpoint, materialize
-from marketsquare.storage.table import PartitionedTable, by_id_range
+from marketsquare.storage.table import PartitionedTable
 
 
-def _read_log(spark: SparkSession, folder: str, strict: bool) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _read_log(
+    spark: SparkSession, folder: str, strict: bool, date_formats: Sequence[str]
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The folder's typed requests, and the tables of what is set aside."""
-    records = materialize(files.request_records(read_folder(spark, folder)))
+    records = materialize(files.request_records(read_folder(spark, folder), date_formats))
     skipped, unreadable = files.skipped_files(records), files.unreadable_times(records)
     if strict and (file := skipped.first()):
         raise InputError(f"{file.file_path} lacks the column(s) {file.absent_columns}")
@@ -27,26 +31,30 @@ def _read_log(spark: SparkSession, folder: str, strict: bool) -> tuple[DataFrame
     return files.typed_requests(records), {"SkippedFiles": skipped, "UnreadableTimes": unreadable}
 
 
-def load_request_log(spark: SparkSession, folder: str, output: str, strict: bool = False) -> Publication:
+def load_request_log(
+    spark: SparkSession, folder: str, output: str, strict: bool = False, date_formats: Sequence[str] = ()
+) -> Publication:
     """Publish a folder of CSV downloads as the clean table ``Requests``.
 
     Files that lack a column go to ``SkippedFiles`` and records with a bad time to ``UnreadableTimes``; with
-    ``strict``, either stops the job.
+    ``strict``, either stops the job. See ``read_time`` for ``date_formats``.
     """
-    requests, set_aside = _read_log(spark, folder, strict)
+    requests, set_aside = _read_log(spark, folder, strict, date_formats)
     loaded = Publication(spark, output)
     with loaded.new_version("Loaded requests") as draft:
         draft.write_all({"Requests": requests, **set_aside})
     return loaded
 
 
-def build_request_report(spark: SparkSession, folder: str, output: str, strict: bool = False) -> Publication:
+def build_request_report(
+    spark: SparkSession, folder: str, output: str, strict: bool = False, date_formats: Sequence[str] = ()
+) -> Publication:
     """Publish ``TopCategories``, ``MonthlyTrend``, ``Boroughs`` and ``BoroughCategories`` for a folder.
 
     Faults are handled as in ``load_request_log``. The log is counted once, and all four tables are sums of
     those counts.
     """
-    requests, set_aside = _read_log(spark, folder, strict)
+    requests, set_aside = _read_log(spark, folder, strict, date_formats)
     finest = checkpoint(count_by(requests, "month_start", "borough", "complaint_type"))
     tables = {
         "TopCategories": counts.leading_categories(finest),
@@ -103,20 +111,25 @@ class RequestStore:
             "request_id bigint, created_at timestamp_ntz, closed_at timestamp_ntz, complaint_type string,"
             " borough string, status string, exported_at timestamp_ntz, n_exports bigint"
         )
-        self.ledger = PartitionedTable(spark, f"{root}/ledger", key, partial(by_id_range, column="request_id"))
-        self.states = PartitionedTable(spark, f"{root}/states", state, self.ledger.layout_for)
+        self.ledger = PartitionedTable(spark, f"{root}/ledger", key, by_id_range("request_id"))
+        self.states = PartitionedTable(spark, f"{root}/states", state, by_id_range("request_id"))
 
     def merge(self, exports: DataFrame) -> None:
         """Fold rows of the log into the store."""
         self.ledger.merge(exports.select("request_id", "exported_at"), DataFrame.distinct)
-        touched = self.ledger.touched_by(exports)
-        n_exports = self.ledger.read(touched).groupBy("request_id").agg(F.count("*").alias("n_exports"))
+        n_exports = self.ledger.read_around(exports).groupBy("request_id").agg(F.count("*").alias("n_exports"))
         times = {
             "created_at": F.when(cleaning.has_labels(), read_time(F.col("created_date"))),
             "closed_at": read_time(F.col("closed_date")),
         }
-        candidates = self.states.read(touched).unionByName(exports.withColumns(times), allowMissingColumns=True)
-        self.states.overwrite(cleaning.last_exports(candidates, *self._STATE).join(n_exports, "request_id"), touched)
+        newest = cleaning.last_exports(exports.withColumns(times), *self._STATE).join(n_exports, "request_id")
+
+        def revise(stored: DataFrame) -> DataFrame:
+            last = F.max(F.struct("exported_at", *self._STATE)).alias("last")
+            merged = stored.unionByName(newest).groupBy("request_id").agg(last, F.max("n_exports").alias("n_exports"))
+            return merged.select("request_id", "last.*", "n_exports")
+
+        self.states.update(exports.select("request_id"), revise)
 
     def read(self) -> DataFrame:
         """The requests whose last export is clean."""

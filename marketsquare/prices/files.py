@@ -1,5 +1,6 @@
 """From hand-supplied price files to typed prices, with an account of everything left out."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,21 +21,22 @@ PRICE_FILE_COLUMNS = {"Date": "date_text", "Ticker": "ticker", "Close": "close_t
 PRICE_FILE_PATTERN = r"\A[^/]*\.(?i)csv\z"
 
 
-def price_records(blocks: DataFrame, exact_names: bool = False) -> DataFrame:
+def price_records(blocks: DataFrame, exact_names: bool = False, date_formats: Sequence[str] = ()) -> DataFrame:
     """The rows of ``read_columns`` for a folder's price files, with ``trade_date`` and ``close_price``.
 
-    With ``exact_names``, the file extension and the header names must match in case and spacing.
+    With ``exact_names``, the file extension and the header names must match in case and spacing. See ``read_date``
+    for ``date_formats``.
     """
     files = blocks.where(F.col("file_path").rlike(PRICE_FILE_PATTERN))
     if exact_names:
         files = files.where(F.col("file_path").endswith(".csv"))
-    return _typed_records(files, exact_names)
+    return _typed_records(files, exact_names, date_formats)
 
 
-def _typed_records(blocks: DataFrame, exact_names: bool) -> DataFrame:
+def _typed_records(blocks: DataFrame, exact_names: bool, date_formats: Sequence[str]) -> DataFrame:
     return with_parsed(
         read_columns(blocks, PRICE_FILE_COLUMNS, exact_names),
-        trade_date=read_date(F.col("date_text")),
+        trade_date=read_date(F.col("date_text"), date_formats),
         close_price=read_number(F.col("close_text")),
     )
 
@@ -62,7 +64,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
     )
 
 
-def audit_files(blocks: DataFrame) -> DataFrame:
+def audit_files(blocks: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """For every file of a folder: whether it is loaded, why not, and how many of its records are kept."""
     is_price_file = F.col("file_path").rlike(PRICE_FILE_PATTERN)
     verdict = (
@@ -71,8 +73,9 @@ def audit_files(blocks: DataFrame) -> DataFrame:
         .when(F.isnotnull("absent_columns"), "missing_columns")
         .otherwise("loaded")
     )
+    candidates = blocks.withColumn("records", F.when(is_price_file, F.col("records")))
     return (
-        _typed_records(blocks.withColumn("records", F.when(is_price_file, F.col("records"))), exact_names=False)
+        _typed_records(candidates, exact_names=False, date_formats=date_formats)
         .groupBy("file_path", "has_header", "absent_columns")
         .agg(F.count("record_no").alias("n_records"), F.count_if(is_readable()).alias("n_kept"))
         .select(
@@ -91,7 +94,7 @@ class StrictLoad(NamedTuple):
     refused: DataFrame
 
 
-def load_strictly(blocks: DataFrame) -> StrictLoad:
+def load_strictly(blocks: DataFrame, date_formats: Sequence[str] = ()) -> StrictLoad:
     """Refuse a file whole if it lacks an exactly named column or holds an unreadable date.
 
     Of the other files, the readable records that name a ticker are kept.
@@ -99,7 +102,7 @@ def load_strictly(blocks: DataFrame) -> StrictLoad:
     reason = F.when(F.isnotnull("absent_columns"), "missing_columns").when(
         F.isnull("trade_date") & ~is_missing(F.col("date_text")), "bad_date"
     )
-    parsed = price_records(blocks, exact_names=True)
+    parsed = price_records(blocks, exact_names=True, date_formats=date_formats)
     records = materialize(parsed.withColumn("reason", reason).drop("date_text", "close_text"))
     refused = materialize(
         records.where(F.isnotnull("reason"))

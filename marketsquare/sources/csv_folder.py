@@ -9,34 +9,33 @@ holds only that file. All of these are read as *blocks*:
 * ``records``: a run of the records that follow it,
 * ``records_before``: how many of those came before this block.
 
-Every file has at least one block, and a large file has many, so that its records are parsed in parallel.
+Every file has at least one block, and a large file has many, so that its records are parsed in parallel. Real
+files are decoded alike whatever their size, and decompressed according to their extension.
 """
 
-import logging
-import re
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsquare.errors import InputError
 from marketsquare.functions import csv
-from marketsquare.functions.text import decode_path, null_if_empty, strip
+from marketsquare.functions.text import null_if_empty, strip
+from marketsquare.operators.joins import broadcast_if_small
 from marketsquare.operators.projection import with_parsed
-from marketsquare.operators.skew import spread
-from marketsquare.sources.large_csv import blocks_of_lines
+from marketsquare.sources.real_files import FileScan
+from marketsquare.sources.record_bounds import pack_lines, whole_records
 from marketsquare.sources.tables import PACKED_FOLDER_SCHEMA
 from marketsquare.storage.files import Folder, escape_glob
+from marketsquare.storage.scratch import materialize
 
 ALL_FILES = ""
 RECORDS_PER_BLOCK = 2_000
-WHOLE_FILE_BYTES_SETTING = "spark.marketsquare.wholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 64 * 2**20
+TEXT_BYTES_PER_TASK = 64 * 2**20
 
-_SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
-
-logger = logging.getLogger(__name__)
+# Spark's parser needs a number of fields, so the ``header`` column carries an upper bound as this metadata entry.
+_MOST_FIELDS = "most_fields"
+_SPARK_MAX_COLUMNS = 20_480
 
 
 def is_packed(folder: str) -> bool:
@@ -46,101 +45,106 @@ def is_packed(folder: str) -> bool:
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = ALL_FILES) -> DataFrame:
     """The blocks of the files, in subfolders too, whose relative path matches the regular expression ``pattern``."""
+    if not is_packed(folder):
+        return read_real_files(spark, folder, pattern)
     if not Folder(spark, folder).exists():
         raise InputError(f"{folder} does not exist")
-    if is_packed(folder):
-        return blocks_of_texts(spark.read.schema(PACKED_FOLDER_SCHEMA).parquet(escape_glob(str(folder))), pattern)
-    if hidden := Folder(spark, folder).names("[_.]*.[cC][sS][vV]"):
-        logger.warning("Spark cannot read files whose names start with _ or . such as %s in %s", hidden[0], folder)
-    return read_paths(spark, folder, [str(folder)], pattern)
-
-
-def read_paths(spark: SparkSession, folder: str, paths: Sequence[str], pattern: str = ALL_FILES) -> DataFrame:
-    """The blocks of the given real files or subfolders of a folder.
-
-    A small file is read by one task without a shuffle; a large one is read in splits.
-    """
-    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    literal_paths = [escape_glob(path) for path in paths]
-    prefix_length = len(re.sub(_SCHEME_AND_HOST, "", Folder(spark, folder).qualified())) + 1
-
-    def relative_path(uri: Column) -> Column:
-        path = decode_path(F.regexp_replace(uri, _SCHEME_AND_HOST, ""))
-        below_folder = null_if_empty(F.substr(path, F.lit(prefix_length + 1)))
-        return F.coalesce(below_folder, F.substring_index(path, "/", -1)).alias("file_path")
-
-    file_path = relative_path(F.col("_metadata.file_path"))
-    files = spark.read.load(literal_paths, "binaryFile", recursiveFileLookup=True)
-    small = files.where(F.col("length") <= limit).select(
-        file_path, F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
-    )
-    # Spark lists files of no bytes, but a scan gives no row for them.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.select(relative_path(F.col("uri"))).join(files.select(file_path), "file_path", "left_anti")
-    blocks = blocks_of_texts(small.unionByName(empty.withColumn("file_text", F.lit(""))), pattern)
-
-    is_wanted = file_path.rlike(pattern)
-    any_wanted, all_wanted = files.where(F.col("length") > limit).agg(F.some(is_wanted), F.every(is_wanted)).first()
-    if not any_wanted:
-        return blocks
-    lines = (
-        spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
-        .where((F.col("_metadata.file_size") > limit) & (F.lit(all_wanted) | is_wanted))
-        .selectExpr("_metadata.file_path", "_metadata.file_block_start AS split", "value AS line")
+    return blocks_of_texts(spark.read.schema(PACKED_FOLDER_SCHEMA).parquet(escape_glob(str(folder))), pattern)
+
+
+def read_real_files(
+    spark: SparkSession, folder: str, pattern: str = ALL_FILES, paths: Sequence[str] | None = None
+) -> DataFrame:
+    """The blocks of a real folder's files, or of those with the given relative ``paths``."""
+    # Without ``lineSep``, a lone carriage return would end a line too.
+    scan, is_wanted = FileScan(spark, folder, "text", paths, lineSep="\n"), F.col("file_path").rlike(pattern)
+    pieces = whole_records(materialize(scan.named(pack_lines(scan.rows())).where(is_wanted)))
+    is_first, text = F.col("earlier_records") == 0, F.col("text")
+    headers = pieces.where(is_first).select("file_path", csv.first_record(text).alias("header"))
+    headers = broadcast_if_small(scan.listing().where(is_wanted).join(headers, "file_path", "left"))
+    (fields,) = headers.agg(_most_fields(F.col("header"))).first()
+
+    blocks = with_parsed(pieces.join(headers, "file_path"), records=csv.split_records(text)).select(
+        "file_path",
+        "header",
+        F.greatest(F.col("earlier_records") - 1, F.lit(0)).alias("records_before"),
+        F.slice("records", F.when(is_first, 2).otherwise(1), F.size("records")).alias("records"),
     )
-    return blocks.unionByName(blocks_of_lines(lines).withColumn("file_path", relative_path(F.col("file_path"))))
+    blocks = blocks.unionByName(headers.where(F.isnull("header")), allowMissingColumns=True)
+    return blocks.withMetadata("header", {_MOST_FIELDS: fields})
 
 
 def blocks_of_texts(files: DataFrame, pattern: str = ALL_FILES) -> DataFrame:
-    """The blocks of files given as ``file_path`` and ``file_text``."""
-    wanted = files.where(F.col("file_path").rlike(pattern))
-    split = with_parsed(wanted, all_records=csv.split_records(csv.drop_byte_order_mark(F.col("file_text"))))
-    last_record = F.greatest(F.size("all_records") - 2, F.lit(0))
+    """The blocks of files given as ``file_path`` and ``file_text``, dealt evenly over the tasks."""
+    wanted, text = files.where(F.col("file_path").rlike(pattern)), csv.drop_byte_order_mark(F.col("file_text"))
+    fields, size = wanted.agg(_most_fields(csv.first_record(text)), F.sum(F.octet_length("file_text"))).first()
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (size or 0) // TEXT_BYTES_PER_TASK)
 
     def block(before: Column) -> Column:
         records = F.slice("all_records", before + 2, RECORDS_PER_BLOCK)
         return F.struct(before.cast("long").alias("records_before"), records.alias("records"))
 
+    last_record = F.greatest(F.size("all_records") - 2, F.lit(0))
     blocks = F.transform(F.sequence(F.lit(0), last_record, F.lit(RECORDS_PER_BLOCK)), block)
-    headed = split.select("file_path", F.get("all_records", 0).alias("header"), "all_records")
-    return spread(headed.select("file_path", "header", F.inline(blocks)), "file_path", "records_before")
+    return (
+        with_parsed(wanted, all_records=csv.split_records(text))
+        .select("file_path", F.get("all_records", 0).alias("header"), "all_records")
+        .select("file_path", "header", F.inline(blocks))
+        .repartition(tasks, "file_path", "records_before")
+        .withMetadata("header", {_MOST_FIELDS: fields})
+    )
 
 
-def read_columns(blocks: DataFrame, columns: Mapping[str, str], exact_names: bool) -> DataFrame:
+def read_columns(blocks: DataFrame, columns: Mapping[str | tuple[str, ...], str], exact_names: bool) -> DataFrame:
     """One row per record, with its ``file_path``, its ``record_no`` from 1 and the wanted fields as text.
 
-    ``columns`` maps header names to result columns. Unless ``exact_names`` is set, names match whatever
-    their case and outer white space. Empty and absent fields are null.
+    ``columns`` maps header names to result columns; of a tuple of names, the first that a file has counts. Unless
+    ``exact_names`` is set, names match whatever their case and outer white space. Empty and absent fields are null.
 
     ``absent_columns`` lists the wanted names that the file lacks, and is null if it has them all. Such
     files, and files without records, appear only as rows whose ``record_no`` is null; ``has_header`` is
     false for an empty file. So one pass over the text serves both loading and auditing.
     """
+    width = blocks.schema["header"].metadata[_MOST_FIELDS]
+    choices = {column: (names,) if isinstance(names, str) else names for names, column in columns.items()}
 
     def comparable(name: Column) -> Column:
         return name if exact_names else F.lower(strip(name))
 
-    names = F.transform(csv.split_fields(F.col("header")), lambda field: comparable(csv.unquote(field)))
-    places = {name: f"_place_of_{column}" for name, column in columns.items()}
-    located = with_parsed(blocks, _names=F.coalesce(names, F.array())).withColumns(
-        {place: F.array_position("_names", comparable(F.lit(name))).cast("int") for name, place in places.items()}
-    )
-    absent = F.concat_ws(",", *(F.when(F.col(place) == 0, name) for name, place in places.items()))
+    def place_of(names: tuple[str, ...]) -> Column:
+        return F.coalesce(*(F.nullifzero(F.array_position("_fields", comparable(F.lit(name)))) for name in names))
+
+    places = {f"_place_of_{column}": place_of(names).cast("int") - 1 for column, names in choices.items()}
+    lacking = (F.when(F.isnull(place), " or ".join(names)) for place, names in zip(places, choices.values()))
     records = (
-        located.withColumns({"absent_columns": null_if_empty(absent), "has_header": F.isnotnull("header")})
+        _with_fields(blocks, "header", width)
+        .withColumn("_fields", F.transform("_fields", comparable))
+        .withColumns(places)
+        .withColumns({"absent_columns": null_if_empty(F.concat_ws(",", *lacking)), "has_header": F.isnotnull("header")})
         .select(
             "file_path",
             "has_header",
             "absent_columns",
             "records_before",
-            *places.values(),
+            *places,
             F.posexplode_outer(F.when(F.isnull("absent_columns"), F.col("records"))).alias("index", "record"),
         )
     )
-    fields = {
-        column: null_if_empty(csv.unquote(F.get("_fields", F.col(places[name]) - 1)))
-        for name, column in columns.items()
-    }
-    parsed = with_parsed(records.withColumn("_fields", csv.split_fields(F.col("record"))), **fields)
+    fields = {column: null_if_empty(F.get("_fields", place)) for column, place in zip(choices, places)}
+    parsed = with_parsed(_with_fields(records, "record", width), **fields)
     record_no = (F.col("records_before") + F.col("index") + 1).alias("record_no")
     return parsed.select("file_path", "has_header", "absent_columns", record_no, *fields)
+
+
+def _most_fields(header: Column) -> Column:
+    return F.coalesce(F.max(F.array_size(F.split(header, ","))), F.lit(1))
+
+
+def _with_fields(rows: DataFrame, record: str, width: int) -> DataFrame:
+    """Add a record's first ``width`` values as ``_fields``. Without a quote in it, there is nothing to parse."""
+    names = [f"_{place}" for place in range(width)]
+    options = {"escape": '"', "maxColumns": str(width + _SPARK_MAX_COLUMNS)}
+    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), options)
+    as_array = F.expr(f"array({', '.join(f'_parsed.{name}' for name in names)})")
+    quoted = rows.withColumn("_parsed", F.when(F.col(record).contains('"'), parsed))
+    return quoted.withColumn("_fields", F.when(F.isnull("_parsed"), F.split(record, ",")).otherwise(as_array))

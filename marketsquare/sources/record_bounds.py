@@ -1,4 +1,4 @@
-"""Read one large CSV file with many tasks, although its fields may hold line breaks.
+"""Find where the records of CSV files begin, with many tasks per file, although fields may hold line breaks.
 
 A task that starts in the middle of a file cannot tell whether it stands inside a quoted field. So the lines
 are packed into chunks, and each chunk reports how it would end in either case. Chaining those answers along
@@ -11,52 +11,38 @@ from pyspark.sql import functions as F
 
 from marketsquare.functions import csv
 from marketsquare.functions.arrays import collect_in_order
-from marketsquare.operators.joins import broadcast_if_small
 from marketsquare.operators.projection import with_parsed
-from marketsquare.storage.scratch import checkpoint
+from marketsquare.storage.scratch import materialize
 
 LINES_PER_CHUNK = 20_000
 _CHUNK_KEY = ["file_path", "chunk"]
 
 
-def blocks_of_lines(lines: DataFrame) -> DataFrame:
-    """The blocks of files given as ``file_path``, ``split`` offset and ``line``, in the order read."""
-    chunks = checkpoint(_pack_lines(lines))
-    cut = chunks.join(broadcast_if_small(_plan_cuts(chunks)), _CHUNK_KEY)
+def pack_lines(lines: DataFrame) -> DataFrame:
+    """Join lines (``uri``, ``split``, ``value``), in the order read, into chunks of ``text``.
 
+    ``chunk`` sorts in file order. Bytes that are not UTF-8 become U+FFFD.
+    """
+    chunk = F.struct("split", F.expr(f"line_id DIV {LINES_PER_CHUNK}").alias("run"))
+    text = F.concat(F.array_join(collect_in_order(F.col("line_id"), F.col("value")), "\n"), F.lit("\n"))
+    return (
+        lines.withColumn("line_id", F.monotonically_increasing_id())
+        .groupBy("uri", chunk.alias("chunk"))
+        .agg(F.make_valid_utf8(text).alias("text"))
+    )
+
+
+def whole_records(chunks: DataFrame) -> DataFrame:
+    """Cut chunks anew into a ``text`` of whole records each, with the number of ``earlier_records`` in its file."""
+    cut = chunks.join(materialize(_plan_cuts(chunks)), _CHUNK_KEY)
     handed_back = (
         cut.where("head_length > 0")
         .groupBy("file_path", "head_owner")
         .agg(F.array_join(collect_in_order(F.col("chunk"), F.left("text", "head_length")), "").alias("tail"))
         .withColumnRenamed("head_owner", "chunk")
     )
-    whole_text = F.concat_ws("", F.substr("text", F.col("head_length") + 1), "tail")
-    pieces = with_parsed(
-        cut.where("n_records > 0").join(broadcast_if_small(handed_back), _CHUNK_KEY, "left"),
-        records=csv.split_records(whole_text),
-    )
-
-    is_first = F.col("earlier_records") == 0
-    headers = pieces.where(is_first).select("file_path", F.get("records", 0).alias("header"))
-    headers = broadcast_if_small(chunks.select("file_path").distinct().join(headers, "file_path", "left"))
-    blocks = pieces.join(headers, "file_path").select(
-        "file_path",
-        "header",
-        F.greatest(F.col("earlier_records") - 1, F.lit(0)).alias("records_before"),
-        F.slice("records", F.when(is_first, 2).otherwise(1), F.size("records")).alias("records"),
-    )
-    return blocks.unionByName(headers.where("header IS NULL"), allowMissingColumns=True)
-
-
-def _pack_lines(lines: DataFrame) -> DataFrame:
-    """Join runs of neighbouring lines into texts. ``chunk`` sorts in file order."""
-    chunk = F.struct("split", F.expr(f"line_id DIV {LINES_PER_CHUNK}").alias("run"))
-    ordered_lines = collect_in_order(F.col("line_id"), F.col("line"))
-    return (
-        lines.withColumn("line_id", F.monotonically_increasing_id())
-        .groupBy("file_path", chunk.alias("chunk"))
-        .agg(F.concat(F.array_join(ordered_lines, "\n"), F.lit("\n")).alias("text"))
-    )
+    text = F.concat_ws("", F.substr("text", F.col("head_length") + 1), "tail").alias("text")
+    return cut.where("n_records > 0").join(handed_back, _CHUNK_KEY, "left").select("file_path", "earlier_records", text)
 
 
 def _plan_cuts(chunks: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
+import itertools
 import re
 import uuid
 
@@ -20,6 +21,7 @@ class Folder:
     """A folder reached through the session's Hadoop configuration. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = str(root).rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._new_path(self.root)
@@ -29,10 +31,18 @@ class Folder:
         """The full path of an entry."""
         return f"{self.root}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The absolute, percent-encoded address of an entry."""
+        return self._system.makeQualified(self._entry(name)).toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._system.exists(self._location)
 
+    def is_file(self) -> bool:
+        """Whether this path names a single file."""
+        return self._system.isFile(self._location)
+
     def qualified(self) -> str:
         """The folder's absolute path with its file system's scheme and host."""
         return self._system.makeQualified(self._location).toString().rstrip("/")
@@ -52,8 +62,16 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def make_folder(self, name: str) -> None:
-        """Create a subfolder and its parents if they do not exist."""
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths of the entries, at any depth, whose names match a glob pattern."""
+        found = []
+        for depth in itertools.takewhile(lambda depth: self._matches("*/" * depth + "*"), itertools.count()):
+            paths = (status.getPath().toString() for status in self._matches("*/" * depth + pattern))
+            found += ["/".join(path.split("/")[-1 - depth :]) for path in paths]
+        return found
+
+    def make_folder(self, name: str = "") -> None:
+        """Create the folder, or a subfolder, with its parents if they do not exist."""
         self._system.mkdirs(self._entry(name))
 
     def read_text(self, name: str) -> str:
@@ -64,13 +82,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Write a small UTF-8 file that must not exist yet."""
-        stream = self._system.create(self._entry(name), False)
+    def add_text(self, name: str, text: str) -> "OwnFile | None":
+        """Make a small UTF-8 file appear whole. Gives None if the name is taken."""
+        pending = f"_pending-{uuid.uuid4().hex}"
+        stream = self._system.create(self._entry(pending), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if self.move(pending, name):
+            return OwnFile(self._system, self._entry(name))
+        OwnFile(self._system, self._entry(pending)).remove()
+        return None
 
     def move(self, name: str, new_name: str) -> bool:
         """Rename an entry unless the new name is taken; tell whether it worked."""
@@ -78,16 +101,27 @@ class Folder:
         return not self._system.exists(target) and self._system.rename(self._entry(name), target)
 
 
+class OwnFile:
+    """A file that ``Folder.add_text`` made in this run. The library deletes only these and ``OwnFolder``s."""
+
+    def __init__(self, system, location):
+        self._system, self._location = system, location
+
+    def remove(self) -> None:
+        """Delete the file."""
+        self._system.delete(self._location, False)
+
+
 class OwnFolder(Folder):
-    """A folder under a name drawn in this run. It is the only kind that the library ever deletes."""
+    """A folder under a name drawn in this run, so that all it holds was written in this run."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         self.name = f"{purpose}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def remove(self) -> None:
-        """Delete the folder with all that it holds."""
-        self._system.delete(self._location, True)
+    def remove(self, name: str = "") -> None:
+        """Delete the folder with all that it holds, or one of its entries."""
+        self._system.delete(self._entry(name), True)
 
     def remove_on_exit(self) -> None:
         """Delete the folder, which must exist by now, when the application ends."""

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from marketsquare.errors import InputError
 from marketsquare.session import run_together
+from marketsquare.storage.files import OwnFolder
 from marketsquare.storage.formats import read_files, write_files
 from marketsquare.storage.versions import VersionedFolder
 
@@ -30,18 +31,20 @@ class Draft:
         self.title = title
         self.generated_at = generated_at.strftime(GENERATED_AT_FORMAT)
         self.entries: dict[str, dict[str, Any]] = {}
+        self.folders: list[OwnFolder] = []
 
     def write(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> None:
         """Add a table."""
         target = self._folder.new_data_folder(name)
-        write_files(rows, self._folder.path(target), file_format, partition_by)
+        self.folders.append(target)
+        write_files(rows, target.root, file_format, partition_by)
         self.entries[name] = {
-            "folder": target,
+            "folder": f"data/{target.name}",
             "format": file_format,
             "schema": rows.schema.jsonValue(),
-            "has_files": self._folder.last_name(f"{target}/[!_.]*") is not None,
+            "has_files": target.last_name("[!_.]*") is not None,
         }
 
     def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
@@ -62,9 +65,14 @@ class Publication(VersionedFolder):
         """Publish the tables written in the block. If the block fails, the old version stays current."""
         base = self.current()
         draft = Draft(self, title, generated_at or datetime.now())
-        yield draft
+        try:
+            yield draft
+        except Exception:
+            for folder in draft.folders:
+                folder.remove()
+            raise
         details = {"title": title, "generated_at": draft.generated_at, "tables": draft.entries}
-        self.commit(base, details, (entry["folder"] for entry in draft.entries.values()))
+        self.commit(base, details, [entry["folder"] for entry in draft.entries.values()], draft.folders)
 
     def table_names(self) -> list[str]:
         """The tables of the current version."""

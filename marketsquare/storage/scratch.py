@@ -42,10 +42,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them with their partitions and order. This suits aggregates and packed rows."""
+def checkpoint(rows: DataFrame, eager: bool = True) -> DataFrame:
+    """Compute rows once and keep them with their partitions and order. This suits aggregates and packed rows.
+
+    Unless ``eager``, they are stored by the next action on them, which saves a job.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.checkpoint(eager)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
-"""A table that jobs update in place: only the partitions that a change touches are written again."""
+"""A table that jobs update in place, by swapping the partitions that a change touches in one commit."""
 
-import posixpath
-from collections import defaultdict
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,118 +9,78 @@ from pyspark.sql.types import StructType
 from marketsquare.errors import CommitConflict
 from marketsquare.operators.joins import null_safe_join
 from marketsquare.storage.formats import read_files, write_files
+from marketsquare.storage.layouts import ONE_PARTITION, Layout, Partitioning
 from marketsquare.storage.versions import Version, VersionedFolder
 
-Layout = str | Callable[[DataFrame], str]
-
-# A plain append makes loose folders. Once a partition has this many, the next append gathers them.
-_LOOSE, _SETTLED = "loose", "settled"
-MAX_LOOSE_FOLDERS = 32
-
-MIN_IDS_PER_RANGE = 1_000
-MAX_RANGES_PER_CORE = 16
-
-# The layout of a table that is only appended to or replaced whole. Each task writes its rows without a shuffle.
-ONE_PARTITION = "0"
-
-
-def by_hash(spark: SparkSession, *columns: str) -> str:
-    """A layout with one partition per core of the cluster, for tables that change key by key."""
-    return f"pmod(xxhash64({', '.join(columns)}), {spark.sparkContext.defaultParallelism})"
-
-
-def by_days(column: str, days: int) -> str:
-    """A layout with one partition per ``days`` days, for tables that change at their recent end."""
-    return f"floor(unix_date(CAST({column} AS DATE)) / {days})"
-
-
-def by_id_range(rows: DataFrame, column: str) -> str:
-    """A layout for ids that rise over time, so that a change to recent ids leaves older partitions alone.
-
-    The ranges are sized to give the first ``rows`` one partition per core. Much later ids wrap around, which
-    bounds the number of partitions whatever the ids turn out to be.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    width = 1 if low is None else (high - low) // cores + 1
-    return f"pmod({column} DIV {max(width, MIN_IDS_PER_RANGE)}, {cores * MAX_RANGES_PER_CORE})"
+Revision = Callable[[DataFrame], DataFrame]
 
 
 class PartitionedTable(VersionedFolder):
-    """A table in Parquet or CSV whose every update is one atomic commit.
+    """A table in Parquet or CSV. It records its partitioning and format, so any later job can carry on with it.
 
-    ``layout`` is a SQL expression for a row's partition number, or a function that derives one from the first
-    rows. The table records it and the file format, so a cluster of another size can carry on with it. An update
-    that passes the ``batch_id`` of a streaming micro-batch takes effect once, however often Spark repeats it.
+    An update that passes the ``batch_id`` of a streaming micro-batch takes effect once, however often Spark
+    repeats it.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, layout: Layout, file_format: str = "parquet"):
         super().__init__(spark, root)
         self.schema = StructType.fromDDL(schema)
-        self._first_layout, self._first_format = layout, file_format
+        self._layout, self._first_details = layout, {"schema": schema, "format": file_format, "batch_id": None}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of the given partitions or of all."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         version = self.current()
-        return self._read(version, _folders(version, partitions))
+        return self._read(version, version.folders)
 
-    def partitions(self) -> set[str]:
-        """The numbers, as text, of the partitions that hold rows."""
-        return set(_partitions(self.current()))
-
-    def layout_for(self, rows: DataFrame) -> str:
-        """The expression that gives new rows their partition."""
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of only those partitions into which ``rows`` fall."""
         version = self.current()
-        if _partitions(version):
-            return version.details["layout"]
-        return self._first_layout(rows) if callable(self._first_layout) else self._first_layout
-
-    def touched_by(self, rows: DataFrame) -> list[str]:
-        """The stored partitions into which the rows fall."""
-        stored = self.partitions()
-        if not stored:
-            return []
-        numbers = rows.select(F.expr(self.layout_for(rows)).cast("string")).distinct().collect()
-        return [number for (number,) in numbers if number in stored]
-
-    def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Put the rows in place of the given partitions, or of the whole table."""
-        base = self.current()
-        self._write(base, rows, self.layout_for(rows), _folders(base, partitions))
+        return self._read(version, _folders_of(version, _count_by_partition(version, rows)))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. Small appends are gathered into larger folders now and then, each row at most once."""
+    def overwrite(self, rows: DataFrame) -> None:
+        """Put the rows in place of the whole table."""
         base = self.current()
-        if self._has_batch(base, batch_id):
-            return
-        loose = ([path for path in paths if _LOOSE in path] for paths in _partitions(base).values())
-        gathered = [path for paths in loose if len(paths) >= MAX_LOOSE_FOLDERS for path in paths]
-        both = self._read(base, gathered).unionByName(rows.select(self.schema.names))
-        self._write(base, both, self.layout_for(rows), gathered, batch_id, _SETTLED if gathered else _LOOSE)
+        self._swap(base, base.folders, rows, self._choose(rows))
 
-    def update(
-        self, changes: DataFrame, revise: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
-        """Replace the partitions that ``changes`` fall into by ``revise`` of their stored rows."""
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows without rewriting any."""
         base = self.current()
         if not self._has_batch(base, batch_id):
-            touched = _folders(base, self.touched_by(changes))
-            self._write(base, revise(self._read(base, touched)), self.layout_for(changes), touched, batch_id)
+            self._swap(base, [], rows, _partitioning(base) or self._choose(rows), batch_id)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
+    def update(self, changes: DataFrame, revise: Revision, batch_id: int | None = None) -> None:
+        """Replace the partitions that ``changes`` fall into by ``revise`` of their stored rows.
+
+        ``changes`` has a row for each one that is added. Once they use up the headroom, the layout chooses again. If
+        its choice differs, which takes a table of a few times the size, all partitions are rewritten.
+        """
+        base = self.current()
+        if self._has_batch(base, batch_id):
+            return
+        counts = _count_by_partition(base, changes)
+        touched, partitioning = _folders_of(base, counts), _partitioning(base) or self._choose(changes)
+        if partitioning.headroom is not None:
+            partitioning = partitioning._replace(headroom=partitioning.headroom - sum(counts.values()))
+            if partitioning.headroom < 0:
+                partitioning = self._choose(self._read(base, base.folders).select(changes.columns).union(changes))
+                touched = touched if partitioning.expression == _partitioning(base).expression else base.folders
+        self._swap(base, touched, revise(self._read(base, touched)), partitioning, batch_id)
+
+    def merge(self, rows: DataFrame, combine: Revision, batch_id: int | None = None) -> None:
         """Fold rows into the table; ``combine`` reduces stored and new rows to one per key."""
         self.update(rows, lambda stored: combine(stored.unionByName(rows)), batch_id)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the stored rows that match ``keys`` and add ``rows``, which must belong to those keys."""
+        """Delete the stored rows that match ``keys`` and add ``rows``."""
 
         def swap(stored: DataFrame) -> DataFrame:
             others = null_safe_join(stored, keys, keys.columns, "left_anti")
             return others.unionByName(rows.select(self.schema.names))
 
-        self.update(keys, swap)
+        self.update(keys.union(rows.select(keys.columns)), swap)
+
+    def _choose(self, rows: DataFrame) -> Partitioning:
+        return self._layout(rows) if callable(self._layout) else Partitioning(self._layout)
 
     def _has_batch(self, base: Version, batch_id: int | None) -> bool:
         latest = base.details.get("batch_id")
@@ -133,42 +91,41 @@ class PartitionedTable(VersionedFolder):
         return batch_id == latest
 
     def _read(self, version: Version, folders: list[str]) -> DataFrame:
-        file_format = version.details.get("format", self._first_format)
+        file_format = (self._first_details | version.details)["format"]
         return read_files(self.spark, [self.path(folder) for folder in folders], file_format, self.schema)
 
-    def _write(
-        self,
-        base: Version,
-        rows: DataFrame,
-        layout: str,
-        replaced: list[str],
-        batch_id: int | None = None,
-        label: str = _SETTLED,
+    def _swap(
+        self, base: Version, old: list[str], rows: DataFrame, partitioning: Partitioning, batch_id: int | None = None
     ) -> None:
-        """Commit a version in which the rows take the place of the ``replaced`` folders."""
-        target, file_format = self.new_data_folder(label), base.details.get("format", self._first_format)
-        placed = rows.select(*self.schema.names, F.expr(layout).alias("part"))
-        if layout != ONE_PARTITION:
+        """Commit a version in which the rows take the place of the ``old`` folders."""
+        details = self._first_details | base.details | {"partitioning": partitioning}
+        if batch_id is not None:
+            details["batch_id"] = batch_id
+        placed = rows.select(*self.schema.names, F.expr(partitioning.expression).alias("part"))
+        if partitioning.expression != ONE_PARTITION:
             # Rebalancing gives few files per partition, yet splits a large partition over many tasks.
             placed = placed.hint("rebalance", "part")
-        write_files(placed, self.path(target), file_format, ["part"])
+        target = self.new_data_folder("rows")
+        write_files(placed, target.root, details["format"], ["part"])
+        written = {f"data/{target.name}/{name}" for name in target.names("part=*")}
+        self.commit(base, details, set(base.folders).difference(old) | written, [target])
+
+
+def read_stored(spark: SparkSession, root: str) -> DataFrame | None:
+    """The rows of the ``PartitionedTable`` in a folder, whichever job keeps it; None if there is no such table."""
+    schema = VersionedFolder(spark, root).current().details.get("schema")
+    return None if schema is None else PartitionedTable(spark, root, schema, ONE_PARTITION).read()
+
 
-        written = (f"{target}/{name}" for name in self.names(f"{target}/part=*"))
-        folders = sorted(set(_folders(base)).difference(replaced).union(written))
-        details = {"layout": layout, "format": file_format, "parts": folders}
-        details["batch_id"] = base.details.get("batch_id") if batch_id is None else batch_id
-        self.commit(base, details, map(posixpath.dirname, folders))
+def _partitioning(version: Version) -> Partitioning | None:
+    return Partitioning(*version.details["partitioning"]) if version.folders else None
 
 
-def _partitions(version: Version) -> dict[str, list[str]]:
-    """The folders of a version by partition number."""
-    partitions = defaultdict(list)
-    for folder in version.details.get("parts", ()):
-        partitions[folder.rpartition("part=")[2]].append(folder)
-    return partitions
+def _count_by_partition(version: Version, rows: DataFrame) -> dict[str, int]:
+    if not version.folders:
+        return {}
+    return dict(rows.groupBy(F.expr(_partitioning(version).expression).cast("string")).count().collect())
 
 
-def _folders(version: Version, partitions: Collection[str] | None = None) -> list[str]:
-    """The folders of the given partitions of a version, or of all."""
-    stored = _partitions(version)
-    return [folder for number in (stored if partitions is None else partitions) for folder in stored.get(number, ())]
+def _folders_of(version: Version, partitions: Collection[str]) -> list[str]:
+    return [folder for folder in version.folders if folder.rpartition("part=")[2] in partitions]

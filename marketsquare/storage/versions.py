@@ -2,19 +2,26 @@
 
 Jobs write into new folders under ``data/`` and then add a small numbered file under ``commits/`` that names
 them. Readers follow the highest commit, so they never see half a write, and a job that dies leaves the
-previous version intact. Nothing is overwritten or deleted here: a reader of an older version can finish,
-and ``unused_folders`` tells a retention job what it may remove.
+previous version intact.
+
+What a run has written and then replaced is removed once it is ``KEPT_VERSIONS`` commits old, so a long-lived stream
+does not fill the disk and a reader of a recent version can finish. A run never deletes what it did not write:
+``unused_paths`` tells a retention job what earlier runs have left.
 """
 
 import json
-import uuid
-from collections.abc import Iterable
+import posixpath
+from collections import defaultdict
+from collections.abc import Callable, Collection
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from marketsquare.errors import CommitConflict
-from marketsquare.storage.files import Folder
+from marketsquare.storage.files import Folder, OwnFolder
+
+KEPT_VERSIONS = 3
 
 
 class Version(NamedTuple):
@@ -23,33 +30,82 @@ class Version(NamedTuple):
     number: int
     details: dict[str, Any]
 
+    @property
+    def folders(self) -> list[str]:
+        """The relative paths of the folders that hold the version's rows."""
+        return self.details.get("folders", [])
+
+
+class _Written(NamedTuple):
+    last_version: int
+    remove: Callable[[], None]
+
+
+# By output and relative path: what this run has written and not yet removed.
+_written: defaultdict[str, dict[str, _Written]] = defaultdict(dict)
+
 
 class VersionedFolder(Folder):
     """The commits and data folders of one output. It expects one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.spark = spark
+        self._commits = Folder(spark, self.path("commits"))
 
     def current(self) -> Version:
         """The latest commit."""
-        name = self.last_name("commits/*.json")
-        if name is None:
-            return Version(0, {})
-        return Version(int(name.removesuffix(".json")), json.loads(self.read_text(f"commits/{name}")))
-
-    def new_data_folder(self, label: str) -> str:
-        """A relative path to write to, whose name starts with ``label``. It is invisible until a commit names it."""
-        return f"data/{label}-{uuid.uuid4().hex}"
-
-    def commit(self, base: Version, details: dict[str, Any], folders: Iterable[str]) -> None:
-        """Make the version after ``base`` visible. ``folders`` are the data folders that it reads."""
-        pending = f"commits/{uuid.uuid4().hex}.pending"
-        self.create_text(pending, json.dumps({**details, "folders": sorted(set(folders))}, indent=1))
-        if not self.move(pending, f"commits/{base.number + 1:012d}.json"):
-            raise CommitConflict(f"Another job wrote version {base.number + 1} of {self.root}")
-
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not read. Ask only while no job is writing."""
-        used = set(self.current().details.get("folders", ()))
-        return [self.path(f"data/{name}") for name in self.names("data/*") if f"data/{name}" not in used]
+        number = self._latest_number()
+        return Version(number, json.loads(self._commits.read_text(_commit_name(number))) if number else {})
+
+    def new_data_folder(self, label: str) -> OwnFolder:
+        """A folder to write to, whose name starts with ``label``. It is invisible until a commit names it."""
+        return OwnFolder(self.spark, self.path("data"), label)
+
+    def commit(
+        self, base: Version, details: dict[str, Any], folders: Collection[str], new: Collection[OwnFolder]
+    ) -> None:
+        """Make the version after ``base`` visible.
+
+        ``folders`` are the data folders, or their direct subfolders, that it reads; ``new`` were written for it.
+        """
+        version = Version(base.number + 1, {**details, "folders": sorted(folders)})
+        name, text = _commit_name(version.number), json.dumps(version.details, indent=1)
+        record = self._commits.add_text(name, text) if self._latest_number() == base.number else None
+        if record is None:
+            raise CommitConflict(f"Another job wrote version {version.number} of {self.root}")
+
+        made = {f"data/{folder.name}": folder.remove for folder in new}
+        parts = {
+            f"{parent}/{part}": partial(made[parent], part)
+            for parent, part in map(posixpath.split, folders)
+            if parent in made
+        }
+        self._prune(version, made | parts | {f"commits/{name}": record.remove})
+
+    def unused_paths(self) -> list[str]:
+        """The commits and folders that the current version does not need. Ask only while no job is writing."""
+        version = self.current()
+        needed = _needed_by(version)
+        parents = {"commits", "data", *map(posixpath.dirname, version.folders)}
+        present = (f"{parent}/{name}" for parent in sorted(parents) for name in self.names(f"{parent}/[!_]*"))
+        return [self.path(path) for path in present if path not in needed]
+
+    def _latest_number(self) -> int:
+        return int((self._commits.last_name("*.json") or "0").removesuffix(".json"))
+
+    def _prune(self, version: Version, removers: dict[str, Callable[[], None]]) -> None:
+        written, needed = _written[self.qualified()], _needed_by(version)
+        written.update({path: _Written(version.number, remove) for path, remove in removers.items()})
+        for path, entry in list(written.items()):
+            if path in needed:
+                written[path] = entry._replace(last_version=version.number)
+            elif entry.last_version + KEPT_VERSIONS <= version.number:
+                written.pop(path).remove()
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
+def _needed_by(version: Version) -> set[str]:
+    return {f"commits/{_commit_name(version.number)}", *version.folders, *map(posixpath.dirname, version.folders)}

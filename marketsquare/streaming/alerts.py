@@ -8,8 +8,8 @@ from marketsquare.operators.anchors import anchor_jumps
 from marketsquare.operators.series import running_max
 from marketsquare.quotes.ticks import QUOTE_COLUMNS, positive_quotes
 from marketsquare.sources.tables import SCHEMAS
-from marketsquare.storage.scratch import checkpoint
-from marketsquare.storage.table import ONE_PARTITION
+from marketsquare.storage.layouts import ONE_PARTITION
+from marketsquare.storage.scratch import materialize
 from marketsquare.streaming.job import StreamJob
 
 # Five percent, and a little more so that floating-point noise on an exact five raises nothing.
@@ -41,7 +41,7 @@ class MoveAlerts(StreamJob):
         )
         order, symbols = [F.desc("carried"), "published_at", "tick_id"], timeline.select("symbol")
         taken = running_max(timeline, ["symbol"], order, "recency", "newest", symbols).where("recency = newest")
-        jumps = checkpoint(anchor_jumps(taken.select(arrived.columns), order, self.threshold, symbols))
+        jumps = materialize(anchor_jumps(taken.select(arrived.columns), order, self.threshold, symbols))
 
         price_move = simple_return(F.col("price"), F.col("anchor_price"))
         self.alerts.append(jumps.where(F.isnotnull("anchor_price")).withColumn("price_move", price_move), batch_id)

@@ -1,41 +1,32 @@
 """Run a streaming job over stored history, for a new job or to rebuild its tables."""
 
-import math
-from collections.abc import Callable, Sequence
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from marketsquare.operators.ordering import by_range
-from marketsquare.storage.files import Folder
-from marketsquare.storage.scratch import scratch_folder
+from marketsquare.functions.calendar import clock_micros
+from marketsquare.storage.files import OwnFolder
+from marketsquare.storage.formats import write_files
+from marketsquare.storage.scratch import shared_folder
 from marketsquare.streaming.job import StreamJob
 
 
-def backfill(
-    new_job: Callable[[SparkSession, str], StreamJob],
-    history: DataFrame,
-    arrival: Sequence[str],
-    deliveries: int = 2,
-    output: str | None = None,
-) -> StreamJob:
-    """Feed ``history`` to a new job in the order of its ``arrival`` columns, and return the job.
+def backfill(job: StreamJob, history: DataFrame, arrived_at: str, deliveries: int = 2) -> None:
+    """Feed ``history`` to a job in order of its time ``arrived_at``.
 
-    The rows are not altered. They are sorted into files once and reach the job's inbox in several
-    deliveries; the job is stopped and restarted from its checkpoint between them. Each delivery is one micro-batch.
+    The rows are not altered. They are cut into periods with about equally many rows, which needs no sort. Each period
+    is one micro-batch, and the job is restarted from its checkpoint between them. A job to which the order of
+    arrival means nothing needs none of this: it can ``run`` on the stored table itself.
     """
-    spark = history.sparkSession
-    work = Folder(spark, scratch_folder(spark, "backfill"))
-    job = new_job(spark, output or work.path("output"))
-
-    file_count = max(history.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism, deliveries)
-    by_range(history, arrival, file_count).write.parquet(work.path("sorted"))
-    files = sorted(work.names("sorted/part-*"), key=lambda name: int(name.split("-")[1]))
-    per_delivery = math.ceil(len(files) / deliveries)
+    time = clock_micros(F.col(arrived_at))
+    (ends,) = history.agg(F.percentile_approx(time, [(n + 1) / deliveries for n in range(deliveries)], 100)).first()
+    delivery = sum((F.when(time > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
 
+    work = OwnFolder(job.spark, shared_folder(job.spark), "backfill")
+    write_files(history.withColumn("delivery", delivery), work.path("waiting"), "parquet", ["delivery"])
     work.make_folder("inbox.parquet")
-    for start in range(0, len(files), per_delivery):
-        for name in files[start : start + per_delivery]:
-            if not work.move(f"sorted/{name}", f"inbox.parquet/{name}"):
-                raise OSError(f"Could not deliver {work.path(f'sorted/{name}')}")
-        job.run(work.path("inbox.parquet"), max_files=per_delivery)
-    return job
+    for number in range(deliveries):
+        if work.last_name(waiting := f"waiting/delivery={number}"):
+            if not work.move(waiting, f"inbox.parquet/{number}"):
+                raise OSError(f"Could not deliver {work.path(waiting)}")
+            job.run(work.path("inbox.parquet"), max_files=None)
+    work.remove()

@@ -11,8 +11,8 @@ from marketsquare.functions.calendar import day_of
 from marketsquare.operators.frequency import count_by, total_by
 from marketsquare.session import run_together
 from marketsquare.sources.tables import SCHEMAS
-from marketsquare.storage.scratch import checkpoint, materialize
-from marketsquare.storage.table import ONE_PARTITION, by_days, by_id_range
+from marketsquare.storage.layouts import ONE_PARTITION, by_days, by_hash, by_id_range
+from marketsquare.storage.scratch import materialize
 from marketsquare.streaming.job import CsvStreamJob, StreamJob
 
 _GROUP = "borough string, complaint_type string"
@@ -51,34 +51,40 @@ class RequestCounts(CsvStreamJob):
 class OpenRequests(StreamJob):
     """Keeps ``open_counts`` by borough and complaint type as later exports close or relabel requests.
 
-    ``states`` has each request's last export; ``open_since`` is null unless that is clean and open. A batch
-    rewrites only the id ranges that it touches. The oldest request of a group cannot be subtracted away, so the
-    counts are taken afresh from the open states.
+    ``states`` has each request's last export by id; ``open_since`` is null unless that is clean and open. The
+    oldest request of a group cannot be subtracted away, so the ``open_requests`` are also kept by group, and a batch
+    counts afresh just the groups that its requests enter or leave.
     """
 
     input_schema = SCHEMAS["service_requests"]
-    _STATE = ("borough", "complaint_type", "open_since")
+    _KEYS = ("borough", "complaint_type")
+    _STATE = (*_KEYS, "open_since")
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         state = f"request_id bigint, exported_at timestamp_ntz, {_GROUP}, open_since timestamp_ntz"
         counts = f"{_GROUP}, n_open bigint, oldest_created_at timestamp_ntz"
-        self.states = self.table("states", state, partial(by_id_range, column="request_id"))
-        self.open_counts = self.table("open_counts", counts, ONE_PARTITION)
+        self.states = self.table("states", state, by_id_range("request_id"))
+        self.open_requests = self.table("open_requests", state, by_hash(*self._KEYS))
+        self.open_counts = self.table("open_counts", counts, by_hash(*self._KEYS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         open_since = F.when(cleaning.has_labels() & ~cleaning.is_closed(), F.col("created_at"))
-        exports = cleaning.with_created_at(batch).withColumn("open_since", open_since)
-        self.states.merge(
-            exports.select("request_id", "exported_at", *self._STATE),
-            lambda states: cleaning.last_exports(states, *self._STATE),
-        )
-        self.open_counts.overwrite(
-            self.states.read()
-            .where(F.isnotnull("open_since"))
-            .groupBy("borough", "complaint_type")
-            .agg(F.count("*").alias("n_open"), F.min("open_since").alias("oldest_created_at"))
+        exports = cleaning.with_created_at(batch).withColumn("open_since", open_since).select(self.states.schema.names)
+        before = self.states.read_around(batch).join(batch.select("request_id").distinct(), "request_id", "left_semi")
+        after = materialize(cleaning.last_exports(before.unionByName(exports), *self._STATE))
+        groups = materialize(before.unionByName(after).where(F.isnotnull("open_since")).select(*self._KEYS).distinct())
+
+        still_open = after.where(F.isnotnull("open_since"))
+        self.open_requests.update(
+            groups.union(still_open.select(*self._KEYS)),
+            lambda stored: stored.join(after, "request_id", "left_anti").unionByName(still_open),
         )
+        counts = self.open_requests.read_around(groups).groupBy(*self._KEYS)
+        counts = counts.agg(F.count("*").alias("n_open"), F.min("open_since").alias("oldest_created_at"))
+        self.open_counts.replace(groups, counts.join(groups, list(self._KEYS), "left_semi"))
+        # The states go last, so that a repeated batch still finds the groups that its requests have left.
+        self.states.replace(after.select("request_id"), after)
 
     def result(self) -> DataFrame:
         return self.open_counts.read()
@@ -99,21 +105,20 @@ class TrendingCategories(StreamJob):
         layout = by_days("last_day", partition_days)
         leaders = "last_day date, borough string, place bigint, complaint_type string, n bigint"
         self.window_counts = self.table("window_counts", f"last_day date, {_GROUP}, n bigint", layout)
-        self.leaders = self.table("leaders", leaders, self.window_counts.layout_for)
+        self.leaders = self.table("leaders", leaders, layout)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         day = day_of(F.col("created_at")).alias("day")
         keys = ("last_day", "borough", "complaint_type")
         added = (
-            checkpoint(count_by(cleaning.clean_requests(batch), day, "borough", "complaint_type"))
+            materialize(count_by(cleaning.clean_requests(batch), day, "borough", "complaint_type"))
             .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(self.window_days - 1))))
             .withColumn("last_day", F.date_add("day", "days_later"))
             .select(*keys, "n")
         )
         self.window_counts.merge(added, lambda counts: total_by(counts, *keys), batch_id)
-        touched = self.window_counts.touched_by(added)
-        ranked = leading_categories_within(self.window_counts.read(touched), "last_day", "borough")
-        self.leaders.overwrite(ranked, touched)
+        ranked = leading_categories_within(self.window_counts.read_around(added), "last_day", "borough")
+        self.leaders.update(added, lambda _: ranked)
 
     def result(self) -> DataFrame:
         return self.leaders.read()

@@ -1,21 +1,26 @@
 """What all streaming jobs share: an inbox folder, a checkpoint and repeatable micro-batches."""
 
+import hashlib
+import threading
+import time
 from abc import ABC, abstractmethod
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from marketsquare.sources.csv_folder import ALL_FILES, blocks_of_texts, is_packed, read_paths
+from marketsquare.sources.csv_folder import ALL_FILES, blocks_of_texts, is_packed, read_real_files
+from marketsquare.sources.real_files import hidden_files, relative_path
 from marketsquare.sources.tables import PACKED_FOLDER_SCHEMA
-from marketsquare.storage.files import escape_glob
+from marketsquare.storage.files import Folder, escape_glob, exact_pattern
+from marketsquare.storage.layouts import Layout
 from marketsquare.storage.scratch import scratch_scope
-from marketsquare.storage.table import Layout, PartitionedTable
+from marketsquare.storage.table import PartitionedTable
 
 MAX_FILES_PER_BATCH = 10_000
 # By default Spark ignores a file that lands with a modification time over a week older than the newest file's.
 MAX_FILE_AGE = "36500d"
+HIDDEN_FILE_POLL_SECONDS = 10
 
 
 class StreamJob(ABC):
@@ -39,23 +44,28 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+    def stream(self, inbox: str, **options) -> DataFrame:
         """The stream whose micro-batches go to ``apply``."""
-        return reader.schema(self.input_schema).parquet(escape_glob(inbox))
+        return self.spark.readStream.load(exact_pattern(inbox), "parquet", self.input_schema, **options)
 
-    def start(self, inbox: str, every: str | None = None, max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
-        """Start the job. It polls at intervals such as ``"1 minute"``, or else stops once it has caught up."""
+    def start(
+        self, inbox: str, every: str | None = None, max_files: int | None = MAX_FILES_PER_BATCH
+    ) -> StreamingQuery:
+        """Start the job. It polls at intervals such as ``"1 minute"``, or else stops once it has caught up.
+
+        Without ``max_files``, all files that are waiting form one micro-batch.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        reader = self.spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=MAX_FILE_AGE)
+        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
         return (
-            self.stream(reader, str(inbox))
+            self.stream(str(inbox), maxFileAge=MAX_FILE_AGE, recursiveFileLookup=True, **limit)
             .writeStream.foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def run(self, inbox: str, max_files: int = MAX_FILES_PER_BATCH) -> None:
+    def run(self, inbox: str, max_files: int | None = MAX_FILES_PER_BATCH) -> None:
         """Handle what has arrived since the last run, then stop. This is what a scheduler should call."""
         self.start(inbox, max_files=max_files).awaitTermination()
 
@@ -69,27 +79,58 @@ class StreamJob(ABC):
 
 
 class CsvStreamJob(StreamJob):
-    """A job whose inbox is a folder of CSV files, real or packed. Each file is read once, when it appears."""
+    """A job whose inbox is a folder of CSV files, real or packed. Each file is read once, when it appears.
+
+    Of a real folder only the names are streamed, which leaves the folder reader free to split large files. Spark
+    does not list hidden files, so the job announces each in a note of its own, and streams those notes too.
+    """
 
     input_schema = PACKED_FOLDER_SCHEMA
     file_pattern = ALL_FILES
 
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self._notes = Folder(spark, f"{self.output}/announced")
+
     @abstractmethod
     def apply_blocks(self, blocks: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with the blocks of the new files."""
 
-    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+    def stream(self, inbox: str, **options) -> DataFrame:
         if is_packed(inbox):
-            return super().stream(reader, inbox)
-        # Only the names are streamed, which leaves the folder reader free to split large files.
+            return super().stream(inbox, **options)
+        self._announce_hidden_files(inbox)
         schema = "path string, modificationTime timestamp, length long, content binary"
-        listing = reader.load(escape_glob(inbox), "binaryFile", schema, recursiveFileLookup=True)
-        return listing.selectExpr("_metadata.file_path AS uri").withColumn("inbox", F.lit(inbox))
+        listed = self.spark.readStream.load(escape_glob(inbox), "binaryFile", schema, **options)
+        names = listed.select(relative_path(Folder(self.spark, inbox), F.col("_metadata.file_path")).alias("name"))
+        announced = self.spark.readStream.load(escape_glob(self._notes.root), "text", wholetext=True, **options)
+        return names.union(announced).withColumn("inbox", F.lit(inbox))
+
+    def start(
+        self, inbox: str, every: str | None = None, max_files: int | None = MAX_FILES_PER_BATCH
+    ) -> StreamingQuery:
+        query = super().start(inbox, every, max_files)
+
+        def keep_announcing() -> None:
+            while query.isActive:
+                self._announce_hidden_files(inbox)
+                time.sleep(HIDDEN_FILE_POLL_SECONDS)
+
+        if every and not is_packed(inbox):
+            threading.Thread(target=keep_announcing, daemon=True).start()
+        return query
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if "file_text" in batch.columns:
             self.apply_blocks(blocks_of_texts(batch, self.file_pattern), batch_id)
         elif arrivals := batch.collect():
-            # The batch is a list of at most ``max_files`` names.
-            paths = [unquote(file.uri) for file in arrivals]
-            self.apply_blocks(read_paths(self.spark, arrivals[0].inbox, paths, self.file_pattern), batch_id)
+            # Each of the two sources gives at most ``max_files`` names.
+            names = [file.name for file in arrivals]
+            self.apply_blocks(read_real_files(self.spark, arrivals[0].inbox, self.file_pattern, names), batch_id)
+
+    def _announce_hidden_files(self, inbox: str) -> None:
+        self._notes.make_folder()
+        for name in hidden_files(Folder(self.spark, inbox)):
+            note = hashlib.sha256(name.encode()).hexdigest()
+            if not self._notes.last_name(note):
+                self._notes.add_text(note, name)

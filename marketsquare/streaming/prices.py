@@ -2,12 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketsquare.operators.frequency import top_per_group
+from marketsquare.plans.price_report import publish_price_report
 from marketsquare.prices import files
-from marketsquare.prices.cleaning import PRICE_COLUMNS, by_ticker, latest_loads, positive_loads
+from marketsquare.prices.cleaning import PRICE_COLUMNS, by_ticker, latest_loads
 from marketsquare.prices.metrics import METRIC_COLUMNS, METRICS_REACH, add_metrics
 from marketsquare.prices.summary import (
     SUMMARY_COLUMNS,
@@ -26,14 +26,16 @@ from marketsquare.quotes.downloads import (
 )
 from marketsquare.session import run_together
 from marketsquare.sources.tables import SCHEMAS
-from marketsquare.storage.scratch import checkpoint, materialize
-from marketsquare.storage.table import ONE_PARTITION, by_days, by_hash
+from marketsquare.storage.layouts import ONE_PARTITION, by_days, by_hash
+from marketsquare.storage.publication import Publication
+from marketsquare.storage.scratch import materialize
 from marketsquare.streaming.job import CsvStreamJob, StreamJob
 
 _POINT = "struct<trade_date: date, close_price: double>"
 _PRICE = "ticker string, trade_date date, close_price double"
 _METRICS = ", ".join(f"{name} double" for name in METRIC_COLUMNS)
 _SUMMARY = ", ".join(f"{name} double" for name in SUMMARY_COLUMNS)
+_SNAPSHOT_BYTES = 1_000
 
 
 class SnapshotRefresh(StreamJob):
@@ -47,31 +49,46 @@ class SnapshotRefresh(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        layout, origin = by_hash(spark, "ticker"), "ticker string, download_id bigint"
+        origin = "ticker string, download_id bigint"
         snapshot = f"{origin}, fetched_at timestamp_ntz, bars array<{_POINT}>, withheld boolean"
-        self.store = self.table("store", snapshot, layout)
-        self.metrics = self.table("metrics", f"{_PRICE}, {_METRICS}", layout)
-        self.summary = self.table("summary", f"{origin}, {_SUMMARY}", layout)
-        self.unusable = self.table("unusable", f"{origin}, problem string", ONE_PARTITION)
+        self.store = self.table("store", snapshot, by_hash("ticker", row_bytes=_SNAPSHOT_BYTES))
+        self.metrics = self.table("metrics", f"{_PRICE}, {_METRICS}", by_hash("ticker"))
+        self.summary = self.table("summary", f"{origin}, {_SUMMARY}", by_hash("ticker"))
+        self.unusable = self.table("unusable", f"{origin}, problem string", by_hash("download_id"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        held = self.store.read().select("ticker", F.struct(*SNAPSHOT_ORDER).alias("held"))
+        run_together(
+            self.spark,
+            partial(self._take_snapshots, newest_snapshots(batch)),
+            partial(self.unusable.merge, unusable_downloads(batch), DataFrame.distinct),
+        )
+
+    def _take_snapshots(self, snapshots: DataFrame) -> None:
+        held = self.store.read_around(snapshots).select("ticker", F.struct(*SNAPSHOT_ORDER).alias("held"))
         # A snapshot also wins against itself, so that a repeated batch completes the other tables.
-        winners = checkpoint(
-            newest_snapshots(batch)
-            .join(held, "ticker", "left")
+        winners = materialize(
+            snapshots.join(held, "ticker", "left")
             .where(F.isnull("held") | (F.struct(*SNAPSHOT_ORDER) >= F.col("held")))
             .withColumn("withheld", has_repeated_dates())
         )
         tickers = winners.select("ticker")
-        measured = add_summary_inputs(snapshot_prices(winners.where("NOT withheld")), by_ticker())
-        run_together(
-            self.spark,
-            partial(self.store.replace, tickers, winners),
-            partial(self.metrics.replace, tickers, measured),
-            partial(self.summary.replace, tickers, summarize(measured, "trade_date", "ticker", "download_id")),
-            partial(self.unusable.merge, unusable_downloads(batch), DataFrame.distinct),
-        )
+
+        def measure() -> None:
+            measured = materialize(add_summary_inputs(snapshot_prices(winners.where("NOT withheld")), by_ticker()))
+            run_together(
+                self.spark,
+                partial(self.metrics.replace, tickers, measured),
+                partial(self.summary.replace, tickers, summarize(measured, "trade_date", "ticker", "download_id")),
+            )
+
+        run_together(self.spark, partial(self.store.replace, tickers, winners), measure)
+
+    def publish_report(self, output: str) -> Publication:
+        """Publish the whole price report on the stored histories, with ranking, trend and generation time.
+
+        Unlike a batch, this reads every ticker, so call it once the job has caught up.
+        """
+        return publish_price_report(snapshot_prices(self.store.read()).select(*PRICE_COLUMNS), output)
 
     def withheld_tickers(self) -> DataFrame:
         """The tickers whose current snapshot repeats a date."""
@@ -93,7 +110,7 @@ class PriceFileLoader(CsvStreamJob):
         super().__init__(spark, output)
         coverage = f"ticker string, n_files bigint, n_rows bigint, first {_POINT}, last {_POINT}"
         self.prices = self.table("prices", _PRICE, ONE_PARTITION)
-        self.coverage = self.table("coverage", coverage, by_hash(spark, "ticker"))
+        self.coverage = self.table("coverage", coverage, by_hash("ticker"))
 
     def apply_blocks(self, blocks: DataFrame, batch_id: int) -> None:
         loaded = materialize(files.price_records(blocks).where(files.is_readable()).select("file_path", *PRICE_COLUMNS))
@@ -123,29 +140,54 @@ class PriceFileLoader(CsvStreamJob):
 class MetricsRefresh(StreamJob):
     """Keeps ``metrics`` current as daily closes, late rows and corrections arrive.
 
-    A close affects only rows from its own date on. So a batch recomputes the date partitions from its
-    earliest close onward, and takes from older partitions just each ticker's last rows to fill the windows.
+    A close changes only its own row and the next 29 of its ticker. The table is partitioned by period and ticker,
+    and ``extents`` says how many rows each ticker has in each period. So a batch reads just the partitions that fill
+    the windows of those rows, however long a series' gaps are, and rewrites just the ones that hold them.
+    ``partition_days`` must stay the same for the life of an output.
     """
 
     input_schema = SCHEMAS["daily_prices"]
 
     def __init__(self, spark: SparkSession, output: str, partition_days: int = 91):
         super().__init__(spark, output)
-        schema = f"{self.input_schema}, {_METRICS}"
-        self.metrics = self.table("metrics", schema, by_days("trade_date", partition_days))
+        periods = by_days("trade_date", partition_days)
+        self._period_start = F.expr(f"date_from_unix_date(int({periods} * {partition_days}))").alias("start")
+        self.metrics = self.table("metrics", f"{self.input_schema}, {_METRICS}", by_hash("ticker", within=periods))
+        self.extents = self.table("extents", "ticker string, start date, n bigint", by_hash("ticker"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        partition = F.expr(self.metrics.layout_for(batch))
-        (earliest,) = positive_loads(batch).agg(F.min(partition)).first()
-        if earliest is None:
-            return
-        stored = self.metrics.partitions()
-        stale = [part for part in stored if int(part) >= earliest]
-        settled = self.metrics.read([part for part in stored if int(part) < earliest]).select(batch.columns)
-        lead_in = top_per_group(settled, ["ticker"], [F.desc("trade_date")], METRICS_REACH).drop("place")
-        closes = latest_loads(self.metrics.read(stale).select(batch.columns).unionByName(batch))
-        measured = add_metrics(closes.unionByName(lead_in), by_ticker())
-        self.metrics.overwrite(measured.where(partition >= earliest), stale)
+        arrived = materialize(latest_loads(batch))
+        stored = self._closes_around(arrived).select(*arrived.columns, F.lit(False).alias("is_new"))
+        closes = (
+            stored.unionByName(arrived.withColumn("is_new", F.lit(True)))
+            .repartition("ticker")
+            .groupBy("ticker", "trade_date")
+            .agg(F.max(F.struct("loaded_at", "close_price")).alias("latest"), F.max("is_new").alias("is_new"))
+            .select("ticker", "trade_date", "latest.*", "is_new")
+        )
+        is_revised = F.max("is_new").over(by_ticker().rowsBetween(-METRICS_REACH, 0))
+        measured = materialize(add_metrics(closes.withColumn("is_revised", is_revised), by_ticker()))
+        revised = measured.where("is_revised")
+        self.metrics.replace(revised.select("ticker", "trade_date"), revised)
+        # The counts go last. If they lag behind after a crash, the repeated batch only reads more than it needs.
+        counts = measured.groupBy("ticker", self._period_start).agg(F.count("*").alias("n"))
+        self.extents.merge(counts, lambda rows: rows.groupBy("ticker", "start").agg(F.max("n").alias("n")))
+
+    def _closes_around(self, arrived: DataFrame) -> DataFrame:
+        """The stored rows of the periods that lie within reach of a new close of their ticker."""
+        touched = arrived.select("ticker", self._period_start, F.lit(True).alias("touched")).distinct()
+        extents = self.extents.read_around(arrived).join(touched, ["ticker", "start"], "full")
+
+        def is_within_reach(order: Column) -> Column:
+            along = Window.partitionBy("ticker").orderBy(order)
+            size = F.zeroifnull("n")
+            passed = F.sum(size).over(along)
+            return passed - size - F.max(F.when(F.col("touched"), passed)).over(along) < METRICS_REACH
+
+        needed = extents.withColumn("needed", is_within_reach(F.asc("start")) | is_within_reach(F.desc("start")))
+        needed = materialize(needed.where("needed AND n > 0").select("ticker", "start"))
+        stored = self.metrics.read_around(needed.withColumnRenamed("start", "trade_date"))
+        return stored.select("*", self._period_start).join(needed, ["ticker", "start"], "left_semi")
 
     def result(self) -> DataFrame:
         return self.metrics.read().drop("loaded_at")

@@ -1,68 +1,75 @@
-"""The streaming jobs backfilled from a data folder. Each returns its main table once all rows have arrived."""
-
-from functools import partial
+"""The streaming jobs run on a data folder. Each returns its main table once all rows have arrived."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketsquare.sources.tables import read_table
+from marketsquare.sources.tables import read_table, table_path
+from marketsquare.storage.scratch import scratch_folder
 from marketsquare.streaming.alerts import MoveAlerts
 from marketsquare.streaming.backfill import backfill
 from marketsquare.streaming.complaints import OpenRequests, RequestCounts, TrendingCategories
+from marketsquare.streaming.job import StreamJob
 from marketsquare.streaming.prices import MetricsRefresh, PriceFileLoader, SnapshotRefresh
 from marketsquare.streaming.quotes import IntradayBars, QuoteArchive
 
-FEED_ORDER = ("published_at", "tick_id")
-
-# The state store holds the ids of a whole delivery, so a long history of quotes is cut into more deliveries.
-STATE_ROWS_PER_CORE = 500_000
-# A delivery spans far more time than a live micro-batch, so its tables get wider date partitions.
-BACKFILL_PARTITION_DAYS = 91
+# A batch of history spans far more time than a live one, so its tables get wider date partitions.
+HISTORY_PARTITION_DAYS = 91
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of each ticker's newest vendor snapshot."""
-    return backfill(SnapshotRefresh, read_table(spark, data_dir, "downloads"), ["download_id"]).result()
+    return _in_place(SnapshotRefresh(spark, _output(spark)), data_dir, "downloads")
 
 
 def stream_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's coverage and total return, kept as price files land."""
-    return backfill(PriceFileLoader, read_table(spark, data_dir, "price_files"), ["modified_at"]).result()
+    return _in_place(PriceFileLoader(spark, _output(spark)), data_dir, "price_files")
 
 
 def stream_price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table, kept as closes, late rows and corrections arrive."""
-    return backfill(MetricsRefresh, read_table(spark, data_dir, "daily_prices"), ["loaded_at"]).result()
+    return _in_order(MetricsRefresh(spark, _output(spark)), data_dir, "daily_prices", "loaded_at")
 
 
 def stream_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute bars of the quotes that were published within ten minutes."""
-    ticks = read_table(spark, data_dir, "quote_ticks")
-    deliveries = 2 + ticks.count() // (STATE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)
-    job = partial(IntradayBars, partition_days=max(1, 2 * BACKFILL_PARTITION_DAYS // deliveries))
-    return backfill(job, ticks, FEED_ORDER, deliveries).result()
+    job = IntradayBars(spark, _output(spark), partition_days=HISTORY_PARTITION_DAYS)
+    return _in_order(job, data_dir, "quote_ticks", "published_at")
 
 
 def stream_quote_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of each symbol's archived, quarantined and latest quotes."""
-    job = partial(QuoteArchive, partition_days=BACKFILL_PARTITION_DAYS)
-    return backfill(job, read_table(spark, data_dir, "quote_ticks"), FEED_ORDER).result()
+    return _in_place(QuoteArchive(spark, _output(spark), HISTORY_PARTITION_DAYS), data_dir, "quote_ticks")
 
 
 def stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every move of over five percent since a symbol's last alert."""
-    return backfill(MoveAlerts, read_table(spark, data_dir, "quote_ticks"), FEED_ORDER).result()
+    return _in_order(MoveAlerts(spark, _output(spark)), data_dir, "quote_ticks", "published_at")
 
 
 def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts by month, borough and complaint type, kept as CSV downloads land."""
-    return backfill(RequestCounts, read_table(spark, data_dir, "request_files"), ["modified_at"]).result()
+    return _in_place(RequestCounts(spark, _output(spark)), data_dir, "request_files")
 
 
 def stream_open_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open requests by borough and complaint type, kept as the nightly exports arrive."""
-    return backfill(OpenRequests, read_table(spark, data_dir, "service_requests"), ["exported_at"]).result()
+    return _in_place(OpenRequests(spark, _output(spark)), data_dir, "service_requests")
 
 
 def stream_trending_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's top three complaint types over every sliding week."""
-    return backfill(TrendingCategories, read_table(spark, data_dir, "service_requests"), ["exported_at"]).result()
+    return _in_place(TrendingCategories(spark, _output(spark)), data_dir, "service_requests")
+
+
+def _output(spark: SparkSession) -> str:
+    return scratch_folder(spark, "stream")
+
+
+def _in_place(job: StreamJob, data_dir: str, table: str) -> DataFrame:
+    job.run(table_path(data_dir, table))
+    return job.result()
+
+
+def _in_order(job: StreamJob, data_dir: str, table: str, arrived_at: str) -> DataFrame:
+    backfill(job, read_table(job.spark, data_dir, table), arrived_at)
+    return job.result()

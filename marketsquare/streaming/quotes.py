@@ -1,30 +1,40 @@
 """Jobs on the live quote feed."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from marketsquare.functions.calendar import clock_micros, window_start
+from marketsquare.functions.calendar import window_start
 from marketsquare.functions.numeric import is_finite
-from marketsquare.quotes.ticks import LATE_AFTER_MINUTES, is_late, positive_quotes, quote_point
-from marketsquare.session import changed_settings, run_together
+from marketsquare.quotes.ticks import LATE_AFTER_MINUTES, QUOTE_COLUMNS, is_late, positive_quotes, quote_point
+from marketsquare.session import run_together
 from marketsquare.sources.tables import SCHEMAS
+from marketsquare.storage.layouts import ONE_PARTITION, by_days, by_hash
 from marketsquare.storage.scratch import materialize
-from marketsquare.storage.table import ONE_PARTITION, by_days
-from marketsquare.streaming.job import MAX_FILES_PER_BATCH, StreamJob
+from marketsquare.storage.table import PartitionedTable
+from marketsquare.streaming.job import StreamJob
 
 _QUOTE = "struct<quote_time: timestamp_ntz, tick_id: bigint, price: double>"
 
 
+def _first_deliveries(quotes: DataFrame, *memory: PartitionedTable) -> DataFrame:
+    """Each quote once, unless one of the tables holds its ``tick_id``.
+
+    A copy may come at any time and files may land in any order, so no watermark could bound a state store of ids.
+    Tables are the memory instead. Only the quotes' own dates are opened, and Parquet statistics skip other ids.
+    """
+    lowest, highest = quotes.agg(F.min("tick_id"), F.max("tick_id")).first()
+    seen = reduce(DataFrame.union, (table.read_around(quotes).select("tick_id") for table in memory))
+    seen = seen.where(F.col("tick_id").between(lowest, highest))
+    return materialize(quotes.distinct().join(seen, "tick_id", "left_anti"))
+
+
 class IntradayBars(StreamJob):
-    """Builds bars of a few minutes from a feed that arrives in order of publication.
+    """Builds ``bars`` of a few minutes from the feed, in whatever order its files land.
 
-    Quotes published more than ``late_minutes`` after their time are left out. The watermark that bounds the
-    memory for spotting redeliveries runs on the publication time: a copy has its original's, so it is either
-    recognised or already behind the watermark, and a quote stamped in the future cannot push others out.
-    Bars are merged into the table with every batch, so the newest ones are visible before they close.
+    Quotes published more than ``late_minutes`` after their time are left out. All others count once; ``taken``
+    lists them. Bars are merged into the table with every batch, so the newest ones are visible before they close.
     """
 
     input_schema = SCHEMAS["quote_ticks"]
@@ -44,28 +54,13 @@ class IntradayBars(StreamJob):
             " high_price double, low_price double, n_quotes bigint"
         )
         self.bars = self.table("bars", schema, by_days("window_start", partition_days))
-
-    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return (
-            positive_quotes(super().stream(reader, inbox))
-            .where(~is_late(self.late_minutes))
-            .withColumn("published", F.timestamp_micros(clock_micros(F.col("published_at"))))
-            .withWatermark("published", f"{self.late_minutes} minutes")
-            .dropDuplicates(["tick_id", "published"])
-        )
-
-    def start(self, inbox: str, every: str | None = None, max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
-        """Start with one state store per core.
-
-        Spark would open one per shuffle partition and never merge them, so a setting made for large batch jobs
-        would slow down every micro-batch. The stream takes its copy of the setting as it starts.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        with changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(cores)}):
-            return super().start(inbox, every, max_files)
+        taken = "tick_id bigint, quote_time timestamp_ntz"
+        self.taken = self.table("taken", taken, by_days("quote_time", partition_days))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        one_quote_bars = batch.select(
+        on_time = positive_quotes(batch).where(~is_late(self.late_minutes))
+        fresh = _first_deliveries(on_time.select(*QUOTE_COLUMNS), self.taken)
+        one_quote_bars = fresh.select(
             "symbol",
             window_start(F.col("quote_time"), self.bar_minutes).alias("window_start"),
             quote_point().alias("first"),
@@ -74,9 +69,9 @@ class IntradayBars(StreamJob):
             F.col("price").alias("low_price"),
             F.lit(1).alias("n_quotes"),
         )
-        pieces = materialize(one_quote_bars)
-        if not pieces.isEmpty():
-            self.bars.merge(pieces, self._combine, batch_id)
+        # The bars go first: once a quote is taken, a repeated batch no longer sees it as fresh.
+        self.bars.merge(one_quote_bars, self._combine, batch_id)
+        self.taken.append(fresh, batch_id)
 
     @staticmethod
     def _combine(pieces: DataFrame) -> DataFrame:
@@ -101,11 +96,7 @@ class IntradayBars(StreamJob):
 
 
 class QuoteArchive(StreamJob):
-    """Keeps every quote exactly once, in ``archive`` or ``quarantine``, and a ``board`` of latest quotes.
-
-    A copy may come at any time, so no watermark could bound a state store of ids. The tables themselves are
-    the memory instead. Only the batch's own dates are opened, and Parquet statistics skip ids outside its range.
-    """
+    """Keeps every quote exactly once, in ``archive`` or ``quarantine``, and a ``board`` of latest quotes."""
 
     input_schema = SCHEMAS["quote_ticks"]
     _COUNTS = ("n_archived", "n_quarantined", "n_late")
@@ -115,14 +106,10 @@ class QuoteArchive(StreamJob):
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
         self.archive = self.table("archive", self.input_schema, by_days("quote_time", partition_days))
         self.quarantine = self.table("quarantine", self.input_schema, ONE_PARTITION)
-        self.board = self.table("board", f"symbol string, {counts}, last {_QUOTE}", ONE_PARTITION)
+        self.board = self.table("board", f"symbol string, {counts}, last {_QUOTE}", by_hash("symbol"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earliest, latest = batch.agg(F.min("tick_id"), F.max("tick_id")).first()
-        stored = self.archive.read(self.archive.touched_by(batch)).union(self.quarantine.read())
-        seen = stored.select("tick_id").where(F.col("tick_id").between(earliest, latest))
-        fresh = materialize(batch.distinct().join(seen, "tick_id", "left_anti"))
-
+        fresh = _first_deliveries(batch, self.archive, self.quarantine)
         is_valid = is_finite(F.col("price"))
         tallies = fresh.select(
             "symbol",

@@ -1,7 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -9,10 +10,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketsquare.sources.tables import SCHEMAS
+from marketsquare.storage.table import PartitionedTable
 
 PRICES = "ticker string, trade_date date, close_price double"
 
@@ -79,6 +82,24 @@ def export(request_id: int, night: int, **changes: str | None) -> tuple:
     return tuple((fields | changes).values())
 
 
+def rows_rewritten(table: PartitionedTable, update: Callable[[], object]) -> int:
+    """How many of the table's rows lie in new files after the update."""
+    before = table.read().inputFiles()
+    update()
+    return table.read().select(F.input_file_name().alias("file")).where(~F.col("file").isin(before)).count()
+
+
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs the action starts."""
+    group, context = uuid.uuid4().hex, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def connect_duckdb(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of every input table of a data folder."""
     database = duckdb.connect(config={"temp_directory": ""})

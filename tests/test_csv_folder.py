@@ -1,16 +1,18 @@
 """The folder readers against Python's own CSV reader. All texts are made up for these tests."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marketsquare.session import changed_settings
-from marketsquare.sources import large_csv
-from marketsquare.sources.csv_folder import WHOLE_FILE_BYTES_SETTING, blocks_of_texts, read_columns, read_folder
+from marketsquare.sources import record_bounds
+from marketsquare.sources.csv_folder import blocks_of_texts, read_columns, read_folder
 from tests.support import assert_same_rows, frame, write_folder
 
 COLUMNS = {"a": "a", "b": "b"}
@@ -51,11 +53,15 @@ def test_any_written_table_is_read_back(spark, tables, quoting):
     assert_same_rows(parsed_by_spark(blocks), parsed_by_python(files))
 
 
-def test_malformed_text_is_cut_as_python_cuts_it(spark):
+def test_malformed_text_is_cut_into_the_records_that_python_finds(spark):
     chance, pieces = random.Random(0), ("x", " ", ",", ",", '"', '"', "\n", "\r\n")
     files = {f"{number}.csv": "a,b\n" + "".join(chance.choices(pieces, k=40)) for number in range(1_000)}
     blocks = blocks_of_texts(frame(spark, "file_path string, file_text string", files.items()))
-    assert_same_rows(parsed_by_spark(blocks), parsed_by_python(files))
+    # What a field with text after its closing quote stands for is up to Spark's parser.
+    assert_same_rows(parsed_by_spark(blocks).drop(*COLUMNS), [row[:2] for row in parsed_by_python(files)])
+    for block in blocks.collect():
+        expected = [row for row in csv.reader(io.StringIO(files[block.file_path], newline="")) if row]
+        assert [next(csv.reader([record])) for record in [block.header, *block.records]] == expected
 
 
 def test_a_huge_field_does_not_overflow_the_stack(spark):
@@ -64,24 +70,50 @@ def test_a_huge_field_does_not_overflow_the_stack(spark):
     assert (record.a, record.b) == ('say "x",\n' * 100_000, "end")
 
 
-def test_real_files_keep_their_names_and_their_own_headers(spark, tmp_path, caplog):
+def test_real_files_keep_their_names_and_their_own_headers(spark, tmp_path):
     files = {"x (1)+%20.csv": "a,b\n1,2\n", "^Y=X[1].csv": "b,c,a\r\n3,4,5", "deep/er/z.csv": tangled_text(1, 30)}
-    blocks = read_folder(spark, write_folder(tmp_path / "in [box]", files | {"empty.csv": "", "_hidden.csv": "a,b"}))
+    files |= {name: f"a,b\n{name},7" for name in ("_b.csv", ".DJI Ø[1]%20.CSV", "deep/_c.csv", ".old/deep/d.csv")}
+    bookkeeping = dict.fromkeys(("_SUCCESS", ".x.csv.swp", "_temporary/0/part-0.csv"), "a,b\n8,9")
+    folder = write_folder(tmp_path / "in [box]", files | bookkeeping | {"empty.csv": "", "_empty.csv": ""})
+    blocks = read_folder(spark, folder)
     assert_same_rows(parsed_by_spark(blocks), parsed_by_python(files))
-    assert_same_rows(blocks.where("header IS NULL").select("file_path"), [("empty.csv",)])
-    assert "_hidden.csv" in caplog.text
+    assert_same_rows(blocks.where("header IS NULL").select("file_path"), [("empty.csv",), ("_empty.csv",)])
+    assert_same_rows(parsed_by_spark(read_folder(spark, f"{folder}/_b.csv")), [("_b.csv", 1, "_b.csv", "7")])
+
+
+@pytest.mark.parametrize("lines_per_chunk, split_bytes", [(20_000, "128m"), (2, "200")], ids=["small", "large"])
+def test_bytes_are_decoded_and_decompressed_alike_at_any_size(
+    spark, tmp_path, monkeypatch, lines_per_chunk, split_bytes
+):
+    monkeypatch.setattr(record_bounds, "LINES_PER_CHUNK", lines_per_chunk)
+    latin_1 = b"a,b\n" + b'1,"x\ncaf\xe9 closed"\n2,"caf\xe9"\n' * 20
+    contents = {"log.csv": latin_1, "log.csv.gz": gzip.compress(latin_1), "_log.csv.gz": gzip.compress(latin_1)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = parsed_by_spark(read_folder(spark, tmp_path))
+    assert_same_rows(found, parsed_by_python(dict.fromkeys(contents, latin_1.decode(errors="replace"))))
+
+
+def test_a_long_text_among_many_packed_files_spans_tasks(spark, tmp_path):
+    text = "concat('a,b\n', repeat('1,2\n', if(id = 0, 200000, 10))) AS file_text"
+    spark.range(64, numPartitions=32).selectExpr("string(id) AS file_path", text).write.save(f"{tmp_path}/in.parquet")
+    blocks = read_folder(spark, f"{tmp_path}/in.parquet")
+    per_task = dict(blocks.groupBy(F.spark_partition_id()).agg(F.sum(F.size("records"))).collect())
+    assert sum(per_task.values()) == 200_630
+    assert max(per_task.values()) < 2 * 200_630 / spark.sparkContext.defaultParallelism + 20_000
 
 
 @pytest.mark.parametrize("lines_per_chunk", [1, 7])
 def test_a_large_file_is_split_even_inside_quoted_fields(spark, tmp_path, monkeypatch, lines_per_chunk):
-    monkeypatch.setattr(large_csv, "LINES_PER_CHUNK", lines_per_chunk)
+    monkeypatch.setattr(record_bounds, "LINES_PER_CHUNK", lines_per_chunk)
     files = {"one.csv": tangled_text(2, 300), "two.csv": tangled_text(3, 100), "small.csv": "a,b\n1,2\n"}
     folder = write_folder(tmp_path, files | {"blank.csv": "\n" * 200})
-    with changed_settings(spark, {WHOLE_FILE_BYTES_SETTING: "100", "spark.sql.files.maxPartitionBytes": "3000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         blocks = read_folder(spark, folder)
         assert_same_rows(parsed_by_spark(blocks), parsed_by_python(files))
         sizes = dict(blocks.groupBy("file_path").count().collect())
-    assert sizes["one.csv"] > 50 and sizes["small.csv"] == sizes["blank.csv"] == 1
+    assert sizes["one.csv"] > 50 and sizes["blank.csv"] == 1
 
 
 def test_loose_names_ignore_case_and_padding_and_the_first_counts(spark):

@@ -48,6 +48,15 @@ def test_the_log_may_be_a_single_file(spark, tmp_path):
     assert loaded.read("Requests").count() == 0 and loaded.read("UnreadableTimes").first().file_path == "time.csv"
 
 
+def test_further_date_formats_come_before_the_standard_ones(spark, tmp_path):
+    # The first time falls into the hour that the session's zone skips.
+    times = (" 2024-03-10 02:30", "02/01/2024 01:00:00 PM", "2024-05-06 07:08:09", "2024-02-30 10:00")
+    folder = write_folder(tmp_path / "in", {"log.csv": HEADER + "".join(f"{time},A,,EAST,Open\n" for time in times)})
+    loaded = load_request_log(spark, folder, tmp_path / "out", date_formats=["y-MM-dd HH:mm", "dd/MM/y hh:mm:ss a"])
+    expected = [(at(time),) for time in ("2024-03-10 02:30", "2024-01-02 13:00", "2024-05-06 07:08:09")]
+    assert_same_rows(loaded.read("Requests").select("created_at"), expected)
+
+
 def test_exports_may_be_merged_out_of_order_and_again(spark, tmp_path):
     earlier = frame(spark, "service_requests", [export(1, 1), export(2, 1), export(3, 1)])
     later = frame(spark, "service_requests", [export(1, 2, status="Closed"), export(2, 2, borough="N/A")])

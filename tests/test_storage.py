@@ -1,7 +1,7 @@
 """Atomic publication, partitioned tables and scratch space."""
 
+from collections import defaultdict
 from datetime import datetime
-from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from marketsquare.errors import CommitConflict, InputError
 from marketsquare.operators.frequency import total_by
 from marketsquare.session import changed_settings, run_together
-from marketsquare.storage import table as table_module
+from marketsquare.storage import versions
+from marketsquare.storage.layouts import by_hash, by_id_range
 from marketsquare.storage.publication import Publication
 from marketsquare.storage.scratch import materialize, scratch_scope, shared_folder
-from marketsquare.storage.table import PartitionedTable, by_id_range
+from marketsquare.storage.table import PartitionedTable
 from tests.awkward_data import ODD_TICKERS
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_rewritten
 
 COUNTS = "key int, n bigint"
 
@@ -31,6 +32,10 @@ def counts(spark, tmp_path):
     return table
 
 
+def around(table: PartitionedTable, key: int) -> DataFrame:
+    return table.read_around(frame(table.spark, "key int", [(key,)]))
+
+
 def test_a_new_version_replaces_all_tables_and_spares_earlier_readers(spark, tmp_path):
     output = Publication(spark, tmp_path)
     with output.new_version("First") as draft:
@@ -42,7 +47,7 @@ def test_a_new_version_replaces_all_tables_and_spares_earlier_readers(spark, tmp
     assert output.table_names() == ["kept"]
     assert (output.read("kept").count(), earlier.count()) == (3, 2)
     assert [output.current().details[key] for key in ("title", "generated_at")] == ["Second", "2024-05-06 07:08"]
-    assert len(output.unused_folders()) == 2 and output.location("kept") not in output.unused_folders()
+    assert len(output.unused_paths()) == 3 and output.location("kept") not in output.unused_paths()
     with pytest.raises(InputError, match="no table 'dropped'"):
         output.read("dropped")
 
@@ -54,7 +59,7 @@ def test_a_failed_version_is_never_seen(spark, tmp_path):
     with pytest.raises(ZeroDivisionError), output.new_version("Bad") as draft:
         draft.write("rows", spark.range(5))
         raise ZeroDivisionError
-    assert output.read("rows").count() == 2
+    assert output.read("rows").count() == 2 and output.unused_paths() == []
 
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
@@ -72,24 +77,24 @@ def test_csv_keeps_text_and_numbers_exactly(spark, tmp_path):
 
 
 def test_a_replacement_rewrites_only_touched_partitions(spark, counts):
-    untouched = counts.read(["2"]).inputFiles()
+    untouched = around(counts, 2).inputFiles()
     counts.replace(frame(spark, "key int", [(None,), (1,)]), frame(spark, COUNTS, [(1, 7), (1, 8)]))
     assert_same_rows(counts.read(), [(1, 7), (1, 8), (2, 1), (4, 1)])
-    assert counts.read(["2"]).inputFiles() == untouched
-    assert counts.partitions() == {"1", "2"}
+    assert around(counts, 2).inputFiles() == untouched
+    assert [Path(path).name for path in counts.unused_paths()] == ["000000000001.json", "part=0", "part=1"]
 
 
 def test_a_partition_with_a_hot_key_is_written_by_several_tasks(spark, counts):
     with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
         counts.overwrite(spark.range(100_000, numPartitions=8).selectExpr("int(least(id, 2)) AS key", "id AS n"))
-    assert len(counts.read(["2"]).inputFiles()) >= 4 and len(counts.read(["1"]).inputFiles()) == 1
+    assert len(around(counts, 2).inputFiles()) >= 4 and len(around(counts, 1).inputFiles()) == 1
 
 
 def test_a_batch_takes_effect_once(spark, counts):
     added = frame(spark, COUNTS, [(1, 10)])
     for batch_id in (0, 0, 1, 1):
         counts.merge(added, lambda rows: total_by(rows, "key"), batch_id)
-    assert_same_rows(counts.read(["1"]), [(1, 21), (4, 1)])
+    assert_same_rows(around(counts, 1), [(1, 21), (4, 1)])
     with pytest.raises(CommitConflict, match="back at 0"):
         counts.append(added, 0)
 
@@ -100,28 +105,39 @@ def test_a_failed_merge_leaves_the_table_readable(spark, counts):
     assert counts.read().count() == 4
 
 
-def test_small_appends_are_gathered_once(spark, counts, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_LOOSE_FOLDERS", 2)
-    original = set(counts.read(["2"]).inputFiles())
-    for n in (2, 3, 4):
-        counts.append(frame(spark, COUNTS, [(2, n)]))
-    assert_same_rows(counts.read(["2"]), [(2, 1), (2, 2), (2, 3), (2, 4)])
-    files = set(counts.read(["2"]).inputFiles())
-    assert original < files and len(files) == 2
+def test_a_run_removes_its_own_old_versions_but_not_those_of_earlier_runs(spark, tmp_path, monkeypatch):
+    def publish() -> Path:
+        with Publication(spark, tmp_path).new_version("Report") as draft:
+            draft.write("rows", spark.range(1, numPartitions=1))
+        return Path(Publication(spark, tmp_path).location("rows"))
+
+    of_earlier_run = publish()
+    monkeypatch.setattr(versions, "_written", defaultdict(dict))
+    own = [publish() for _ in range(versions.KEPT_VERSIONS + 2)]
+    assert set((tmp_path / "data").iterdir()) == {of_earlier_run, *own[2:]}
+    assert len(list(tmp_path.glob("commits/*.json"))) == 1 + versions.KEPT_VERSIONS
 
 
 def test_a_table_keeps_its_first_layout_and_format(spark, counts):
     reopened = PartitionedTable(spark, counts.root, COUNTS, "pmod(key, 100)", "csv")
     reopened.merge(frame(spark, COUNTS, [(4, 10)]), lambda rows: total_by(rows, "key"))
-    assert_same_rows(counts.read(["1"]), [(1, 1), (4, 11)])
+    assert_same_rows(around(counts, 1), [(1, 1), (4, 11)])
 
 
 def test_new_ids_leave_older_ranges_alone(spark, tmp_path):
-    table = PartitionedTable(spark, tmp_path, "id bigint", partial(by_id_range, column="id"))
-    table.merge(spark.range(0, 100_000, 100), DataFrame.distinct)
-    oldest = table.read(["0"]).inputFiles()
-    table.merge(spark.range(99_000, 120_000, 100), DataFrame.distinct)
-    assert table.read().count() == 1_200 and table.read(["0"]).inputFiles() == oldest
+    table = PartitionedTable(spark, tmp_path, "id bigint", by_id_range("id"))
+    table.merge(spark.range(0, 100_000, 5), DataFrame.distinct)
+    assert rows_rewritten(table, lambda: table.merge(spark.range(99_000, 105_000, 5), DataFrame.distinct)) < 2_000
+    assert table.read().count() == 21_000
+
+
+def test_hashed_partitions_multiply_as_the_table_grows(spark, tmp_path):
+    table, partitions = PartitionedTable(spark, tmp_path, "id bigint", by_hash("id")), []
+    for start, end in ((0, 100), (100, 150), (150, 4_000), (4_000, 5_000), (5_000, 16_000)):
+        table.merge(spark.range(start, end), DataFrame.distinct)
+        partitions.append(len(table.current().folders))
+    assert partitions == [1, 1, 4, 4, 8]
+    assert_same_rows(table.read(), spark.range(16_000))
 
 
 def test_scratch_space_follows_the_sessions_setting(spark, tmp_path):

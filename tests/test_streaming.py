@@ -1,21 +1,24 @@
 """Streaming jobs across late input, restarts and crashes. All input is made up for these tests."""
 
 import os
+import time
 from contextlib import contextmanager
 from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketsquare.operators.frequency import total_by
 from marketsquare.prices.cleaning import by_ticker, daily_closes
 from marketsquare.prices.metrics import add_metrics
-from marketsquare.session import changed_settings
+from marketsquare.storage.layouts import by_hash
+from marketsquare.streaming import job as job_module
 from marketsquare.streaming.alerts import MoveAlerts
 from marketsquare.streaming.backfill import backfill
 from marketsquare.streaming.complaints import OpenRequests, RequestCounts, TrendingCategories
 from marketsquare.streaming.prices import MetricsRefresh, PriceFileLoader, SnapshotRefresh
 from marketsquare.streaming.quotes import IntradayBars, QuoteArchive
-from tests.support import assert_same_rows, at, deliver, download, export, frame, series, write_folder
+from tests.support import assert_same_rows, at, deliver, download, export, frame, rows_rewritten, series, write_folder
 
 
 @pytest.fixture
@@ -35,9 +38,25 @@ def crash_before_commit(table):
         yield
 
 
-def tick(number: int, time: str, price: float | None, delay_minutes: int = 0) -> tuple:
+def tick(number: int, time: str, price: float | None, delay_minutes: int = 0, symbol: str = "AAA") -> tuple:
     quoted = at(f"2024-03-01 {time}")
-    return number, "AAA", quoted, price, 1, quoted + timedelta(minutes=delay_minutes)
+    return number, symbol, quoted, price, 1, quoted + timedelta(minutes=delay_minutes)
+
+
+class Tallies(job_module.StreamJob):
+    """The smallest job that rewrites a table with every batch."""
+
+    input_schema = IntradayBars.input_schema
+
+    def __init__(self, spark, output):
+        super().__init__(spark, output)
+        self.tallies = self.table("tallies", "symbol string, n bigint", by_hash("symbol"))
+
+    def apply(self, batch, batch_id):
+        self.tallies.merge(batch.selectExpr("symbol", "1L AS n"), lambda rows: total_by(rows, "symbol"), batch_id)
+
+    def result(self):
+        return self.tallies.read()
 
 
 def test_only_a_newer_snapshot_replaces_a_history(spark, inbox, tmp_path):
@@ -72,33 +91,75 @@ def test_real_price_files_are_loaded_once_under_their_own_headers(spark, inbox,
     assert job.prices.read().count() == 2
 
 
-def test_a_correction_revises_later_rows_and_spares_older_partitions(spark, inbox, tmp_path):
+def test_hidden_files_are_loaded_once_also_by_a_running_job(spark, inbox, tmp_path, monkeypatch):
+    monkeypatch.setattr(job_module, "HIDDEN_FILE_POLL_SECONDS", 0.2)
+    job = PriceFileLoader(spark, tmp_path / "out")
+    job.run(write_folder(inbox, {"_b.csv": "Date,Ticker,Close\n2024-03-04,B,1\n"}))
+    running = job.start(inbox, every="1 second")
+    write_folder(inbox, {".landing": "Date,Ticker,Close\n2024-03-04,.DJI,2\n"})
+    (inbox / ".landing").rename(inbox / ".DJI.csv")
+    deadline = time.monotonic() + 60
+    while job.coverage.current().number < 2 and time.monotonic() < deadline:
+        time.sleep(0.2)
+    running.processAllAvailable()
+    running.stop()
+    assert_same_rows(job.result().select("ticker", "n_rows"), [("B", 1), (".DJI", 1)])
+
+
+def test_late_and_corrected_closes_revise_their_windows_across_gaps(spark, inbox, tmp_path):
     job = MetricsRefresh(spark, tmp_path / "out", partition_days=30)
-    history = [(*row, at("2024-06-01")) for row in series("A", (100 + step % 7 for step in range(100)))]
-    late = history.pop(60)
-    revisions = [late, (*history[70][:2], 50.0, at("2024-07-01")), (*history[75][:2], 1.0, at("2024-05-01"))]
+    daily, sparse = (series(ticker, (100 + step % 7 for step in range(300))) for ticker in "AB")
+    history = [(*row, at("2024-06-01")) for row in daily + sparse[:28] + sparse[100:102] + sparse[250:280]]
+    revisions = [history.pop(160), (*history[170][:2], 50.0, at("2024-07-01")), (*daily[5][:2], 1.0, at("2024-05-01"))]
+    revisions += [(*row, at("2024-07-01")) for row in (sparse[180], *series("NEW", [1, 2]))]
     deliver(inbox, "daily_prices", history)
     job.run(inbox)
-    oldest = [min(job.metrics.partitions())]
-    untouched = job.metrics.read(oldest).inputFiles()
     deliver(inbox, "daily_prices", revisions)
+    with crash_before_commit(job.extents):
+        job.run(inbox)
     job.run(inbox)
     at_once = add_metrics(daily_closes(frame(spark, "daily_prices", history + revisions)), by_ticker())
     assert_same_rows(job.result(), at_once)
-    assert job.metrics.read(oldest).inputFiles() == untouched
+
+
+def test_one_old_correction_rewrites_a_small_part_of_the_metrics(spark, inbox, tmp_path):
+    job = MetricsRefresh(spark, tmp_path / "out")
+    history = [(*row, at("2024-06-01")) for number in range(100) for row in series(f"T{number}", range(1, 501))]
+    deliver(inbox, "daily_prices", history)
+    job.run(inbox)
+    deliver(inbox, "daily_prices", [(*history[10][:2], 7.0, at("2024-07-01"))])
+    assert 30 <= rows_rewritten(job.metrics, lambda: job.run(inbox)) < len(history) / 10
+
+
+def test_disk_use_stays_flat_over_equal_batches(spark, inbox, tmp_path):
+    job, sizes = Tallies(spark, tmp_path / "out"), []
+    for _ in range(2):
+        for _ in range(10):
+            deliver(inbox, "quote_ticks", [tick(1, "10:00", 1.0)])
+        job.run(inbox, max_files=1)
+        sizes.append(sum(path.stat().st_size for path in (tmp_path / "out" / "tallies").rglob("*")))
+    assert_same_rows(job.result(), [("AAA", 20)])
+    assert sizes[1] <= 1.02 * sizes[0]
+
+
+def test_files_that_land_out_of_order_lose_no_quote(spark, inbox, tmp_path):
+    job = IntradayBars(spark, tmp_path / "out")
+    first = tick(1, "10:30", 1.0)
+    for quote in (first, tick(2, "10:31", 2.0), tick(3, "10:00", 3.0, symbol="BBB"), first):
+        deliver(inbox, "quote_ticks", [quote])
+        job.run(inbox)
+    assert_same_rows(job.result().select("symbol", "close_price", "n_quotes"), [("AAA", 2.0, 2), ("BBB", 3.0, 1)])
 
 
 def test_bars_span_batches_and_ignore_redeliveries(spark, inbox, tmp_path):
     job = IntradayBars(spark, tmp_path / "out")
     old, recent = tick(1, "09:30", 5.0), tick(2, "15:01", 10.0)
     deliver(inbox, "quote_ticks", [old, recent])
-    with changed_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
-        job.run(inbox)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-    assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    job.run(inbox)
     deliver(inbox, "quote_ticks", [old, recent, tick(3, "15:00", 12.0, 10), tick(4, "15:02", 99.0, 11)])
-    with crash_before_commit(job.bars):
-        job.run(inbox)
+    for table in (job.bars, job.taken):
+        with crash_before_commit(table):
+            job.run(inbox)
     job.run(inbox)
     expected = [(at("2024-03-01 09:30"), 5.0, 5.0, 5.0, 5.0, 1), (at("2024-03-01 15:00"), 12.0, 12.0, 10.0, 10.0, 2)]
     assert_same_rows(job.result().drop("symbol"), expected)
@@ -151,13 +212,16 @@ def test_later_exports_withdraw_open_requests(spark, inbox, tmp_path):
     assert_same_rows(job.result().select("borough", "n_open"), [("EAST", 3)])
     changes = [export(1, 3, status="CLOSED"), export(2, 3, borough="WEST"), export(3, 3, status=None), export(4, 1)]
     deliver(inbox, "service_requests", changes)
+    with crash_before_commit(job.open_counts):
+        job.run(inbox)
     job.run(inbox)
     assert_same_rows(job.result().select("borough", "n_open"), [("WEST", 1)])
 
 
 def test_a_backfilled_job_carries_on_from_a_live_inbox(spark, inbox, tmp_path):
     history = frame(spark, "service_requests", [export(1, 1), export(2, 2), export(3, 3)])
-    job = backfill(OpenRequests, history, ["exported_at"], output=tmp_path / "out")
+    job = OpenRequests(spark, tmp_path / "out")
+    backfill(job, history, "exported_at")
     deliver(inbox, "service_requests", [export(1, 4, status="Closed")])
     running = job.start(inbox, every="1 second")
     running.processAllAvailable()
