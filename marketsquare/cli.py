@@ -10,14 +10,15 @@ from marketsquare.catalog import QUERIES
 from marketsquare.errors import InputError
 from marketsquare.functions.calendar import DEFAULT_INTERVAL, DEFAULT_LOOKBACK, INTERVALS, LOOKBACKS
 from marketsquare.plans.ingest import fetch_and_report
-from marketsquare.plans.price_folder import explore_price_folder, load_price_folder
+from marketsquare.plans.price_folder import explore_price_folder, load_price_folder, store_price_folder
 from marketsquare.plans.price_report import build_price_report
 from marketsquare.plans.price_stores import TickerStore
 from marketsquare.plans.request_log import build_request_report, load_request_log
 from marketsquare.prices.inputs import DEFAULT_WATCHLIST
-from marketsquare.quotes.vendor import read_quotes
+from marketsquare.quotes.vendor_files import read_quotes
 from marketsquare.session import build_session
 from marketsquare.storage.publication import Publication
+from marketsquare.storage.table import read_stored
 from marketsquare.streaming.alerts import MoveAlerts
 from marketsquare.streaming.complaints import OpenRequests, RequestCounts, TrendingCategories
 from marketsquare.streaming.prices import MetricsRefresh, PriceFileLoader, SnapshotRefresh
@@ -71,10 +72,15 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
+    def add_date_formats(subparser: argparse.ArgumentParser) -> None:
+        purpose = "a further form of dates in the files, such as yyyy/MM/dd; may be repeated"
+        subparser.add_argument("--date-format", dest="date_formats", action="append", default=[], help=purpose)
+
     for name, (job, purpose, stops_on) in FOLDER_JOBS.items():
         folder_job = command(name, job, purpose)
         folder_job.add_argument("folder", help="CSV file, folder of them, or packed folder ending in .parquet")
         folder_job.add_argument("output", help="folder to publish to")
+        add_date_formats(folder_job)
         if stops_on:
             folder_job.add_argument("--strict", action="store_true", help=f"stop on {stops_on}")
         if job is build_price_report:
@@ -88,34 +94,48 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--period", choices=LOOKBACKS, default=DEFAULT_LOOKBACK)
     fetch.add_argument("--interval", choices=INTERVALS, default=DEFAULT_INTERVAL)
     fetch.add_argument("--quotes-format", choices=("parquet", "csv"), default="parquet")
+    fetch.add_argument("--prices", help="folder of price files to put into the store first")
+    add_date_formats(fetch)
     fetch.add_argument("--strict", action="store_true", help="stop on a repeated ticker and date")
 
     stream = command("stream", _stream, "fold what has landed in an inbox into a job's tables")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("inbox", help="folder in which the input lands")
     stream.add_argument("output", help="folder of the job's tables and checkpoint")
-    stream.add_argument("--every", help='keep running and poll at this interval, such as "1 minute"')
+    afterwards = stream.add_mutually_exclusive_group()
+    afterwards.add_argument("--every", help='keep running and poll at this interval, such as "1 minute"')
+    afterwards.add_argument("--report", help="for snapshots: once caught up, publish the price report to this folder")
 
     query = command("query", _query, "run a named query on a data folder")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir", help="folder that holds the input tables")
     query.add_argument("--output", help="publish the result here instead of showing its first rows")
 
-    show = command("show", _show, "show the first rows of a published table")
-    show.add_argument("output", help="folder that a job published to")
+    show = command("show", _show, "show the first rows of a table that a job published or a stream keeps")
+    show.add_argument("output", help="output folder of the job or stream")
     show.add_argument("table")
 
     command("list", None, "list the named queries")
     return parser
 
 
-def _fetch(spark: SparkSession, quotes: str, quotes_format: str, store: str, **options) -> Publication:
-    vendor = read_quotes(spark, quotes, quotes_format)
-    return fetch_and_report(vendor, store=TickerStore(spark, store), **options).report
+def _fetch(
+    spark: SparkSession, quotes: str, quotes_format: str, store: str, prices: str | None, date_formats: list, **options
+) -> Publication:
+    vendor, histories = read_quotes(spark, quotes, quotes_format), TickerStore(spark, store)
+    if prices:
+        store_price_folder(spark, prices, histories, date_formats)
+    return fetch_and_report(vendor, store=histories, **options).report
 
 
-def _stream(spark: SparkSession, job: str, inbox: str, output: str, every: str | None) -> None:
-    STREAM_JOBS[job](spark, output).start(inbox, every).awaitTermination()
+def _stream(
+    spark: SparkSession, job: str, inbox: str, output: str, every: str | None, report: str | None
+) -> Publication | None:
+    running = STREAM_JOBS[job](spark, output)
+    if report and not isinstance(running, SnapshotRefresh):
+        raise InputError("Only the snapshots job has a report")
+    running.start(inbox, every).awaitTermination()
+    return running.publish_report(report) if report else None
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> Publication | None:
@@ -130,4 +150,5 @@ def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
 
 
 def _show(spark: SparkSession, output: str, table: str) -> None:
-    Publication(spark, output).read(table).show(truncate=False)
+    kept = read_stored(spark, f"{output}/{table}")
+    (Publication(spark, output).read(table) if kept is None else kept).show(truncate=False)

@@ -10,18 +10,21 @@ def collect_in_order(order: Column, value: Column) -> Column:
 
 
 def collect_cells(position: Column, value: Column) -> Column:
-    """The group's numbers with their positions, which count from 0 and must not repeat."""
-    return F.sort_array(F.collect_list(F.struct(position.cast("int").alias("at"), value.alias("value"))))
+    """The group's numbers that have a position, with it. Positions count from 0 and must not repeat."""
+    cell = F.struct(position.cast("int").alias("at"), value.alias("value"))
+    return F.sort_array(F.collect_list(F.when(position.isNotNull(), cell)))
 
 
 def spread_cells(cells: Column, width: Column) -> Column:
-    """Lay out a non-empty result of ``collect_cells`` as ``width`` numbers, with null where there is none."""
+    """Lay out a result of ``collect_cells`` as ``width`` numbers, with null where there is none."""
 
     def gap(length: Column) -> Column:
         return F.array_repeat(F.lit(None).cast("double"), length.cast("int"))
 
+    def filled_before(index: Column) -> Column:
+        return F.coalesce(F.get(cells, index - 1)["at"] + 1, F.lit(0))
+
     def after_gap(cell: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get(cells, index - 1)["at"], F.lit(-1))
-        return F.concat(gap(cell["at"] - previous - 1), F.array(cell["value"]))
+        return F.concat(gap(cell["at"] - filled_before(index)), F.array(cell["value"]))
 
-    return F.concat(F.flatten(F.transform(cells, after_gap)), gap(width - 1 - F.element_at(cells, -1)["at"]))
+    return F.concat(F.flatten(F.transform(cells, after_gap)), gap(width - filled_before(F.size(cells))))

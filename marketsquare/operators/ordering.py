@@ -1,6 +1,7 @@
 """Row numbers and exact quantiles without bringing a table or a group to one task."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,16 +39,25 @@ def sorted_parts(rows: DataFrame, order: Order, keep: Callable[[DataFrame], Data
     return stored.selectExpr("* EXCEPT (_id)", *place)
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, size: str | None = None) -> DataFrame:
-    """Number all rows from 1 in ``order``. The result's partitions hold them in that order.
+def number_rows(
+    rows: DataFrame,
+    order: Order,
+    name: str,
+    size: str | None = None,
+    part: str | None = None,
+    keep: Callable[[DataFrame], DataFrame] = partial(checkpoint, eager=False),
+) -> DataFrame:
+    """Number all rows from 1 in ``order``. Only one count per partition is collected.
 
-    ``size`` names an optional column for the number of rows. Only one count per partition is collected.
+    ``size`` and ``part`` name optional columns for the number of rows and for the range that a row was sorted into.
+    The ranges are stored with ``keep``: a checkpoint holds them in order, and ``materialize`` suits a long table.
     """
-    parts = sorted_parts(rows, order, keep=checkpoint)
+    parts = sorted_parts(rows, order, keep)
     sizes = dict(parts.groupBy("_part").count().collect())
     offsets = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0))
     number = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_part] + _index + 1")
-    return _with_numbers(parts, name, number, size, F.lit(offsets[-1])).drop("_part", "_index")
+    numbered = _with_numbers(parts, name, number, size, F.lit(offsets[-1])).drop("_index")
+    return numbered.withColumnRenamed("_part", part) if part else numbered.drop("_part")
 
 
 def number_within(

@@ -8,14 +8,20 @@ from marketsquare.prices.cleaning import PREVIEW_ROWS, PRICE_COLUMNS, price_cell
 from marketsquare.prices.headings import with_headings
 from marketsquare.prices.pivot import TICKERS_PER_SHEET, WidePrices, require_unique_keys
 from marketsquare.storage.publication import Draft, Publication
-from marketsquare.storage.scratch import checkpoint
+from marketsquare.storage.scratch import materialize
 
 
 def export_sorted(prices: DataFrame, output: str) -> DataFrame:
-    """Publish ``Prices`` as CSV files that, in name order, run by ticker and date; return the numbered rows."""
-    numbered = number_rows(prices, table_order(), "row_no")
+    """Publish ``Prices`` as CSV files that, in order of their paths, run by ticker and date; return the numbered rows.
+
+    Spark numbers files by task, and with too few digits for a large job. So each run of rows that a task reads goes
+    to a folder whose name gives the run's place in the sorted table.
+    """
+    numbered = number_rows(prices, table_order(), "row_no", keep=materialize, part="part")
+    place = F.format_string("%010d-%015d", "part", F.input_file_block_start()).alias("range")
+    ranges = numbered.select(*PRICE_COLUMNS, "row_no", place).sortWithinPartitions("range", "row_no")
     with Publication(prices.sparkSession, output).new_version("Sorted prices") as draft:
-        draft.write("Prices", with_headings(numbered.select(*PRICE_COLUMNS)), "csv")
+        draft.write("Prices", with_headings(ranges.drop("row_no")), "csv", partition_by=["range"])
     return numbered.select("row_no", *PRICE_COLUMNS, (F.col("row_no") <= PREVIEW_ROWS).alias("in_preview"))
 
 
@@ -31,7 +37,7 @@ def export_wide(
     if strict:
         require_unique_keys(prices)
     planned = WidePrices.of(price_cells(prices), tickers_per_sheet)
-    wide = WidePrices(planned.headers, checkpoint(planned.rows))
+    wide = WidePrices(planned.headers, materialize(planned.rows))
     with Publication(prices.sparkSession, output).new_version("Wide prices") as draft:
         write_price_trend(draft, wide)
     return wide

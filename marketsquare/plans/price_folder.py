@@ -1,10 +1,13 @@
 """Jobs on a folder of hand-supplied price files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsquare.errors import InputError
 from marketsquare.plans.price_exports import write_price_trend
+from marketsquare.plans.price_stores import TickerStore
 from marketsquare.prices import files
 from marketsquare.prices.cleaning import preview, price_cells
 from marketsquare.prices.pivot import WidePrices
@@ -12,6 +15,12 @@ from marketsquare.prices.summary import rank_returns, total_returns
 from marketsquare.session import run_together
 from marketsquare.sources.csv_folder import read_folder
 from marketsquare.storage.publication import Publication
+from marketsquare.storage.scratch import materialize
+
+
+def read_price_records(spark: SparkSession, folder: str, date_formats: Sequence[str] = ()) -> DataFrame:
+    """The ``price_records`` of a folder. See ``read_date`` for ``date_formats``."""
+    return files.price_records(read_folder(spark, folder, files.PRICE_FILE_PATTERN), date_formats=date_formats)
 
 
 def require_price_files(records: DataFrame, loaded: DataFrame, folder: str) -> None:
@@ -20,9 +29,9 @@ def require_price_files(records: DataFrame, loaded: DataFrame, folder: str) -> N
         raise InputError(f"No CSV file in {folder} has the columns {', '.join(files.PRICE_FILE_COLUMNS)}")
 
 
-def load_price_folder(spark: SparkSession, folder: str, output: str) -> Publication:
+def load_price_folder(spark: SparkSession, folder: str, output: str, date_formats: Sequence[str] = ()) -> Publication:
     """Publish the folder's readable records as the typed table ``Prices``; fail if no file qualifies."""
-    records = files.price_records(read_folder(spark, folder, files.PRICE_FILE_PATTERN))
+    records = read_price_records(spark, folder, date_formats)
     loaded = Publication(spark, output)
     with loaded.new_version("Loaded prices") as draft:
         draft.write("Prices", files.readable_prices(records))
@@ -30,23 +39,35 @@ def load_price_folder(spark: SparkSession, folder: str, output: str) -> Publicat
     return loaded
 
 
-def quarantine_price_records(spark: SparkSession, folder: str, output: str) -> Publication:
+def store_price_folder(spark: SparkSession, folder: str, store: TickerStore, date_formats: Sequence[str] = ()) -> None:
+    """Let the folder's readable records replace their tickers' histories in a store; fail if no file qualifies."""
+    records = read_price_records(spark, folder, date_formats)
+    prices = materialize(files.readable_prices(records))
+    require_price_files(records, prices, folder)
+    store.replace_histories(prices.select("ticker").distinct(), prices)
+
+
+def quarantine_price_records(
+    spark: SparkSession, folder: str, output: str, date_formats: Sequence[str] = ()
+) -> Publication:
     """Publish the records that loading drops as ``Rejects``, so that their files can be mended."""
-    records = files.price_records(read_folder(spark, folder, files.PRICE_FILE_PATTERN))
+    records = read_price_records(spark, folder, date_formats)
     quarantine = Publication(spark, output)
     with quarantine.new_version("Rejected price records") as draft:
         draft.write("Rejects", files.rejected_records(records))
     return quarantine
 
 
-def explore_price_folder(spark: SparkSession, folder: str, output: str, strict: bool = False) -> Publication:
+def explore_price_folder(
+    spark: SparkSession, folder: str, output: str, strict: bool = False, date_formats: Sequence[str] = ()
+) -> Publication:
     """A first look at price files that are expected to be well-formed.
 
     A file with inexact header names or an unreadable date is refused whole; with ``strict`` it stops the
     job. Publishes ``RefusedFiles``, a five-row ``Preview``, ``PriceTrend`` and the ``ReturnRanking`` of the
     tickers that have at least two rows.
     """
-    prices, refused = files.load_strictly(read_folder(spark, folder, files.PRICE_FILE_PATTERN))
+    prices, refused = files.load_strictly(read_folder(spark, folder, files.PRICE_FILE_PATTERN), date_formats)
     if strict and (example := refused.first()):
         raise InputError(f"{example.file_path} is refused: {example.reason}")
 

@@ -1,5 +1,6 @@
 """The price report: raw data, metrics, summary and the data behind its two charts."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -7,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketsquare.errors import InputError
-from marketsquare.operators.frequency import count_by
+from marketsquare.operators.frequency import total_by
+from marketsquare.operators.skew import in_one_shuffle
 from marketsquare.plans.price_exports import write_price_trend
-from marketsquare.plans.price_folder import require_price_files
+from marketsquare.plans.price_folder import read_price_records, require_price_files
 from marketsquare.prices.cleaning import PRICE_COLUMNS, by_ticker, price_cells
-from marketsquare.prices.files import PRICE_FILE_PATTERN, price_records, readable_prices
-from marketsquare.prices.headings import with_headings
+from marketsquare.prices.files import readable_prices
+from marketsquare.prices.headings import with_headings, without_headings
 from marketsquare.prices.metrics import METRIC_COLUMNS
 from marketsquare.prices.pivot import WidePrices
 from marketsquare.prices.summary import (
@@ -24,7 +26,6 @@ from marketsquare.prices.summary import (
     summarize,
 )
 from marketsquare.session import run_together
-from marketsquare.sources.csv_folder import read_folder
 from marketsquare.storage.publication import Draft, Publication
 from marketsquare.storage.scratch import materialize
 
@@ -32,14 +33,16 @@ REPORT_TITLE = "Price report"
 MAIN_TABLES = ("RawData", "Metrics", "Summary")
 
 
-def report_rows(prices: DataFrame) -> DataFrame:
-    """One row per ticker and day, with everything that the report's tables are cut from.
+def report_rows(cells: DataFrame) -> DataFrame:
+    """Add to ``price_cells`` everything that the report's tables are cut from.
 
     A report never holds a ticker and date twice, and nothing tells which of two closes is right. So a ticker
     with ``repeated_dates`` above zero is withheld whole.
     """
-    repeated_dates = F.count_if(F.col("n_rows") > 1).over(Window.partitionBy("ticker"))
-    return add_summary_inputs(price_cells(prices), by_ticker()).withColumn("repeated_dates", repeated_dates)
+    whole_series = by_ticker().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeated_dates = F.count_if(F.col("n_rows") > 1).over(whole_series)
+    marks = {"repeated_dates": repeated_dates, "is_first": F.row_number().over(by_ticker()) == 1}
+    return add_summary_inputs(cells.withColumns(marks), by_ticker())
 
 
 def publish_price_report(
@@ -56,18 +59,25 @@ def publish_price_report(
     ``charts`` also ``PriceTrend``, ``ReturnRanking`` and the formatted, coloured ``SummaryDisplay``. With
     ``strict``, a ticker that would be withheld stops the job, and the previous report stays.
     """
+    rows = materialize(report_rows(in_one_shuffle(prices, ["ticker"], price_cells)))
     report = Publication(prices.sparkSession, output)
     with report.new_version(REPORT_TITLE, generated_at) as draft:
-        _write_report(draft, materialize(report_rows(prices)), strict, charts, file_format)
+        _write_report(draft, rows, strict, charts, file_format)
     return report
 
 
 def build_price_report(
-    spark: SparkSession, folder: str, output: str, strict: bool = False, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    strict: bool = False,
+    file_format: str = "parquet",
+    date_formats: Sequence[str] = (),
 ) -> Publication:
     """Publish the report on a folder of price files; fail if none of them has the required columns."""
-    records = price_records(read_folder(spark, folder, PRICE_FILE_PATTERN))
-    rows = materialize(report_rows(readable_prices(records)))
+    records = read_price_records(spark, folder, date_formats)
+    # Looking for hot tickers would parse the text twice, so all rows are reduced by ticker and date first.
+    rows = materialize(report_rows(price_cells(readable_prices(records))))
     require_price_files(records, rows, folder)
     report = Publication(spark, output)
     with report.new_version(REPORT_TITLE) as draft:
@@ -76,47 +86,52 @@ def build_price_report(
 
 
 def _write_report(draft: Draft, rows: DataFrame, strict: bool, charts: bool, file_format: str) -> None:
-    withheld = rows.where("repeated_dates > 0").select("ticker", "repeated_dates").distinct()
+    withheld = rows.where("repeated_dates > 0 AND is_first").select("ticker", "repeated_dates")
     if strict and (example := withheld.first()):
         raise InputError(f"{example.ticker!r} has {example.repeated_dates} repeated date(s)")
 
     shown = rows.where("repeated_dates = 0")
-    summary = summarize(shown, "trade_date", "ticker")
-    tables = {
-        "RawData": shown.select(*PRICE_COLUMNS),
-        "Metrics": shown.select(*PRICE_COLUMNS, *METRIC_COLUMNS),
-        "Summary": summary.select("ticker", *SUMMARY_COLUMNS),
-        "Withheld": withheld,
-    }
-
-    def write(named: dict[str, DataFrame]) -> None:
-        draft.write_all({name: with_headings(table) for name, table in named.items()}, file_format)
-
-    def write_tables() -> None:
-        write(tables)
-        draft.write("Manifest", _manifest(draft), file_format)
-
-    def write_ranking() -> None:
+    spark = rows.sparkSession
+
+    def write(**tables: DataFrame) -> None:
+        draft.write_all({name: with_headings(table) for name, table in tables.items()}, file_format)
+
+    def write_rows() -> None:
+        metrics = shown.select(*PRICE_COLUMNS, *METRIC_COLUMNS)
+        write(RawData=shown.select(*PRICE_COLUMNS), Metrics=metrics, Withheld=withheld)
+
+    def write_ranking(summary: DataFrame) -> None:
         ranked = rank_returns(summary)
         display = display_summary(color_returns(ranked)).select("ticker", *SUMMARY_COLUMNS, "color")
-        write({"ReturnRanking": ranked.select("ticker", "total_return", "place"), "SummaryDisplay": display})
+        write(ReturnRanking=ranked.select("ticker", "total_return", "place"), SummaryDisplay=display)
+
+    def write_summary_and_charts() -> None:
+        write(Summary=summarize(shown, "trade_date", "ticker").select("ticker", *SUMMARY_COLUMNS))
+        if charts:
+            summary = without_headings(draft.read("Summary"))
+            run_together(
+                spark,
+                lambda: write_ranking(summary),
+                lambda: write_price_trend(draft, WidePrices.of(shown, tickers=summary.select("ticker"))),
+            )
 
-    chart_data = [write_ranking, lambda: write_price_trend(draft, WidePrices.of(shown))] if charts else []
-    run_together(rows.sparkSession, write_tables, *chart_data)
+    run_together(spark, write_summary_and_charts, write_rows)
+    draft.write("Manifest", _manifest(draft), file_format)
 
 
 def _manifest(draft: Draft) -> DataFrame:
     """Describe the main tables as they were written, not as they were meant to be."""
 
-    def describe(name: str) -> DataFrame:
+    def tallies(name: str) -> DataFrame:
         table = draft.read(name)
-        return count_by(table, "Ticker").agg(
-            F.lit(name).alias("table_name"),
-            F.lit(",".join(table.columns)).alias("column_list"),
-            F.zeroifnull(F.sum("n")).alias("n_rows"),
-            F.count("*").alias("n_tickers"),
-            F.lit(draft.generated_at).alias("generated_at"),
-            F.lit(draft.title).alias("title"),
-        )
-
-    return reduce(DataFrame.unionByName, map(describe, MAIN_TABLES))
+        # The row that weighs nothing gives an empty table its line.
+        weighed = table.selectExpr("Ticker", "1 AS n").union(table.sparkSession.sql("SELECT string(NULL), 0"))
+        return weighed.withColumns({"table_name": F.lit(name), "column_list": F.lit(",".join(table.columns))})
+
+    keys = ("table_name", "column_list")
+    return (
+        total_by(reduce(DataFrame.union, map(tallies, MAIN_TABLES)), *keys, "Ticker")
+        .groupBy(*keys)
+        .agg(F.sum("n").alias("n_rows"), F.count_if(F.col("n") > 0).alias("n_tickers"))
+        .withColumns({"generated_at": F.lit(draft.generated_at), "title": F.lit(draft.title)})
+    )

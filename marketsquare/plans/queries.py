@@ -51,8 +51,8 @@ def sorted_price_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_pivot_all_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export and return the closes with a row per date and a column for every stored ticker."""
-    return price_exports.export_wide(read_prices(spark, data_dir), scratch_folder(spark, "wide-prices")).table()
+    """Export the closes with a row per date and a column for every stored ticker, and return the sheets' rows."""
+    return price_exports.export_wide(read_prices(spark, data_dir), scratch_folder(spark, "wide-prices")).rows
 
 
 def normalize_downloads(spark: SparkSession, data_dir: str) -> DataFrame:

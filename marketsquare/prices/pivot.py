@@ -14,7 +14,7 @@ from marketsquare.functions import csv
 from marketsquare.functions.arrays import collect_cells, collect_in_order, spread_cells
 from marketsquare.operators.joins import null_safe_join
 from marketsquare.operators.ordering import number_rows
-from marketsquare.prices.cleaning import price_cells
+from marketsquare.prices.cleaning import PRICE_COLUMNS, price_cells
 
 TICKERS_PER_SHEET = 2_000
 NO_TICKER = "(no ticker)"
@@ -61,39 +61,46 @@ class WidePrices:
     """The closes of all tickers side by side.
 
     No table can have a column for each of millions of tickers, so the sorted tickers are dealt onto sheets
-    of limited width. ``headers`` has each sheet's ``tickers``; ``rows`` has its ``closes`` by date.
+    of limited width. ``headers`` has each sheet's ``tickers``. ``rows`` has a row for every sheet and every date of
+    the table, with the sheet's ``first_ticker`` and ``last_ticker`` and its ``closes`` in the order of its tickers.
     """
 
     headers: DataFrame
     rows: DataFrame
 
     @classmethod
-    def of(cls, cells: DataFrame, tickers_per_sheet: int = TICKERS_PER_SHEET) -> "WidePrices":
-        """Lay out the ``price_cells`` of a price table."""
-        tickers = cells.select("ticker").distinct()
-        columns = (
-            number_rows(tickers, [F.asc_nulls_last("ticker")], "number", size="n_tickers")
-            .withColumn("sheet_no", F.expr(f"(number - 1) DIV {tickers_per_sheet}"))
-            .selectExpr(
-                "ticker",
-                "sheet_no",
-                f"(number - 1) % {tickers_per_sheet} AS position",
-                f"least({tickers_per_sheet}, n_tickers - sheet_no * {tickers_per_sheet}) AS width",
-            )
+    def of(
+        cls, cells: DataFrame, tickers_per_sheet: int = TICKERS_PER_SHEET, tickers: DataFrame | None = None
+    ) -> "WidePrices":
+        """Lay out the ``price_cells`` of a price table. Pass their distinct ``tickers`` if those are at hand."""
+        tickers = cells.select("ticker").distinct() if tickers is None else tickers
+        columns = number_rows(tickers, [F.asc_nulls_last("ticker")], "number", size="n_tickers").selectExpr(
+            "ticker",
+            f"(number - 1) DIV {tickers_per_sheet} AS sheet_no",
+            f"(number - 1) % {tickers_per_sheet} AS at",
+            f"least({tickers_per_sheet}, n_tickers - sheet_no * {tickers_per_sheet}) AS width",
         )
-        headers = columns.groupBy("sheet_no").agg(
-            collect_in_order(F.col("position"), F.col("ticker")).alias("tickers")
+        headers = columns.groupBy("sheet_no").agg(collect_in_order(F.col("at"), F.col("ticker")).alias("tickers"))
+        # A sheet's two outer tickers are named on every date, which gives it a row even where it has no close.
+        edges = (
+            columns.where("at IN (0, width - 1)")
+            .select("sheet_no", "width", F.struct("at", "ticker").alias("edge"))
+            .withColumn("trade_date", cells.agg(F.collect_set("trade_date")).scalar())
+            .withColumn("trade_date", F.explode("trade_date"))
         )
         rows = (
-            null_safe_join(cells, columns, ["ticker"])
+            null_safe_join(cells.select(*PRICE_COLUMNS, "n_rows"), columns, ["ticker"])
+            .unionByName(edges, allowMissingColumns=True)
             .groupBy("sheet_no", "width", "trade_date")
             .agg(
-                collect_cells(F.col("position"), F.col("close_price")).alias("cells"),
+                F.min("edge")["ticker"].alias("first_ticker"),
+                F.max("edge")["ticker"].alias("last_ticker"),
+                collect_cells(F.col("at"), F.col("close_price")).alias("cells"),
                 F.count_if(F.col("n_rows") > 1).alias("n_refused"),
             )
             .withColumn("closes", spread_cells(F.col("cells"), F.col("width")))
         )
-        return cls(headers, rows.select("sheet_no", "trade_date", "closes", "n_refused"))
+        return cls(headers, rows.select("sheet_no", "first_ticker", "last_ticker", "trade_date", "closes", "n_refused"))
 
     def csv_lines(self) -> DataFrame:
         """Each sheet's CSV lines as ``value``, in one partition: the header, then the dates in order."""
@@ -108,11 +115,11 @@ class WidePrices:
             .select("value", "sheet_no")
         )
 
-    def table(self) -> DataFrame:
-        """A column per ticker if they fit one sheet; otherwise the sheets' rows beside their ``tickers``."""
-        sheets = self.headers.take(2)
-        if len(sheets) > 1:
-            return self.headers.join(self.rows, "sheet_no")
-        names = column_names(sheets[0].tickers if sheets else [])
+    def sheet(self, number: int) -> DataFrame:
+        """One sheet, counted from 0, as a table with a column per ticker."""
+        is_chosen = F.col("sheet_no") == number
+        header = self.headers.where(is_chosen).first()
+        names = column_names(header.tickers if header else [])
         cells = (f"closes[{position}]" for position in range(len(names)))
-        return self.rows.selectExpr("trade_date", *cells, "n_refused").toDF("trade_date", *names, "n_refused")
+        wide = self.rows.where(is_chosen).selectExpr("trade_date", *cells, "n_refused")
+        return wide.toDF("trade_date", *names, "n_refused")

@@ -1,5 +1,7 @@
 """One row per ticker: returns, latest volatility, ranking, colours and display text."""
 
+from statistics import fmean
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -87,7 +89,7 @@ def color_returns(ranked: DataFrame) -> DataFrame:
     value = F.col("total_return")
     count, low, high = ranked.agg(F.count(value), F.min(value), F.max(value)).first()
     in_middle = F.col("place").between((count + 1) // 2, (count + 2) // 2)
-    (median,) = ranked.where(in_middle).agg(F.avg(value)).first()
+    median = fmean(row.total_return for row in ranked.where(in_middle).collect()) if count else None
 
     position = scale_position(value, *(F.lit(anchor).cast("double") for anchor in (low, median, high)))
     return ranked.withColumn("scale_pos", position).withColumn("color", scale_color(F.col("scale_pos")))

@@ -5,8 +5,7 @@ import pytest
 from marketsquare.catalog import QUERIES
 from marketsquare.cli import main
 from marketsquare.storage.publication import Publication
-from marketsquare.streaming.complaints import OpenRequests
-from tests.support import assert_same_rows, deliver, export, write_folder
+from tests.support import assert_same_rows, deliver, download, write_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -17,13 +16,16 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [line.split()[0] for line in lines] == list(QUERIES) and all(line.endswith(".") for line in lines)
 
 
-def test_fetch_builds_a_store_and_a_report(spark, tmp_path, capsys):
+def test_one_report_holds_fetched_and_hand_supplied_prices(spark, tmp_path, capsys):
     quotes = write_folder(tmp_path / "vendor", {"aaa.csv": "Date,Open,Close\n2024-01-31,1,10\n2024-02-01,1,15\n"})
-    output = str(tmp_path / "report")
-    assert main(["fetch", quotes, str(tmp_path / "store"), output, "--tickers=aaa", "--quotes-format=csv"]) == 0
+    own = "Date,Ticker,Close\n2024/01/02,OWN,4\n2024-01-03,OWN,5\n2024-01-03,AAA,1\n"
+    supplied = ["--prices", write_folder(tmp_path / "own", {"own.csv": own}), "--date-format", "yyyy/MM/dd"]
+    store, output = str(tmp_path / "store"), str(tmp_path / "report")
+    assert main(["fetch", quotes, store, output, "--tickers=aaa", "--quotes-format=csv", *supplied]) == 0
     assert Publication(spark, output).location("Summary") in capsys.readouterr().out
     assert main(["show", output, "Summary"]) == 0
-    assert "|AAA   |0.5 " in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "|AAA   |0.5 " in shown and "|OWN   |0.25 " in shown
 
 
 def test_bad_input_ends_with_a_message_and_a_failing_status(tmp_path, capsys):
@@ -38,7 +40,13 @@ def test_a_query_can_be_published(spark, sample_data, tmp_path):
     assert Publication(spark, tmp_path).read("top_categories").count() == 5
 
 
-def test_a_stream_catches_up_and_stops(spark, tmp_path):
-    deliver(tmp_path / "inbox", "service_requests", [export(1, 1)])
-    assert main(["stream", "open-requests", str(tmp_path / "inbox"), str(tmp_path / "out")]) == 0
-    assert_same_rows(OpenRequests(spark, tmp_path / "out").result().select("n_open"), [(1,)])
+def test_a_scheduled_refresh_catches_up_and_publishes_the_whole_report(spark, tmp_path, capsys):
+    deliver(tmp_path / "inbox", "downloads", [download(1, "aaa", [4, 5]), download(2, "bbb", [1, 2])])
+    inbox, output, report = (str(tmp_path / name) for name in ("inbox", "out", "report"))
+    assert main(["stream", "snapshots", inbox, output, "--report", report]) == 0
+    published = Publication(spark, report)
+    assert_same_rows(published.read("ReturnRanking"), [("BBB", 1.0, 1), ("AAA", 0.25, 2)])
+    assert published.read("PriceTrend").count() == 3 and published.read("Manifest").first().generated_at
+    assert main(["show", output, "summary"]) == 0
+    assert "|AAA   |1          |0.25 " in capsys.readouterr().out
+    assert main(["stream", "open-requests", inbox, output, "--report", report]) == 1

@@ -4,6 +4,7 @@ import csv
 from datetime import date, datetime
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from marketsquare.definitions import sql_for
@@ -15,10 +16,22 @@ from marketsquare.plans.price_folder import explore_price_folder, load_price_fol
 from marketsquare.plans.price_report import build_price_report, publish_price_report
 from marketsquare.plans.price_stores import CloseStore, TickerStore
 from marketsquare.prices.files import audit_files
-from marketsquare.quotes.vendor import fetch_prices, quotes_of_bars, read_quotes, typed_tickers
+from marketsquare.quotes.vendor import fetch_prices, typed_tickers
+from marketsquare.quotes.vendor_files import quotes_of_bars, read_quotes
 from marketsquare.sources.csv_folder import read_folder
 from marketsquare.storage.publication import Publication
-from tests.support import PRICES, assert_same_rows, at, connect_duckdb, download, frame, series, write_folder
+from tests.support import (
+    PRICES,
+    assert_same_rows,
+    at,
+    connect_duckdb,
+    download,
+    frame,
+    jobs_run_by,
+    rows_rewritten,
+    series,
+    write_folder,
+)
 
 MARCH_1, MARCH_4 = date(2024, 3, 1), date(2024, 3, 4)
 MIXED_FILES = {
@@ -28,6 +41,7 @@ MIXED_FILES = {
     "d.csv": "Date,Ticker,Close\n",
     "e.csv": "",
     "f.csv": "Date,Ticker,Close\n2024-03-01,TWICE,1\n2024-03-01,TWICE,1\nsoon,TWICE,2\n",
+    "_g.csv": "Date,Ticker,Close\nnever,G,1\n",
     "notes.txt": "Date,Ticker,Close\n2024-03-01,NOTE,1\n",
 }
 
@@ -61,6 +75,10 @@ def test_the_report_on_a_mixed_folder(spark, mixed_folder, tmp_path):
     assert report.current().number == 1 and report.read("Summary").count() == 3
 
 
+def test_the_report_takes_a_bounded_number_of_jobs(spark, sample_data):
+    assert 0 < jobs_run_by(spark, lambda: queries.price_report_build(spark, sample_data)) <= 38
+
+
 def test_the_audit_accounts_for_every_real_file(spark, mixed_folder):
     expected = [
         ("a.csv", "loaded", None, 4, 3),
@@ -69,6 +87,7 @@ def test_the_audit_accounts_for_every_real_file(spark, mixed_folder):
         ("d.csv", "loaded", None, 0, 0),
         ("e.csv", "empty", None, None, None),
         ("f.csv", "loaded", None, 3, 2),
+        ("_g.csv", "loaded", None, 1, 0),
         ("notes.txt", "ignored", None, None, None),
     ]
     assert_same_rows(audit_files(read_folder(spark, mixed_folder)), expected)
@@ -90,10 +109,9 @@ def test_a_header_alone_loads_as_an_empty_table(spark, tmp_path):
 
 def test_exploration_refuses_whole_files(spark, mixed_folder, tmp_path):
     findings = explore_price_folder(spark, mixed_folder, tmp_path / "out")
-    assert_same_rows(
-        findings.read("RefusedFiles").drop("absent_columns"),
-        [("c.csv", "missing_columns", None), ("e.csv", "missing_columns", None), ("f.csv", "bad_date", 3)],
-    )
+    lacking = [("c.csv", "missing_columns", None), ("e.csv", "missing_columns", None)]
+    misdated = [("f.csv", "bad_date", 3), ("_g.csv", "bad_date", 1)]
+    assert_same_rows(findings.read("RefusedFiles").drop("absent_columns"), lacking + misdated)
     assert findings.read("Preview").collect() == [(MARCH_1, "AAA", 10.0), (MARCH_4, "AAA", 12.0), (MARCH_1, "ONE", 5.0)]
     assert_same_rows(findings.read("ReturnRanking"), [("AAA", 2, 0.2, 1)])
     with pytest.raises(InputError, match="is refused"):
@@ -130,7 +148,7 @@ def test_exported_files_in_name_order_are_sorted(spark, tmp_path, tiny_tasks):
     rows = series("b", range(90)) + series("B", range(60)) * 2 + series(None, [1]) + series("Ø", [2])
     export_sorted(frame(spark, PRICES, series("OLD", [1])), tmp_path)
     export_sorted(frame(spark, PRICES, rows), tmp_path)
-    files = csv_rows(Publication(spark, tmp_path).location("Prices"), "part-*")
+    files = csv_rows(Publication(spark, tmp_path).location("Prices"), "*/part-*")
     ordered = sorted(rows, key=lambda row: (row[0] is None, row))
     assert len(files) > 1 and all(file[0] == ["Date", "Ticker", "Close"] for file in files)
     assert [line for file in files for line in file[1:]] == [[str(d), t or "", str(c)] for t, d, c in ordered]
@@ -141,13 +159,24 @@ def test_many_tickers_are_dealt_onto_sheets(spark, tmp_path):
     wide = export_wide(frame(spark, PRICES, rows), tmp_path, tickers_per_sheet=2)
     assert csv_rows(Publication(spark, tmp_path).location("PriceTrend"), "*/part-*") == [
         [["Date", "A", "B,1"], ["2024-01-01", "", "3.0"], ["2024-01-02", "2.0", ""]],
-        [["Date", "C"], ["2024-01-01", "4.0"]],
+        [["Date", "C"], ["2024-01-01", "4.0"], ["2024-01-02", ""]],
     ]
-    assert wide.table().where("n_refused = 1").collect() == [(0, ["A", "B,1"], date(2024, 1, 1), [None, 3.0], 1)]
+    assert wide.rows.where("n_refused = 1").collect() == [(0, "A", "B,1", date(2024, 1, 1), [None, 3.0], 1)]
+    assert wide.sheet(1).columns == ["trade_date", "C", "n_refused"]
+    assert_same_rows(wide.sheet(1), [(date(2024, 1, 1), 4.0, 0), (date(2024, 1, 2), None, 0)])
     with pytest.raises(InputError, match="'A' has 2 closes"):
         export_wide(frame(spark, PRICES, rows), tmp_path, strict=True)
 
 
+@pytest.mark.parametrize("tickers, widths", [(3, [3]), (2_000, [2_000]), (2_001, [2_000, 1])])
+def test_the_wide_table_has_one_form_at_any_width(spark, tmp_path, tickers, widths):
+    day = "DATE '2024-03-01' + int(id % 2) * 3 AS trade_date"
+    rows = export_wide(spark.range(tickers).selectExpr("string(id) AS ticker", day, "1D AS close_price"), tmp_path).rows
+    assert rows.columns == ["sheet_no", "first_ticker", "last_ticker", "trade_date", "closes", "n_refused"]
+    expected = [(sheet, day, width) for sheet, width in enumerate(widths) for day in (MARCH_1, MARCH_4)]
+    assert_same_rows(rows.selectExpr("sheet_no", "trade_date", "size(closes)"), expected)
+
+
 def test_the_wide_table_holds_every_unrepeated_close(spark, awkward_data):
     cells = {}
     for day, ticker, close in connect_duckdb(awkward_data).sql(sql_for("valid_prices")).fetchall():
@@ -156,7 +185,7 @@ def test_the_wide_table_holds_every_unrepeated_close(spark, awkward_data):
     expected = []
     for day, row in cells.items():
         single = {ticker: closes[0] for ticker, closes in row.items() if len(closes) == 1}
-        expected.append((day, *map(single.get, tickers), len(row) - len(single)))
+        expected.append((0, tickers[0], tickers[-1], day, [*map(single.get, tickers)], len(row) - len(single)))
     assert_same_rows(queries.price_pivot_all_tickers(spark, awkward_data), expected)
 
 
@@ -171,6 +200,15 @@ def test_downloads_replace_only_their_own_tickers(spark, tmp_path):
     assert {tuple(file[0]) for file in csv_rows(tmp_path, "data/*/*/*.csv")} == {("Date", "Ticker", "Close")}
 
 
+def test_replacing_three_tickers_rewrites_a_small_part_of_the_store(spark, tmp_path):
+    day = "DATE '2024-01-01' + int(id DIV 1000) AS trade_date"
+    prices = spark.range(200_000).selectExpr("string(id % 1000) AS ticker", day, "1D AS close_price")
+    store, fetched = TickerStore(spark, tmp_path), prices.where("ticker IN ('1', '2', '3')")
+    store.reset(prices)
+    rewritten = rows_rewritten(store.table, lambda: store.replace_histories(fetched[["ticker"]].distinct(), fetched))
+    assert 600 <= rewritten < 25_000 and store.read().count() == 200_000
+
+
 def test_merging_closes_again_changes_nothing(spark, tmp_path):
     store = CloseStore(spark, tmp_path)
     store.upsert(frame(spark, PRICES, [*series("A", [1, 2]), ("A", date(2020, 1, 1), 0.5)]))
@@ -205,11 +243,29 @@ def test_vendor_files_are_read_by_their_best_columns(spark, tmp_path):
         fetch_prices(quotes, typed_tickers(spark, "a"), "3m")
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_each_vendor_file_chooses_its_own_columns(spark, tmp_path, file_format):
+    def land(symbol: str, bar: dict) -> None:
+        getattr(pd.DataFrame([bar]), f"to_{file_format}")(tmp_path / f"{symbol}.{file_format}", index=False)
+
+    land("AAA", {"Date": MARCH_1, "Close": 0.1 + 0.2})
+    land("BBB", {"Adj Close": 2, "Date": at("2024-03-01")})
+    land("CCC", {"Datetime": pd.Timestamp("2024-03-01 23:30", tz="America/Chicago"), "Close": 3.0})
+    land(".DJI", {"Date": MARCH_1, "Close": float("nan"), "Adj Close": 4.0})
+    midnight, late = at("2024-03-01"), at("2024-03-01 23:30")
+    expected = [("AAA", midnight, 0.1 + 0.2), ("BBB", midnight, 2.0), ("CCC", late, 3.0), (".DJI", midnight, None)]
+    assert_same_rows(read_quotes(spark, tmp_path, file_format).drop("tick_id"), expected, tolerance=0)
+
+    land("DDD", {"Date": MARCH_1, "Open": 5.0})
+    with pytest.raises(InputError, match=rf"DDD\.{file_format} lacks .* Close or Adj Close"):
+        read_quotes(spark, tmp_path, file_format)
+
+
 def test_a_null_close_is_not_filled_from_the_adjusted_one(spark):
     schema = "Date date, Datetime timestamp_ntz, Close double, `Adj Close` double"
     bars = frame(spark, schema, [(MARCH_1, at("2024-03-02 01:00"), None, 5.0)])
     assert_same_rows(quotes_of_bars(bars, " aaa"), [(None, "AAA", at("2024-03-01"), None)])
-    with pytest.raises(InputError, match="Close, Adj Close"):
+    with pytest.raises(InputError, match="Close or Adj Close"):
         quotes_of_bars(bars.select("Date"), "aaa")
 
 
