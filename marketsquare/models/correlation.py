@@ -22,9 +22,16 @@ SYMBOLS_PER_BLOCK = 128
 
 
 def pair_correlations(
-    runs: DataFrame, closes: DataFrame, min_days: int = 30, block_size: int = SYMBOLS_PER_BLOCK
+    runs: DataFrame,
+    closes: DataFrame,
+    min_days: int = 30,
+    block_size: int = SYMBOLS_PER_BLOCK,
+    min_correlation: float | None = None,
 ) -> DataFrame:
-    """Pearson's correlation of daily returns over the common dates of every two symbols listed together."""
+    """Pearson's correlation of daily returns over the common dates of every two symbols listed together.
+
+    Pairs below ``min_correlation``, if it is given, do not leave the task that computed them.
+    """
     members = (
         runs.groupBy(sorted_symbols().alias("symbols"))
         .agg(F.min("run_id").alias("list_id"), F.count("*").alias("n_runs"))
@@ -45,7 +52,8 @@ def pair_correlations(
         block, index = tile["block"].to_numpy(), tile["index"].to_numpy()
         a, b = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("block_a", "block_b"))
         days, correlation = _pairwise_pearson(returns[a], returns[b], min_days)
-        i, j = np.nonzero((index[a, None] < index[None, b]) & (days >= min_days))
+        is_high_enough = min_correlation is None or correlation >= min_correlation
+        i, j = np.nonzero((index[a, None] < index[None, b]) & (days >= min_days) & is_high_enough)
         return pa.table(
             {
                 "ticker_a": tile["ticker"].take(a[i]),
@@ -87,7 +95,7 @@ def _pairwise_pearson(left: np.ndarray, right: np.ndarray, min_days: int) -> tup
 
 def moving_together(runs: DataFrame, closes: DataFrame, min_correlation: float = 0.7) -> DataFrame:
     """Group the watched symbols that are linked by chains of high correlations; the lowest names a group."""
-    links = pair_correlations(runs, closes).where(F.col("correlation") >= min_correlation)
+    links = pair_correlations(runs, closes, min_correlation=min_correlation)
     alone = requested_tickers(runs).select("ticker", "ticker")
     edges = links.select("ticker_a", "ticker_b").union(alone).toDF("source", "target")
     members = checkpoint(connected_components(edges))

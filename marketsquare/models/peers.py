@@ -1,8 +1,9 @@
 """Each ticker's most similar tickers, without comparing all pairs.
 
 This is cluster pruning (Chierichetti and others, "Finding near neighbors through cluster pruning", 2007).
-About √n profiles are drawn as leaders. Every profile joins the cell of its nearest leader and is compared
-only with the members of its nearest few cells. How few is measured, not guessed: a sample of tickers is
+About 2√n profiles are drawn as leaders, and a step of k-means moves each one's cell to the centre of its followers,
+which evens out the cells and averages away the leaders' own noise. Every profile joins its nearest cell and is
+compared only with the members of its nearest few. How few is measured, not guessed: a sample of tickers is
 compared with everything, and the search is widened until it comes close enough to their true peers.
 """
 
@@ -10,7 +11,8 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from marketsquare.models.profiles import MAX_MATRIX_CELLS, Profiles
 from marketsquare.operators.frequency import top_per_group
 from marketsquare.storage.scratch import checkpoint
 
+SHORTFALL = 0.018
 TRIAL_TICKERS = 256
 PROFILES_PER_SHARD = 2_048
 
@@ -26,7 +29,7 @@ _PAIR = "ticker string, peer string, similarity double"
 
 
 def similar_tickers(
-    closes: DataFrame, k: int = 5, shortfall: float = 0.018, shard_size: int = PROFILES_PER_SHARD
+    closes: DataFrame, k: int = 5, shortfall: float = SHORTFALL, shard_size: int = PROFILES_PER_SHARD
 ) -> DataFrame:
     """The ``k`` peers of every ticker that has a profile, with the exact similarity of each.
 
@@ -36,19 +39,19 @@ def similar_tickers(
     if profiles.count < 2:
         candidates = closes.sparkSession.createDataFrame([], _PAIR)
     else:
-        candidates = _PeerSearch(profiles, k).candidates(shortfall, shard_size)
+        candidates = PeerSearch(profiles, k, shortfall).candidates(shard_size)
     pairs = candidates.groupBy("ticker", "peer").agg(F.max("similarity").alias("similarity"))
     best = top_per_group(pairs, ["ticker"], [F.desc("similarity"), "peer"], k)
     return best.select("ticker", "place", "peer", "similarity")
 
 
-class _PeerSearch:
+class PeerSearch:
     """The steps of one search. Leaders and trial tickers are drawn by hash, so a rerun finds the same peers."""
 
-    def __init__(self, profiles: Profiles, k: int):
+    def __init__(self, profiles: Profiles, k: int = 5, shortfall: float = SHORTFALL):
         self.k, self.calendar = k, profiles.calendar
         self.rows = profiles.rows.withColumn("draw", F.xxhash64("ticker"))
-        wanted = max(k + 1, min(math.isqrt(profiles.count), MAX_MATRIX_CELLS // len(self.calendar)))
+        wanted = max(k + 1, min(math.isqrt(4 * profiles.count), MAX_MATRIX_CELLS // len(self.calendar)))
 
         # Without the filter, every partition would send its own lowest draws to the one task that picks among them.
         share = 2 * (wanted + TRIAL_TICKERS) / profiles.count
@@ -58,24 +61,46 @@ class _PeerSearch:
         context = self.rows.sparkSession.sparkContext
         self.leaders, self.trials = (
             context.broadcast((_tickers(part), on_calendar(part, self.calendar)))
-            for part in (drawn[: self.cell_count], drawn[self.cell_count :])
+            for part in (drawn[: self.cell_count], drawn[-TRIAL_TICKERS:])
         )
-
-    def candidates(self, shortfall: float, shard_size: int) -> DataFrame:
-        """Each ticker's best leaders, which ensure that it has ``k`` peers, and its best in each probed cell."""
-        routed = checkpoint(self._route(self._probes_needed(shortfall)))
-        with_leaders = routed.select("ticker", F.inline(F.arrays_zip("peer", "similarity")))
-        return self._search(routed, shard_size).unionByName(with_leaders).where("ticker != peer")
+        self.centres = context.broadcast(self._centres())
+        self.routed = checkpoint(self._route(self._probes_needed(shortfall)))
+
+    def candidates(self, shard_size: int) -> DataFrame:
+        """Each ticker's best in each probed cell, and its nearest cells' leaders, which ensure that it has ``k``."""
+        with_leaders = self.routed.select("ticker", F.inline(F.arrays_zip("peer", "similarity")))
+        return self._search(shard_size).unionByName(with_leaders).where("ticker != peer")
+
+    def cell_sizes(self) -> DataFrame:
+        """Each ``cell`` with its ``members`` and the ``askers`` that probe it. The search compares their product."""
+        visits = self.routed.select(F.posexplode("cells").alias("probe", "cell"))
+        return visits.groupBy("cell").agg(F.count("*").alias("askers"), F.expr("count_if(probe = 0) AS members"))
+
+    def _centres(self) -> np.ndarray:
+        """For each leader, the mean direction of the profiles that are nearest to it."""
+        calendar, leaders = self.calendar, self.leaders
+
+        def add_up(rows: pa.RecordBatch) -> dict:
+            matrix = on_calendar(rows, calendar)
+            home = _nearest_cells(matrix, leaders.value[1], rows["draw"].to_numpy())[:, 0]
+            cells = np.unique(home)
+            return {"cell": cells, "total": list((cells[:, None] == home) @ matrix)}
+
+        total = vector_to_array(Summarizer.sum(array_to_vector(F.col("total")))).alias("total")
+        sums = map_slices(self.rows, add_up, "cell bigint, total array<double>").groupBy("cell").agg(total).toArrow()
+        centres = leaders.value[1].copy()
+        centres[sums["cell"].to_numpy()] = np.stack(sums["total"].to_numpy())
+        return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12)
 
     def _probes_needed(self, shortfall: float) -> int:
         """The fewest cells per ticker with which the trial tickers get close enough to their true peers."""
-        k, calendar, leaders, trials = self.k, self.calendar, self.leaders, self.trials
-        options = sorted({min(self.cell_count, math.ceil(3 * 1.5**step)) for step in range(32)})
+        k, calendar, centres, trials = self.k, self.calendar, self.centres, self.trials
+        options = sorted({min(self.cell_count, math.ceil(1.4**step)) for step in range(40)})
 
         def try_options(rows: pa.RecordBatch) -> dict:
             matrix, (tickers, asking) = on_calendar(rows, calendar), trials.value
-            home = _nearest_cells(matrix, leaders, rows["draw"].to_numpy())[:, 0]
-            probe_rank = _nearest_cells(asking, leaders, np.zeros(len(asking), int)).argsort(axis=1)[:, home]
+            home = _nearest_cells(matrix, centres.value, rows["draw"].to_numpy())[:, 0]
+            probe_rank = _nearest_cells(asking, centres.value, np.zeros(len(asking), int)).argsort(axis=1)[:, home]
             similarity = np.where(tickers[:, None] == _tickers(rows), -1.0, asking @ matrix.T)
             best = np.stack([np.sort(np.where(probe_rank < n, similarity, -1.0))[:, -k:] for n in options])
             option, trial, _ = np.indices(best.shape).reshape(3, -1)
@@ -87,12 +112,12 @@ class _PeerSearch:
         return min(probes for probes, mean in quality.items() if mean >= quality[self.cell_count] - shortfall)
 
     def _route(self, probes: int) -> DataFrame:
-        """Add each profile's ``cells``, its own first, and its most similar leaders."""
-        k, calendar, leaders = self.k, self.calendar, self.leaders
+        """Add each profile's ``cells``, its own first, and the leaders of the nearest ones."""
+        k, calendar, leaders, centres = self.k, self.calendar, self.leaders, self.centres
 
         def route(rows: pa.RecordBatch) -> dict:
             matrix, (names, leading) = on_calendar(rows, calendar), leaders.value
-            nearest = _nearest_cells(matrix, leaders, rows["draw"].to_numpy())
+            nearest = _nearest_cells(matrix, centres.value, rows["draw"].to_numpy())
             closest = nearest[:, : k + 1]
             return dict(zip(rows.column_names, rows.columns)) | {
                 "cells": list(nearest[:, :probes]),
@@ -106,13 +131,12 @@ class _PeerSearch:
         )
         return map_slices(self.rows, route, schema)
 
-    def _search(self, routed: DataFrame, shard_size: int) -> DataFrame:
+    def _search(self, shard_size: int) -> DataFrame:
         """Compare each cell's members with those who probe it. A crowded cell is tiled over many tasks."""
         k, calendar = self.k, self.calendar
-        visits = routed.selectExpr("ticker", "dates", "values", "draw", "posexplode(cells) AS (probe, cell)")
-        shards = visits.groupBy("cell").agg(
-            F.ceil(F.count("*") / shard_size).alias("asker_shards"),
-            F.ceil(F.count_if(F.col("probe") == 0) / shard_size).alias("member_shards"),
+        visits = self.routed.selectExpr("ticker", "dates", "values", "draw", "posexplode(cells) AS (probe, cell)")
+        shards = self.cell_sizes().selectExpr(
+            "cell", f"ceil(askers / {shard_size}) AS asker_shards", f"ceil(members / {shard_size}) AS member_shards"
         )
         # An asker visits its row of the cell's grid of tiles; a member also lies in its column.
         tiles = F.expr(
@@ -148,11 +172,10 @@ def _tickers(rows: Rows) -> np.ndarray:
     return np.asarray(rows["ticker"])
 
 
-def _nearest_cells(matrix: np.ndarray, leaders: Broadcast, draw: np.ndarray) -> np.ndarray:
+def _nearest_cells(matrix: np.ndarray, centres: np.ndarray, draw: np.ndarray) -> np.ndarray:
     """All cells by falling similarity to each profile.
 
-    A nudge far below any real difference breaks ties, so that identical profiles spread over their leaders.
+    A nudge far below any real difference breaks ties, so that identical profiles spread over equal cells.
     """
-    leading = leaders.value[1]
-    nudge = np.sin(np.outer(draw % 1_000_003, np.arange(1, len(leading) + 1))) * 1e-12
-    return np.argsort(-(matrix @ leading.T + nudge))
+    nudge = np.sin(np.outer(draw % 1_000_003, np.arange(1, len(centres) + 1))) * 1e-12
+    return np.argsort(-(matrix @ centres.T + nudge))

@@ -21,6 +21,7 @@ from marketsquare.storage.scratch import checkpoint, materialize
 
 # Added to a volatility before taking its logarithm, so that a flat series stays finite.
 VOLATILITY_FLOOR = 0.01
+CLUSTERING_STARTS = 20
 
 
 def _cutoff(rows: DataFrame) -> date | None:
@@ -96,10 +97,14 @@ def score_next_moves(closes: DataFrame) -> DataFrame:
     return rows.where(F.col("trade_date") > cutoff).select("ticker", "trade_date", "went_up", p_up.alias("p_up"))
 
 
-def cluster_tickers(closes: DataFrame, clusters: int = 5, min_returns: int = 30) -> DataFrame:
+def cluster_tickers(
+    closes: DataFrame, clusters: int = 5, min_returns: int = 30, max_scatter: float = 0.25
+) -> DataFrame:
     """Sort tickers into groups by k-means on their ranks in return and in risk.
 
-    Ranks keep a few tenfold prints from claiming whole clusters for themselves.
+    Ranks keep a few tenfold prints from claiming whole clusters for themselves. One start of k-means can end in a poor
+    division, so starts are tried until the squared distances within clusters are at most ``max_scatter`` of the total.
+    If no start gets there, the best one counts.
     """
     growth = F.max_by("close_price", "trade_date") / F.min_by("close_price", "trade_date")
     tickers = checkpoint(
@@ -118,17 +123,32 @@ def cluster_tickers(closes: DataFrame, clusters: int = 5, min_returns: int = 30)
     if points.isEmpty():
         return points.withColumn("cluster_no", F.lit(0))
 
-    model = KMeans(k=clusters, seed=1, tol=0.01).fit(points.select(feature_vector(ranks)))
+    divisions = []
+    for seed in range(1, CLUSTERING_STARTS + 1):
+        divisions.append(_divide(points, ranks, clusters, seed))
+        scatter, centres = min(divisions)
+        if scatter <= max_scatter:
+            break
+    return points.withColumn("cluster_no", _nearest_centre(centres)["cluster_no"])
+
+
+def _divide(points: DataFrame, ranks: list[str], clusters: int, seed: int) -> tuple[float, list[tuple[float, float]]]:
+    """The centres that one start of k-means finds, after the share of squared distance that they leave."""
+    model = KMeans(k=clusters, seed=seed, tol=0.01).fit(points.select(feature_vector(ranks)))
     centres = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+    squares = (F.count("*") * sum(map(F.var_pop, ranks))).alias("squares")
 
     # With few distinct points MLlib may leave clusters empty; the farthest point then founds a new one.
     while True:
-        nearest = _nearest_centre(centres)
-        outermost = F.max(F.struct(nearest["distance"].alias("distance"), *ranks))
-        members = dict(points.groupBy(nearest["cluster_no"]).agg(outermost).collect())
-        distance, *farthest = max(members.values())
-        if len(members) == clusters or distance < 1e-12:
-            return points.withColumn("cluster_no", nearest["cluster_no"])
+        placed = points.withColumn("nearest", _nearest_centre(centres)).select("nearest.*", *ranks)
+        outermost = F.max(F.struct("distance", *ranks)).alias("outermost")
+        members = {row.cluster_no: row for row in placed.rollup("cluster_no").agg(squares, outermost).collect()}
+        whole = members.pop(None)
+        distance, *farthest = whole.outermost
+        if distance < 1e-12:
+            return 0.0, centres
+        if len(members) == clusters:
+            return sum(member.squares for member in members.values()) / whole.squares, centres
         centres = [*(centres[number] for number in sorted(members)), tuple(farthest)]
 
 

@@ -12,16 +12,18 @@ from marketsquare.operators.joins import salted_join
 from marketsquare.operators.series import running_max
 
 
-def as_of_join(probes: DataFrame, facts: DataFrame, key: str, asked_at: str) -> DataFrame:
+def as_of_join(
+    probes: DataFrame, facts: DataFrame, key: str, asked_at: str, key_rows: DataFrame | None = None
+) -> DataFrame:
     """Add to each probe the highest ``value`` among its key's facts known by ``asked_at``, or null.
 
     Probes and facts are never paired: they are laid on one timeline per key, and each probe reads the running
-    maximum. Both sides are read twice, so costly facts should be materialised.
+    maximum. Both sides are read once more to find hot keys, unless ``key_rows`` stands in for them.
     """
     asking = probes.withColumns({"known_at": F.col(asked_at), "_is_probe": F.lit(True)})
     telling = facts.select(key, "known_at", "value", F.lit(False).alias("_is_probe"))
     timeline = asking.unionByName(telling, allowMissingColumns=True)
-    answered = running_max(timeline, [key], ["known_at", "_is_probe"], "value", "_highest")
+    answered = running_max(timeline, [key], ["known_at", "_is_probe"], "value", "_highest", key_rows)
     return answered.where("_is_probe").select(*probes.columns, F.col("_highest").alias("value"))
 
 

@@ -1,6 +1,8 @@
 """Events within a ticker's history. Every function takes ``daily_closes`` and reuses their shuffle."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsquare.functions.numeric import moving_deviation, simple_return
@@ -11,6 +13,12 @@ from marketsquare.prices.summary import RECENT_RETURN_ROWS
 # Differences this small are floating-point noise, not moves.
 NOISE = 1e-9
 
+# New shares per old share in the splits and reverse splits that companies customarily make.
+SPLIT_RATIOS = (1 / 20, 1 / 10, 1 / 5, 1 / 4, 1 / 3, 1 / 2, 3 / 2, 2.0, 3.0, 4.0, 5.0, 10.0, 20.0)
+# In logarithms: the smallest step that is not an ordinary move, and the range of the tolerance around a ratio.
+LARGE_STEP = 0.3
+SPLIT_TOLERANCE = (0.02, 0.1)
+
 
 def frozen_stretches(closes: DataFrame, min_rows: int = 5) -> DataFrame:
     """Runs of at least ``min_rows`` equal closes, which point to a frozen feed and understate volatility."""
@@ -80,27 +88,38 @@ def spikes(closes: DataFrame, deviations: float = 4.0) -> DataFrame:
     )
 
 
-def adjust_for_splits(closes: DataFrame, tolerance: float = 0.1) -> DataFrame:
+def adjust_for_splits(closes: DataFrame, deviations: float = 4.0) -> DataFrame:
     """Detect splits and restate earlier closes in today's shares, so that returns do not count them as losses.
 
-    A split is a close that falls to 1/k of the one before, or in a reverse split rises k-fold, for a whole k
-    of at least 2 and within ``tolerance``. The closes one row further out on both sides must show the same
-    step within twice that, which tells a split from a bad print. ``split_ratio`` is null on other rows.
+    A split is a step by one of the ``SPLIT_RATIOS``, give or take ``deviations`` of the ticker's ordinary daily moves.
+    The closes one row further out on both sides must show the same step within twice that, which tells a split from a
+    bad print. ``split_ratio`` is null on other rows. A large step that is neither, such as a crash or one at the very
+    end of a series, is marked ``doubtful`` and stays as it is.
     """
-    series, close = by_ticker(), F.col("close_price")
-    step, wider_step = F.col("step"), F.col("wider_step")
-    whole = F.when(step >= 1, F.rint(step)).otherwise(1 / F.rint(1 / step))
-    is_split = (whole != 1) & (F.abs(step / whole - 1) <= tolerance) & (F.abs(wider_step / whole - 1) <= 2 * tolerance)
-    later = Window.partitionBy("ticker").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    series, close, step, wider_step = by_ticker(), F.col("close_price"), F.col("step"), F.col("wider_step")
     steps = {
-        "step": F.lag(close).over(series) / close,
-        "wider_step": F.lag(close, 2).over(series) / F.lead(close).over(series),
+        "step": F.ln(F.lag(close).over(series) / close),
+        "wider_step": F.ln(F.lag(close, 2).over(series) / F.lead(close).over(series)),
     }
+    is_large = F.abs(step) >= LARGE_STEP
+    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    usual_move = F.sqrt(F.avg(F.when(~is_large, step * step)).over(whole_series))
+    tolerance = F.least(F.greatest(deviations * usual_move, F.lit(SPLIT_TOLERANCE[0])), F.lit(SPLIT_TOLERANCE[1]))
+
+    def if_it_fits(ratio: float) -> Column:
+        misfit = F.greatest(F.abs(step - math.log(ratio)), F.abs(wider_step - math.log(ratio)) / 2)
+        return F.when(wider_step.isNotNull() & (misfit <= F.col("tolerance")), ratio)
+
+    is_undone = F.abs(wider_step) < F.abs(step) / 2
+    doubtful = F.when(is_undone | F.isnotnull("split_ratio"), False).when(is_large, True).otherwise(False)
+    later = Window.partitionBy("ticker").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
     return (
         closes.withColumns(steps)
-        .withColumn("split_ratio", F.when(is_split, whole))
+        .withColumn("tolerance", tolerance)
+        .withColumn("split_ratio", F.coalesce(*map(if_it_fits, SPLIT_RATIOS)))
         .withColumn("adjusted_close", close / F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
-        .drop(*steps)
+        .withColumn("doubtful", doubtful)
+        .drop(*steps, "tolerance")
     )
 
 

@@ -20,6 +20,7 @@ from marketsquare.functions.numeric import TRADING_DAYS_PER_YEAR, simple_return
 from marketsquare.functions.text import split_symbols
 from marketsquare.operators.as_of import as_of_join, thin_facts
 from marketsquare.operators.joins import salted_join
+from marketsquare.prices.cleaning import by_ticker
 from marketsquare.quotes.ticks import closing_bars, finite_quotes, quote_point
 from marketsquare.storage.scratch import materialize
 
@@ -55,9 +56,10 @@ def run_requests(runs: DataFrame) -> DataFrame:
 
 
 def _quotes_that_matter(requests: DataFrame, ticks: DataFrame, known_at: Column) -> DataFrame:
-    """Each day's last quote and all quotes of the days on which a run asks for the symbol, as stored facts."""
+    """Of the requested symbols, each day's last quote and all quotes of the days on which a run asks, as facts."""
     facts = finite_quotes(ticks).select("symbol", known_at.alias("known_at"), quote_point().alias("value"))
-    return materialize(thin_facts(requests, facts, "symbol", "started_at"))
+    thinned = thin_facts(requests, facts, "symbol", "started_at")
+    return materialize(thinned.join(requests.select("symbol").distinct(), "symbol", "left_semi"))
 
 
 def bars_for_runs(runs: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -117,13 +119,6 @@ def latest_known_quotes(runs: DataFrame, ticks: DataFrame) -> DataFrame:
     return answered.select("run_id", "symbol", "value.tick_id", "value.price", age.alias("age_seconds"))
 
 
-def _closes_in_period(runs: DataFrame, closes: DataFrame) -> DataFrame:
-    requests = run_requests(runs).where(F.isnotnull("first_day"))
-    history = closes.withColumnRenamed("ticker", "symbol")
-    matched = salted_join(requests, history, ["symbol"], "run_id", fan_out=TRADING_DAYS_PER_YEAR)
-    return matched.where("trade_date BETWEEN first_day AND last_day")
-
-
 def price_trends(runs: DataFrame, closes: DataFrame) -> DataFrame:
     """Per run and date, the closes of all the run's symbols side by side, null where one has none.
 
@@ -133,8 +128,10 @@ def price_trends(runs: DataFrame, closes: DataFrame) -> DataFrame:
     # Spark's size estimate does not see that the lists are multiplied, so it must not choose to broadcast them.
     lists = runs.select("run_id", sorted_symbols().alias("symbols"))
     lists = lists.withColumn("day_of_month", F.expr("explode(sequence(1, 31))")).hint("merge")
+    requests, history = run_requests(runs).where(F.isnotnull("first_day")), closes.withColumnRenamed("ticker", "symbol")
     return (
-        _closes_in_period(runs, closes)
+        salted_join(requests, history, ["symbol"], "run_id", fan_out=TRADING_DAYS_PER_YEAR)
+        .where("trade_date BETWEEN first_day AND last_day")
         .withColumn("day_of_month", F.dayofmonth("trade_date"))
         .repartition(*keys)
         .groupBy(*keys, "trade_date")
@@ -145,12 +142,26 @@ def price_trends(runs: DataFrame, closes: DataFrame) -> DataFrame:
 
 
 def _period_returns(runs: DataFrame, closes: DataFrame) -> DataFrame:
-    """The total return of each run's symbols that have at least two closes in its period."""
-    total_return = simple_return(F.max_by("close_price", "trade_date"), F.min_by("close_price", "trade_date"))
+    """The total return of each run's symbols that have at least two closes in its period.
+
+    No run meets a history. It looks up two numbered closes: the last before its period and the last within it.
+    """
+    series = by_ticker()
+    numbered = F.struct(
+        F.row_number().over(series).cast("long").alias("number"),
+        "close_price",
+        F.lead("close_price").over(series).alias("next_close"),
+        F.first("close_price").over(series).alias("first_close"),
+    )
+    facts = closes.select("ticker", "trade_date", numbered).toDF("symbol", "known_at", "value")
+    edges = "stack(2, false, first_day - 1, true, last_day) AS (is_end, day)"
+    probes = run_requests(runs).where(F.isnotnull("first_day")).selectExpr("run_id", "symbol", edges)
+    before, last = (F.max(F.when(F.col("is_end") == is_end, F.col("value"))) for is_end in (False, True))
+    total_return = simple_return(last["close_price"], F.coalesce(before["next_close"], last["first_close"]))
     return (
-        _closes_in_period(runs, closes)
+        as_of_join(probes, facts, "symbol", "day", key_rows=probes.select("symbol"))
         .groupBy("run_id", "symbol")
-        .agg(F.count("*").alias("n_rows"), total_return.alias("total_return"))
+        .agg((last["number"] - F.zeroifnull(before["number"])).alias("n_rows"), total_return.alias("total_return"))
         .where("n_rows >= 2")
     )
 

@@ -2,19 +2,20 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from marketsquare.definitions import sql_for
 from marketsquare.models import queries
 from marketsquare.models.correlation import pair_correlations
 from marketsquare.models.linear import fit_logistic
-from marketsquare.models.peers import similar_tickers
+from marketsquare.models.peers import PeerSearch, similar_tickers
 from marketsquare.models.price_forecasts import cluster_tickers, forecast_volatility
-from marketsquare.models.profiles import factor_loadings
+from marketsquare.models.profiles import Profiles, factor_loadings
 from marketsquare.models.volatility import label_regimes
 from marketsquare.prices.inputs import read_closes
 from marketsquare.sources.tables import read_table
-from tests.support import PRICES, assert_same_rows, connect_duckdb, frame, series
+from tests.support import PRICES, assert_same_rows, connect_duckdb, frame, series, weekdays
 
 
 @pytest.fixture(params=["awkward_data", "sample_data"])
@@ -84,6 +85,19 @@ def test_every_ticker_gets_five_peers_or_all_others(spark, seeds):
     assert np.isclose(found.similarity, 1).sum() == (300 if len(seeds) > 60 else 0)
 
 
+def test_among_thousands_of_tickers_few_pairs_are_compared(spark):
+    count, days, random = 4_000, 100, np.random.default_rng(0)
+    sectors = random.normal(0, 0.01, (80, days))[random.integers(80, size=count)]
+    closes = np.exp((random.normal(0, 0.005, days) + sectors + random.normal(0, 0.01, (count, days))).cumsum(axis=1))
+    columns = {"ticker": np.arange(count).astype(str).repeat(days), "trade_date": weekdays(days) * count}
+    search = PeerSearch(Profiles.of(spark.createDataFrame(pa.table(columns | {"close_price": closes.ravel()}))))
+    assert search.cell_sizes().selectExpr("sum(askers * members)").first()[0] <= 0.05 * count**2
+
+    true_best = np.sort(np.corrcoef(closes[:, 1:] / closes[:, :-1]))[:, -6:-1]
+    found = search.candidates(shard_size=2_048).toPandas().drop_duplicates(["ticker", "peer"])
+    assert found.sort_values("similarity").groupby("ticker").tail(5).similarity.mean() >= true_best.mean() - 0.03
+
+
 def test_a_long_watchlist_is_correlated_in_blocks(spark, sample_data):
     runs, closes = read_table(spark, sample_data, "fetch_runs"), read_closes(spark, sample_data)
     expected = connect_duckdb(sample_data).sql(sql_for(queries.watchlist_correlations)).to_arrow_table()
@@ -153,6 +167,12 @@ def test_a_logistic_fit_survives_separable_rows_and_no_rows(spark):
     assert fit_logistic(rows.limit(0), ["x"], "y") == [0]
 
 
+def scatter_left(clustered: pd.DataFrame) -> float:
+    points = clustered[["return_rank", "risk_rank"]]
+    within = ((points - points.groupby(clustered.cluster_no).transform("mean")) ** 2).to_numpy().sum()
+    return within / ((points - points.mean()) ** 2).to_numpy().sum()
+
+
 def test_clusters_are_five_and_tight(spark, data_dir):
     by_ticker = daily_metrics(data_dir).groupby("ticker")
     growth = by_ticker.close_price.last() / by_ticker.close_price.first()
@@ -161,8 +181,14 @@ def test_clusters_are_five_and_tight(spark, data_dir):
     points = found[["return_rank", "risk_rank"]]
     np.testing.assert_allclose(points, (figures.rank(method="min") - 1) / len(figures))
     assert set(found.cluster_no) == set(range(5))
-    within = ((points - points.groupby(found.cluster_no).transform("mean")) ** 2).to_numpy().sum()
-    assert within <= 0.25 * ((points - points.mean()) ** 2).to_numpy().sum()
+    assert scatter_left(found) <= 0.25
+
+
+def test_a_poor_start_is_not_the_last(spark):
+    random = np.random.default_rng(13)
+    walks = (random.normal(random.normal(0, 0.02), random.uniform(0.005, 0.03), 35).cumsum() for _ in range(30))
+    rows = [row for number, walk in enumerate(walks) for row in series(f"T{number}", 100 * np.exp(walk))]
+    assert scatter_left(cluster_tickers(frame(spark, PRICES, rows), max_scatter=0.18).toPandas()) <= 0.18
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])

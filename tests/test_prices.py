@@ -87,12 +87,26 @@ def test_weekly_volatility_can_be_annualised_by_weeks(spark):
     assert by_weeks == pytest.approx(by_days * math.sqrt(52 / 252))
 
 
-def test_splits_are_undone_but_bad_prints_and_crashes_are_not(spark):
-    closes = [100, 102, 52, 50, 500, 50, 51, 35, 36, 108, 110]
+def test_splits_are_undone_but_bad_prints_are_not(spark):
+    closes = [100, 102, 52, 50, 500, 50, 51, 34, 36, 108, 110]
     adjusted = adjust_for_splits(frame(spark, PRICES, series("A", closes))).orderBy("trade_date").collect()
-    assert {row.close_price: row.split_ratio for row in adjusted if row.split_ratio} == {52: 2, 108: 1 / 3}
-    expected = [150, 153, 156, 150, 1500, 150, 153, 105, 108, 108, 110]
+    assert {row.close_price: row.split_ratio for row in adjusted if row.split_ratio} == {52: 2, 34: 3 / 2, 108: 1 / 3}
+    expected = [100, 102, 104, 100, 1000, 100, 102, 102, 108, 108, 110]
     assert [row.adjusted_close for row in adjusted] == pytest.approx(expected)
+    assert not any(row.doubtful for row in adjusted)
+
+
+def test_crashes_and_unconfirmed_steps_stay_and_are_flagged(spark):
+    rows = [row for low in (2.7, 13, 69) for row in series(f"TO {low}", [100, 100, low, low, low])]
+    adjusted = adjust_for_splits(frame(spark, PRICES, rows + series("LAST", [100, 100, 50]))).collect()
+    assert all(row.adjusted_close == row.close_price and row.split_ratio is None for row in adjusted)
+    assert sorted(row.close_price for row in adjusted if row.doubtful) == [2.7, 13, 50, 69]
+
+
+def test_the_tolerance_for_a_split_follows_the_tickers_volatility(spark):
+    rows = series("CALM", [100, 100, 100, 47, 47, 47]) + series("LIVELY", [97, 99, 100, 47, 48, 49])
+    adjusted = adjust_for_splits(frame(spark, PRICES, rows)).where("trade_date = '2024-01-04'")
+    assert_same_rows(adjusted["ticker", "split_ratio", "doubtful"], [("CALM", None, True), ("LIVELY", 2.0, False)])
 
 
 def test_a_pivot_keeps_gaps_and_refuses_repeats(spark):
