@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketsquare.llm.frames import keyed, with_results
 from marketsquare.operators.joins import broadcast_if_small, salted_join
 from marketsquare.session import derived_session
 from marketsquare.storage.files import Folder, OwnFolder, escape_glob, exact_pattern
 from marketsquare.storage.formats import write_files
-from marketsquare.storage.scratch import materialize, scratch_folder, scratch_scope
+from marketsquare.storage.scratch import materialize, scratch_scope, shared_folder
 
 # Contents that lie in more files than this are fetched without pruning files by name.
 MAX_NAMED_FILES = 10_000
@@ -146,11 +147,17 @@ class ExactDeduplicator:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of a table that ``ExactDeduplicator`` keeps. The table is written out first, to give rows a locator."""
-    spark = docs.sparkSession
-    folder = scratch_folder(spark, "exact-dedup")
-    write_files(docs, f"{folder}/inbox", "parquet")
-    return ExactDeduplicator(spark, f"{folder}/inbox", f"{folder}/state", docs.schema).update().survivors()
+    """The rows of a table that ``ExactDeduplicator`` keeps.
+
+    The texts are written to an inbox first, to give them a locator. That and the stream's state are removed again.
+    """
+    spark, records = docs.sparkSession, keyed(docs)
+    work = OwnFolder(spark, shared_folder(spark), "exact-dedup")
+    write_files(records.selectExpr("key AS doc_id", "record.text"), work.path("inbox"), "parquet")
+    decisions = ExactDeduplicator(spark, work.path("inbox"), work.path("state")).update().decisions()
+    dropped = broadcast_if_small(decisions.where("NOT kept").selectExpr("doc_id AS key"))
+    work.remove()
+    return with_results(records.join(dropped, "key", "left_anti"))
 
 
 def _locator(files: DataFrame) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketsquare.llm.frames import keyed, store, with_results
 from marketsquare.llm.packed import split_words, text_slices
-from marketsquare.operators.joins import salted_join
+from marketsquare.operators.joins import broadcast_if_small, salted_join
 from marketsquare.operators.ordering import number_rows
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -40,6 +40,18 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies:
     separately. The result depends on the rows and the seed alone.
     """
     records = keyed(docs)
+    planned = _plan(records, weights, share, max_copies, seed)
+    return with_results(records.join(planned, "key"), **{name: F.col(name) for name in planned.columns[1:]})
+
+
+def mix_sources(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
+    """The rows of ``docs``, each as often as ``plan_mix`` takes it."""
+    records = keyed(docs)
+    taken = _plan(records, weights, share, max_copies, seed).select("key", "copies").where("copies > 0")
+    return records.join(broadcast_if_small(taken), "key").select(F.inline(F.array_repeat("record", "copies")))
+
+
+def _plan(records: DataFrame, weights: Weights, share: float, max_copies: int, seed: int) -> DataFrame:
     size = F.arrow_udf(_count_words, "long")("record.text")
     sized = store(records.select("key", F.struct("record.source").alias("origin"), size.alias("size")))
     sources = _source_targets(sized, weights, share, max_copies)
@@ -48,19 +60,8 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies:
 
     dealing = f"ceil(documents / {BLOCK_DOCUMENTS}) AS blocks", f"pmod(xxhash64({seed}, key), blocks) AS block"
     units = rated.selectExpr("source_no", *dealing, "key", "size", "rate % 1 AS chance")
-    planned = rated.join(_draw(units, seed), "key")
-    return with_results(
-        records.join(planned, "key"),
-        **{name: F.col(name) for name in ("size", "source_size", "target")},
-        copies=(F.floor("rate") + F.col("chance")).cast("int"),
-    )
-
-
-def mix_sources(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
-    """The rows of ``docs``, each as often as ``plan_mix`` takes it."""
-    wrapped = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
-    planned = plan_mix(wrapped, weights, share, max_copies, seed)
-    return planned.select(F.inline(F.array_repeat("row", "copies")))
+    drawn = rated.join(_draw(units, seed), "key")
+    return drawn.selectExpr("key", "size", "source_size", "target", "int(floor(rate) + chance) AS copies")
 
 
 def _count_words(texts: pa.Array) -> pa.Array:
