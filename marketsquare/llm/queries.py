@@ -40,10 +40,7 @@ def is_held_out() -> Column:
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text as SentencePiece ids, and whether decoding them gives the text back."""
-    tokenizer = default_tokenizer(spark)
-    encoded = _read(spark, data_dir).select("doc_id", "text", tokenizer.encode("text").alias("ids"))
-    restored = tokenizer.decode("ids").eqNullSafe(F.col("text")).alias("round_trip")
-    return encoded.select("doc_id", "ids", F.array_size("ids").cast("long").alias("n_tokens"), restored)
+    return default_tokenizer(spark).tokenize(_read(spark, data_dir).select("doc_id", "text"))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

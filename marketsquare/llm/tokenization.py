@@ -1,23 +1,35 @@
-"""Encoding and decoding with a SentencePiece model, as column functions."""
+"""Encoding and decoding with a SentencePiece model, for tables and as column functions."""
 
 import itertools
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from marketsquare.errors import InputError
-from marketsquare.llm.packed import binary_array, code_points, flat_bytes, list_array, offsets_of, text_slices
+from marketsquare.llm.frames import with_results
+from marketsquare.llm.packed import (
+    binary_array,
+    code_points,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    slice_bounds,
+    text_slices,
+)
 from marketsquare.llm.viterbi import NO_PIECE, Segmenter
 
 WORD_MARK = "▁"
 # The larger a slice, the more of its words repeat and are segmented only once.
 _SLICE_BYTES = 1 << 21
+_SLICE_IDS = 1 << 20
 
 
 class PieceTokenizer:
@@ -29,6 +41,30 @@ class PieceTokenizer:
     def __init__(self, spark: SparkSession, model_path: str | Path):
         self._model = spark.sparkContext.broadcast(read_model(Path(model_path).read_bytes()))
 
+    def tokenize(self, docs: DataFrame) -> DataFrame:
+        """Replace each ``text`` by its ``ids``, their count ``n_tokens``, and ``round_trip``: whether they restore it.
+
+        A null text has null ids and an empty one has none. Each row is encoded alone, so repeated rows get equal ids.
+        Ids leave the worker slice by slice, so this needs less memory than ``encode`` followed by ``decode``.
+        """
+        model = self._model
+
+        def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            codec = _codec(model)
+            for piece in text_slices(batches, limit=_SLICE_BYTES):
+                ids = codec.encode(piece["text"])
+                restored = pc.equal(codec.decode(ids), piece["text"].cast(pa.binary())).fill_null(True)
+                yield pa.record_batch({"record": piece["record"], "ids": ids, "round_trip": restored})
+
+        records = docs.select(F.struct("*").dropFields("text").alias("record"), F.make_valid_utf8("text").alias("text"))
+        schema = StructType([records.schema["record"], *StructType.fromDDL("ids array<int>, round_trip boolean")])
+        return with_results(
+            records.mapInArrow(tokenize, schema),
+            ids=F.col("ids"),
+            n_tokens=F.array_size("ids").cast("long"),
+            round_trip=F.col("round_trip"),
+        )
+
     def encode(self, text: Column | str) -> Column:
         """The ids of a text, the same as the SentencePiece library gives. Null stays null, and "" has no ids."""
         model = self._model
@@ -106,6 +142,10 @@ class Codec:
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
+        bounds = slice_bounds(pc.list_value_length(lists).fill_null(0).to_numpy(), _SLICE_IDS)
+        return pa.concat_arrays([self._decode_slice(lists[first:end]) for first, end in bounds])
+
+    def _decode_slice(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         surfaces = self._surfaces.take(np.where((ids < 0) | (ids >= len(self._surfaces)), self.segmenter.unknown, ids))
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())

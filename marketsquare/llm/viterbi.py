@@ -41,7 +41,7 @@ class _Memo:
         values, missed = self._values[slots], np.flatnonzero(self._keys[slots] != keys)
         if len(missed):
             new, inverse = np.unique(keys[missed], return_inverse=True)
-            values[missed] = np.array([self(key >> 32, key & 0xFFFFFFFF) for key in new.tolist()])[inverse]
+            values[missed] = np.array([self._function(*divmod(key, 1 << 32)) for key in new.tolist()])[inverse]
             self._keys[slots[missed]], self._values[slots[missed]] = keys[missed], values[missed]
         return values
 

@@ -21,12 +21,18 @@ TWICE, ONCE = prose(1, 100), prose(2, 100)
 ROWS = [(1, TWICE, "en", "a"), (1, TWICE, "en", "a"), (1, ONCE, None, None), (None, TWICE, "en", "a"), (None,) * 4]
 CLASHING = "key record row digest spans bucket size score kept shard slot copies locator origin id _metadata".split()
 
+
+def with_decoded_text(tokenized, order):
+    decoded = tokenized.withColumn("text", default_tokenizer(tokenized.sparkSession).decode("ids"))
+    return decoded.select(*(f"`{name}`" for name in order), "round_trip")
+
+
 # Each operator, a result column, and its values for ROWS.
 ANNOTATING = {
     "tokens": (
-        lambda docs: docs.withColumn("absent", default_tokenizer(docs.sparkSession).encode("text").isNull()),
-        "absent",
-        [False, False, False, False, True],
+        lambda docs: default_tokenizer(docs.sparkSession).tokenize(docs).transform(with_decoded_text, docs.columns),
+        "round_trip",
+        [True] * 5,
     ),
     "language": (lambda docs: identify_languages(docs, train_language_model(docs)), "score", [1, 1, 1, 1, 0]),
     "words": (remove_repeated_words, "n_removed", [0, 100, 0, 100, 0]),
