@@ -1,10 +1,11 @@
 """From raw documents to the token ids of a training mix.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All stages read texts
+whole however long they are, pass other columns through whatever their names, treat every row as a document of its own
+even if its id is null or repeats, and give an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketsquare.llm.exact_dedup import drop_exact_copies
 from marketsquare.llm.frames import store
@@ -17,29 +18,45 @@ from marketsquare.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter, or that fit none of the corpus's languages with confidence."""
+    """Drop the texts that have no letter, or that fit none of the corpus's languages with confidence.
+
+    Null and empty texts go. A row without ``lang`` teaches nothing but is judged like any other, and repeated rows
+    share one fate. A table from which no language can be learnt keeps nothing.
+    """
     return drop_unidentified(spread(docs), train_language_model(docs.where(~is_held_out())))
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ in white space at most, keep the smallest id."""
+    """Of texts that differ in white space at most, keep the smallest id.
+
+    Null and empty texts are equal. Of repeated rows one stays, and a null id loses to any other.
+    """
     return drop_exact_copies(docs)
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the smallest id."""
+    """Of each group of near copies, keep the smallest id.
+
+    A text under five words matches only the same words, so null and blank texts form one group. Of repeated rows
+    one stays, and a null id loses to any other.
+    """
     return drop_near_copies(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources' words follow their weights."""
+    """Take each document up to three times, so that the sources' words follow their weights.
+
+    Null is a source, the last. A null or blank text has no words, and repeated rows are drawn separately.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each ``text`` by its ``ids`` and ``n_tokens``; both are null for a null text."""
-    encoded = docs.withColumn("ids", default_tokenizer(spark).encode("text"))
-    return encoded.withColumn("n_tokens", F.array_size("ids").cast("long")).drop("text")
+    """Replace each text by its SentencePiece ids, and say whether decoding them gives it back.
+
+    A null text has null ids and an empty one has none. The copies that the mix made all stay.
+    """
+    return default_tokenizer(spark).tokenize(spread(docs))
 
 
 STAGES = [
