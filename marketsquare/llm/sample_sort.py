@@ -1,19 +1,25 @@
 """A distributed sample sort for billions of small integer records.
 
-Records come from *blocks*, table rows that hold about a million positions each. They travel as packed bytes, one
-Spark row per block and bucket, because a row per record would cost several times the sorting. Each bucket answers
+Records come from *blocks*, table rows that hold some hundred thousand positions each. They travel as packed bytes,
+one Spark row per block and bucket, because a row per record would cost several times the sorting. Each bucket answers
 its records, and the answers are delivered to the blocks that they came from.
+
+Records of one block that have equal keys are combined before the shuffle: one travels, and its *copies* share its
+answer.
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketsquare.llm.frames import store
 from marketsquare.llm.packed import binary_array, flat_bytes, is_first, offsets_of
@@ -21,12 +27,14 @@ from marketsquare.storage.scratch import discard
 
 Columns = list[np.ndarray]
 Block = dict[str, bytes | int]
+# Picks a sample of offsets, each of which stands for the given number of records.
+Draw = Callable[[np.ndarray, int], np.ndarray]
 
-OFFSET_BYTES = 3
-SAMPLES_PER_BUCKET = 32
-# A large sort handles its buckets in this many jobs, so that only a part of the records is on disk at a time.
-WAVES = 4
+OFFSET = np.int32
+SAMPLES_PER_BUCKET = 16
 _KEY_BITS = 42
+# The slot of the rows that list a block's copies. They pass through the sort unchanged.
+_COPIES = -1
 
 
 class Records(NamedTuple):
@@ -41,44 +49,46 @@ class Sort(NamedTuple):
     """What to sort.
 
     ``records`` may give several kinds of record for a block, each with its own form of key. ``splitters`` gives
-    records that have all those forms, as one key per kind. ``widths`` are the bytes of the fields.
+    records that have all those forms, as one key per kind. ``types`` are those of the fields.
     """
 
     records: Callable[[Block], list[Records]]
-    splitters: Callable[[Block, Callable[[np.ndarray], np.ndarray]], list[Columns]]
-    widths: list[int]
-    buckets: int
+    splitters: Callable[[Block, Draw], list[Columns]]
+    types: list[DTypeLike]
+    bucket_records: int
 
 
 class Bucket(NamedTuple):
     """The records between two splitters, or a share of those that equal one. Buckets sort by slot, then share."""
 
-    slot: int
     share: int
     blocks: np.ndarray
     offsets: np.ndarray
     fields: Columns
 
 
-def byte_width(limit: int) -> int:
-    """The bytes that hold any number up to ``limit``."""
-    return max(1, math.ceil(int(limit).bit_length() / 8))
+class Copies(NamedTuple):
+    """The ``offsets`` of a block's records that stayed at home, and for each the one that travelled in its place."""
+
+    offsets: np.ndarray
+    sources: np.ndarray
+
+
+def pack(columns: Columns, types: Sequence[DTypeLike]) -> np.ndarray:
+    """Integer columns as one array of rows."""
+    return np.rec.fromarrays(columns, np.dtype([("", kind) for kind in types]))
 
 
-def pack(columns: Columns, widths: Sequence[int]) -> np.ndarray:
-    """Non-negative integer columns as rows of little-endian bytes."""
-    rows = np.empty(len(columns[0]), [("", f"V{width}") for width in widths])
-    for name, column, width in zip(rows.dtype.names, columns, widths):
-        low_bytes = np.dtype({"names": ["low"], "formats": [f"V{width}"], "itemsize": 8})
-        rows[name] = np.ascontiguousarray(column, "<i8").view(low_bytes)["low"]
-    return rows.view(np.uint8)
+def unpack(parcels: pa.ChunkedArray, types: Sequence[DTypeLike]) -> tuple[np.ndarray, Columns]:
+    """For binary values that hold packed rows: how many each has, and the columns of them all."""
+    data, ends = flat_bytes(parcels.combine_chunks())
+    rows = data.view([("", kind) for kind in types])
+    return np.diff(ends) // rows.itemsize, [rows[name].astype(np.int64) for name in rows.dtype.names]
 
 
-def unpack(data: bytes | np.ndarray, widths: Sequence[int]) -> Columns:
-    """The inverse of ``pack``."""
-    padded, stride = np.append(np.frombuffer(data, np.uint8), np.zeros(sum(widths) + 8, np.uint8)), sum(widths)
-    words = (np.ndarray(len(data) // stride, "<u8", padded, start, stride) for start in offsets_of(widths)[:-1])
-    return [(word & np.uint64(256**width - 1)).view(np.int64) for word, width in zip(words, widths)]
+def parcels_of(rows: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """Packed rows as binary values that start at the rows ``firsts``."""
+    return binary_array(rows.view(np.uint8, np.ndarray), np.append(firsts, len(rows)) * rows.itemsize)
 
 
 def sort_order(columns: Columns) -> np.ndarray:
@@ -109,52 +119,72 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             yield batch.slice(index, 1).to_pylist()[0]
 
 
-def sort_buckets(blocks: DataFrame, sort: Sort, answer: Callable[[Bucket], pa.Table], schema: str) -> list[DataFrame]:
-    """Bring the records into buckets, and store what ``answer`` makes of each bucket: one table per wave."""
-    context = blocks.sparkSession.sparkContext
-    splitters = _choose_splitters(blocks, sort)
-    buckets = len(splitters[0][0]) + 1 if splitters else 1
-    shared = context.broadcast(splitters)
-    widths = [OFFSET_BYTES, *sort.widths]
+def sort_buckets(blocks: DataFrame, sort: Sort, answer: Callable[[Bucket], pa.Table], more_columns: str) -> DataFrame:
+    """Bring the records into buckets, and store what ``answer`` makes of each, with the bucket's ``slot``.
 
-    def open_bucket(parcels: pa.Table) -> pa.Table:
-        parcels = parcels.sort_by([("block", "ascending"), ("kind", "ascending")])
-        data, ends = flat_bytes(parcels["records"].combine_chunks())
-        offsets, *fields = unpack(data, widths)
-        sources = np.repeat(parcels["block"].to_numpy(), np.diff(ends) // sum(widths))
-        return answer(Bucket(parcels["slot"][0].as_py(), parcels["share"][0].as_py(), sources, offsets, fields))
+    An answer has the columns of ``by_block`` and the ``more_columns``.
+    """
+    spark = blocks.sparkSession
+    splitters = spark.sparkContext.broadcast(_choose_splitters(blocks, sort))
+    types, schema = [OFFSET, *sort.types], StructType.fromDDL(f"block long, reply binary, {more_columns}, slot long")
+    no_rows = to_arrow_schema(schema).empty_table()
 
-    def run_wave(first: int, end: int) -> DataFrame:
-        def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in each_block(batches):
-                for kind, records in enumerate(sort.records(block)):
-                    bounds = shared.value[kind] if shared.value else [np.empty(0, np.int64)]
-                    yield _parcels(block["block"], kind, records, bounds, range(first, end), widths)
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_block(batches):
+            for kind, records in enumerate(sort.records(block)):
+                bounds = splitters.value[kind] if splitters.value else [np.empty(0, np.int64)]
+                yield _parcels(block["block"], kind, records, bounds, types)
 
-        parcels = blocks.mapInArrow(scatter, "slot long, share long, block long, kind long, records binary")
-        dealt = parcels.withColumn("task", F.expr("int(slot div 2 + share)")).repartitionById(end - first, "task")
-        return store(dealt.groupBy("task", "slot", "share").applyInArrow(open_bucket, schema))
+    def open_bucket(parcels: pa.Table) -> pa.Table:
+        slot, share = parcels["slot"][0], parcels["share"][0]
+        if slot.as_py() == _COPIES:
+            replies = pa.table({"block": parcels["block"], "reply": parcels["records"]})
+        else:
+            parcels = parcels.sort_by([("block", "ascending"), ("kind", "ascending")])
+            sizes, (offsets, *fields) = unpack(parcels["records"], types)
+            replies = answer(Bucket(share.as_py(), np.repeat(parcels["block"].to_numpy(), sizes), offsets, fields))
+        replies = replies.append_column("slot", pa.repeat(slot, len(replies)))
+        return pa.concat_tables([no_rows, replies], promote_options="default")
 
-    per_wave = max(math.ceil(buckets / WAVES), 3 * context.defaultParallelism)
-    return [run_wave(first, min(first + per_wave, buckets)) for first in range(0, buckets, per_wave)]
+    parcels = blocks.mapInArrow(scatter, "slot long, share long, block long, kind long, records binary")
+    return store(parcels.groupBy("slot", "share").applyInArrow(open_bucket, schema))
 
 
 def _choose_splitters(blocks: DataFrame, sort: Sort) -> list[Columns]:
-    """Evenly spaced keys of a seeded sample, sorted in each form. The driver gets a few dozen keys per bucket."""
-    if sort.buckets < 2:
-        return []
-    per_block = math.ceil(SAMPLES_PER_BUCKET * sort.buckets / blocks.count())
+    """Evenly spaced keys of a seeded sample, sorted in each form. The driver gets a few keys per bucket."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_block(batches):
-            random = np.random.default_rng(block["block"])
-            forms = sort.splitters(block, lambda offsets: random.choice(offsets, per_block * bool(len(offsets))))
+            forms = sort.splitters(block, partial(_draw, block["block"], SAMPLES_PER_BUCKET / sort.bucket_records))
             keys = list(zip(*(np.stack(form, axis=1).tolist() for form in forms)))
             yield pa.record_batch({"forms": pa.array(keys, pa.list_(pa.list_(pa.int64())))})
 
     keys = sorted(blocks.mapInArrow(sample, "forms array<array<long>>").toArrow()["forms"].to_pylist())
-    chosen = [keys[len(keys) * bucket // sort.buckets] for bucket in range(1, sort.buckets) if keys]
-    return [list(np.array(sorted(form)).T) for form in zip(*chosen)]
+    return [list(np.array(sorted(form)).T) for form in zip(*keys[SAMPLES_PER_BUCKET::SAMPLES_PER_BUCKET])]
+
+
+def _draw(seed: int, rate: float, offsets: np.ndarray, weight: int) -> np.ndarray:
+    return np.random.default_rng(seed).choice(offsets, math.ceil(len(offsets) * weight * rate))
+
+
+def _combine(records: Records) -> tuple[np.ndarray, pa.Array]:
+    """The index of the first record of each key, and a parcel that lists the copies. They come in long runs."""
+    keys = pack(records.key, [column.dtype for column in records.key])
+    numbers = parcels_of(keys, np.arange(len(keys))).dictionary_encode().indices.to_numpy()
+    is_new = is_first(np.maximum.accumulate(numbers))
+    firsts, copies = np.flatnonzero(is_new), np.flatnonzero(~is_new)
+    steps = [np.diff(records.offsets[at], prepend=0) for at in (copies, firsts[numbers[copies]])]
+    runs = np.flatnonzero(is_first(*steps))
+    rows = pack([*(step[runs] for step in steps), np.diff(runs, append=len(copies))], [OFFSET] * 3)
+    return firsts, parcels_of(rows, np.zeros(1, int))
+
+
+def _copies_in(parcels: pa.ChunkedArray) -> Copies:
+    pairs = [np.empty((2, 0), np.int64)]
+    for index in range(len(parcels)):
+        _, (*steps, lengths) = unpack(parcels[index : index + 1], [OFFSET] * 3)
+        pairs.append(np.stack([np.repeat(step, lengths).cumsum() for step in steps]))
+    return Copies(*np.concatenate(pairs, axis=1))
 
 
 def _locate(key: Columns, splitters: Columns) -> tuple[np.ndarray, np.ndarray]:
@@ -162,34 +192,30 @@ def _locate(key: Columns, splitters: Columns) -> tuple[np.ndarray, np.ndarray]:
     below, not_above = np.zeros((2, len(key[0])), np.int64)
     tied, groups = np.arange(len(key[0])), np.zeros(len(splitters[0]), np.int64)
     for column, values in zip(key, splitters):
-        bounds, wanted = groups << _KEY_BITS | values, below[tied] << _KEY_BITS | column[tied]
+        bounds, wanted = groups << _KEY_BITS | values, below[tied] << _KEY_BITS | column[tied].astype(np.int64)
         below[tied] = not_above[tied] = found = np.searchsorted(bounds, wanted)
         tied, groups = tied[np.append(bounds, -1)[found] == wanted], np.searchsorted(bounds, bounds)
     not_above[tied] = np.searchsorted(groups, below[tied], "right")
     return below, not_above
 
 
-def _parcels(
-    block: int, kind: int, records: Records, splitters: Columns, wave: range, widths: Sequence[int]
-) -> pa.RecordBatch:
-    """One row per bucket of the wave. A key frequent enough to be n splitters is dealt into n shares."""
-    leading = np.concatenate([[0], splitters[0], [2**_KEY_BITS]])
-    near = np.flatnonzero((records.key[0] >= leading[wave.start]) & (records.key[0] <= leading[wave.stop]))
-    below, not_above = _locate([column[near] for column in records.key], splitters)
+def _parcels(block: int, kind: int, records: Records, splitters: Columns, types: Sequence[DTypeLike]) -> pa.RecordBatch:
+    """One row per bucket, and one for the copies. A key frequent enough to be n splitters is dealt into n shares."""
+    distinct, copies = _combine(records)
+    below, not_above = _locate([column[distinct] for column in records.key], splitters)
     slots = below + not_above
-    chosen = np.flatnonzero((slots >= 2 * wave.start) & (slots < 2 * wave.stop))
-    chosen = chosen[sort_order([slots[chosen]])]
-    offsets = records.offsets[near[chosen]]
-    firsts = np.flatnonzero(is_first(slots[chosen]))
-    heads = chosen[firsts]
-    data = pack([offsets, *records.fields(offsets)], widths)
+    order = np.argsort(slots.astype(np.min_scalar_type(2 * len(splitters[0]))), kind="stable")
+    offsets = records.offsets[distinct[order]]
+    firsts = np.flatnonzero(is_first(slots[order]))
+    heads = order[firsts]
+    shares = zlib.crc32(str(block).encode()) % np.maximum(not_above[heads] - below[heads], 1)
     return pa.record_batch(
         {
-            "slot": slots[heads],
-            "share": block % np.maximum(not_above[heads] - below[heads], 1),
-            "block": np.full(len(heads), block),
-            "kind": np.full(len(heads), kind),
-            "records": binary_array(data, np.append(firsts, len(chosen)) * sum(widths)),
+            "slot": np.append(slots[heads], _COPIES),
+            "share": np.append(shares, block),
+            "block": np.full(len(heads) + 1, block),
+            "kind": np.full(len(heads) + 1, kind),
+            "records": pa.concat_arrays([parcels_of(pack([offsets, *records.fields(offsets)], types), firsts), copies]),
         }
     )
 
@@ -197,7 +223,7 @@ def _parcels(
 class Ranks(NamedTuple):
     """Ranks from 1 to ``limit`` that are on their way back. Those of a slot follow ``starts[slot]``."""
 
-    waves: list[DataFrame]
+    replies: DataFrame
     starts: np.ndarray
     limit: int
 
@@ -207,49 +233,50 @@ def rank_records(blocks: DataFrame, sort: Sort, rank: Callable[[Bucket], np.ndar
 
     def answer(bucket: Bucket) -> pa.Table:
         ranks = rank(bucket)
-        if ranks.max() >= 256**OFFSET_BYTES:
-            raise OverflowError("A bucket is many times its planned size; choose smaller blocks")
         replies = by_block(bucket.blocks, [bucket.offsets, ranks])
-        about = {"slot": bucket.slot, "used": ranks.max() + 1}
-        return pa.table(replies | {name: np.full(len(replies["block"]), value) for name, value in about.items()})
+        return pa.table(replies | {"used": np.full(len(replies["block"]), ranks.max() + 1)})
 
-    waves = sort_buckets(blocks, sort, answer, "block long, reply binary, slot long, used long")
-    used = np.zeros(2 * sort.buckets, np.int64)
-    for slot, count in reduce(DataFrame.union, waves).groupBy("slot").max("used").collect():
-        used[slot] = count
-    return Ranks(waves, offsets_of(used), int(used.sum()))
+    replies = sort_buckets(blocks, sort, answer, "used long")
+    slots, counts = map(np.asarray, replies.where(f"slot != {_COPIES}").groupBy("slot").max("used").toArrow())
+    used = np.bincount(slots, counts).astype(np.int64)
+    return Ranks(replies, offsets_of(used), int(used.sum()))
 
 
 def by_block(blocks: np.ndarray, columns: Columns) -> dict[str, np.ndarray | pa.Array]:
     """Pack small numbers, which are ordered by block, into one ``reply`` per ``block``."""
     firsts = np.flatnonzero(is_first(blocks))
-    ends = np.append(firsts, len(blocks)) * OFFSET_BYTES * len(columns)
-    return {"block": blocks[firsts], "reply": binary_array(pack(columns, [OFFSET_BYTES] * len(columns)), ends)}
+    return {"block": blocks[firsts], "reply": parcels_of(pack(columns, [OFFSET] * len(columns)), firsts)}
 
 
 def deliver(
-    blocks: DataFrame, replies: DataFrame, receive: Callable[[Block, pa.Table], pa.Table], schema: str
+    blocks: DataFrame, replies: DataFrame, receive: Callable[[Block, pa.Table, Copies], pa.Table], schema: str
 ) -> DataFrame:
-    """Store what ``receive`` makes of each block and the replies to it."""
+    """Store what ``receive`` makes of each block, the buckets' replies to it, and its copies."""
 
-    def meet(block: pa.Table, its_replies: pa.Table) -> pa.Table:
-        return receive(block.to_pylist()[0], its_replies)
+    def meet(block: pa.Table, rows: pa.Table) -> pa.Table:
+        lists_copies = rows["slot"].to_numpy() == _COPIES
+        return receive(block.to_pylist()[0], rows.filter(~lists_copies), _copies_in(rows["reply"].filter(lists_copies)))
 
-    return store(blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(meet, schema))
+    addressed = replies.select("block", "slot", "reply").groupBy("block")
+    return store(blocks.groupBy("block").cogroup(addressed).applyInArrow(meet, schema))
 
 
 def deliver_ranks(
-    blocks: DataFrame, ranks: Ranks, receive: Callable[[Block, np.ndarray, np.ndarray], Block], schema: str
+    blocks: DataFrame, ranks: Ranks, receive: Callable[[Block, np.ndarray], Block], schema: str
 ) -> DataFrame:
-    """Store the blocks that ``receive`` makes of each block, its records' offsets and their ranks."""
-    starts = ranks.starts
+    """Store the blocks that ``receive`` makes of each block and the ranks by offset, up to its last record.
+
+    An offset that has no record has rank 0.
+    """
+    starts, rank_type = ranks.starts, np.min_scalar_type(ranks.limit)
 
-    def unpack_ranks(block: Block, replies: pa.Table) -> pa.Table:
-        data, ends = flat_bytes(replies["reply"].combine_chunks())
-        offsets, within = unpack(data, [OFFSET_BYTES] * 2)
-        before = np.repeat(starts[replies["slot"].to_numpy()], np.diff(ends) // (2 * OFFSET_BYTES))
-        return pa.Table.from_pylist([receive(block, offsets, before + within + 1)])
+    def unpack_ranks(block: Block, replies: pa.Table, copies: Copies) -> pa.Table:
+        sizes, (offsets, within) = unpack(replies["reply"], [OFFSET] * 2)
+        found = np.zeros(max(offsets.max(initial=-1), copies.offsets.max(initial=-1)) + 1, rank_type)
+        found[offsets] = np.repeat(starts[replies["slot"].to_numpy()] + 1, sizes) + within
+        found[copies.offsets] = found[copies.sources]
+        return pa.Table.from_pylist([receive(block, found)])
 
-    delivered = deliver(blocks, reduce(DataFrame.union, ranks.waves), unpack_ranks, schema)
-    discard(*ranks.waves)
+    delivered = deliver(blocks, ranks.replies, unpack_ranks, schema)
+    discard(ranks.replies)
     return delivered

@@ -11,7 +11,7 @@ is a few levels deep however long the repeats are. Only *wanted* suffixes, and t
 """
 
 import math
-from functools import reduce
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -22,17 +22,18 @@ from pyspark.sql import functions as F
 from marketsquare.llm.hashing import range_hashes
 from marketsquare.llm.packed import is_first
 from marketsquare.llm.sample_sort import (
+    OFFSET,
     Block,
     Bucket,
     Columns,
+    Copies,
+    Draw,
     Ranks,
     Records,
     Sort,
     by_block,
-    byte_width,
+    deliver,
     deliver_ranks,
-    each_block,
-    pack,
     rank_records,
     sort_buckets,
     sort_order,
@@ -40,34 +41,51 @@ from marketsquare.llm.sample_sort import (
 )
 from marketsquare.storage.scratch import discard
 
-# ``symbols`` are packed numbers from 1; 0 stands for the end. ``wanted`` has a bit for each of the ``size`` offsets.
-BLOCKS = "block long, size long, wanted binary, symbols binary"
+# ``symbols`` are numbers from 1, since 0 stands for the end. ``wanted`` has a bit for each of them.
+BLOCKS = "block long, wanted binary, symbols binary"
 # Prefixes this short are sorted as they are, which ends the recursion.
-DIRECT_DEPTH = 5
+DIRECT_DEPTH = 15
 _EDGE = "struct<block: long, reply: binary, fingerprint: long>"
 
 
 class Text(NamedTuple):
-    """Blocks with symbols up to ``limit``, and about how many buckets all their offsets and the wanted ones fill."""
+    """Blocks, the function that gives a block's symbols and wanted offsets, and the highest possible symbol."""
 
     blocks: DataFrame
+    decode: Callable[[Block], tuple[np.ndarray, np.ndarray]]
     limit: int
-    buckets: float
-    wanted_buckets: float
+    bucket_records: int
 
 
 def make_block(number: int, symbols: np.ndarray, wanted: np.ndarray, limit: int) -> Block:
     """A row of ``BLOCKS``."""
-    packed = pack([symbols], [byte_width(limit)]).tobytes()
-    return {"block": number, "size": len(symbols), "wanted": np.packbits(wanted).tobytes(), "symbols": packed}
+    packed = symbols.astype(np.min_scalar_type(limit), copy=False).tobytes()
+    return {"block": number, "wanted": np.packbits(wanted).tobytes(), "symbols": packed}
 
 
-def repeated_suffixes(text: Text, depth: int) -> DataFrame:
-    """The wanted suffixes that share their first ``depth`` symbols with another; each must be at least that long.
+def text_of(blocks: DataFrame, limit: int, bucket_records: int) -> Text:
+    """The text of rows from ``make_block``. A task will sort about ``bucket_records`` suffixes at a time."""
 
-    A row has a ``block`` and a ``reply`` of packed offsets. Such suffixes are neighbours in the suffix array, where
-    their prefixes are compared by 64-bit fingerprints. As only neighbours meet, the chance of a false match grows
-    with the number of suffixes and not with its square.
+    def decode(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        symbols = np.frombuffer(block["symbols"], np.min_scalar_type(limit))
+        return symbols, np.unpackbits(np.frombuffer(block["wanted"], np.uint8), count=len(symbols)).view(bool)
+
+    return Text(blocks, decode, limit, bucket_records)
+
+
+def period(depth: int) -> int:
+    """Equal strings that lie a multiple of this apart in one block are sampled alike, and so travel only once."""
+    return 1 if depth <= DIRECT_DEPTH else 3 * period(math.ceil(depth / 3))
+
+
+def repeated_suffixes(
+    text: Text, depth: int, homes: DataFrame, receive: Callable[[Block, np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """Find the wanted suffixes that share their first ``depth`` symbols with another; each must be that long.
+
+    The result is what ``receive`` makes of each row of ``homes`` and the offsets of such suffixes in its ``block``.
+    They are neighbours in the suffix array, where their prefixes are compared by 64-bit fingerprints. As only
+    neighbours meet, the chance of a false match grows with the number of suffixes and not with its square.
     """
 
     def compare_neighbours(bucket: Bucket) -> pa.Table:
@@ -80,49 +98,52 @@ def repeated_suffixes(text: Text, depth: int) -> DataFrame:
             reply = by_block(bucket.blocks[row], [bucket.offsets[row]])
             return pa.record_batch(reply | {"fingerprint": fingerprints[row]}).to_struct_array()
 
-        edges = {"slot": [bucket.slot], "share": [bucket.share], "head": edge(order[:1]), "tail": edge(order[-1:])}
+        edges = {"share": [bucket.share], "head": edge(order[:1]), "tail": edge(order[-1:])}
         replies = by_block(bucket.blocks[repeated], [bucket.offsets[repeated]])
         return pa.concat_tables([pa.table(replies), pa.table(edges)], promote_options="default")
 
-    ranked = _rank_samples(text, depth)
-    schema = f"block long, reply binary, slot long, share long, head {_EDGE}, tail {_EDGE}"
-    waves = sort_buckets(ranked.blocks, _merge(text, ranked, depth), compare_neighbours, schema)
-    discard(ranked.blocks)
-    answers = reduce(DataFrame.union, waves)
+    def gather(home: Block, replies: pa.Table, copies: Copies) -> pa.Table:
+        _, offsets = unpack(replies["reply"], [OFFSET])
+        return receive(home, np.flatnonzero(np.bincount(np.concatenate([*offsets, *copies]))))
+
+    ranked, merge = _prepare_merge(text, depth, fingerprints=True)
+    answers = sort_buckets(ranked, merge, compare_neighbours, f"share long, head {_EDGE}, tail {_EDGE}")
+    discard(ranked)
     # This window sees one row per bucket.
-    seams = answers.where("slot IS NOT NULL").withColumn("tail", F.lag("tail").over(Window.orderBy("slot", "share")))
-    across = seams.where("head.fingerprint = tail.fingerprint").select(F.inline(F.array("head", "tail")))
-    return answers.where("slot IS NULL").select("block", "reply").union(across.drop("fingerprint"))
+    seams = answers.where("block IS NULL").withColumn("tail", F.lag("tail").over(Window.orderBy("slot", "share")))
+    across = seams.where("head.fingerprint = tail.fingerprint").select("slot", F.inline(F.array("head", "tail")))
+    replies = answers.where("block IS NOT NULL").select("slot", "block", "reply").union(across.drop("fingerprint"))
+    found = deliver(homes, replies, gather, schema)
+    discard(answers)
+    return found
 
 
 def rank_suffixes(text: Text, depth: int) -> Ranks:
     """The inverse suffix array: a wanted suffix ranks below all whose first ``depth`` symbols are greater."""
-    if depth <= DIRECT_DEPTH:
-        return _name_prefixes(text, depth, samples=False)
-    ranked = _rank_samples(text, depth)
-    ranks = rank_records(ranked.blocks, _merge(text, ranked), lambda bucket: _inverse(_merged_order(bucket)))
-    discard(ranked.blocks)
-    return ranks
 
+    def prefixes(symbols: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, Columns]:
+        padded = np.pad(symbols, (0, depth))
+        return np.flatnonzero(wanted), [padded[step:] for step in range(depth)]
 
-def _symbols(block: Block, limit: int, column: str = "symbols") -> np.ndarray:
-    return np.append(unpack(block[column], [byte_width(limit)])[0], np.zeros(DIRECT_DEPTH + 1, np.int64))
-
+    if depth <= DIRECT_DEPTH:
+        return _name_by_sorting(text, prefixes, depth)
+    ranked, merge = _prepare_merge(text, depth, fingerprints=False)
+    ranks = rank_records(ranked, merge, lambda bucket: _inverse(_merged_order(bucket)))
+    discard(ranked)
+    return ranks
 
-def _wanted(block: Block) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(block["wanted"], np.uint8), count=block["size"] + 3).view(bool)
 
+def _at_samples(values: np.ndarray, *shifts: int) -> Columns:
+    """The values some places after the samples, in the order of the shorter string, and 0 outside the block.
 
-def _sample_offsets(block: Block) -> np.ndarray:
-    """The samples in the order of the shorter string. The last triple of each half reaches the block's end."""
-    starts = np.arange(0, block["size"] + 1, 3)
-    return np.concatenate([starts + 1, starts + 2])
+    The last triple of each half of that string reaches the block's end.
+    """
+    padded, half = np.pad(values, (2, 6)), len(values) // 3 + 1
+    return [np.concatenate([padded[2 + kind + shift :: 3][:half] for kind in (1, 2)]) for shift in shifts]
 
 
-def _shorter_block(block: Block, names: np.ndarray, limit: int) -> Block:
-    wanted = _wanted(block)
-    needed = wanted | np.roll(wanted, 1) | np.roll(wanted, 2)
-    return make_block(block["block"], names, needed[_sample_offsets(block)], limit)
+def _needed_samples(wanted: np.ndarray) -> np.ndarray:
+    return np.logical_or.reduce(_at_samples(wanted, -2, -1, 0))
 
 
 def _inverse(order: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
@@ -131,98 +152,100 @@ def _inverse(order: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
     return placed
 
 
-def _name_prefixes(text: Text, length: int, samples: bool) -> Ranks:
-    """Rank the first ``length`` symbols of the sample suffixes, or of the wanted ones. Equal ones get one name."""
-    limit = text.limit
+def _name_by_sorting(
+    text: Text, strings: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, Columns]], length: int
+) -> Ranks:
+    """Rank strings, which a block gives as their offsets and a column per symbol. Equal ones get one name."""
+    decode = text.decode
 
     def records(block: Block) -> list[Records]:
-        symbols = _symbols(block, limit)
-        offsets = _sample_offsets(block) if samples else np.flatnonzero(_wanted(block))
+        offsets, columns = strings(*decode(block))
 
-        def prefixes(chosen: np.ndarray) -> Columns:
-            return [symbols[step:][chosen] for step in range(length)]
+        def fields(at: np.ndarray) -> Columns:
+            return [column[at] for column in columns]
 
-        return [Records(offsets, prefixes(offsets), prefixes)]
+        return [Records(offsets, fields(offsets), fields)]
 
-    def splitters(block: Block, draw) -> list[Columns]:
-        return [kind.fields(draw(kind.offsets)) for kind in records(block)]
+    def splitters(block: Block, draw: Draw) -> list[Columns]:
+        offsets, columns = strings(*decode(block))
+        at = draw(offsets, math.ceil(length / 5))
+        return [[column[at] for column in columns]]
 
     def name(bucket: Bucket) -> np.ndarray:
         order = sort_order(bucket.fields)
         return _inverse(order, np.cumsum(is_first(*(field[order] for field in bucket.fields))) - 1)
 
-    buckets = math.ceil(text.buckets * 2 / 3 if samples else text.wanted_buckets)
-    return rank_records(text.blocks, Sort(records, splitters, [byte_width(limit)] * length, buckets), name)
+    sort = Sort(records, splitters, [np.min_scalar_type(text.limit)] * length, text.bucket_records)
+    return rank_records(text.blocks, sort, name)
 
 
-def _rank_samples(text: Text, depth: int) -> Text:
-    """Steps 1 and 2: the blocks with the ``ranks`` of their samples, and the limit of those ranks."""
-    limit, base = text.limit, text.limit + 1
-    sizes = text.buckets * 2 / 3, text.wanted_buckets * 2 / 3
-    if byte_width(base**3) <= 4:
+def _rank_samples(text: Text, depth: int) -> Ranks:
+    """Steps 1 and 2: the ranks of the needed samples, by their place in the shorter string."""
+    decode, base = text.decode, text.limit + 1
+
+    def name_by_value(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        symbols, wanted = decode(block)
+        first, second, third = _at_samples(symbols, 0, 1, 2)
+        return (first.astype(np.uint32) * base + second) * base + third + 1, _needed_samples(wanted)
+
+    if base**3 < 2**32:
         # Read as a number, a triple of bytes already is a name in the right order.
-        def name_by_value(batches):
-            for block in each_block(batches):
-                symbols, at = _symbols(block, limit), _sample_offsets(block)
-                names = (symbols[at] * base + symbols[at + 1]) * base + symbols[at + 2] + 1
-                yield pa.RecordBatch.from_pylist([_shorter_block(block, names, base**3)])
+        return rank_suffixes(text._replace(decode=name_by_value, limit=base**3), math.ceil(depth / 3))
 
-        named = text.blocks.mapInArrow(name_by_value, BLOCKS)
-        ranks = rank_suffixes(Text(named, base**3, *sizes), math.ceil(depth / 3))
-    else:
-        triples = _name_prefixes(text, 3, samples=True)
-        name_limit = triples.limit
+    def triples(symbols: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, Columns]:
+        columns = _at_samples(symbols, 0, 1, 2)
+        return np.arange(len(columns[0])), columns
 
-        def name_by_rank(block: Block, offsets: np.ndarray, names: np.ndarray) -> Block:
-            places = offsets // 3 + (offsets % 3 - 1) * (len(offsets) // 2)
-            return _shorter_block(block, _inverse(places, names), name_limit)
+    names = _name_by_sorting(text, triples, 3)
+    limit = names.limit
 
-        named = deliver_ranks(text.blocks.drop("symbols"), triples, name_by_rank, BLOCKS)
-        ranks = rank_suffixes(Text(named, name_limit, *sizes), math.ceil(depth / 3))
-        discard(named)
-    rank_limit = ranks.limit
+    def shorter_block(block: Block, own_names: np.ndarray) -> Block:
+        return make_block(block["block"], own_names, _needed_samples(decode(block)[1]), limit)
 
-    def add_ranks(block: Block, places: np.ndarray, values: np.ndarray) -> Block:
-        sample_ranks = np.zeros(2 * (block["size"] // 3 + 1), np.int64)
-        sample_ranks[places] = values
-        return block | {"ranks": pack([sample_ranks], [byte_width(rank_limit)]).tobytes()}
+    named = deliver_ranks(text.blocks, names, shorter_block, BLOCKS)
+    ranks = rank_suffixes(text_of(named, limit, text.bucket_records), math.ceil(depth / 3))
+    discard(named)
+    return ranks
 
-    return Text(deliver_ranks(text.blocks, ranks, add_ranks, f"{BLOCKS}, ranks binary"), rank_limit, *sizes)
 
+def _prepare_merge(text: Text, depth: int, fingerprints: bool) -> tuple[DataFrame, Sort]:
+    """The blocks with the ``ranks`` of their samples, and the sort for step 3.
 
-def _merge(text: Text, ranked: Text, fingerprint_depth: int = 0) -> Sort:
-    """Step 3. A suffix travels as its first two symbols and the ranks of its first two samples."""
-    limit, rank_limit = text.limit, ranked.limit
+    A suffix travels as its first two symbols and the ranks of its first two samples.
+    """
+    sample_ranks, decode = _rank_samples(text, depth), text.decode
+    symbol_type, rank_type = np.min_scalar_type(text.limit), np.min_scalar_type(sample_ranks.limit)
+    ranked = deliver_ranks(
+        text.blocks, sample_ranks, lambda block, ranks: block | {"ranks": ranks.tobytes()}, f"{BLOCKS}, ranks binary"
+    )
 
     def arrays(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        symbols, samples = _symbols(block, limit), _sample_offsets(block)
-        ranks = np.zeros(len(symbols), np.int64)
-        ranks[samples] = _symbols(block, rank_limit, "ranks")[: len(samples)]
-        return symbols, ranks, _wanted(block)
+        symbols, wanted = decode(block)
+        half, stored = len(symbols) // 3 + 1, np.frombuffer(block["ranks"], rank_type)
+        ranks = np.zeros(3 * half + 3, rank_type)
+        ranks[1:-3:3], ranks[2:-3:3] = np.pad(stored, (0, 2 * half - len(stored))).reshape(2, half)
+        return np.pad(symbols, (0, 1)), ranks, wanted
 
     def records(block: Block) -> list[Records]:
         symbols, ranks, wanted = arrays(block)
-        others = np.flatnonzero(wanted[::3]) * 3
-        wanted[::3] = False
-        samples = np.flatnonzero(wanted)
+        others, *samples = (np.flatnonzero(wanted[kind::3]) * 3 + kind for kind in range(3))
+        samples = np.concatenate(samples)
 
         def fields(at: np.ndarray) -> Columns:
             kind = at % 3
             found = [symbols[at], symbols[at + 1], ranks[at + (kind == 0)], ranks[at + 2 - (kind == 1)]]
-            if fingerprint_depth:
-                found.append(range_hashes(symbols.view(np.uint64), at, at + fingerprint_depth).view(np.int64))
-            return found
+            return [*found, range_hashes(symbols, at, at + depth).view(np.int64)] if fingerprints else found
 
         other_key = [symbols[others], ranks[others + 1]]
         return [Records(samples, [ranks[samples]], fields), Records(others, other_key, fields)]
 
-    def splitters(block: Block, draw) -> list[Columns]:
+    def splitters(block: Block, draw: Draw) -> list[Columns]:
         symbols, ranks, wanted = arrays(block)
-        at = draw(np.flatnonzero(wanted[1::3]) * 3 + 1)
+        at = draw(np.flatnonzero(wanted[1::3]), 3) * 3 + 1
         return [[ranks[at]], [symbols[at], ranks[at + 1]]]
 
-    widths = [byte_width(limit)] * 2 + [byte_width(rank_limit)] * 2 + [8] * bool(fingerprint_depth)
-    return Sort(records, splitters, widths, math.ceil(text.wanted_buckets))
+    types = [symbol_type] * 2 + [rank_type] * 2 + [np.int64] * fingerprints
+    return ranked, Sort(records, splitters, types, text.bucket_records)
 
 
 def _merged_order(bucket: Bucket) -> np.ndarray:

@@ -4,6 +4,7 @@ Two exact reductions come first. A text with copies is sorted once, and stretche
 because their winnowed anchors are unique, are left out of the array.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -14,19 +15,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsquare.llm.frames import copy_groups, keyed, store, with_results
-from marketsquare.llm.packed import binary_array, covered, flat_bytes, flat_structs, offsets_of, text_slices
+from marketsquare.llm.hashing import range_hashes
+from marketsquare.llm.packed import (
+    binary_array,
+    covered,
+    flat_bytes,
+    flat_structs,
+    is_first,
+    offsets_of,
+    ranges,
+    text_slices,
+)
 from marketsquare.llm.repeats import merge_spans, shared_anchors, total_length, with_spans
-from marketsquare.llm.sample_sort import OFFSET_BYTES, Block, deliver, unpack
-from marketsquare.llm.suffix_array import BLOCKS, Text, make_block, repeated_suffixes
+from marketsquare.llm.sample_sort import Block
+from marketsquare.llm.suffix_array import BLOCKS, make_block, period, repeated_suffixes, text_of
 from marketsquare.operators.joins import broadcast_if_small
 from marketsquare.storage.scratch import discard
 
 # UTF-8 has no byte above 244, and symbols count from 1.
 _LARGEST_SYMBOL = 245
+_MARK_BYTES = 64
 _SPANS = "key long, start int, end int"
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 400, block_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 400, block_bytes: int = 1 << 19) -> DataFrame:
     """Remove every byte covered by a string of ``length`` UTF-8 bytes that also starts anywhere else.
 
     All occurrences go, the first too. They may overlap or lie in one document, but never cross documents.
@@ -36,7 +48,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, block_bytes: int =
     ``kept_bytes``, which is binary because a cut may fall inside a character. A null text counts as empty, and a
     text shorter than ``length`` loses nothing. Repeated rows are copies of each other.
     """
-    if length < 1 or not 1 <= block_bytes <= 256**OFFSET_BYTES // 4:
+    if length < 1 or not 1 <= block_bytes <= 1 << 22:
         raise ValueError("length must be positive and block_bytes between 1 and 4 MiB")
     records = keyed(docs).withColumn("text", F.coalesce(F.make_valid_utf8("record.text"), F.lit("")).cast("binary"))
     texts = records.select("key", "text").where(F.length("text") >= length)
@@ -45,14 +57,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, block_bytes: int =
 
     spans = groups.where("copies > 1").select("key", F.lit(0).alias("start"), "end")
     stretches = store(_candidate_stretches(originals, length, max(length, block_bytes // 16)))
-    count, size = stretches.agg(F.count("*"), F.sum(F.length("text"))).first()
-    if count:
-        blocks = store(_pack_blocks(stretches, length, math.ceil(size / block_bytes)))
-        discard(stretches)
-        suffixes = size - count * (length - 1)
-        text = Text(blocks.drop("stretches"), _LARGEST_SYMBOL, size / block_bytes, suffixes / block_bytes)
-        repeated = repeated_suffixes(text, length)
-        spans = spans.union(deliver(blocks.drop("symbols"), repeated, partial(_spans_of, length), _SPANS))
+    if not stretches.isEmpty():
+        blocks = store(_pack_blocks(stretches, length, block_bytes))
+        text = text_of(blocks.drop("stretches"), _LARGEST_SYMBOL, block_bytes)
+        homes = blocks.select("block", "stretches")
+        spans = spans.union(repeated_suffixes(text, length, homes, partial(_spans_of, length), _SPANS))
+        discard(blocks)
+    discard(stretches)
 
     return with_results(
         with_spans(records, spans),
@@ -64,42 +75,74 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, block_bytes: int =
 
 
 def _candidate_stretches(texts: DataFrame, length: int, most_starts: int) -> DataFrame:
-    """The pieces (``key``, ``start``, ``text``) in which a string may repeat. Each string lies in just one."""
+    """The pieces (``key``, ``start``, ``text``) in which a string may repeat. Each string lies in just one.
+
+    A piece's ``mark`` is the lowest hash of its short strings and where that lies. Similar pieces tend to share it.
+    """
+
+    def marks(pieces: pa.Array) -> pa.Array:
+        return _lowest_hashes(pieces, min(length, _MARK_BYTES))
+
     anchors = shared_anchors(texts, flat_bytes, math.ceil(length * 3 / 4), length)
     cuts = F.sequence("start", F.col("end") - length, F.lit(most_starts))
     pieces = merge_spans(anchors, overlap=length - 1).select("key", "end", F.explode(cuts).alias("start"))
     size = F.least(F.col("end") - F.col("start"), F.lit(most_starts + length - 1))
     listed = store(pieces.groupBy("key").agg(F.collect_list(F.struct("start", size.alias("size"))).alias("pieces")))
     cut = texts.join(broadcast_if_small(listed), "key").select("key", "text", F.inline("pieces"))
-    return cut.select("key", "start", F.substring("text", F.col("start") + 1, F.col("size")).alias("text"))
-
-
-def _pack_blocks(stretches: DataFrame, length: int, count: int) -> DataFrame:
-    """Deal the stretches into blocks, each with the list of where its ``stretches`` came from."""
-
-    def pack_block(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("key", "ascending"), ("start", "ascending")])
-        data, offsets = flat_bytes(rows["text"].combine_chunks())
-        wanted = covered(len(data), offsets[:-1], offsets[1:] - length + 1)
-        block = make_block(rows["block"][0].as_py(), data + np.int64(1), wanted, _LARGEST_SYMBOL)
-        origins = np.stack([offsets[:-1], rows["key"].to_numpy(), rows["start"].to_numpy()])
-        return pa.Table.from_pylist([block | {"stretches": origins.tobytes()}])
-
-    dealt = stretches.withColumn("block", F.pmod(F.xxhash64("key", "start"), F.lit(count)))
-    return dealt.groupBy("block").applyInArrow(pack_block, f"{BLOCKS}, stretches binary")
-
-
-def _spans_of(length: int, block: Block, replies: pa.Table) -> pa.Table:
-    """Turn the repeated suffixes of a block into spans of documents."""
-    offsets, keys, starts = np.frombuffer(block["stretches"], np.int64).reshape(3, -1)
-    repeated = np.zeros(block["size"] + 1, bool)
-    repeated[unpack(flat_bytes(replies["reply"].combine_chunks())[0], [OFFSET_BYTES])[0]] = True
-    continues = repeated & np.roll(repeated, 1)
-    continues[offsets] = False
-    firsts, lasts = np.flatnonzero(repeated & ~continues), np.flatnonzero(repeated & ~np.roll(continues, -1))
-    stretch = np.searchsorted(offsets, firsts, "right") - 1
-    shift = starts[stretch] - offsets[stretch]
-    bounds = {"start": firsts + shift, "end": lasts + shift + length}
+    cut = cut.select("key", "start", F.substring("text", F.col("start") + 1, F.col("size")).alias("text"))
+    return cut.withColumn("mark", F.arrow_udf(marks, "hash long, position long")("text"))
+
+
+def _lowest_hashes(texts: pa.Array, gram: int) -> pa.Array:
+    hashes, positions = np.empty(len(texts), np.uint64), np.empty(len(texts), np.int64)
+    row = 0
+    for piece in text_slices([pa.record_batch({"text": texts})]):
+        data, offsets = flat_bytes(piece["text"])
+        grams = range_hashes(data, slice(len(data) - gram + 1), slice(gram, None))
+        for start, end in itertools.pairwise(offsets):
+            positions[row] = grams[start : end - gram + 1].argmin()
+            hashes[row] = grams[start + positions[row]]
+            row += 1
+    return pa.StructArray.from_arrays([hashes.view(np.int64), positions], ["hash", "position"])
+
+
+def _pack_blocks(stretches: DataFrame, length: int, block_bytes: int) -> DataFrame:
+    """Lay the stretches into blocks, each with the list of where its ``stretches`` came from.
+
+    Stretches with one mark lie side by side and in step, so that the sort can combine their equal records.
+    """
+    step = period(length)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, limit=block_bytes):
+            data, offsets = flat_bytes(rows["text"])
+            sizes, indents = np.diff(offsets), -rows["position"].to_numpy() % step
+            frames = offsets_of(-(-(indents + sizes) // step) * step)
+            places, symbols = frames[:-1] + indents, np.ones(frames[-1], np.uint8)
+            symbols[ranges(places, sizes)] = data + 1
+            wanted = covered(len(symbols), places, places + sizes - length + 1)
+            block = make_block(rows["number"][0].as_py(), symbols, wanted, _LARGEST_SYMBOL)
+            origins = np.stack([places, rows["key"].to_numpy(), rows["start"].to_numpy()])
+            yield pa.RecordBatch.from_pylist([block | {"stretches": origins.tobytes()}])
+
+    order = ("hash", "key", "start")
+    return (
+        stretches.select("mark.*", "key", "start", "text")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("number", F.monotonically_increasing_id())
+        .mapInArrow(pack, f"{BLOCKS}, stretches binary")
+    )
+
+
+def _spans_of(length: int, block: Block, repeated: np.ndarray) -> pa.Table:
+    """Turn the ascending offsets of a block's repeated suffixes into spans of documents."""
+    places, keys, starts = np.frombuffer(block["stretches"], np.int64).reshape(3, -1)
+    stretches = np.searchsorted(places, repeated, "right") - 1
+    opens = is_first(repeated - np.arange(len(repeated)), stretches)
+    stretch = stretches[opens]
+    shift = starts[stretch] - places[stretch]
+    bounds = {"start": repeated[opens] + shift, "end": repeated[np.roll(opens, -1)] + shift + length}
     return pa.table({"key": keys[stretch]} | {name: bound.astype(np.int32) for name, bound in bounds.items()})
 
 

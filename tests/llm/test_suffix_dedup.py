@@ -7,8 +7,8 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from marketsquare.llm.sample_sort import deliver_ranks, pack, sort_order, unpack
-from marketsquare.llm.suffix_array import BLOCKS, Text, make_block, rank_suffixes
+from marketsquare.llm.sample_sort import deliver_ranks, pack, parcels_of, sort_order, unpack
+from marketsquare.llm.suffix_array import BLOCKS, make_block, rank_suffixes, text_of
 from marketsquare.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_id_order, prose
 
@@ -46,15 +46,15 @@ def test_many_blocks_and_buckets_with_one_string_dominating(spark):
 
 
 def test_suffixes_are_ranked_in_order_across_blocks(spark):
-    draw, depth = np.random.default_rng(0), 50
+    draw, depth = np.random.default_rng(0), 140
     strings = [draw.choice([1, 2], size, p=[0.95, 0.05]) for size in (1, 2, 300, 301, 302)] + [np.tile([1, 1, 2], 70)]
     rows = [make_block(number, symbols, symbols > 0, 2000) for number, symbols in enumerate(strings)]
     blocks = spark.createDataFrame(pa.Table.from_pylist(rows), BLOCKS)
 
-    def receive(block, offsets, ranks):
-        return {"block": block["block"], "ranks": ranks[np.argsort(offsets)].tolist()}
+    def receive(block, ranks):
+        return {"block": block["block"], "ranks": ranks.tolist()}
 
-    ranks = rank_suffixes(Text(blocks, 2000, 6, 6), depth)
+    ranks = rank_suffixes(text_of(blocks, 2000, 100), depth)
     found = deliver_ranks(blocks, ranks, receive, "block long, ranks array<long>").collect()
     ranked = sorted((rank, tuple(strings[b][at : at + depth])) for b, own in found for at, rank in enumerate(own))
     assert len(ranked) == sum(map(len, strings))
@@ -64,6 +64,8 @@ def test_suffixes_are_ranked_in_order_across_blocks(spark):
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 2**40 - 1), st.integers(0, 2**62))))
 def test_records_survive_packing_and_sort_like_tuples(rows):
     columns = list(np.array(rows, np.int64).reshape(-1, 3).T)
-    assert np.array_equal(unpack(pack(columns, [1, 5, 8]), [1, 5, 8]), columns)
+    types = [np.uint8, np.uint64, np.int64]
+    sizes, unpacked = unpack(pa.chunked_array([parcels_of(pack(columns, types), np.array([0]))]), types)
+    assert sizes.tolist() == [len(rows)] and np.array_equal(unpacked, columns)
     for width in (1, 2, 3):
         assert sort_order(columns[:width]).tolist() == sorted(range(len(rows)), key=lambda at: rows[at][:width])
