@@ -74,7 +74,8 @@ class ExactDeduplicator:
         """Take in the files that have landed since the last call, in this application or an earlier one."""
         reader = derived_session(self.spark, _DISK_BACKED_STATE).readStream.schema(self.schema)
         landed = reader.option("maxFilesPerTrigger", self.files_per_batch).option("maxFileAge", "36500d")
-        landed = landed.parquet(self._pattern)
+        # Without the recursive lookup, Spark reads a batch's files several times if a path holds a bracket or star.
+        landed = landed.parquet(self._pattern, recursiveFileLookup=True)
         arrivals = landed.select(
             self.digest(normalized(F.col("text"))).cast("string").alias("digest"),
             F.col("doc_id").cast("long"),
@@ -112,7 +113,7 @@ class ExactDeduplicator:
         return located.join(self.decisions().where("kept"), "locator", "left_semi").select("record.*")
 
     def _stored(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._pattern)
+        return self.spark.read.schema(self.schema).parquet(self._pattern, recursiveFileLookup=True)
 
     def _ledger(self, name: str, batches: str = "batch-*") -> DataFrame:
         if self.folder.last_name(f"{batches}/{name}") is None:
