@@ -1,11 +1,14 @@
+"""The corpus pipeline, whole and stage by stage. All texts are made up."""
+
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from marketsquare.llm.queries import default_tokenizer
 from tests.llm.corpus import DOCUMENTS, edited, prose
-from tests.support import arrow_table
+from tests.support import arrow_table, assert_same_rows, frame
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -16,7 +19,28 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
     result = corpus_pipeline.run(spark, str(tmp_path))
     found = result.select("doc_id", default_tokenizer(spark).decode("ids"), "lang", "source").collect()
-    assert set(found) <= set(clean)
+    assert set(found) <= set(clean) and result.where("NOT round_trip").isEmpty()
     # The sources weigh 5 and 2, so the five rare texts come twice each and four of the nine usual ones once.
     taken = sorted((row.source, copies) for row, copies in Counter(found).items())
     assert taken == [("rare", 2)] * 5 + [("usual", 1)] * 4
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [1, 1, 2, None]),
+        ("exact_dedup", [1, 2, 3]),
+        ("minhash_dedup", [1, 2, 3]),
+        ("source_mix", [1, 1, 2, 3, 4, None]),
+        ("sentencepiece", [1, 1, 2, 3, 4, None]),
+    ],
+)
+def test_each_stage_copes_with_odd_rows_and_with_none(spark, tmp_path, name, kept):
+    twice, long = prose(1, 50), prose(2, 50_000)
+    rows = [(1, twice, "en"), (1, twice, "en"), (2, long, "en"), (3, None, None), (4, "", "en"), (None, twice, None)]
+    docs = frame(spark, f"{DOCUMENTS}, key string, record string", [(*row, None, "a", "b") for row in rows])
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result, empty = (stage(spark, table, str(tmp_path)) for table in (docs, docs.limit(0)))
+    assert_same_rows(result.select("doc_id", "key", "record"), [(doc_id, "a", "b") for doc_id in kept])
+    assert empty.dtypes == result.dtypes and empty.collect() == []
+    assert name == "sentencepiece" or result.dtypes == docs.dtypes
