@@ -12,7 +12,18 @@ from tests.support import assert_same_rows, connect_duckdb
 DEFINED = [name for name, query in QUERIES.items() if has_sql(query)]
 
 # Between them, these take the hot-key path of every operator.
-SPLITTING = ("price_metrics", "market_breadth", "watchlist_bars", "resample_close", "stream_move_alerts")
+SPLITTING = (
+    "price_metrics",
+    "ticker_summary",
+    "duplicate_price_keys",
+    "market_breadth",
+    "watchlist_bars",
+    "missing_symbols",
+    "watchlist_return_ranking",
+    "resample_close",
+    "ingest_and_report",
+    "stream_move_alerts",
+)
 
 
 def matches_definition(spark, data_dir: str, name: str) -> None:

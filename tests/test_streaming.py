@@ -233,7 +233,8 @@ def test_late_rows_revise_past_weeks(spark, inbox, tmp_path):
     job = TrendingCategories(spark, tmp_path / "out")
     deliver(inbox, "service_requests", [export(n, 1, complaint_type=kind) for n, kind in enumerate("ABC")])
     job.run(inbox)
-    deliver(inbox, "service_requests", [export(n, 28, complaint_type="D") for n in (8, 9)])
+    for number in (8, 9):
+        deliver(inbox, "service_requests", [export(number, 28, complaint_type="D")])
     with crash_before_commit(job.leaders):
         job.run(inbox)
     job.run(inbox)
