@@ -1,12 +1,14 @@
 """Near-duplicate embeddings, exactly, by int8 tile products with error bounds.
 
 A unit vector u is stored as s·q + r, with int8 codes q, a scale s and a residual r of known length e. By the
-Cauchy-Schwarz inequality, the cosine of two vectors is at most s·s'·(q·q') + e + e' + e·e'. Blocks of vectors
-meet in tiles, and only pairs whose bound reaches the threshold are recomputed in double precision. A tile returns
-link counts and a spanning forest, never pairs, so a dense cluster costs no more rows than a sparse one.
+Cauchy-Schwarz inequality, the cosine of two vectors is at most s·s'·(q·q') + e + e' + e·e'. Blocks of codes
+meet in tiles, which name the vectors that have a pair whose bound reaches the threshold. Only those vectors are
+sent to the tile in full, and only such pairs are recomputed in double precision. A tile returns link counts and a
+spanning forest, never pairs, so a dense cluster costs no more rows than a sparse one.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,15 @@ from marketsquare.llm.packed import slice_bounds
 from marketsquare.operators.components import unite
 from marketsquare.operators.joins import salted_join
 
-# Covers the rounding of the single-precision screen, which is below 1e-6.
+# Covers the rounding of the single-precision scales, errors and screen, which is below 1e-6.
 _ROUNDING = 1e-5
 # Up to this many dimensions, sums of int8 products are exact in single precision, for which BLAS is fast.
 _EXACT_IN_FLOAT32 = 2**24 // 127**2
 _SLAB_ROWS = 128
-_ARRAYS = {"keys": "i8", "copies": "i8", "codes": "i1", "scales": "f8", "errors": "f8", "vectors": "f8"}
+_ARRAYS = {"keys": "i8", "codes": "i1", "scales": "f4", "errors": "f4"}
 _BLOCKS = "dimensions int, blocks long, block long, " + ", ".join(f"{name} binary" for name in _ARRAYS)
+_TILE = ("dimensions", "low", "high")
+_SUSPECTS = "low long, high long, key long"
 _FINDINGS = "source long, target long, links long"
 
 
@@ -49,13 +53,14 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, block_values:
     originals = members.where("key = original AND dimensions IS NOT NULL").select("key", "copies", "dimensions")
     blocks = F.ceil(F.count("*") * F.col("dimensions") / block_values).alias("blocks")
     dealt = salted_join(originals, originals.groupBy("dimensions").agg(blocks), ["dimensions"], "key")
-    dealt = dealt.join(vectors.drop("id"), "key").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+    dealt = store(dealt.join(vectors.drop("id"), "key").withColumn("block", F.pmod(F.xxhash64("key"), "blocks")))
     packed = store(dealt.groupBy("dimensions", "block").applyInArrow(_pack_block, _BLOCKS))
 
     paired = packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiles = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    tiles = tiles.groupBy("dimensions", "low", "high")
-    found = store(tiles.applyInArrow(lambda tile: _compare_tile(tile, threshold), _FINDINGS))
+    suspects = store(tiles.groupBy(*_TILE).applyInArrow(lambda tile: _screen_tile(tile, threshold), _SUSPECTS))
+    in_full = suspects.join(dealt, "key").groupBy(*_TILE)
+    found = store(in_full.applyInArrow(lambda rows: _link_suspects(rows, threshold), _FINDINGS))
 
     links = found.groupBy(F.col("source").alias("original")).agg(F.sum("links").alias("links"))
     counted = store(salted_join(members, links, ["original"], "key", "left"))
@@ -76,30 +81,54 @@ def quantize(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, scales[:, 0], np.linalg.norm(units - scales * codes, axis=1)
 
 
-def _pack_block(rows: pa.Table) -> pa.Table:
+def _matrix(rows: pa.Table) -> np.ndarray:
     vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     # Scaling by a power of two is exact, and keeps the squares of huge and tiny values in range.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    arrays = rows["key"].to_numpy(), rows["copies"].to_numpy(), *quantize(vectors), vectors
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _pack_block(rows: pa.Table) -> pa.Table:
+    arrays = zip(_ARRAYS.items(), (rows["key"].to_numpy(), *quantize(_matrix(rows))))
     place = {name: rows[name][:1] for name in ("dimensions", "blocks", "block")}
-    return pa.table(place | {name: [array.tobytes()] for name, array in zip(_ARRAYS, arrays)})
+    return pa.table(place | {name: [array.astype(kind).tobytes()] for (name, kind), array in arrays})
 
 
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """For two blocks, or one with itself: each linked vector's links, and one vector that it is connected to."""
-    dimensions = tile["dimensions"][0].as_py()
-    keys, copies, codes, scales, errors, vectors = (
-        np.frombuffer(b"".join(tile[name].to_pylist()), kind) for name, kind in _ARRAYS.items()
-    )
-    precision = np.float32 if dimensions <= _EXACT_IN_FLOAT32 else np.float64
-    codes, vectors = codes.astype(precision).reshape(-1, dimensions), vectors.reshape(-1, dimensions)
-    norms = np.linalg.norm(vectors, axis=1)
-    left_rows = len(tile["keys"][0].as_py()) // keys.itemsize
+def _screen_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """For two blocks, or one with itself: the vectors that may have a link."""
+    keys, codes, *bounds = (np.frombuffer(b"".join(tile[name].to_pylist()), kind) for name, kind in _ARRAYS.items())
+    left_rows, is_suspect = len(tile["keys"][0].as_py()) // keys.itemsize, np.zeros(len(keys), bool)
+    for left, right in _possible_pairs(codes.reshape(len(keys), -1), *bounds, left_rows, threshold):
+        is_suspect[left] = is_suspect[right] = True
+    place = {name: pa.repeat(tile[name][0], is_suspect.sum()) for name in ("low", "high")}
+    return pa.table(place | {"key": keys[is_suspect]})
+
 
+def _link_suspects(rows: pa.Table, threshold: float) -> pa.Table:
+    """For the suspects of a tile: each linked vector's links, and one vector that it is connected to."""
+    rows = rows.sort_by([("block", "ascending"), ("key", "ascending")])
+    (keys, copies, blocks), vectors = (rows[name].to_numpy() for name in ("key", "copies", "block")), _matrix(rows)
+    norms = np.linalg.norm(vectors, axis=1)
     links, root = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    for left, right in _possible_pairs(*quantize(vectors), np.count_nonzero(blocks == blocks[0]), threshold):
+        for start, end in slice_bounds(np.full(len(left), vectors.shape[1]), 1 << 20):
+            one, other = left[start:end], right[start:end]
+            linked = np.einsum("ij,ij->i", vectors[one], vectors[other]) / (norms[one] * norms[other]) >= threshold
+            one, other = one[linked], other[linked]
+            np.add.at(links, np.concatenate([one, other]), copies[np.concatenate([other, one])])
+            root = unite(root, one, other)
+    linked = np.flatnonzero(links)
+    return pa.table({"source": keys[linked], "target": keys[root[linked]], "links": links[linked]})
+
+
+def _possible_pairs(
+    codes: np.ndarray, scales: np.ndarray, errors: np.ndarray, left_rows: int, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs whose bound reaches the threshold: of the first ``left_rows`` with the others, or else among them."""
+    precision = np.float32 if codes.shape[1] <= _EXACT_IN_FLOAT32 else np.float64
+    codes = codes.astype(precision)
     for first in range(0, left_rows, _SLAB_ROWS):
         slab = slice(first, min(first + _SLAB_ROWS, left_rows))
-        others = slice(left_rows if len(tile) == 2 else first, None)
+        others = slice(left_rows if left_rows < len(codes) else first, None)
         products = codes[slab] @ codes[others].T
         products *= scales[others].astype(precision)
         # A first screen takes the other side's largest error, so that it is one comparison per pair.
@@ -108,16 +137,7 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
         left, right = cells // products.shape[1] + first, cells % products.shape[1] + others.start
         bound = products.ravel()[cells] * scales[left] + _slack(errors[left], errors[right])
         possible = (bound >= threshold) & (left < right)
-        left, right = left[possible], right[possible]
-
-        for start, end in slice_bounds(np.full(len(left), dimensions), 1 << 20):
-            one, other = left[start:end], right[start:end]
-            linked = np.einsum("ij,ij->i", vectors[one], vectors[other]) / (norms[one] * norms[other]) >= threshold
-            one, other = one[linked], other[linked]
-            np.add.at(links, np.concatenate([one, other]), copies[np.concatenate([other, one])])
-            root = unite(root, one, other)
-    linked = np.flatnonzero(links)
-    return pa.table({"source": keys[linked], "target": keys[root[linked]], "links": links[linked]})
+        yield left[possible], right[possible]
 
 
 def _slack(error: np.ndarray, other_error: np.ndarray) -> np.ndarray:
