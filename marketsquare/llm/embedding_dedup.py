@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketsquare.llm.frames import copy_groups, keyed, linked_groups, store, with_results
+from marketsquare.llm.frames import copy_groups, join_groups, keyed, linked_groups, store, with_results
 from marketsquare.llm.packed import slice_bounds
 from marketsquare.operators.components import unite
-from marketsquare.operators.joins import salted_join
 
 # Covers the rounding of the single-precision scales, errors and screen, which is below 1e-6.
 _ROUNDING = 1e-5
@@ -52,7 +51,7 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, block_values:
 
     originals = members.where("key = original AND dimensions IS NOT NULL").select("key", "copies", "dimensions")
     blocks = F.ceil(F.count("*") * F.col("dimensions") / block_values).alias("blocks")
-    dealt = salted_join(originals, originals.groupBy("dimensions").agg(blocks), ["dimensions"], "key")
+    dealt = join_groups(originals, originals.groupBy("dimensions").agg(blocks), "dimensions")
     dealt = store(dealt.join(vectors.drop("id"), "key").withColumn("block", F.pmod(F.xxhash64("key"), "blocks")))
     packed = store(dealt.groupBy("dimensions", "block").applyInArrow(_pack_block, _BLOCKS))
 
@@ -63,7 +62,7 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, block_values:
     found = store(in_full.applyInArrow(lambda rows: _link_suspects(rows, threshold), _FINDINGS))
 
     links = found.groupBy(F.col("source").alias("original")).agg(F.sum("links").alias("links"))
-    counted = store(salted_join(members, links, ["original"], "key", "left"))
+    counted = store(join_groups(members, links, "original", "left"))
     grouped = linked_groups(counted, found.where("source != target").select("source", "target"))
     return with_results(
         records.join(grouped, "key"),

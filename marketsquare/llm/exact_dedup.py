@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketsquare.llm.frames import keyed, with_results
+from marketsquare.llm.frames import join_groups, keyed, with_results
 from marketsquare.operators.joins import broadcast_if_small, salted_join
 from marketsquare.session import derived_session
 from marketsquare.storage.files import Folder, OwnFolder, escape_glob, exact_pattern
@@ -93,8 +93,11 @@ class ExactDeduplicator:
     def decisions(self) -> DataFrame:
         """Per row taken in: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``locator``."""
         arrivals, states, collisions = (self._ledger(name) for name in _LEDGERS)
-        latest = states.groupBy("digest").agg(F.max(F.struct("group_size", "keeper")).alias("state"))
-        decided = salted_join(arrivals, latest.select("digest", "state.*"), ["digest"], "locator")
+        newest = F.max(F.struct("group_size", "keeper")).alias("state")
+        repeated = states.where("group_size > 1").groupBy("digest").agg(newest)
+        alone = F.struct(F.lit(1).cast("long").alias("group_size"), _candidate().alias("keeper"))
+        decided = join_groups(arrivals, repeated, "digest", "left", "locator")
+        decided = decided.withColumn("state", F.coalesce("state", alone)).select(*arrivals.columns, "state.*")
         if not collisions.isEmpty():
             contested = broadcast_if_small(collisions.select("digest").distinct())
             rows = arrivals.join(contested, "digest").join(collisions.drop("digest"), "locator", "left")
@@ -166,6 +169,10 @@ def _locator(files: DataFrame) -> Column:
     return F.struct(about["file_path"].alias("file"), about["row_index"].alias("row")).alias("locator")
 
 
+def _candidate() -> Column:
+    """A row as a struct. The lowest of a group stays."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "locator")
+
+
 def _group_facts() -> tuple[Column, Column]:
-    keeper = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "locator"))
-    return F.count("*").alias("group_size"), keeper.alias("keeper")
+    return F.count("*").alias("group_size"), F.min(_candidate()).alias("keeper")

@@ -40,11 +40,20 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, by: str, how: str = "inner", spread_by: str = "key") -> DataFrame:
+    """Give rows the facts of their group, however large it is.
+
+    The largest groups are salted. The facts are stored first, because Spark evens out the other partitions of a join
+    only if neither side comes straight from an aggregate.
+    """
+    return salted_join(rows, store(groups), [by], spread_by, how)
+
+
 def copy_groups(digests: DataFrame) -> DataFrame:
     """Replace the ``digest`` of keyed rows by ``original``, the smallest key with that digest, and its ``copies``."""
     digests = store(digests)
     groups = digests.groupBy("digest").agg(F.min("key").alias("original"), F.count("*").alias("copies"))
-    return store(salted_join(digests, groups, ["digest"], "key").drop("digest"))
+    return store(join_groups(digests, groups, "digest").drop("digest"))
 
 
 def linked_groups(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -54,10 +63,10 @@ def linked_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     ``kept``, which is true for the group's first row alone.
     """
     components = connected_components(links).withColumnRenamed("node", "original")
-    labelled = salted_join(members, components, ["original"], "key", "left")
+    labelled = join_groups(members, components, "original", "left")
     labelled = store(labelled.withColumn("component", F.coalesce("component", "original")))
     groups = labelled.groupBy("component").agg(
         F.min("key").alias("first_key"), F.min("id").alias("group_id"), F.count("*").alias("group_size")
     )
-    grouped = salted_join(labelled, groups, ["component"], "key")
+    grouped = join_groups(labelled, groups, "component")
     return grouped.withColumn("kept", F.col("key") == F.col("first_key")).drop("component", "first_key", "id")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsquare.llm.dart_minhash import band_hashes, dart_signatures
-from marketsquare.llm.frames import copy_groups, keyed, linked_groups, store, with_results
+from marketsquare.llm.frames import copy_groups, join_groups, keyed, linked_groups, store, with_results
 from marketsquare.llm.packed import text_slices
 from marketsquare.llm.shingles import TOLERANCE, paired_similarity, shingle_bags, similarity_matrix
 from marketsquare.operators.components import connected_components, unite
@@ -72,7 +72,7 @@ def _groups(records: DataFrame, likeness: Likeness) -> DataFrame:
     originals = texts.join(broadcast_if_small(members.where("key != original").select("key")), "key", "left_anti")
     bands = store(originals.mapInArrow(hash_bands, "key long, bucket long"))
     buckets = bands.groupBy("bucket").agg(F.min("key").alias("first"), F.count("*").alias("size")).where("size > 1")
-    shared = store(salted_join(bands, buckets, ["bucket"], "key"))
+    shared = store(join_groups(bands, buckets, "bucket"))
     candidates = store(texts.join(broadcast_if_small(shared.select("key").distinct()), "key", "left_semi"))
 
     links = _links_to_firsts(shared, candidates, likeness)
@@ -105,7 +105,7 @@ def _contested(members: DataFrame) -> DataFrame:
         (F.min("group") != F.max("group")).alias("mixed"), F.bit_xor(F.xxhash64("key")).alias("membership")
     )
     chosen = buckets.where("mixed").groupBy("membership").agg(F.min("bucket").alias("bucket")).select("bucket")
-    return store(salted_join(members, chosen, ["bucket"], "key"))
+    return store(join_groups(members, chosen, "bucket"))
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -121,7 +121,7 @@ def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     grouped = texts.join(members.select("key", "group").distinct(), "key")
     shingles = store(grouped.mapInArrow(list_shingles, "key long, group long, shingle long, share double"))
     crossing = shingles.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
-    shares = salted_join(shingles, crossing, ["shingle"], "key").groupBy("key").agg(F.sum("share").alias("share"))
+    shares = join_groups(shingles, crossing, "shingle").groupBy("key").agg(F.sum("share").alias("share"))
     able = store(shares.where(F.col("share") >= likeness.threshold - 2 * TOLERANCE).select("key"))
     discard(shingles)
     return able
@@ -146,7 +146,7 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
         blocks_for(F.sum("count") - largest["count"]).alias("outer"),
         blocks_for(largest["count"]).alias("inner"),
     )
-    placed = salted_join(members, layout, ["bucket"], "key").selectExpr(
+    placed = join_groups(members, layout, "bucket").selectExpr(
         "bucket",
         "key",
         "group",
