@@ -1,5 +1,6 @@
 """Character-level tagging of personal data: training the network on labelled spans, and reading whole texts."""
 
+import itertools
 import random
 import re
 import zlib
@@ -7,10 +8,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketsquare.llm.bilstm_crf import Network, background_margins, best_tags, emissions, fit, new_network
+from marketsquare.llm.frames import store
 from marketsquare.llm.packed import code_points, offsets_of, ranges
 from marketsquare.llm.pii_patterns import KINDS, Span
 
@@ -37,9 +39,7 @@ def train_tagger(
     those around digits that are not personal data, and those of plain text. They are chosen by their hash.
     """
     examples = labelled.select("text", "spans").mapInArrow(_cut_examples, "stratum string, symbols binary, tags binary")
-    by_hash = Window.partitionBy("stratum").orderBy(F.xxhash64("symbols", "tags"))
-    chosen = examples.distinct().withColumn("rank", F.row_number().over(by_hash)).where(f"rank <= {examples_per_kind}")
-    rows = sorted(chosen.collect())
+    rows = _draw_examples(store(examples.distinct()), examples_per_kind)
     if not any(row.stratum in KINDS for row in rows):
         return None
     symbols, tags = (np.array([list(row[name]) for row in rows]).T for name in ("symbols", "tags"))
@@ -91,6 +91,16 @@ def _symbols(characters: np.ndarray) -> np.ndarray:
     return _SYMBOLS[np.minimum(characters, _OTHER)]
 
 
+def _draw_examples(examples: DataFrame, limit: int) -> list[Row]:
+    """Of each stratum, the ``limit`` examples with the lowest hashes. Only a few more than those leave their tasks."""
+    counts = examples.groupBy("stratum").count().collect()
+    shares = (F.when(F.col("stratum") == stratum, (limit + 200) / count) for stratum, count in counts)
+    drawn = examples.select("stratum", (F.xxhash64("symbols", "tags") / 2.0**64 + 0.5).alias("draw"), "symbols", "tags")
+    likely = sorted(drawn.where(F.col("draw") <= F.coalesce(*shares, F.lit(0))).collect())
+    strata = (itertools.islice(rows, limit) for _, rows in itertools.groupby(likely, lambda row: row.stratum))
+    return sorted(itertools.chain.from_iterable(strata), key=lambda row: (row.stratum, row.symbols, row.tags))
+
+
 def _cut_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"stratum": pa.string(), "symbols": pa.binary(), "tags": pa.binary()})
     for batch in batches:
