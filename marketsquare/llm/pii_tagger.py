@@ -1,6 +1,8 @@
 """Character-level tagging of personal data: training the network on labelled spans, and reading whole texts."""
 
 import itertools
+import math
+import pickle
 import random
 import re
 import zlib
@@ -11,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from marketsquare.llm.bilstm_crf import Network, background_margins, best_tags, emissions, fit, new_network
+from marketsquare.llm.bilstm_crf import (
+    Network,
+    background_margins,
+    best_tags,
+    emissions,
+    fit,
+    loss_and_gradient,
+    new_network,
+)
 from marketsquare.llm.frames import store
 from marketsquare.llm.packed import code_points, offsets_of, ranges
 from marketsquare.llm.pii_patterns import KINDS, Span
@@ -31,22 +41,31 @@ _CLASSES[[ord(mark) for mark in "!\"#$%&'*,/:;<=>?\\^`{|}~"]] = _BLANK
 
 
 def train_tagger(
-    labelled: DataFrame, examples_per_kind: int = 800, steps: int = 900, hidden: int = 8, seed: int = 0
+    labelled: DataFrame, examples_per_kind: int = 800, steps: int = 900, hidden: int = 8, starts: int = 3
 ) -> Network | None:
     """Learn from ``text`` and ``spans`` (kind, start, end). Gives None if there is no span to learn from.
 
-    The network is trained on the driver, on short windows. ``examples_per_kind`` bounds the windows of each kind,
-    those around digits that are not personal data, and those of plain text. They are chosen by their hash.
+    It learns on short windows. ``examples_per_kind`` bounds the windows of each kind, those around digits that are
+    not personal data, and those of plain text. They are chosen by their hash. So small a network can end in a poor
+    optimum, so one task trains it from each of several ``starts``, and the lowest loss wins.
     """
     examples = labelled.select("text", "spans").mapInArrow(_cut_examples, "stratum string, symbols binary, tags binary")
     rows = _draw_examples(store(examples.distinct()), examples_per_kind)
     if not any(row.stratum in KINDS for row in rows):
         return None
     symbols, tags = (np.array([list(row[name]) for row in rows]).T for name in ("symbols", "tags"))
-    generator = np.random.default_rng(seed)
-    network = new_network(_CLASSES, TAGS, hidden, generator)
-    fit(network, symbols, tags, steps, generator)
-    return network
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for seed in (seed for batch in batches for seed in batch["id"].to_pylist()):
+            generator = np.random.default_rng(seed)
+            network = new_network(_CLASSES, TAGS, hidden, generator)
+            fit(network, symbols, tags, steps, generator)
+            parts = np.array_split(np.arange(tags.shape[1]), math.ceil(tags.shape[1] / _WINDOWS_AT_ONCE))
+            loss = sum(loss_and_gradient(network, symbols[:, part], tags[:, part])[0] for part in parts)
+            yield pa.record_batch({"loss": [float(loss)], "weights": [pickle.dumps(tuple(network))]})
+
+    trained = labelled.sparkSession.range(starts, numPartitions=starts).mapInArrow(train, "loss double, weights binary")
+    return Network(*pickle.loads(min(trained.collect()).weights))
 
 
 def tag_texts(network: Network, texts: pa.Array) -> list[list[Span]]:
