@@ -29,6 +29,8 @@ _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Batches are few and large, so a store need not hold memory between them, nor after the last.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 _LOCATOR = "struct<file: string, row: long>"
 _KEEPER = f"struct<unnamed: boolean, doc_id: long, locator: {_LOCATOR}>"

@@ -1,6 +1,6 @@
 """Row keys, stored steps and groups of rows, as the corpus operators share them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsquare.operators.components import connected_components
@@ -10,6 +10,7 @@ from marketsquare.session import changed_settings
 from marketsquare.storage.scratch import materialize
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keyed(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -40,6 +41,15 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let the session hand Python 4 MB of rows at a time instead of 64, unless its owner has chosen a size.
+
+    The operators work in smaller slices anyway, and a batch is held several times over outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, by: str, how: str = "inner", spread_by: str = "key") -> DataFrame:
     """Give rows the facts of their group, however large it is.
 
