@@ -8,7 +8,7 @@ even if its id is null or repeats, and give an empty table for an empty one.
 from pyspark.sql import DataFrame, SparkSession
 
 from marketsquare.llm.exact_dedup import drop_exact_copies
-from marketsquare.llm.frames import store
+from marketsquare.llm.frames import prefer_small_batches, store
 from marketsquare.llm.language_id import drop_unidentified, train_language_model
 from marketsquare.llm.minhash_dedup import drop_near_copies
 from marketsquare.llm.mixing import mix_sources
@@ -23,6 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts go. A row without ``lang`` teaches nothing but is judged like any other, and repeated rows
     share one fate. A table from which no language can be learnt keeps nothing.
     """
+    prefer_small_batches(spark)
     return drop_unidentified(spread(docs), train_language_model(docs.where(~is_held_out())))
 
 
@@ -40,6 +41,7 @@ def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str)
     A text under five words matches only the same words, so null and blank texts form one group. Of repeated rows
     one stays, and a null id loses to any other.
     """
+    prefer_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -48,6 +50,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null is a source, the last. A null or blank text has no words, and repeated rows are drawn separately.
     """
+    prefer_small_batches(spark)
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
@@ -56,6 +59,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has null ids and an empty one has none. The copies that the mix made all stay.
     """
+    prefer_small_batches(spark)
     return default_tokenizer(spark).tokenize(spread(docs))
 
 
