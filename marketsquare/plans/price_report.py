@@ -96,27 +96,25 @@ def _write_report(draft: Draft, rows: DataFrame, strict: bool, charts: bool, fil
     def write(**tables: DataFrame) -> None:
         draft.write_all({name: with_headings(table) for name, table in tables.items()}, file_format)
 
-    def write_rows() -> None:
-        metrics = shown.select(*PRICE_COLUMNS, *METRIC_COLUMNS)
-        write(RawData=shown.select(*PRICE_COLUMNS), Metrics=metrics, Withheld=withheld)
-
-    def write_ranking(summary: DataFrame) -> None:
-        ranked = rank_returns(summary)
+    def write_ranking() -> None:
+        ranked = rank_returns(without_headings(draft.read("Summary")))
         display = display_summary(color_returns(ranked)).select("ticker", *SUMMARY_COLUMNS, "color")
         write(ReturnRanking=ranked.select("ticker", "total_return", "place"), SummaryDisplay=display)
 
-    def write_summary_and_charts() -> None:
-        write(Summary=summarize(shown, "trade_date", "ticker").select("ticker", *SUMMARY_COLUMNS))
-        if charts:
-            summary = without_headings(draft.read("Summary"))
-            run_together(
-                spark,
-                lambda: write_ranking(summary),
-                lambda: write_price_trend(draft, WidePrices.of(shown, tickers=summary.select("ticker"))),
-            )
-
-    run_together(spark, write_summary_and_charts, write_rows)
-    draft.write("Manifest", _manifest(draft), file_format)
+    def write_tables() -> None:
+        write(
+            Summary=summarize(shown, "trade_date", "ticker").select("ticker", *SUMMARY_COLUMNS),
+            RawData=shown.select(*PRICE_COLUMNS),
+            Metrics=shown.select(*PRICE_COLUMNS, *METRIC_COLUMNS),
+            Withheld=withheld,
+        )
+        ranking = [write_ranking] if charts else []
+        run_together(spark, lambda: draft.write("Manifest", _manifest(draft), file_format), *ranking)
+
+    def write_trend() -> None:
+        write_price_trend(draft, WidePrices.of(shown, tickers=shown.where("is_first").select("ticker")))
+
+    run_together(spark, write_tables, *([write_trend] if charts else []))
 
 
 def _manifest(draft: Draft) -> DataFrame:
