@@ -10,7 +10,10 @@ from marketsquare.session import changed_settings
 from marketsquare.storage.scratch import materialize
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def keyed(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -42,12 +45,13 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
-    """Let the session hand Python 4 MB of rows at a time instead of 64, unless its owner has chosen a size.
+    """Let the session read rows, and hand them to Python, in small batches, unless its owner has chosen sizes.
 
-    The operators work in smaller slices anyway, and a batch is held several times over outside the executor's heap.
+    Spark's defaults suit short rows. A batch of documents is held several times over, in and outside the heap.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+    for name, size in _SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, size)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, by: str, how: str = "inner", spread_by: str = "key") -> DataFrame:

@@ -1,5 +1,8 @@
 """Batches of texts as flat NumPy arrays, so that a task handles thousands of documents per call."""
 
+import ctypes
+import gc
+import platform
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -37,6 +40,14 @@ def text_slices(
             yield batch.slice(first, end - first)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark reuses a worker, which would otherwise keep its largest size."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The bytes of each text; null has none."""
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

@@ -21,6 +21,7 @@ from marketsquare.llm.packed import (
     flat_bytes,
     list_array,
     offsets_of,
+    release_memory,
     slice_bounds,
     text_slices,
 )
@@ -28,7 +29,7 @@ from marketsquare.llm.viterbi import NO_PIECE, Segmenter
 
 WORD_MARK = "▁"
 # The larger a slice, the more of its words repeat and are segmented only once.
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 19
 _SLICE_IDS = 1 << 20
 
 
@@ -50,11 +51,13 @@ class PieceTokenizer:
         model = self._model
 
         def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            release_memory()
             codec = _codec(model)
             for piece in text_slices(batches, limit=_SLICE_BYTES):
                 ids = codec.encode(piece["text"])
                 restored = pc.equal(codec.decode(ids), piece["text"].cast(pa.binary())).fill_null(True)
                 yield pa.record_batch({"record": piece["record"], "ids": ids, "round_trip": restored})
+            release_memory()
 
         records = docs.select(F.struct("*").dropFields("text").alias("record"), F.make_valid_utf8("text").alias("text"))
         schema = StructType([records.schema["record"], *StructType.fromDDL("ids array<int>, round_trip boolean")])
