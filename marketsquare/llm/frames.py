@@ -1,5 +1,7 @@
 """Row keys, stored steps and groups of rows, as the corpus operators share them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,12 @@ def prefer_small_batches(spark: SparkSession) -> None:
             spark.conf.set(name, size)
 
 
+def deal_out(rows: DataFrame, buckets: int, per_task: int) -> DataFrame:
+    """Deal the numbered buckets of the int column ``bucket`` to tasks in turn; hashing would give some tasks many."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionById(max(math.ceil(buckets / per_task), min(buckets, cores)), "bucket")
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, by: str, how: str = "inner", spread_by: str = "key") -> DataFrame:
     """Give rows the facts of their group, however large it is.
 

@@ -18,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketsquare.llm.frames import store
+from marketsquare.llm.frames import deal_out, store
 from marketsquare.llm.packed import binary_array, flat_bytes, is_first, offsets_of
 from marketsquare.storage.scratch import discard
 
@@ -32,6 +33,7 @@ Draw = Callable[[np.ndarray, int], np.ndarray]
 
 OFFSET = np.int32
 SAMPLES_PER_BUCKET = 16
+BUCKETS_PER_TASK = 4
 _KEY_BITS = 42
 # The slot of the rows that list a block's copies. They pass through the sort unchanged.
 _COPIES = -1
@@ -147,11 +149,14 @@ def sort_buckets(blocks: DataFrame, sort: Sort, answer: Callable[[Bucket], pa.Ta
         return pa.concat_tables([no_rows, replies], promote_options="default")
 
     parcels = blocks.mapInArrow(scatter, "slot long, share long, block long, kind long, records binary")
-    return store(parcels.groupBy("slot", "share").applyInArrow(open_bucket, schema))
+    parcels = parcels.withColumn("bucket", F.expr(f"if(slot = {_COPIES}, hash(share), int(slot div 2 + share))"))
+    buckets = len(splitters.value[0][0]) + 1 if splitters.value else 1
+    dealt = deal_out(parcels, buckets, BUCKETS_PER_TASK)
+    return store(dealt.groupBy("bucket", "slot", "share").applyInArrow(open_bucket, schema))
 
 
 def _choose_splitters(blocks: DataFrame, sort: Sort) -> list[Columns]:
-    """Evenly spaced keys of a seeded sample, sorted in each form. The driver gets a few keys per bucket."""
+    """Evenly spaced keys of a seeded sample, sorted in each form. A few keys per bucket are collected."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_block(batches):
@@ -167,10 +172,19 @@ def _draw(seed: int, rate: float, offsets: np.ndarray, weight: int) -> np.ndarra
     return np.random.default_rng(seed).choice(offsets, math.ceil(len(offsets) * weight * rate))
 
 
+def _as_values(columns: Columns) -> pa.Array:
+    """One value per row, equal where the rows are. Numbers hash faster than bytes, so short rows become numbers."""
+    if sum(column.itemsize for column in columns) > 8:
+        return parcels_of(pack(columns, [column.dtype for column in columns]), np.arange(len(columns[0])))
+    numbers = columns[0]
+    for column in columns[1:]:
+        numbers = numbers.astype(np.uint64) << 8 * column.itemsize | column
+    return pa.array(numbers)
+
+
 def _combine(records: Records) -> tuple[np.ndarray, pa.Array]:
     """The index of the first record of each key, and a parcel that lists the copies. They come in long runs."""
-    keys = pack(records.key, [column.dtype for column in records.key])
-    numbers = parcels_of(keys, np.arange(len(keys))).dictionary_encode().indices.to_numpy()
+    numbers = _as_values(records.key).dictionary_encode().indices.to_numpy()
     is_new = is_first(np.maximum.accumulate(numbers))
     firsts, copies = np.flatnonzero(is_new), np.flatnonzero(~is_new)
     steps = [np.diff(records.offsets[at], prepend=0) for at in (copies, firsts[numbers[copies]])]

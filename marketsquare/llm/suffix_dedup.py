@@ -11,21 +11,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsquare.llm.frames import copy_groups, keyed, store, with_results
 from marketsquare.llm.hashing import range_hashes
-from marketsquare.llm.packed import (
-    binary_array,
-    covered,
-    flat_bytes,
-    flat_structs,
-    is_first,
-    offsets_of,
-    ranges,
-    text_slices,
-)
+from marketsquare.llm.packed import covered, flat_bytes, is_first, offsets_of, ranges, text_slices
 from marketsquare.llm.repeats import merge_spans, shared_anchors, total_length, with_spans
 from marketsquare.llm.sample_sort import Block
 from marketsquare.llm.suffix_array import BLOCKS, make_block, period, repeated_suffixes, text_of
@@ -66,11 +57,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, block_bytes: int =
     discard(stretches)
 
     return with_results(
-        with_spans(records, spans),
+        with_spans(records, spans).withColumn("kept", _outside(F.col("text"), F.col("spans"))),
         n_bytes=F.length("text").cast("long"),
         n_removed=total_length("spans"),
         removed_spans=F.col("spans"),
-        kept_bytes=F.arrow_udf(_keep_bytes, "binary")("text", "spans"),
+        kept_bytes=F.col("kept"),
     )
 
 
@@ -146,13 +137,8 @@ def _spans_of(length: int, block: Block, repeated: np.ndarray) -> pa.Table:
     return pa.table({"key": keys[stretch]} | {name: bound.astype(np.int32) for name, bound in bounds.items()})
 
 
-def _keep_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.concat_arrays(list(_kept_slices(pa.record_batch({"text": texts, "spans": spans}))))
-
-
-def _kept_slices(batch: pa.RecordBatch) -> Iterator[pa.Array]:
-    for piece in text_slices([batch]):
-        data, offsets = flat_bytes(piece["text"])
-        row, start, end = flat_structs(piece["spans"])
-        kept = ~covered(len(data), offsets[row] + start, offsets[row] + end)
-        yield binary_array(data[kept], offsets_of(kept)[offsets])
+def _outside(text: Column, spans: Column) -> Column:
+    """The bytes before, between and after the spans. Casts between binary and string leave bytes as they are."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
+    return F.array_join(gaps, "").cast("binary")
