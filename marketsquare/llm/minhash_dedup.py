@@ -23,6 +23,9 @@ from marketsquare.operators.components import connected_components, unite
 from marketsquare.operators.joins import broadcast_if_small, salted_join
 from marketsquare.storage.scratch import discard
 
+# In a tile, a longer text counts as several, so that long texts meet in smaller blocks.
+_USUAL_TEXT_BYTES = 8_192
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -140,8 +143,10 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
     def blocks_for(count):
         return F.ceil(count / likeness.tile_texts)
 
+    weight = f"least(greatest(octet_length(text) / {_USUAL_TEXT_BYTES}, 1), {likeness.tile_texts}) AS weight"
+    weighed = members.join(texts.selectExpr("key", weight), "key")
     largest = F.max(F.struct("count", "group"))
-    layout = members.groupBy("bucket", "group").count().groupBy("bucket").agg(
+    layout = weighed.groupBy("bucket", "group").agg(F.sum("weight").alias("count")).groupBy("bucket").agg(
         largest["group"].alias("largest"),
         blocks_for(F.sum("count") - largest["count"]).alias("outer"),
         blocks_for(largest["count"]).alias("inner"),
