stream_move_alerts: read each batch fewer times

Symptom: Every micro-batch was read four times, and seven times when it held a busy symbol.
Evidence: On 3,029,987 quotes the query read 29,675,964 rows in 73 stages. Both rules counted and split the symbols on their own, and the anchors took one more pass with a sort of the whole batch.
Fix: Split the batch once for both rules, and let the pass that finds the jumps also return each symbol's last quote, so the anchors come from its short result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1049 -> 876 s, shuffle 2.19 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 3.59 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3626 -> 2816 s, shuffle 12.35 -> 12.26 GB, spill 0.00 -> 0.00 GB, read 32.83 -> 20.78 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 993 -> 1018 s, shuffle 3.09 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 4.09 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -15,19 +15,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsquare.operators.ordering import Order, number_large_groups
-from marketsquare.operators.skew import split_hot
+from marketsquare.operators.skew import known_split, split_hot
 from marketsquare.session import rows_per_task
 
 
 def anchor_jumps(
-    quotes: DataFrame, order: Order, threshold: float, key_rows: DataFrame | None = None
+    quotes: DataFrame,
+    order: Order,
+    threshold: float,
+    key_rows: DataFrame | None = None,
+    is_hot: bool | None = None,
+    with_ends: bool = False,
 ) -> DataFrame:
     """The rows at which a ``symbol``'s anchor jumps to their positive ``price``, with the ``anchor_price`` left.
 
     The anchor jumps when the price differs from it by more than the fraction ``threshold``. A symbol's first
-    row sets the anchor and has a null ``anchor_price``. See ``split_hot`` for ``key_rows``.
+    row sets the anchor and has a null ``anchor_price``. See ``split_hot`` for ``key_rows``, and ``running_max``
+    for ``is_hot``.
+
+    ``with_ends`` adds the last row of every piece, and so of every symbol; ``is_jump`` then tells the jumps apart.
     """
-    ordinary, hot = split_hot(quotes, ["symbol"], key_rows)
+    ordinary, hot = split_hot(quotes, ["symbol"], key_rows) if is_hot is None else known_split(quotes, is_hot)
     position = F.row_number().over(Window.partitionBy("symbol").orderBy(*order))
     whole = ordinary.withColumns({"_position": position, "anchor_price": F.lit(None).cast("double")})
     jumps = _follow(whole, ["symbol"], threshold)
@@ -35,12 +43,14 @@ def anchor_jumps(
         piece = F.expr(f"_position DIV {rows_per_task(quotes.sparkSession)}")
         pieces = number_large_groups(hot, ["symbol"], order, "_position").withColumn("_piece", piece)
         started = pieces.join(_starting_anchors(pieces, threshold), ["symbol", "_piece"])
-        jumps = jumps.unionByName(_follow(started, ["symbol", "_piece"], threshold).drop("_piece"))
-    return jumps.select(*quotes.columns, "anchor_price")
+        hot_jumps = _follow(started, ["symbol", "_piece"], threshold).drop("_piece")
+        jumps = hot_jumps if is_hot else jumps.unionByName(hot_jumps)
+    jumps = jumps.select(*quotes.columns, "anchor_price", "is_jump")
+    return jumps if with_ends else jumps.where("is_jump").drop("is_jump")
 
 
 def _follow(pieces: DataFrame, keys: list[str], threshold: float) -> DataFrame:
-    """The jumps of pieces whose rows all carry their starting anchor, or null, in ``anchor_price``."""
+    """The jumps and last rows of pieces whose rows all carry their starting anchor, or null, in ``anchor_price``."""
 
     def step(anchor: float | None, price: float) -> float:
         return price if anchor is None or abs(price / anchor - 1) > threshold else anchor
@@ -51,9 +61,10 @@ def _follow(pieces: DataFrame, keys: list[str], threshold: float) -> DataFrame:
         anchors = np.array(list(accumulate([start, *piece["price"].to_numpy().tolist()], step)), dtype=float)
         left = pa.array(anchors[:-1], from_pandas=True)
         marked = piece.set_column(piece.column_names.index("anchor_price"), "anchor_price", left)
-        return marked.filter(anchors[1:] != anchors[:-1])
+        is_jump = anchors[1:] != anchors[:-1]
+        return marked.append_column("is_jump", pa.array(is_jump)).filter(np.append(is_jump[:-1], True))
 
-    return pieces.groupBy(*keys).applyInArrow(follow, pieces.schema)
+    return pieces.groupBy(*keys).applyInArrow(follow, pieces.withColumn("is_jump", F.lit(True)).schema)
 
 
 def _starting_anchors(pieces: DataFrame, threshold: float) -> DataFrame:

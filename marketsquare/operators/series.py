@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketsquare.operators.joins import null_safe_join
 from marketsquare.operators.ordering import Order, number_large_groups, sorted_parts
-from marketsquare.operators.skew import split_hot
+from marketsquare.operators.skew import known_split, split_hot
 from marketsquare.session import rows_per_task
 
 
@@ -56,12 +56,14 @@ def running_max(
     value: str,
     name: str,
     key_rows: DataFrame | None = None,
+    is_hot: bool | None = None,
 ) -> DataFrame:
     """Add, as ``name``, the highest ``value`` of the series up to and including each row.
 
-    A long series is cut into ranges, and each range is told the maximum of the ranges before it.
+    A long series is cut into ranges, and each range is told the maximum of the ranges before it. If the rows are
+    one side of an earlier ``split_hot``, ``is_hot`` says which, and their keys are not counted again.
     """
-    ordinary, hot = split_hot(rows, keys, key_rows)
+    ordinary, hot = split_hot(rows, keys, key_rows) if is_hot is None else known_split(rows, is_hot)
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     result = ordinary.withColumn(name, F.max(value).over(so_far))
     if hot is None:

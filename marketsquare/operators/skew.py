@@ -46,6 +46,11 @@ def split_hot(
     return hashed.where(~is_hot).drop("_key_hash"), hashed.where(is_hot).drop("_key_hash")
 
 
+def known_split(rows: DataFrame, is_hot: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Stands in for ``split_hot`` on one side of an earlier split, so that a chain of operators counts keys once."""
+    return (rows.limit(0), rows) if is_hot else (rows, None)
+
+
 def in_one_shuffle(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a chain of aggregates that all group by at least ``keys``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketsquare.functions.numeric import simple_return
 from marketsquare.operators.anchors import anchor_jumps
 from marketsquare.operators.series import running_max
+from marketsquare.operators.skew import split_hot
 from marketsquare.quotes.ticks import QUOTE_COLUMNS, positive_quotes
 from marketsquare.sources.tables import SCHEMAS
 from marketsquare.storage.layouts import ONE_PARTITION
@@ -15,6 +16,8 @@ from marketsquare.streaming.job import StreamJob
 # Five percent, and a little more so that floating-point noise on an exact five raises nothing.
 MOVE_THRESHOLD = 0.050000001
 
+_RECENCY = ("quote_time", "published_at", "tick_id", "carried")
+
 
 class MoveAlerts(StreamJob):
     """Appends to ``alerts`` whenever a price has moved beyond the threshold since the symbol's last alert.
@@ -36,20 +39,30 @@ class MoveAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = positive_quotes(batch).select(*QUOTE_COLUMNS, "published_at", F.lit(False).alias("carried"))
-        timeline = arrived.unionByName(self.anchors.read().withColumn("carried", F.lit(True))).withColumn(
-            "recency", F.struct("quote_time", "published_at", "tick_id", "carried")
-        )
-        order, symbols = [F.desc("carried"), "published_at", "tick_id"], timeline.select("symbol")
-        taken = running_max(timeline, ["symbol"], order, "recency", "newest", symbols).where("recency = newest")
-        jumps = materialize(anchor_jumps(taken.select(arrived.columns), order, self.threshold, symbols))
+        timeline = arrived.unionByName(self.anchors.read().withColumn("carried", F.lit(True)))
+        # One split serves both rules. A second would count the batch again and compute the first rule for each side.
+        ordinary, hot = split_hot(timeline, ["symbol"])
+        followed = self._jumps_and_ends(ordinary, is_hot=False)
+        if hot is not None:
+            followed = followed.unionByName(self._jumps_and_ends(hot, is_hot=True))
+        followed = materialize(followed)
 
+        moves = followed.where("is_jump AND anchor_price IS NOT NULL")
         price_move = simple_return(F.col("price"), F.col("anchor_price"))
-        self.alerts.append(jumps.where(F.isnotnull("anchor_price")).withColumn("price_move", price_move), batch_id)
+        self.alerts.append(moves.withColumn("price_move", price_move), batch_id)
 
         # The anchors go last, so that a repeated batch whose alerts are still missing starts from the old ones.
-        last_jump = F.max_by("price", F.struct(~F.col("carried"), "published_at", "tick_id"))
-        newest = timeline.groupBy("symbol").agg(F.max("recency").alias("newest")).select("symbol", "newest.*")
-        self.anchors.overwrite(newest.join(jumps.groupBy("symbol").agg(last_jump.alias("price")), "symbol"))
+        jump_order = F.when(F.col("is_jump"), F.struct(~F.col("carried"), "published_at", "tick_id"))
+        symbols = followed.where(F.isnotnull("symbol")).groupBy("symbol")
+        anchors = symbols.agg(F.max(F.struct(*_RECENCY)).alias("newest"), F.max_by("price", jump_order).alias("price"))
+        self.anchors.overwrite(anchors.select("symbol", "newest.*", "price"))
+
+    def _jumps_and_ends(self, quotes: DataFrame, is_hot: bool) -> DataFrame:
+        """The jumps among the quotes that are taken, and each symbol's last such quote, which is its newest."""
+        order = [F.desc("carried"), "published_at", "tick_id"]
+        dated = quotes.withColumn("recency", F.struct(*_RECENCY))
+        taken = running_max(dated, ["symbol"], order, "recency", "newest", is_hot=is_hot).where("recency = newest")
+        return anchor_jumps(taken.select(quotes.columns), order, self.threshold, is_hot=is_hot, with_ends=True)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

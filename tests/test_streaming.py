@@ -43,6 +43,30 @@ def tick(number: int, time: str, price: float | None, delay_minutes: int = 0, sy
     return number, symbol, quoted, price, 1, quoted + timedelta(minutes=delay_minutes)
 
 
+class RowCounter:
+    """Counts the rows that Spark reads from the tables that it watches."""
+
+    def __init__(self, spark):
+        self.rows = spark.sparkContext.accumulator(0)
+
+    def watch(self, table):
+        rows = self.rows
+
+        def count(batches):
+            for batch in batches:
+                rows.add(batch.num_rows)
+                yield batch
+
+        return table.mapInArrow(count, table.schema)
+
+
+def passes_over_batch(job, quotes: list[tuple], batch_id: int) -> float:
+    """Apply a batch of quotes, and tell how many times the job read it."""
+    counter = RowCounter(job.spark)
+    job.apply(counter.watch(frame(job.spark, "quote_ticks", quotes)), batch_id)
+    return counter.rows.value / len(quotes)
+
+
 class Tallies(job_module.StreamJob):
     """The smallest job that rewrites a table with every batch."""
 
@@ -192,6 +216,31 @@ def test_anchors_last_across_restarts_and_no_alert_doubles(spark, inbox, tmp_pat
     assert_same_rows(alerts, [(3, 120.0, 100.0), (4, 110.0, 120.0), (7, 99.0, 110.0)])
 
 
+@pytest.mark.parametrize(("n_quotes", "passes"), [(10, 2), (100, 4)], ids=["ordinary", "hot"])
+def test_alerts_split_a_batch_once_and_find_the_anchors_on_the_way(spark, tmp_path, tiny_tasks, n_quotes, passes):
+    job = MoveAlerts(spark, tmp_path / "out")
+    quiet = [tick(number, "10:02", 111.0) for number in range(3, n_quotes)]
+    quotes = [tick(1, "10:00", 100.0), tick(2, "10:01", 110.0), *quiet, tick(n_quotes, "10:30", 112.0)]
+    assert passes_over_batch(job, [*quotes, tick(0, "10:00", 5.0, symbol="BBB")], 0) <= passes
+    assert_same_rows(job.result().select("tick_id", "anchor_price"), [(2, 100.0)])
+    anchors = job.anchors.read().drop("published_at")
+    assert_same_rows(anchors, [(n_quotes, "AAA", at("2024-03-01 10:30"), 110.0), (0, "BBB", quotes[0][2], 5.0)])
+
+
+def test_alerts_cope_with_nulls_copies_and_empty_batches(spark, inbox, tmp_path):
+    job = MoveAlerts(spark, tmp_path / "out")
+    quiet, undated = tick(2, "10:30", 101.0), (3, "BBB", None, 50.0, None, None)
+    first = [tick(1, "10:00", 100.0), quiet, quiet, undated, tick(4, "11:00", None)]
+    first += [tick(5, "10:00", 10.0, symbol=None), tick(6, "10:01", 20.0, symbol=None)]
+    second = [quiet, tick(7, "10:20", 300.0, 20), tick(8, "10:45", 106.0), tick(9, "10:00", 60.0, symbol="BBB")]
+    second += [tick(10, "10:50", 40.0, symbol=None)]
+    for quotes in ([], first, [], second):
+        deliver(inbox, "quote_ticks", quotes)
+        job.run(inbox)
+    assert_same_rows(job.result().select("tick_id", "anchor_price"), [(6, 10.0), (8, 100.0), (9, 50.0)])
+    assert_same_rows(job.anchors.read().select("symbol", "price"), [("AAA", 106.0), ("BBB", 60.0)])
+
+
 def test_real_downloads_are_counted_once_and_faults_set_aside(spark, inbox, tmp_path):
     job = RequestCounts(spark, tmp_path / "out")
     log = "Status,Borough,Complaint Type,Created Date\nOpen,EAST,Noise,2024-01-31 10:00:00\n"
