@@ -66,9 +66,15 @@ class PartitionedTable(VersionedFolder):
                 touched = touched if partitioning.expression == _partitioning(base).expression else base.folders
         self._swap(base, touched, revise(self._read(base, touched)), partitioning, batch_id)
 
-    def merge(self, rows: DataFrame, combine: Revision, batch_id: int | None = None) -> None:
-        """Fold rows into the table; ``combine`` reduces stored and new rows to one per key."""
-        self.update(rows, lambda stored: combine(stored.unionByName(rows)), batch_id)
+    def merge(
+        self, rows: DataFrame, combine: Revision, batch_id: int | None = None, around: DataFrame | None = None
+    ) -> None:
+        """Fold rows into the table; ``combine`` reduces stored and new rows to one per key.
+
+        Finding their partitions takes a pass over the rows. If the layout is a fixed expression, ``around`` can stand
+        in for them there: a shorter table that falls into the same partitions.
+        """
+        self.update(rows if around is None else around, lambda stored: combine(stored.unionByName(rows)), batch_id)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match ``keys`` and add ``rows``."""

@@ -2,10 +2,11 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketsquare.functions.calendar import window_start
+from marketsquare.functions.calendar import day_of, window_start
 from marketsquare.functions.numeric import is_finite
 from marketsquare.quotes.ticks import LATE_AFTER_MINUTES, QUOTE_COLUMNS, is_late, positive_quotes, quote_point
 from marketsquare.session import run_together
@@ -18,16 +19,31 @@ from marketsquare.streaming.job import StreamJob
 _QUOTE = "struct<quote_time: timestamp_ntz, tick_id: bigint, price: double>"
 
 
+def _quote_day() -> Column:
+    return F.unix_date(day_of(F.col("quote_time")))
+
+
+def _calendar(spark: SparkSession, column: str, days: list[int | None]) -> DataFrame:
+    """Values of ``_quote_day`` as a table of dates, which falls into the same date partitions as their quotes."""
+    return spark.createDataFrame(pa.table({column: pa.array(days, pa.date32())})).coalesce(1)
+
+
 def _first_deliveries(quotes: DataFrame, *memory: PartitionedTable) -> DataFrame:
     """Each quote once, unless one of the tables holds its ``tick_id``.
 
     A copy may come at any time and files may land in any order, so no watermark could bound a state store of ids.
     Tables are the memory instead. Only the quotes' own dates are opened, and Parquet statistics skip other ids.
     """
-    lowest, highest = quotes.agg(F.min("tick_id"), F.max("tick_id")).first()
-    seen = reduce(DataFrame.union, (table.read_around(quotes).select("tick_id") for table in memory))
+    # One pass finds the dates and ids for all tables. While those are empty, there is nothing to look up.
+    by_day = quotes.groupBy(_quote_day()).agg(F.min("tick_id"), F.max("tick_id"))
+    spans = by_day.collect() if any(table.current().folders for table in memory) else []
+    dates = _calendar(quotes.sparkSession, "quote_time", [day for day, _, _ in spans])
+    lowest = min((low for _, low, _ in spans if low is not None), default=None)
+    highest = max((high for _, _, high in spans if high is not None), default=None)
+
+    seen = reduce(DataFrame.union, (table.read_around(dates).select("tick_id") for table in memory))
     seen = seen.where(F.col("tick_id").between(lowest, highest))
-    return materialize(quotes.distinct().join(seen, "tick_id", "left_anti"))
+    return quotes.distinct().join(seen, "tick_id", "left_anti")
 
 
 class IntradayBars(StreamJob):
@@ -59,7 +75,11 @@ class IntradayBars(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         on_time = positive_quotes(batch).where(~is_late(self.late_minutes))
-        fresh = _first_deliveries(on_time.select(*QUOTE_COLUMNS), self.taken)
+        unseen = _first_deliveries(on_time.select(*QUOTE_COLUMNS), self.taken)
+        # The days whose bars change are noted while the quotes are stored, which spares a pass over them.
+        touched = Observation()
+        fresh = materialize(unseen.observe(touched, F.collect_set(_quote_day()).alias("days")))
+        dates = _calendar(self.spark, "window_start", touched.get["days"])
         one_quote_bars = fresh.select(
             "symbol",
             window_start(F.col("quote_time"), self.bar_minutes).alias("window_start"),
@@ -70,7 +90,7 @@ class IntradayBars(StreamJob):
             F.lit(1).alias("n_quotes"),
         )
         # The bars go first: once a quote is taken, a repeated batch no longer sees it as fresh.
-        self.bars.merge(one_quote_bars, self._combine, batch_id)
+        self.bars.merge(one_quote_bars, self._combine, batch_id, around=dates)
         self.taken.append(fresh, batch_id)
 
     @staticmethod
@@ -109,7 +129,7 @@ class QuoteArchive(StreamJob):
         self.board = self.table("board", f"symbol string, {counts}, last {_QUOTE}", by_hash("symbol"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = _first_deliveries(batch, self.archive, self.quarantine)
+        fresh = materialize(_first_deliveries(batch, self.archive, self.quarantine))
         is_valid = is_finite(F.col("price"))
         tallies = fresh.select(
             "symbol",

@@ -12,7 +12,9 @@ from marketsquare.operators.frequency import total_by
 from marketsquare.prices.cleaning import by_ticker, daily_closes
 from marketsquare.prices.metrics import add_metrics
 from marketsquare.storage.layouts import by_hash
+from marketsquare.storage.scratch import materialize
 from marketsquare.streaming import job as job_module
+from marketsquare.streaming import quotes as quotes_module
 from marketsquare.streaming.alerts import MoveAlerts
 from marketsquare.streaming.backfill import backfill
 from marketsquare.streaming.complaints import OpenRequests, RequestCounts, TrendingCategories
@@ -61,9 +63,11 @@ class RowCounter:
 
 
 def passes_over_batch(job, quotes: list[tuple], batch_id: int) -> float:
-    """Apply a batch of quotes, and tell how many times the job read it."""
+    """Apply a batch of quotes, and tell how many times the job read it, or the copy that it keeps of the new ones."""
     counter = RowCounter(job.spark)
-    job.apply(counter.watch(frame(job.spark, "quote_ticks", quotes)), batch_id)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quotes_module, "materialize", lambda rows: counter.watch(materialize(rows)))
+        job.apply(counter.watch(frame(job.spark, "quote_ticks", quotes)), batch_id)
     return counter.rows.value / len(quotes)
 
 
@@ -189,6 +193,35 @@ def test_bars_span_batches_and_ignore_redeliveries(spark, inbox, tmp_path):
     assert_same_rows(job.result().drop("symbol"), expected)
 
 
+def test_bars_find_dates_and_ids_in_at_most_one_pass(spark, tmp_path):
+    job = IntradayBars(spark, tmp_path / "out")
+    assert passes_over_batch(job, [tick(1, "10:00", 1.0), tick(3, "10:01", 2.0)], 0) <= 3
+    assert passes_over_batch(job, [tick(2, "10:02", 4.0), tick(4, "10:03", 3.0)], 1) <= 4
+    assert_same_rows(job.result(), [("AAA", at("2024-03-01 10:00"), 1.0, 4.0, 1.0, 3.0, 4)])
+
+
+def test_a_redelivery_leaves_the_bars_of_its_day_alone(spark, inbox, tmp_path):
+    job = IntradayBars(spark, tmp_path / "out")
+    old, days_later = tick(1, "23:59", 1.0), at("2024-03-04 00:00")
+    deliver(inbox, "quote_ticks", [old])
+    job.run(inbox)
+    deliver(inbox, "quote_ticks", [old, (2, "AAA", days_later, 2.0, 1, days_later)])
+    assert rows_rewritten(job.bars, lambda: job.run(inbox)) == 1
+    assert_same_rows(job.result().select("close_price", "n_quotes"), [(1.0, 1), (2.0, 1)])
+
+
+def test_bars_cope_with_nulls_repeated_ids_and_empty_batches(spark, inbox, tmp_path):
+    job = IntradayBars(spark, tmp_path / "out")
+    unnumbered, unnamed = tick(None, "10:02", 3.0), tick(2, "10:00", 7.0, symbol=None)
+    first = [tick(1, "10:00", 1.0), tick(1, "10:01", 2.0), unnumbered, unnumbered, unnamed]
+    last = [tick(1, "10:03", 9.0), unnamed, tick(3, "10:01", 8.0, symbol=None), (4, "AAA", None, 9.0, None, None)]
+    for quotes in ([], first, [], [unnumbered], [unnamed], last):
+        deliver(inbox, "quote_ticks", quotes)
+        job.run(inbox)
+    expected = [("AAA", 1.0, 3.0, 1.0, 3.0, 4), (None, 7.0, 8.0, 7.0, 8.0, 2)]
+    assert_same_rows(job.result().drop("window_start"), expected)
+
+
 def test_the_archive_takes_each_quote_once_despite_a_crash(spark, inbox, tmp_path):
     job = QuoteArchive(spark, tmp_path / "out")
     first = [tick(5, "15:00", 10.0), tick(6, "15:30", None)]
