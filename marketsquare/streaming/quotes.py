@@ -138,8 +138,10 @@ class QuoteArchive(StreamJob):
             (is_valid & is_late()).cast("long").alias("n_late"),
             F.when(is_valid, quote_point()).alias("last"),
         )
+        # A merge reads its rows again to find and size its partitions, so it gets one row per symbol, not per quote.
+        by_symbol = materialize(self._combine(tallies))
         # The board goes first: once a quote is stored, a repeated batch no longer sees it as fresh.
-        self.board.merge(tallies, self._combine, batch_id)
+        self.board.merge(by_symbol, self._combine, batch_id)
         run_together(
             self.spark,
             partial(self.archive.append, fresh.where(is_valid), batch_id),

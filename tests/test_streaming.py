@@ -236,6 +236,30 @@ def test_the_archive_takes_each_quote_once_despite_a_crash(spark, inbox, tmp_pat
     assert_same_rows(job.quarantine.read().select("tick_id"), [(6,), (7,)])
 
 
+def test_the_board_takes_one_pass_and_is_sized_by_its_symbols(spark, tmp_path):
+    job = QuoteArchive(spark, tmp_path / "out")
+    quotes = [tick(number, "10:00", float(number) if number % 100 else None) for number in range(3_000)]
+    assert round(passes_over_batch(job, quotes[:1_000], 0)) <= 4
+    assert round(passes_over_batch(job, quotes[1_000:], 1)) <= 5
+    assert_same_rows(job.result(), [("AAA", 2_970, 30, 0, at("2024-03-01 10:00"), 2_999.0)])
+    job.apply(frame(spark, "quote_ticks", [tick(3_000 + n, "10:00", 1.0, symbol=f"S{n}") for n in range(20)]), 2)
+    assert len(job.board.current().folders) == 1
+
+
+def test_the_archive_copes_with_nulls_repeated_ids_and_empty_batches(spark, inbox, tmp_path):
+    job = QuoteArchive(spark, tmp_path / "out")
+    unpriced, undated = tick(1, "10:00", None, symbol=None), (3, "BBB", None, 5.0, None, None)
+    second = [tick(1, "10:00", 9.0), tick(2, "10:01", 1.0), tick(2, "10:02", 2.0, 11), undated, undated]
+    last = [unpriced, tick(2, "10:03", None), tick(None, "09:00", 3.0), tick(4, "10:04", float("inf"))]
+    for quotes in ([], [unpriced], second, [], last):
+        deliver(inbox, "quote_ticks", quotes)
+        job.run(inbox)
+    board = [("AAA", 3, 1, 1, at("2024-03-01 10:02"), 2.0), ("BBB", 1, 0, None, None, 5.0), (None, 0, 1, 0, None, None)]
+    assert_same_rows(job.result(), board)
+    assert_same_rows(job.archive.read().select("tick_id"), [(2,), (2,), (3,), (None,)])
+    assert_same_rows(job.quarantine.read().select("tick_id"), [(1,), (4,)])
+
+
 def test_anchors_last_across_restarts_and_no_alert_doubles(spark, inbox, tmp_path):
     first = [tick(1, "10:00", 100.0), tick(2, "10:01", 105.0), tick(3, "10:05", 120.0), tick(4, "10:05", 110.0)]
     deliver(inbox, "quote_ticks", first)
